@@ -1,0 +1,61 @@
+"""Fresh feedback: reviews joined to the answers that they are about, as both arrive."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallymart.functions.times import DAY, SECOND, day_of, elapsed, interval
+from tallymart.sources.extracts import Extracts
+from tallymart.sources.warehouse import Warehouse
+from tallymart.streaming.job import EVENT_TIME, AppendJob
+
+
+class ReviewMatches(AppendJob):
+    """Stores each review given within a day of its message, whichever of the two arrives first.
+
+    The message's date is part of the join key, and a review is offered under its own date and the
+    one before. That spreads the reviews of a much-reviewed answer over many partitions.
+    """
+
+    name = "review_matches"
+
+    def rows(self) -> DataFrame:
+        messages = self._dated_once("chat_messages", "model_id").select(
+            F.col("id").alias("answer_id"),
+            day_of("created_at").alias("answered_on"),
+            F.col("created_at").alias("answered_at"),
+            F.col(EVENT_TIME).alias("answer_event"),
+            "model_id",
+        )
+        day = day_of("created_at")
+        reviews = self._dated_once("message_reviews", "message_id", "rating", "category")
+        reviews = reviews.withColumn("day", F.explode(F.array(day, F.date_sub(day, 1))))
+        delay = elapsed("answered_at", "created_at", SECOND)
+        matches = (
+            (F.col("message_id") == F.col("answer_id"))
+            & (F.col("day") == F.col("answered_on"))
+            & delay.between(0, DAY / SECOND)
+            # This adds nothing to the above, but is the form from which Spark can expire state.
+            & (F.col(EVENT_TIME) >= F.col("answer_event"))
+            & (F.col(EVENT_TIME) <= F.col("answer_event") + interval(2 * DAY))
+        )
+        return reviews.join(messages, matches).select(
+            F.col("id").alias("review_id"),
+            "message_id",
+            "model_id",
+            "rating",
+            "category",
+            delay.alias("delay_seconds"),
+        )
+
+    def _dated_once(self, table: str, *columns: str) -> DataFrame:
+        dated = self.feed.stream(table).dropna(subset="created_at")
+        return self.first_deliveries(dated.select("id", "created_at", *columns), "id", "created_at")
+
+
+def stream_review_match(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Catch up with reviews and messages and return the reviews given within a day."""
+    return ReviewMatches(Extracts(spark, source_dir), Warehouse(spark, warehouse_dir)).catch_up()
