@@ -6,16 +6,19 @@ them in a first line of the form `-- uses: staged_messages, dim_models`.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _USES = "-- uses:"
 
 
-def sql_definition(name: str, *other_folders: Path) -> str:
-    """The definition called `name` as one statement over the source tables."""
-    folders = (_PACKAGE, *other_folders)
-    files = {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
+def sql_definition(name: str, also_in: Iterable[Path] = ()) -> str:
+    """The definition called `name` as one statement over the source tables.
+
+    It is looked for in this package and in the folders `also_in`.
+    """
+    files = {path.stem: path for folder in (_PACKAGE, *also_in) for path in folder.rglob("*.sql")}
     bodies: dict[str, str] = {}
 
     def include(relation: str) -> None:

@@ -9,6 +9,7 @@ from tallymart.functions.amounts import message_cost, percent, token_cost, total
 from tallymart.functions.times import day_of, month_of
 from tallymart.functions.usage import total_tokens
 from tallymart.operators.calendars import fill_days, so_far
+from tallymart.operators.history import CURRENT, START
 from tallymart.operators.joins import listing, lookup, stack
 from tallymart.operators.sizing import broadcast_if_small
 from tallymart.plans.dimensions import PRICES
@@ -117,6 +118,24 @@ def price_change_impact(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def model_ledger(spark: SparkSession, source: Source) -> DataFrame:
+    """Each model's price versions, since when the current one holds, and its facts and their cost."""
+    layers = open_layers(spark, source)
+    is_current = F.col(CURRENT) == 1
+    versions = layers.dim_models.groupBy("model_id").agg(
+        F.count("*").alias("versions"),
+        F.count_if(is_current).alias("current_versions"),
+        F.max(F.when(is_current, F.col(START))).alias("current_start"),
+    )
+    usage = (
+        layers.facts("model_id", *COST_COLUMNS)
+        .groupBy("model_id")
+        .agg(F.count("*").alias("facts"), total_cost(message_cost()).alias("token_cost"))
+    )
+    totals = {name: F.zeroifnull(name) for name in ("facts", "token_cost")}
+    return versions.join(usage, "model_id", "left").withColumns(totals)
+
+
 def star_report(spark: SparkSession, source: Source) -> DataFrame:
     """Usage, file features and cost by quarter, kind of day, plan and provider."""
     layers = open_layers(spark, source)
