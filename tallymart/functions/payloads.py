@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 _MARK = "'"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _ENVELOPE = "items ARRAY<MAP<STRING, STRING>>, damage STRING"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -21,74 +22,71 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 
-_INTEGER = r"\A-?[0-9]+\z"
-_UTC_INSTANT = (
-    r"\A(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)Z\z"
-)
+# The JSON type of a parsed value by its first character. Any other value is a number.
+_OPENINGS = {
+    "": "null",
+    _MARK: "string",
+    "{": "object",
+    "[": "array",
+    "t": "boolean",
+    "f": "boolean",
+}
+
+# How a value must be written to count as each type. The first group is the text to convert.
+_SPELLINGS = {
+    "string": rf"{_MARK}((?s:.*))",
+    "int": rf"{_MARK}?(-?[0-9]+)",
+    "boolean": rf"{_MARK}?(true|false)",
+    "timestamp_ntz": rf"{_MARK}(?!0000)(\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{{1,6}})?)Z",
+}
 
 
-def object_fields(payload: Column | str) -> Column:
-    """A payload's top-level fields as an array of (name, json_type, text).
+def parse_object(payload: Column | str) -> Column:
+    """A payload's top-level fields, for the functions below; null unless it is one valid object.
 
-    Null unless the payload is exactly one valid JSON object. Where a name repeats, its last value
-    counts. Names and the text of strings are unescaped.
+    Put the result in a column of its own, so that it is parsed once however often it is used.
     """
     marked = F.regexp_replace(payload, _JSON_STRING, f'"{_MARK}$1"')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":null}]}'))
-    # Passing the parsed value through a lambda makes Spark parse once, however often it is used.
     return F.transform(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT)), _unwrap)[0]
 
 
 def _unwrap(envelope: Column) -> Column:
-    items = envelope["items"]
-    is_whole = envelope["damage"].isNull() & F.map_contains_key(F.get(items, 1), "end")
-    last_first = F.reverse(F.map_entries(F.get(items, 0)))
-    return F.when(is_whole, F.transform(F.array(last_first), _first_of_each_name)[0])
-
+    fields, closing = F.get(envelope["items"], 0), F.get(envelope["items"], 1)
+    is_whole = envelope["damage"].isNull() & fields.isNotNull() & F.map_contains_key(closing, "end")
+    # Searches find the first match, and where a name repeats the last one counts.
+    names, values = F.reverse(F.map_keys(fields)), F.reverse(F.map_values(fields))
+    return F.when(is_whole, F.struct(names.alias("names"), values.alias("values")))
 
-def _first_of_each_name(entries: Column) -> Column:
-    kept = F.filter(entries, lambda entry, i: F.array_position(entries["key"], entry["key"]) > i)
-    return F.transform(kept, _describe)
 
+def _value(fields: Column, marked_name: Column | str) -> Column:
+    position = F.array_position(fields["names"], marked_name)
+    return F.get(fields["values"], (position - 1).cast("int"))
 
-def _describe(entry: Column) -> Column:
-    value = entry["value"]
-    opening = F.substring(value, 1, 1)
-    json_type = (
-        F.when(value.isNull(), "null")
-        .when(opening == _MARK, "string")
-        .when(opening == "{", "object")
-        .when(opening == "[", "array")
-        .when(opening.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
-    return F.struct(
-        F.substr(entry["key"], F.lit(2)).alias("name"),
-        json_type.alias("json_type"),
-        F.when(opening == _MARK, F.substr(value, F.lit(2))).otherwise(value).alias("text"),
-    )
 
+def has_value(fields: Column, name: str) -> Column:
+    """Whether the field with exactly this name is there and not null."""
+    return _value(fields, _MARK + name).isNotNull()
 
-def field_named(fields: Column, name: str) -> Column:
-    """The element of `object_fields` with exactly this name, or null."""
-    return F.get(fields, (F.array_position(fields["name"], name) - 1).cast("int"))
 
+def typed_value(fields: Column, name: str, data_type: DataType) -> Column:
+    """The field as a string, int, boolean or timestamp; null if it is not strictly one.
 
-def strict_string(field: Column) -> Column:
-    """The field's text if it is a JSON string, else null."""
-    return F.when(field["json_type"] == "string", field["text"])
-
-
-def strict_int(field: Column) -> Column:
-    """The field as a 32-bit integer if it is plain ASCII digits, quoted or not, else null."""
-    return F.when(field["text"].rlike(_INTEGER), field["text"].try_cast("int"))
+    Integers and flags may be quoted. A timestamp is a real instant in ISO 8601, ending in Z.
+    """
+    spelling = rf"\A{_SPELLINGS[data_type.simpleString()]}\z"
+    matches = F.regexp_extract_all(_value(fields, _MARK + name), F.lit(spelling), 1)
+    return F.get(matches, 0).try_cast(data_type)
 
 
-def strict_boolean(field: Column) -> Column:
-    """The field as a flag if it is lower-case true or false, quoted or not, else null."""
-    return F.when(field["text"].isin("true", "false"), field["text"] == "true")
+def field_types(fields: Column) -> Column:
+    """An array of each field's unescaped `field_name` and its `json_type`."""
 
+    def describe(marked_name: Column) -> Column:
+        opening = F.substring(_value(fields, marked_name), 1, 1)
+        json_types = F.map_from_arrays(F.lit(list(_OPENINGS)), F.lit(list(_OPENINGS.values())))
+        json_type = F.coalesce(json_types[F.coalesce(opening, F.lit(""))], F.lit("number"))
+        name = F.substr(marked_name, F.lit(2))
+        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
 
-def strict_instant(field: Column) -> Column:
-    """The field as a timestamp if it names a real instant in ISO 8601 with a Z, else null."""
-    return F.regexp_extract(field["text"], _UTC_INSTANT, 1).try_cast("timestamp_ntz")
+    return F.transform(F.array_distinct(fields["names"]), describe)

@@ -66,14 +66,8 @@ def floor_time(time: Column | str, step: timedelta) -> Column:
     return _column(time) - interval(MICROSECOND) * excess
 
 
-def time_window(time: str, length: timedelta, slide: timedelta | None = None) -> Column:
-    """Spark's `window`, with its lengths given as timedeltas."""
-    spans = [f"{span // MICROSECOND} microseconds" for span in (length, slide or length)]
-    return F.window(time, *spans)
-
-
 def time_steps(first: Column | str, step: timedelta, count: Column | int) -> Column:
-    """An array of `count` instants, from `first` on and `step` apart. A negative step goes back."""
+    """An array of `count` instants from `first` on, `step` apart. A negative step goes back."""
     indexes = F.sequence(F.lit(0), F.lit(count) - 1)
     return F.transform(indexes, lambda index: _column(first) + interval(step) * index)
 

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +14,14 @@ from tallymart.plans.layers import Source, open_layers
 
 # Indexed by plan tier.
 STATES = ("none", *PLAN_TIERS)
+_TIERS = range(len(STATES))
 
 
 def monthly_moves(subscriptions: DataFrame, months: list[date]) -> DataFrame:
-    """Count the users' steps from one month's `state` to the next month's, `following`.
+    """Each user's steps from one month's `state` to the next month's, `following`.
 
     A user's state is the highest tier in force when the month begins, from their first
-    subscription on. The last month's states are counted with a null `following`.
+    subscription on. The last month's states come with a null `following`.
     """
 
     def state(month: date) -> Column:
@@ -31,20 +29,32 @@ def monthly_moves(subscriptions: DataFrame, months: list[date]) -> DataFrame:
         tier = F.when(F.col("end_time") <= moment, 0).otherwise(F.col("tier"))
         return F.max(F.when(F.col("start_time") <= moment, tier))
 
-    states = [*map(state, months), F.lit(None).cast("int")]
-    steps = [F.struct(now.alias("state"), then.alias("following")) for now, then in pairwise(states)]
     return (
         subscriptions.dropna(subset=["user_id", "start_time"])
         .withColumn("tier", plan_tier("plan_id"))
         .groupBy("user_id")
-        .agg(F.array(*steps).alias("steps"))
-        .select(F.inline("steps"))
+        .agg(F.array(*map(state, months)).alias("states"))
+        .select("states", F.posexplode("states").alias("month", "state"))
+        .select("state", F.get("states", F.col("month") + 1).alias("following"))
         .dropna(subset="state")
-        .groupBy("state", "following")
-        .count()
     )
 
 
+def fit_chain(moves: DataFrame) -> DataFrame:
+    """One row: the `users` now in each state, and the `chances` of going from each to each."""
+    state, following = F.col("state"), F.col("following")
+
+    def chance(origin: int, goal: int) -> Column:
+        taken = F.count_if((state == origin) & (following == goal))
+        share = F.try_divide(taken, F.count_if((state == origin) & following.isNotNull()))
+        # A state from which no step was seen keeps its users.
+        return F.coalesce(share, F.lit(float(origin == goal)))
+
+    users = [F.count_if((state == tier) & following.isNull()).cast("double") for tier in _TIERS]
+    chances = [F.array(*[chance(origin, goal) for goal in _TIERS]) for origin in _TIERS]
+    return moves.agg(F.array(*users).alias("users"), F.array(*chances).alias("chances"))
+
+
 def plan_mix_projection(
     spark: SparkSession,
     source: Source,
@@ -55,25 +65,19 @@ def plan_mix_projection(
     """The expected users on each plan in the months to come, if users go on moving as they have.
 
     Users are observed on each first of a month that lies after `after` and not after `until`.
-    Spark reduces their history to at most twenty counts, from which the chain is worked out.
     """
     subscriptions = open_layers(spark, source).staged("user_subscriptions")
     months = [month for month in month_starts(after, until) if month > after]
-    users, moves = np.zeros(len(STATES)), np.zeros((len(STATES), len(STATES)))
-    for state, following, count in monthly_moves(subscriptions, months).collect():
-        if following is None:
-            users[state] = count
-        else:
-            moves[state, following] = count
-    # A state that nobody was seen to be in keeps its users.
-    moves += np.diag(moves.sum(axis=1) == 0)
-    chances = moves / moves.sum(axis=1, keepdims=True)
-
-    steps = np.arange(months_ahead + 1, dtype=np.int32)
-    expected = [users @ np.linalg.matrix_power(chances, step) for step in steps]
-    projection = {
-        "months_ahead": steps.repeat(len(STATES)),
-        "plan_state": STATES * len(steps),
-        "expected_users": np.concatenate(expected),
-    }
-    return spark.createDataFrame(pa.table(projection))
+
+    def month_later(users: Column, chances: Column) -> Column:
+        return F.array(
+            *[sum(users[origin] * chances[origin][goal] for origin in _TIERS) for goal in _TIERS]
+        )
+
+    expected = F.aggregate(F.array_repeat("chances", "months_ahead"), "users", month_later)
+    by_state = F.map_from_arrays(F.lit(list(STATES)), expected)
+    return (
+        fit_chain(monthly_moves(subscriptions, months))
+        .withColumn("months_ahead", F.explode(F.sequence(F.lit(0), F.lit(months_ahead))))
+        .select("months_ahead", F.explode(by_state).alias("plan_state", "expected_users"))
+    )

@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.times import day_of
 from tallymart.functions.usage import consumed_tokens
-from tallymart.plans.facts import TOKEN_COLUMNS, owned_messages
+from tallymart.plans.facts import TOKEN_COLUMNS
 from tallymart.plans.layers import Source, open_layers
 from tallymart.session import materialize
 
 HABITS = ("messages", "active_days", "avg_tokens")
 
 
-def user_habits(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+def user_habits(messages: DataFrame) -> DataFrame:
     """How much each user writes, on how many days, and at what length."""
     return (
-        owned_messages(messages, conversations)
+        messages.dropna(subset="user_id")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("messages"),
@@ -44,9 +44,7 @@ def standardised_point(habits: DataFrame) -> Column | None:
 
 def user_usage_segments(spark: SparkSession, source: Source, segments: int = 4) -> DataFrame:
     """Cluster the users by their habits with k-means, and return each with their segment."""
-    layers = open_layers(spark, source)
-    messages = layers.staged("chat_messages", "conversation_id", "created_at", *TOKEN_COLUMNS)
-    habits = user_habits(messages, layers.staged("chat_conversations"))
+    habits = user_habits(open_layers(spark, source).attributed(*TOKEN_COLUMNS))
     # The seeding samples rows by position, so a fixed order makes it repeatable.
     habits = materialize(habits.sortWithinPartitions("user_id"))
     point = standardised_point(habits)

@@ -24,55 +24,68 @@ def number_islands(intervals: Ordered, start: str, end: Column, name: str) -> Da
     return counted.withColumn(name, F.zeroifnull("_opened") + opens).drop("_reach", "_opened")
 
 
-def with_term_in_force(
-    events: DataFrame, terms: DataFrame, *, key: str, at: str, value: str, few: int = 64
-) -> DataFrame:
-    """Give each event the `value` of its key's term in force at its time `at`, or null.
+class TermsInForce:
+    """Finds the `value` of the term that a `key` held at some instant.
 
     `terms` has `key`, `value`, `id`, `start_time` and `end_time`. A term is in force from its start
     until before its end, or for ever without one. Where several are, the latest start wins, and
-    then the greatest id. Every event comes back exactly once.
+    then the greatest id.
 
     A key with at most `few` terms has them searched as a short list. Doing so for the other keys
     would compare every event with every term, so those are resolved along a timeline.
     """
-    end = F.coalesce("end_time", instant(datetime.max))
-    terms = terms.where(F.col(key).isNotNull() & (F.col("start_time") < end)).select(
-        key, F.struct("start_time", "id", end.alias("end_time"), value).alias("term")
-    )
-    crowded = terms.groupBy(key).count().where(F.col("count") > few).select(key)
-    if crowded.isEmpty():
-        return _search_lists(events, terms, key, at, value)
-
-    crowded = crowded.withColumn("_crowded", F.lit(True))
-    events, terms = (materialize(lookup(rows, crowded, key)) for rows in (events, terms))
-    is_crowded = F.col("_crowded").isNotNull()
-    return stack(
-        resolve(events.where(chosen), terms.where(chosen), key, at, value).drop("_crowded")
-        for resolve, chosen in ((_search_lists, ~is_crowded), (_follow_timeline, is_crowded))
-    )
-
-
-def _search_lists(events: DataFrame, terms: DataFrame, key: str, at: str, value: str) -> DataFrame:
-    lists = terms.groupBy(key).agg(F.collect_list("term").alias("_terms"))
-    in_force = F.filter(
-        "_terms", lambda term: (term["start_time"] <= F.col(at)) & (F.col(at) < term["end_time"])
-    )
-    return lookup(events, lists, key).withColumn(value, F.array_max(in_force)[value]).drop("_terms")
-
 
-def _follow_timeline(
-    events: DataFrame, terms: DataFrame, key: str, at: str, value: str
-) -> DataFrame:
-    changes = _winner_after_each_edge(terms, key).select(
-        key, F.col("edge").alias(at), F.col("step").alias("_step"), f"term.{value}"
-    )
-    # An event's step only spreads events of one instant over ranges; changes sort before them.
-    events = events.withColumns({"_event": F.lit(True), "_step": F.xxhash64(*events.columns)})
-    timeline = Ordered.of_any_size(stack([events, changes]), [key], [at, "_event", "_step"])
-    resolved = timeline.with_previous("_change", value, among=F.col("_event").isNull()).result()
-    resolved = resolved.where("_event").withColumn(value, F.col(f"_change.{value}"))
-    return resolved.drop("_event", "_step", "_change")
+    # The column that `attach` adds and `resolve` needs.
+    COLUMN = "_terms"
+
+    def __init__(self, terms: DataFrame, *, key: str, value: str, few: int = 64):
+        self._key, self._value = key, value
+        end = F.coalesce("end_time", instant(datetime.max))
+        terms = terms.where(F.isnotnull(key) & (F.col("start_time") < end)).select(
+            key, F.struct("start_time", "id", end.alias("end_time"), value).alias("term")
+        )
+        crowded = terms.groupBy(key).count().where(F.col("count") > few)
+        self._crowded_terms = None
+        if not crowded.isEmpty():
+            terms = lookup(terms, materialize(crowded), key)
+            self._crowded_terms = terms.dropna(subset="count")
+            # An empty list marks a crowded key.
+            terms = terms.withColumn("term", F.when(F.isnull("count"), F.col("term")))
+        winners_first = F.sort_array(F.collect_list("term"), asc=False)
+        listed = F.transform(winners_first, lambda term: term.dropFields("id"))
+        self._lists = terms.groupBy(key).agg(listed.alias(self.COLUMN))
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add `COLUMN` to the events, or to a smaller table from which they inherit their key."""
+        return lookup(rows, self._lists, self._key)
+
+    def resolve(self, events: DataFrame, at: str) -> DataFrame:
+        """Give each event the value in force at its time `at`, or null."""
+        terms, moment = F.col(self.COLUMN), F.col(at)
+        in_force = F.filter(
+            terms, lambda term: (term["start_time"] <= moment) & (moment < term["end_time"])
+        )
+        found = {self._value: F.get(in_force, 0)[self._value], "_listed": F.array_size(terms)}
+        events = events.withColumns(found).drop(self.COLUMN)
+        if self._crowded_terms is None:
+            return events.drop("_listed")
+
+        events, is_crowded = materialize(events), F.col("_listed").eqNullSafe(0)
+        followed = self._follow_timeline(events.where(is_crowded), at)
+        return stack([events.where(~is_crowded), followed]).drop("_listed")
+
+    def _follow_timeline(self, events: DataFrame, at: str) -> DataFrame:
+        key, value = self._key, self._value
+        changes = _winner_after_each_edge(self._crowded_terms, key).select(
+            key, F.col("edge").alias(at), F.col("step").alias("_step"), f"term.{value}"
+        )
+        # An event's step only spreads events of one instant over ranges; changes sort before them.
+        events = events.withColumns({"_event": F.lit(True), "_step": F.spark_partition_id()})
+        both = stack([events, materialize(changes)])
+        timeline = Ordered.split(both, [key], [at, "_event", "_step"])
+        resolved = timeline.with_previous("_change", value, among=F.isnull("_event")).result()
+        resolved = resolved.where("_event").withColumn(value, F.col(f"_change.{value}"))
+        return resolved.drop("_event", "_step", "_change")
 
 
 def _winner_after_each_edge(terms: DataFrame, key: str) -> DataFrame:
@@ -90,20 +103,24 @@ def _winner_after_each_edge(terms: DataFrame, key: str) -> DataFrame:
         return F.call_function("shiftright", step, F.col("level"))
 
     edge = F.explode(F.array("term.start_time", "term.end_time")).alias("edge")
-    edges = Ordered.of_any_size(terms.select(key, "term", edge), [key], ["edge", "term"])
+    edges = Ordered.split(terms.select(key, "term", edge), [key], ["edge", "term"])
     edges = edges.with_earlier(step=(F.sum, F.lit(1))).result()
     edges = materialize(edges.withColumn("step", F.zeroifnull("step") + 1))
 
     runs = edges.groupBy(key, "term").agg(F.min("step").alias("low"), F.max("step").alias("high"))
     first, last = block_of(F.col("low") - 1) + 1, block_of(F.col("high")) - 1
+    node = F.concat_ws(":", "level", "block", key).alias("node")
     best_of_block = (
         runs.withColumn("level", levels_up_to(F.col("high") - F.col("low")))
         .where(first <= last)
         .withColumn("block", F.explode(F.array(first, last)))
-        .groupBy(F.struct(key, "level", "block").alias("node"))
+        .groupBy(node)
         .agg(F.max("term").alias("term"))
     )
-    nodes_above = edges.select(key, "edge", "step", levels_up_to(F.col("step")).alias("level"))
-    node = F.struct(key, "level", block_of(F.col("step")).alias("block"))
-    candidates = lookup(nodes_above.withColumn("node", node), best_of_block, "node")
+    blocks_above = (
+        edges.withColumn("level", levels_up_to(F.col("step")))
+        .withColumn("block", block_of(F.col("step")))
+        .select(key, "edge", "step", node)
+    )
+    candidates = lookup(blocks_above, best_of_block, "node")
     return candidates.groupBy(key, "edge", "step").agg(F.max("term").alias("term"))

@@ -9,21 +9,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.times import day_of, midnight
-from tallymart.operators.sizing import broadcast_if_small
+from tallymart.operators.sizing import broadcast_if_small, heavy_keys, is_small, shuffle_partitions
 
 _BUCKET_DAYS = 32
 
 
-def lookup(rows: DataFrame, parents: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join `rows` to `parents`, which has one row per `key`, in a way that survives a hot key.
+def lookup(
+    rows: DataFrame,
+    parents: DataFrame,
+    key: str,
+    how: str = "left",
+    *,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Join `rows` to `parents`, which has one row per `key`, however unevenly the keys occur.
 
-    Adaptive execution splits a hot key over many tasks, but only where both sides come straight
-    from a shuffle. Parents that were just grouped by the key do not, so the key is passed through
-    an expression, which costs the smaller side one more shuffle.
+    Small parents are broadcast. Otherwise the commonest keys and null are salted: their rows go to
+    as many tasks as they come from, and each of those gets a copy of the parent. Finding them takes
+    a pass over the key, so if `rows` is costly to compute, give its source table as `like`.
     """
-    hidden = F.when(F.col(key).isNotNull(), F.col(key))
-    parents = parents.withColumn("_parent", hidden).drop(key)
-    return rows.join(parents, F.col(key) == F.col("_parent"), how).drop("_parent")
+    if is_small(parents):
+        return rows.join(F.broadcast(parents), key, how)
+
+    is_heavy = F.col(key).isin(heavy_keys(rows if like is None else like, key))
+    salts = 4 * shuffle_partitions(rows)
+    salt = F.when(is_heavy | F.isnull(key), F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0)))
+    return (
+        rows.withColumn("_salt", salt)
+        .join(parents.withColumn("_salt", every_salt), [key, "_salt"], how)
+        .drop("_salt")
+    )
 
 
 def _bucket(day: Column) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymart.operators.ordered import RANGE, in_ranges
 from tallymart.operators.sizing import is_small
 from tallymart.session import materialize
 
@@ -15,20 +16,19 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
     """Add a column that numbers the rows from `first` without gaps, by `order` with nulls first.
 
     A `row_number` window would move every row to one task. Instead the rows are sorted in ranges,
-    each range is numbered on its own, and the sizes of the ranges before it are added. Spark picks
-    the ranges by sampling, so they are stored before they are counted.
+    each range is numbered on its own, and the sizes of the ranges before it are added.
     """
     position = F.monotonically_increasing_id()
     if is_small(rows):
         return rows.coalesce(1).sortWithinPartitions(*order).withColumn(name, position + first)
 
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = materialize(ranged.withColumns({"_range": F.spark_partition_id(), name: position}))
-    sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.min(name).alias("lowest"))
-    rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
-    shifts = sizes.select("_range", (rows_before + first - F.col("lowest")).alias("_shift"))
+    ranged = in_ranges(rows, order).sortWithinPartitions(*order)
+    ranged = materialize(ranged.withColumn(name, position))
+    sizes = ranged.groupBy(RANGE).agg(F.count("*").alias("size"), F.min(name).alias("lowest"))
+    rows_before = F.sum("size").over(Window.orderBy(RANGE)) - F.col("size")
+    shifts = sizes.select(RANGE, (rows_before + first - F.col("lowest")).alias("_shift"))
     # There is one shift per shuffle partition, whatever the size of the table.
-    shifted = ranged.join(F.broadcast(shifts), "_range")
+    shifted = ranged.join(F.broadcast(shifts), RANGE)
     return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
 
 

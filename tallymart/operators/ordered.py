@@ -15,10 +15,18 @@ from tallymart.session import materialize
 # `F.sum`, `F.min` or `F.max`, and the value to apply it to.
 Running = tuple[Callable[[Column | str], Column], Column]
 
-_RANGE = "_range"
+RANGE = "_range"
 _CARRIED = "_carried"
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut rows into even ranges of `order`, one per task, and add their rising number as `RANGE`.
+
+    Spark picks the cuts by sampling, so store the result if it is used more than once.
+    """
+    return rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
+
+
 @dataclass(frozen=True)
 class Ordered:
     """Rows in groups `by` some columns, each group sorted by `order`.
@@ -33,19 +41,21 @@ class Ordered:
 
     @classmethod
     def of_any_size(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Ordered:
-        """Order groups of which one may hold most of the rows.
+        """Order groups of which one may hold most of the rows, splitting them only if one does."""
+        return cls.split(rows, by, order) if has_hot_group(rows, by) else cls(rows, by, order)
+
+    @classmethod
+    def split(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Ordered:
+        """Order groups that are too large for one task.
 
-        If a group is too large for one task, the rows are cut into even, sorted ranges. Each range
-        is then scanned on its own, starting from one row that sums up the ranges before it.
+        The rows are cut into even ranges. Each range is then scanned on its own, starting from one
+        row that sums up the ranges before it.
         """
-        if has_hot_group(rows, by):
-            ranged = rows.repartitionByRange(*by, *order)
-            rows = materialize(ranged.withColumn(_RANGE, F.spark_partition_id()))
-        return cls(rows, by, order)
+        return cls(materialize(in_ranges(rows, [*by, *order])), by, order)
 
     def result(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self.rows.drop(_RANGE)
+        return self.rows.drop(RANGE)
 
     def where(self, condition: Column) -> Ordered:
         """Keep some of the rows."""
@@ -80,23 +90,23 @@ class Ordered:
         folds = {name: fold for name, (fold, _) in columns.items()}
         rows = self.rows.withColumns({name: value for name, (_, value) in columns.items()})
         order = [direction(name) for name in self.order]
-        if _RANGE not in rows.columns:
+        if RANGE not in rows.columns:
             return replace(self, rows=accumulate(rows, self.by, order))
 
         subtotals = (
             self._at_range_edges(rows)
-            .groupBy(*self.by, _RANGE)
+            .groupBy(*self.by, RANGE)
             .agg(*[fold(name).alias(name) for name, fold in folds.items()])
         )
-        carried = accumulate(subtotals, self.by, [direction(_RANGE)])
+        carried = accumulate(subtotals, self.by, [direction(RANGE)])
         seeded = stack([rows, carried.withColumn(_CARRIED, F.lit(True))])
-        scanned = accumulate(seeded, [*self.by, _RANGE], [F.desc_nulls_last(_CARRIED), *order])
+        scanned = accumulate(seeded, [*self.by, RANGE], [F.desc_nulls_last(_CARRIED), *order])
         return replace(self, rows=scanned.where(F.col(_CARRIED).isNull()).drop(_CARRIED))
 
     def _at_range_edges(self, rows: DataFrame) -> DataFrame:
-        """The rows of each range's first and last group. No other group can reach a second range."""
+        """The rows of each range's first and last group. No other can reach a second range."""
         group = F.struct(*self.by)
-        edges = self.rows.groupBy(_RANGE).agg(F.array(F.min(group), F.max(group)).alias("edges"))
+        edges = self.rows.groupBy(RANGE).agg(F.array(F.min(group), F.max(group)).alias("edges"))
         # There are two edges per shuffle partition, whatever the size of the table.
         edges = F.broadcast(edges.select(F.explode("edges").alias("_edge")))
         return rows.join(edges, group == F.col("_edge"), "left_semi")

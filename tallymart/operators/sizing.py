@@ -1,6 +1,6 @@
 """Size checks that choose between a cheap plan and one that holds at any size.
 
-The limits are session settings. They change how a result is computed, never what it is.
+They decide how a result is computed, never what it is. The two limits are session settings.
 """
 
 from __future__ import annotations
@@ -12,23 +12,32 @@ from pyspark.sql import functions as F
 
 SMALL_INPUT_BYTES = "spark.tallymart.smallInputBytes"
 BROADCAST_ROWS = "spark.tallymart.broadcastRows"
-HOT_GROUP_ROWS = "spark.tallymart.hotGroupRows"
 
-_DEFAULTS = {SMALL_INPUT_BYTES: 1 << 20, BROADCAST_ROWS: 200_000, HOT_GROUP_ROWS: 100_000}
+_DEFAULTS = {SMALL_INPUT_BYTES: 2 << 20, BROADCAST_ROWS: 200_000}
+
+# Keys are weighed on about this much of an input, and on no less than this share of it.
+_WEIGHED_BYTES = 8 << 20
+_LEAST_WEIGHED_SHARE = 0.001
 
 
 def _limit(rows: DataFrame, setting: str) -> int:
     return int(rows.sparkSession.conf.get(setting, str(_DEFAULTS[setting])))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the files behind `rows` together are too small to be worth spreading.
-
-    Runs no job. An input of unknown size counts as large.
-    """
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all the files behind `rows`. Runs no job; an unknown size counts as huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-    return size <= _limit(rows, SMALL_INPUT_BYTES)
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many tasks a shuffle spreads `rows`."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all the files behind `rows` together are too small to be worth spreading."""
+    return _input_bytes(rows) <= _limit(rows, SMALL_INPUT_BYTES)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -38,9 +47,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _group_weights(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    share = min(1.0, max(_LEAST_WEIGHED_SHARE, _WEIGHED_BYTES / (_input_bytes(rows) or 1)))
+    return rows.select(*keys).sample(share, seed=1).groupBy(*keys).count()
+
+
+def heavy_keys(rows: DataFrame, key: str, most: int = 32) -> list:
+    """An estimate of the `most` commonest values of `key`, null aside."""
+    repeated = _group_weights(rows, [key]).where(F.isnotnull(key) & (F.col("count") > 1))
+    return [row[key] for row in repeated.orderBy(F.desc("count")).head(most)]
+
+
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some value of `keys` has more rows than one task should sort."""
+    """Whether one value of `keys` has half again as many rows as a task's even share."""
     if is_small(rows):
         return False
-    sizes = rows.groupBy(*keys).count()
-    return not sizes.where(F.col("count") > _limit(rows, HOT_GROUP_ROWS)).isEmpty()
+    is_hot = F.max("count") > 1.5 * F.sum("count") / shuffle_partitions(rows)
+    return bool(_group_weights(rows, keys).agg(is_hot).first()[0])

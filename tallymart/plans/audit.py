@@ -3,14 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
 
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tallymart.functions.times import instant, utc_now
+from tallymart.functions.times import utc_now
 from tallymart.sources.schemas import SCHEMAS, STRING, TIME, columns
-from tallymart.sources.tables import Table
 from tallymart.sources.warehouse import AUDIT, Warehouse
 
 RUNNING = "RUNNING"
@@ -23,8 +18,8 @@ _LARGEST_INT = 2**31 - 1
 
 
 def describe_error(error: BaseException) -> str:
-    """An error as text that is never empty."""
-    return f"{type(error).__name__}: {error}"
+    """An error as text that is never empty and can always be stored."""
+    return f"{type(error).__name__}: {error}".encode(errors="backslashreplace").decode()
 
 
 def run_audited(warehouse: Warehouse, name: str, load: Callable[[Warehouse], int]) -> int:
@@ -33,11 +28,10 @@ def run_audited(warehouse: Warehouse, name: str, load: Callable[[Warehouse], int
     The second row says SUCCESS, or FAILED before the error is raised again. A load that is killed
     leaves only its RUNNING row. The log's count has 32 bits, so a larger one is logged as null.
     """
-    log = warehouse.table(AUDIT, "load_logs")
     run = {"proc_name": name, "start_time": utc_now()}
 
     def record(**outcome: object) -> None:
-        _append_row(log, SCHEMAS["load_logs"], {**run, **outcome})
+        warehouse.table(AUDIT, "load_logs").log(SCHEMAS["load_logs"], run | outcome)
 
     record(status=RUNNING)
     try:
@@ -53,13 +47,4 @@ def run_audited(warehouse: Warehouse, name: str, load: Callable[[Warehouse], int
 def record_failure(warehouse: Warehouse, step: str, error: BaseException) -> None:
     """Leave a notice in `audit.failure_notices` for whatever alerts the engineers."""
     notice = {"step": step, "failed_at": utc_now(), "error_message": describe_error(error)}
-    _append_row(warehouse.table(AUDIT, "failure_notices"), FAILURE_NOTICES, notice)
-
-
-def _append_row(table: Table, schema: StructType, values: dict[str, object]) -> None:
-    cells = []
-    for column in schema:
-        value = values.get(column.name)
-        literal = instant(value) if isinstance(value, datetime) else F.lit(value)
-        cells.append(literal.cast(column.dataType).alias(column.name))
-    table.append(table.spark.range(1, numPartitions=1).select(cells))
+    warehouse.table(AUDIT, "failure_notices").log(FAILURE_NOTICES, notice)

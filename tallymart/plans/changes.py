@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.payloads import (
-    field_named,
-    object_fields,
-    strict_boolean,
-    strict_instant,
-    strict_int,
-    strict_string,
-)
+from tallymart.functions.payloads import has_value, parse_object, typed_value
 from tallymart.operators.joins import stack
 from tallymart.operators.latest import latest_per_key
 from tallymart.operators.ordered import Ordered
@@ -23,17 +16,6 @@ from tallymart.sources.keyed import DELETED, KeyedTable
 from tallymart.sources.schemas import MESSAGE_IMAGE, SUBSCRIPTION_IMAGE
 from tallymart.sources.warehouse import MART, STAGING, Warehouse
 
-# How each field of a message event is read, in the order in which offences are reported.
-MESSAGE_FIELDS = {
-    "id": strict_string,
-    "conversation_id": strict_string,
-    "model_id": strict_string,
-    "prompt_tokens": strict_int,
-    "completion_tokens": strict_int,
-    "is_error": strict_boolean,
-    "created_at": strict_instant,
-}
-
 
 def as_upserts(changes: DataFrame) -> DataFrame:
     """The deciding change of each id, ready for a `KeyedTable` that is sequenced by `last_lsn`."""
@@ -95,19 +77,16 @@ def conform_messages(feed: DataFrame) -> DataFrame:
     """Each message event of the raw feed once: its typed columns, or a reason and its payload."""
     events = feed.where((F.col("source_table") == "messages") & (F.col("op") != "delete"))
     fields = F.col("fields")
-    found = events.select("lsn", "payload", object_fields("payload").alias("fields")).withColumns(
-        {f"_{name}": field_named(fields, name) for name in MESSAGE_FIELDS}
-    )
-    typed = found.withColumns(
-        {name: read(F.col(f"_{name}")) for name, read in MESSAGE_FIELDS.items()}
+    typed = events.select("lsn", "payload", parse_object("payload").alias("fields")).withColumns(
+        {name: typed_value(fields, name, data_type) for name, data_type in MESSAGE_IMAGE.items()}
     )
-    reason = F.when(fields.isNull(), "malformed").when(F.col("id").isNull(), "id")
-    for name in MESSAGE_FIELDS:
-        reason = reason.when(F.col(f"_{name}.text").isNotNull() & F.col(name).isNull(), name)
-    is_good = F.col("reject_reason").isNull()
+    reason = F.when(fields.isNull(), "malformed").when(F.isnull("id"), "id")
+    for name in MESSAGE_IMAGE:
+        reason = reason.when(F.isnull(name) & has_value(fields, name), name)
+    is_good = F.isnull("reject_reason")
     judged = typed.withColumn("reject_reason", reason).select(
         "lsn",
-        *[F.when(is_good, F.col(name)).alias(name) for name in MESSAGE_FIELDS],
+        *[F.when(is_good, F.col(name)).alias(name) for name in MESSAGE_IMAGE],
         "reject_reason",
         F.when(~is_good, F.col("payload")).alias("payload"),
     )

@@ -11,6 +11,9 @@ from tallymart.operators.keys import number_rows
 from tallymart.operators.latest import latest_per_key
 from tallymart.operators.sizing import broadcast_if_small
 
+# The staging tables from which the user dimension is built, in the order that its functions take.
+USER_TABLES = ("user_subscriptions", "app_reviews", "subscription_plans")
+
 PRICES = ("prompt_price_per_1k", "completion_price_per_1k")
 MODEL_ATTRIBUTES = ("provider", *PRICES, "max_context_window")
 
@@ -46,6 +49,11 @@ def latest_subscriptions(subscriptions: DataFrame) -> DataFrame:
     return latest_per_key(subscriptions, ["user_id"], ["start_time", "id"])
 
 
+def latest_app_reviews(app_reviews: DataFrame) -> DataFrame:
+    """Each user's last review of the app."""
+    return latest_per_key(app_reviews.dropna(subset="user_id"), ["user_id"], ["created_at", "id"])
+
+
 def current_plans(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Each user's latest subscription with its plan's type and limit, null for an unknown plan."""
     plans = plans.select(F.col("id").alias("plan_id"), "plan_type", "monthly_token_limit")
@@ -54,10 +62,9 @@ def current_plans(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
 
 def user_profiles(subscriptions: DataFrame, app_reviews: DataFrame, plans: DataFrame) -> DataFrame:
     """One row per subscribing user: current plan and latest rating of the app."""
-    ratings = latest_per_key(app_reviews, ["user_id"], ["created_at", "id"])
     return (
         current_plans(subscriptions, plans)
-        .join(ratings.select("user_id", "rating"), "user_id", "left")
+        .join(latest_app_reviews(app_reviews).select("user_id", "rating"), "user_id", "left")
         .select(
             "user_id",
             "plan_id",

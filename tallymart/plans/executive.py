@@ -9,7 +9,7 @@ from tallymart.functions.amounts import message_cost, percent, total_cost
 from tallymart.functions.times import month_of
 from tallymart.operators.calendars import so_far
 from tallymart.plans.loads import load_facts_with_dimensions
-from tallymart.plans.staging import staged_warehouse
+from tallymart.plans.staging import CLEANED_TABLES, staged_warehouse
 from tallymart.sources.warehouse import MART, REPORTS, Warehouse
 
 
@@ -59,7 +59,7 @@ def refresh_executive_report(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the facts and, if that succeeds, rebuild and return the monthly executive table."""
-    warehouse = staged_warehouse(spark, source_dir, warehouse_dir)
+    warehouse = staged_warehouse(spark, source_dir, warehouse_dir, CLEANED_TABLES)
     load_facts_with_dimensions(warehouse)
     publish_executive_report(warehouse)
     return warehouse.table(REPORTS, "executive_monthly").read()

@@ -46,10 +46,13 @@ def with_prices(messages: DataFrame, dim_models: DataFrame, whole_day: bool = Fa
     )
 
 
-def with_owner(messages: DataFrame, conversations: DataFrame, *columns: str) -> DataFrame:
+def with_owner(
+    messages: DataFrame, conversations: DataFrame, *columns: str, like: DataFrame | None = None
+) -> DataFrame:
     """Add `user_id`, or other `columns`, from each message's conversation.
 
     A message dated before its conversation began cannot be trusted to belong to it, and gets nulls.
+    `like` is the table that the messages came from, if they are costly to compute.
     """
     columns = columns or ("user_id",)
     owners = conversations.select(
@@ -57,21 +60,23 @@ def with_owner(messages: DataFrame, conversations: DataFrame, *columns: str) ->
     )
     belongs = F.col("_opened_at") <= F.col("created_at")
     return (
-        lookup(messages, owners, "conversation_id")
+        lookup(messages, owners, "conversation_id", like=like)
         .withColumns({name: F.when(belongs, F.col(name)) for name in columns})
         .drop("_opened_at")
     )
 
 
 def owned_messages(messages: DataFrame, conversations: DataFrame, *columns: str) -> DataFrame:
-    """Only the messages that have a user, with `user_id` and other `columns` of the conversation."""
+    """The messages that have a user, with `user_id` and other `columns` of the conversation."""
     return with_owner(messages, conversations, "user_id", *columns).dropna(subset="user_id")
 
 
-def with_user_key(messages: DataFrame, conversations: DataFrame, dim_users: DataFrame) -> DataFrame:
+def with_user_key(
+    messages: DataFrame, conversations: DataFrame, dim_users: DataFrame, like: DataFrame
+) -> DataFrame:
     """Add `user_sk`. It is looked up per conversation, which saves a shuffle of the messages."""
     keyed = lookup(conversations, dim_users.select("user_id", "user_sk"), "user_id", "inner")
-    return with_owner(messages, keyed, "user_sk")
+    return with_owner(messages, keyed, "user_sk", like=like)
 
 
 def with_latest_review(messages: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -93,11 +98,11 @@ def with_latest_review(messages: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def as_facts(messages: DataFrame, dim_models: DataFrame) -> DataFrame:
-    """Keep the consistent messages, price them and add the fact table's time columns.
+    """Price consistent messages and add the fact table's time columns.
 
     A fact's `model_id` is that of its price version, so it is null where none matches.
     """
-    return with_prices(messages.where(is_consistent()), dim_models).withColumns(
+    return with_prices(messages, dim_models).withColumns(
         {
             "model_id": F.when(F.col("model_sk").isNotNull(), F.col("model_id")),
             "date_key": date_key("created_at"),
@@ -114,5 +119,6 @@ def build_facts(
     dim_models: DataFrame,
 ) -> DataFrame:
     """The whole fact table. Pricing comes last, so that the wide cost columns are not shuffled."""
-    attributed = with_user_key(with_latest_review(messages, reviews), conversations, dim_users)
+    reviewed = with_latest_review(messages.where(is_consistent()), reviews)
+    attributed = with_user_key(reviewed, conversations, dim_users, like=messages)
     return as_facts(attributed, dim_models).select(*FACT_COLUMNS)

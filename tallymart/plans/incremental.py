@@ -23,7 +23,7 @@ from tallymart.plans.loads import (
     refresh_fact_messages,
     staged_facts,
 )
-from tallymart.plans.staging import staged_warehouse
+from tallymart.plans.staging import CLEANED_TABLES, staged_warehouse
 from tallymart.session import concurrently
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.schemas import BIGINT, INT, STRING, columns
@@ -113,7 +113,7 @@ def incremental_fact_refresh(
     A warehouse without facts first gets its dimensions and the facts of the older rows. Returns
     each month's totals and whether it had to be rewritten.
     """
-    warehouse = staged_warehouse(spark, source_dir, warehouse_dir)
+    warehouse = staged_warehouse(spark, source_dir, warehouse_dir, CLEANED_TABLES)
     table = warehouse.table(MART, "fact_messages")
     if not table.exists():
         concurrently(spark, lambda load: load(warehouse), (refresh_dim_models, refresh_dim_users))

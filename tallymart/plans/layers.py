@@ -11,8 +11,21 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.plans.dimensions import build_dim_date, build_dim_models, build_dim_users
-from tallymart.plans.facts import FACT_COLUMNS, as_facts, with_latest_review, with_user_key
+from tallymart.functions.usage import is_consistent
+from tallymart.plans.dimensions import (
+    USER_TABLES,
+    build_dim_date,
+    build_dim_models,
+    build_dim_users,
+)
+from tallymart.plans.facts import (
+    FACT_COLUMNS,
+    TOKEN_COLUMNS,
+    as_facts,
+    with_latest_review,
+    with_owner,
+    with_user_key,
+)
 from tallymart.plans.staging import clean, without_copies
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.schemas import RETRIED_EXTRACTS
@@ -44,6 +57,13 @@ class Layers(ABC):
     def facts(self, *columns: str) -> DataFrame:
         """The message facts, or the given columns of them."""
 
+    def attributed(self, *columns: str) -> DataFrame:
+        """Each message once: its `user_id` or null, its `created_at` and the given columns."""
+        messages = self.staged("chat_messages", "conversation_id", "created_at", *columns)
+        conversations = self.staged("chat_conversations")
+        owned = with_owner(messages, conversations, like=self.cleaned("chat_messages"))
+        return owned.select("user_id", "created_at", *columns)
+
 
 class StoredLayers(Layers):
     """The layers as a warehouse holds them."""
@@ -100,14 +120,17 @@ class DerivedLayers(Layers):
 
     def facts(self, *columns: str) -> DataFrame:
         columns = columns or FACT_COLUMNS
-        messages = self.cleaned("chat_messages")
-        if {"conversation_id", "user_sk"}.isdisjoint(columns):
-            messages = messages.drop("conversation_id")
-        messages = without_copies("chat_messages", messages)
-        if not {"last_rating", "last_category"}.isdisjoint(columns):
+        delivered = self.cleaned("chat_messages")
+        needed = {"id", "model_id", "created_at", *TOKEN_COLUMNS, *columns}
+        if "user_sk" in needed:
+            needed.add("conversation_id")
+        kept = [name for name in delivered.columns if name in needed]
+        messages = delivered.where(is_consistent()).select(kept).distinct()
+        if needed & {"last_rating", "last_category"}:
             messages = with_latest_review(messages, self.cleaned("message_reviews"))
-        if "user_sk" in columns:
-            messages = with_user_key(messages, self.staged("chat_conversations"), self.dim_users)
+        if "user_sk" in needed:
+            conversations = self.staged("chat_conversations")
+            messages = with_user_key(messages, conversations, self.dim_users, like=delivered)
         return as_facts(messages, self.dim_models).select(*columns)
 
     @cached_property
@@ -120,8 +143,7 @@ class DerivedLayers(Layers):
 
     @cached_property
     def dim_users(self) -> DataFrame:
-        tables = ("user_subscriptions", "app_reviews", "subscription_plans")
-        return build_dim_users(*map(self.staged, tables))
+        return build_dim_users(*map(self.staged, USER_TABLES))
 
 
 def open_layers(spark: SparkSession, source: Source) -> Layers:
@@ -129,3 +151,10 @@ def open_layers(spark: SparkSession, source: Source) -> Layers:
     if isinstance(source, Warehouse):
         return StoredLayers(source)
     return DerivedLayers(Extracts(spark, source))
+
+
+def output_warehouse(spark: SparkSession, source: Source, warehouse_dir: str | None) -> Warehouse:
+    """Where a report stores its table: the named warehouse, else its source, else a new one."""
+    if isinstance(source, Warehouse) and not warehouse_dir:
+        return source
+    return Warehouse(spark, warehouse_dir)

@@ -13,16 +13,18 @@ from tallymart.functions.times import month_key
 from tallymart.operators.history import SNAPSHOT
 from tallymart.plans.audit import run_audited
 from tallymart.plans.dimensions import (
-    build_dim_date,
+    USER_TABLES,
     build_dim_models,
     build_dim_users,
     merge_dim_models,
 )
 from tallymart.plans.facts import build_facts
-from tallymart.plans.staging import staged_warehouse
+from tallymart.plans.staging import CALENDAR, CLEANED_TABLES, staged_warehouse
+from tallymart.session import concurrently
 from tallymart.sources.warehouse import MART, STAGING, Warehouse
 
-USER_TABLES = ("user_subscriptions", "app_reviews", "subscription_plans")
+# The dimensions whose surrogate keys the facts hold.
+KEYED_DIMENSIONS = ("dim_users", "dim_models")
 
 # The partition of the facts that have no time.
 UNDATED = "undated"
@@ -35,14 +37,12 @@ def month_partition(time: str) -> Column:
 
 def dimension_versions(warehouse: Warehouse) -> list[int]:
     """Which states of the user and model dimensions are current. Facts hold their keys."""
-    return [warehouse.table(MART, name).version().number for name in ("dim_users", "dim_models")]
+    return [warehouse.table(MART, name).version().number for name in KEYED_DIMENSIONS]
 
 
 def refresh_dim_date(warehouse: Warehouse) -> int:
-    """Generate the calendar into staging and replace the date dimension with it."""
-    calendar = warehouse.table(STAGING, "dim_date")
-    calendar.replace(build_dim_date(warehouse.table(STAGING, "chat_messages").read()))
-    return warehouse.table(MART, "dim_date").replace(calendar.read())
+    """Replace the date dimension with the staged calendar."""
+    return warehouse.table(MART, "dim_date").replace(warehouse.table(STAGING, CALENDAR).read())
 
 
 def refresh_dim_users(warehouse: Warehouse) -> int:
@@ -116,15 +116,15 @@ def load_table(warehouse: Warehouse, table: str) -> int:
 
 def load_facts_with_dimensions(warehouse: Warehouse) -> None:
     """Load the two dimensions whose keys the facts hold, and then the facts."""
-    for table in ("dim_models", "dim_users", "fact_messages"):
-        load_table(warehouse, table)
+    concurrently(warehouse.spark, lambda table: load_table(warehouse, table), KEYED_DIMENSIONS)
+    load_table(warehouse, "fact_messages")
 
 
 def load_dim_date(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load and return the calendar: every day of the years in which there are messages."""
-    warehouse = staged_warehouse(spark, source_dir, warehouse_dir, ["chat_messages"])
+    warehouse = staged_warehouse(spark, source_dir, warehouse_dir, [CALENDAR])
     load_table(warehouse, "dim_date")
     return warehouse.table(MART, "dim_date").read()
 
@@ -151,6 +151,6 @@ def load_fact_messages(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load and return the facts: consistent messages with user, price, cost and latest review."""
-    warehouse = staged_warehouse(spark, source_dir, warehouse_dir)
+    warehouse = staged_warehouse(spark, source_dir, warehouse_dir, CLEANED_TABLES)
     load_facts_with_dimensions(warehouse)
     return warehouse.table(MART, "fact_messages").read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -15,13 +16,22 @@ from tallymart.plans.executive import publish_executive_report
 from tallymart.plans.ingest import Upstream, copy_to_raw
 from tallymart.plans.layers import StoredLayers
 from tallymart.plans.loads import MART_LOADS, load_table
-from tallymart.plans.staging import FREE_TEXT, STAGED_TABLES, stage
+from tallymart.plans.staging import CALENDAR, CLEANED_TABLES, FREE_TEXT, stage
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.files import Journal
 from tallymart.sources.schemas import DATABASE_TABLES
 from tallymart.sources.warehouse import AUDIT, MART, RAW, STAGING, Warehouse
 
+logger = logging.getLogger(__name__)
+
 MART_STEPS = tuple(f"load_{table}" for table in MART_LOADS)
+STEPS = (
+    "ingest_raw_snapshot",
+    "stage_messages",
+    "stage_source_tables",
+    *MART_STEPS,
+    "refresh_executive_report",
+)
 
 
 class NightlyRun:
@@ -44,17 +54,18 @@ class NightlyRun:
         self._steps: dict[str, Callable[[], object]] = {
             "ingest_raw_snapshot": partial(copy_to_raw, upstream, warehouse),
             "stage_messages": partial(stage_raw, ["chat_messages"]),
-            "stage_source_tables": partial(stage_raw, FREE_TEXT),
+            "stage_source_tables": partial(stage_raw, [*FREE_TEXT, CALENDAR]),
             **{f"load_{table}": partial(load_table, warehouse, table) for table in MART_LOADS},
             "refresh_executive_report": partial(publish_executive_report, warehouse),
         }
 
-    def run(self, steps: Sequence[str] | None = None) -> None:
+    def run(self, steps: Sequence[str] = STEPS) -> None:
         """Run all the steps, or the named ones."""
-        chosen = {name: self._steps[name] for name in (self._steps if steps is None else steps)}
+        chosen = {name: self._steps[name] for name in steps}
         names = list(chosen)
         for position, name in enumerate(names):
             self._note_remaining(names[position:])
+            logger.info("step %d of %d: %s", position + 1, len(names), name)
             try:
                 chosen[name]()
             except Exception as error:
@@ -85,7 +96,7 @@ class NightlyRun:
 
 def warehouse_inventory(warehouse: Warehouse) -> DataFrame:
     """The row count of every raw, staging and mart table, and the last status of each mart load."""
-    layers = {RAW: DATABASE_TABLES, STAGING: STAGED_TABLES, MART: MART_LOADS}
+    layers = {RAW: DATABASE_TABLES, STAGING: CLEANED_TABLES, MART: MART_LOADS}
     counts = stack(
         warehouse.table(layer, name)
         .read()

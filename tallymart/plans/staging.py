@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.functions.usage import was_logged
 from tallymart.operators.profile import count_values
+from tallymart.plans.dimensions import build_dim_date
 from tallymart.session import concurrently
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.schemas import RETRIED_EXTRACTS, SCHEMAS, require_columns
@@ -24,7 +25,12 @@ FREE_TEXT = {
 }
 
 # app_users is not among them: the mart knows its users from their subscriptions.
-STAGED_TABLES = ("chat_messages", *FREE_TEXT)
+CLEANED_TABLES = ("chat_messages", *FREE_TEXT)
+
+# The one staging table that is generated: the days of the years in which there are messages.
+CALENDAR = "dim_date"
+
+STAGED_TABLES = (*CLEANED_TABLES, CALENDAR)
 
 
 def clean(table: str, raw: DataFrame) -> DataFrame:
@@ -57,8 +63,11 @@ def stage(
     """Replace staging tables, all at once. A missing or mistyped raw column raises."""
 
     def stage_one(table: str) -> int:
-        raw = read_raw(table)
-        require_columns(table, raw.schema, SCHEMAS[table])
+        source = "chat_messages" if table == CALENDAR else table
+        raw = read_raw(source)
+        require_columns(source, raw.schema, SCHEMAS[source])
+        if table == CALENDAR:
+            return warehouse.table(STAGING, table).replace(build_dim_date(raw))
         return warehouse.table(STAGING, table).replace(without_copies(table, clean(table, raw)))
 
     return concurrently(warehouse.spark, stage_one, tables)

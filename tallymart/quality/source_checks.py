@@ -11,7 +11,7 @@ from tallymart.operators.joins import join_versions, lookup, stack
 from tallymart.operators.sizing import broadcast_if_small
 from tallymart.plans.audit import FAILED, RUNNING, SUCCESS
 from tallymart.plans.layers import Source, open_layers
-from tallymart.plans.staging import without_copies
+from tallymart.plans.staging import CLEANED_TABLES, without_copies
 from tallymart.sources.schemas import RETRIED_EXTRACTS
 
 # The columns without which a load cannot place a row.
@@ -53,6 +53,16 @@ ALLOWED_VALUES = {
     ("message_reviews", "rating"): RATINGS,
 }
 
+# The bytes of UTF-8 that each text column may take up once it is in the mart.
+TEXT_LIMITS = {
+    "model_snapshots": {"id": 50, "provider": 100},
+    "subscription_plans": {"plan_type": 8000},
+    "user_subscriptions": {"user_id": 8000, "plan_id": 8000, "active_status": 8000},
+    "app_reviews": {"rating": 8000},
+    "message_reviews": {"rating": 8000, "category": 8000},
+    "chat_messages": {"id": 8000, "conversation_id": 8000},
+}
+
 
 def check_required_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Every id that has a null in a required column, once per such column."""
@@ -111,7 +121,8 @@ def check_value_domains(spark: SparkSession, source: Source) -> DataFrame:
     layers = open_layers(spark, source)
 
     def values(table: str, column: str) -> DataFrame:
-        rows = layers.raw(table).distinct() if table == "load_logs" else layers.staged(table, column)
+        is_staged = table in CLEANED_TABLES
+        rows = layers.staged(table, column) if is_staged else layers.raw(table).distinct()
         return rows.select(
             F.lit(table).alias("table_name"),
             F.lit(column).alias("column_name"),
@@ -134,6 +145,35 @@ def check_value_domains(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def check_text_lengths(spark: SparkSession, source: Source) -> DataFrame:
+    """Per text column bound for the mart, its longest value and the rows over its limit.
+
+    Parquet takes any length, but an SQL database that the mart is copied into does not.
+    """
+    layers = open_layers(spark, source)
+
+    def measure(table: str, limits: dict[str, int]) -> DataFrame:
+        row = F.struct(*RETRIED_EXTRACTS.get(table, ["id"]))
+        is_too_long = {name: F.octet_length(name) > limit for name, limit in limits.items()}
+        # Sound rows share one group, so only offenders are shuffled to get rid of their copies.
+        offender = F.when(F.array_max(F.array(*is_too_long.values())), row)
+        longest = [F.max(F.octet_length(name)).alias(name) for name in limits]
+        entries = [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(name).alias("column_name"),
+                F.lit(limit).alias("allowed_bytes"),
+                F.max(name).alias("longest_bytes"),
+                F.count_if(F.col(name) > limit).alias("too_long"),
+            )
+            for name, limit in limits.items()
+        ]
+        lengths = layers.cleaned(table).groupBy(offender).agg(*longest)
+        return lengths.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+
+    return stack(measure(table, limits) for table, limits in TEXT_LIMITS.items())
+
+
 def check_subscription_terms(spark: SparkSession, source: Source) -> DataFrame:
     """Subscriptions that lack a time, or run shorter or longer than their plan's standard term."""
     layers = open_layers(spark, source)

@@ -5,12 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.times import HOUR, floor_time
 from tallymart.functions.usage import total_tokens
+from tallymart.operators.ordered import RANGE, in_ranges
+from tallymart.operators.sizing import has_hot_group
 from tallymart.plans.layers import Source, open_layers
 from tallymart.sources.schemas import MESSAGE_IMAGE
 
 
+def _as_stretches(messages: DataFrame) -> DataFrame:
+    """Each message as a stretch of its own."""
+    failed = F.col("is_error").cast("long")
+    return messages.withColumns(
+        {
+            "messages": F.lit(1),
+            "tokens": total_tokens(),
+            "first_at": F.col("created_at"),
+            **dict.fromkeys(("errors", "opening_run", "closing_run", "longest_run"), failed),
+        }
+    ).withColumnsRenamed({"created_at": "last_at", "id": "last_id", "model_id": "last_model_id"})
+
+
 def _join_stretches(stretches: DataFrame, by: list[str]) -> DataFrame:
     """Combine the consecutive stretches of messages in each group into one.
 
@@ -48,29 +62,20 @@ def _join_stretches(stretches: DataFrame, by: list[str]) -> DataFrame:
 def conversation_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each conversation's length, tokens, longest run of errors and how it ended.
 
-    Messages are put in order within an hour, and the hours within a conversation, so even a thread
-    that holds a large share of all messages is never sorted by one task.
+    If one thread holds more than a task's share of all messages, they are first summed up in even
+    ranges, so that it is never sorted by one task.
     """
     layers = open_layers(spark, source)
-    failed = F.col("is_error").cast("long")
-    single_messages = (
-        layers.staged("chat_messages", *MESSAGE_IMAGE)
-        .dropna(subset=["conversation_id", "created_at"])
-        .select(
-            "conversation_id",
-            floor_time("created_at", HOUR).alias("hour"),
-            F.lit(1).alias("messages"),
-            total_tokens().alias("tokens"),
-            *[F.col("created_at").alias(name) for name in ("first_at", "last_at")],
-            F.col("id").alias("last_id"),
-            F.col("model_id").alias("last_model_id"),
-            *[failed.alias(n) for n in ("errors", "opening_run", "closing_run", "longest_run")],
-        )
-    )
-    hours = _join_stretches(single_messages, ["conversation_id", "hour"])
+    messages = layers.staged("chat_messages", *MESSAGE_IMAGE)
+    messages = messages.dropna(subset=["conversation_id", "created_at"])
+    if has_hot_group(layers.cleaned("chat_messages"), ["conversation_id"]):
+        ranged = in_ranges(messages, ["conversation_id", "created_at", "id"])
+        stretches = _join_stretches(_as_stretches(ranged), ["conversation_id", RANGE])
+    else:
+        stretches = _as_stretches(messages)
     owners = layers.staged("chat_conversations", "id", "user_id")
     return (
-        _join_stretches(hours, ["conversation_id"])
+        _join_stretches(stretches, ["conversation_id"])
         .join(owners.withColumnRenamed("id", "conversation_id"), "conversation_id", "left")
         .select(
             "conversation_id",

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import message_cost, percent, token_cost, total_cost
 from tallymart.functions.times import day_of, month_of
-from tallymart.functions.usage import total_tokens
 from tallymart.operators.calendars import fill_days, so_far
 from tallymart.operators.history import CURRENT, START
-from tallymart.operators.joins import listing, lookup, stack
+from tallymart.operators.joins import listing, stack
 from tallymart.operators.sizing import broadcast_if_small
 from tallymart.plans.dimensions import PRICES
 from tallymart.plans.facts import COST_COLUMNS, TOKEN_COLUMNS
@@ -100,7 +99,7 @@ def top_spending_users(spark: SparkSession, source: Source, top: int = 10) -> Da
 def price_change_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Per model and month, what fully priced usage cost then and would cost at today's prices."""
     layers = open_layers(spark, source)
-    today = layers.dim_models.where(F.col("is_current") == 1).select("model_id", *PRICES).dropna()
+    today = layers.dim_models.where(F.col(CURRENT) == 1).select("model_id", *PRICES).dropna()
     repriced = token_cost("prompt_tokens", "prompt_price_per_1k") + token_cost(
         "completion_tokens", "completion_price_per_1k"
     )
@@ -119,7 +118,7 @@ def price_change_impact(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def model_ledger(spark: SparkSession, source: Source) -> DataFrame:
-    """Each model's price versions, since when the current one holds, and its facts and their cost."""
+    """Each model's price versions, the start of the current one, and its facts and their cost."""
     layers = open_layers(spark, source)
     is_current = F.col(CURRENT) == 1
     versions = layers.dim_models.groupBy("model_id").agg(
@@ -134,39 +133,3 @@ def model_ledger(spark: SparkSession, source: Source) -> DataFrame:
     )
     totals = {name: F.zeroifnull(name) for name in ("facts", "token_cost")}
     return versions.join(usage, "model_id", "left").withColumns(totals)
-
-
-def star_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Usage, file features and cost by quarter, kind of day, plan and provider."""
-    layers = open_layers(spark, source)
-    flags = {
-        "errors": "is_error",
-        "attached_files": "is_attached_file",
-        "generated_files": "is_ai_generated_file",
-    }
-    period = ("year", "quarter_name", "is_weekend")
-    keys = ("date_key", "model_sk", "user_sk")
-    # The user dimension grows with the data, so it is joined after the facts are summed per user.
-    per_user = (
-        layers.facts(*keys, *flags.values(), *TOKEN_COLUMNS, *COST_COLUMNS)
-        .join(broadcast_if_small(layers.dim_date.select("date_key", *period)), "date_key", "left")
-        .join(
-            broadcast_if_small(layers.dim_models.select("model_sk", "provider")), "model_sk", "left"
-        )
-        .groupBy(*period, "provider", "user_sk")
-        .agg(
-            F.count("*").alias("messages"),
-            *[F.count_if(flag).alias(name) for name, flag in flags.items()],
-            F.sum(total_tokens()).alias("tokens"),
-            total_cost(message_cost()).alias("token_cost"),
-        )
-    )
-    return (
-        lookup(per_user, layers.dim_users.select("user_sk", "plan_type"), "user_sk")
-        .groupBy(*period, "plan_type", "provider")
-        .agg(
-            F.sum("messages").alias("messages"),
-            F.count("user_sk").alias("active_users"),
-            *[F.sum(name).alias(name) for name in (*flags, "tokens", "token_cost")],
-        )
-    )

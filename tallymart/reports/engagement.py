@@ -10,7 +10,7 @@ from tallymart.functions.times import HOUR, date_key, day_of, elapsed, month_of
 from tallymart.functions.usage import is_consistent, is_paid_plan
 from tallymart.operators.calendars import fill_days, so_far
 from tallymart.operators.joins import lookup
-from tallymart.plans.facts import owned_messages, with_owner
+from tallymart.plans.facts import owned_messages
 from tallymart.plans.layers import Source, open_layers
 
 ROLLING_DAYS = (1, 7, 30)
@@ -22,12 +22,14 @@ def visits(messages: DataFrame, conversations: DataFrame, **groups: Column) -> D
     `user_id` is null if none of those messages has a user. If any has, the last one has, so only
     that one goes into the join. Copies of a message and very busy conversations cost nothing more.
     """
-    last_messages = (
+    owner = F.when(F.col("created_at") <= F.col("last_sent_at"), F.col("user_id"))
+    return (
         messages.dropna(subset="created_at")
         .groupBy("conversation_id", *[value.alias(name) for name, value in groups.items()])
-        .agg(F.max("created_at").alias("created_at"))
+        .agg(F.max("created_at").alias("last_sent_at"))
+        .join(conversations.withColumnRenamed("id", "conversation_id"), "conversation_id", "left")
+        .select(owner.alias("user_id"), *groups)
     )
-    return with_owner(last_messages, conversations).select("user_id", *groups)
 
 
 def daily_active_users(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,7 +12,6 @@ from tallymart.functions.times import MINUTE, day_of, elapsed, floor_time, inter
 from tallymart.functions.usage import ALERT_THRESHOLD, ALERT_WINDOW, is_consistent
 from tallymart.operators.calendars import trailing_days
 from tallymart.operators.intervals import number_islands
-from tallymart.operators.joins import lookup
 from tallymart.operators.ordered import Ordered
 from tallymart.operators.sizing import broadcast_if_small
 from tallymart.plans.layers import Source, open_layers
@@ -49,7 +48,7 @@ def error_distribution(spark: SparkSession, source: Source) -> DataFrame:
     )
     totals = counts.groupBy("day").agg(F.sum("errors").alias("of_day"))
     totals = totals.withColumn("of_all", F.sum("of_day").over(Window.partitionBy()))
-    return lookup(counts, totals, "day").select(
+    return counts.join(totals, "day").select(
         *groups,
         "errors",
         percent(F.col("errors"), F.col("of_day")).alias("share_of_day_pct"),

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallymart.functions.times import day_of, month_of
 from tallymart.operators.calendars import fill_days, so_far, trailing_days
 from tallymart.plans.facts import TOKEN_COLUMNS
-from tallymart.plans.layers import Source, open_layers
+from tallymart.plans.layers import Source, open_layers, output_warehouse
 from tallymart.reports.engagement import visits
-from tallymart.sources.warehouse import REPORTS, Warehouse
+from tallymart.sources.warehouse import REPORTS
 
 # Sketches of distinct users have 2^14 slots, for a standard error of about 0.8%.
 USER_SKETCH_BITS = 14
@@ -23,6 +23,9 @@ PERCENTILE_ACCURACY = 5_000
 # The conversations tracked per month. A count is off by at most 3.5 rows in this many.
 TRACKED_CONVERSATIONS = 8_192
 
+# A scan may have a million tasks, so their sketches are first merged in this many groups.
+MERGE_GROUPS = 512
+
 
 def approx_active_users(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct users per month and model.
@@ -68,7 +71,7 @@ def approx_rolling_active_users(
     """Store a sketch of each day's users, then answer rolling counts from the sketches alone."""
     layers = open_layers(spark, source)
     messages, conversations = layers.cleaned("chat_messages"), layers.staged("chat_conversations")
-    sketches = Warehouse(spark, warehouse_dir).table(REPORTS, "daily_user_sketches")
+    sketches = output_warehouse(spark, source, warehouse_dir).table(REPORTS, "daily_user_sketches")
     sketches.replace(daily_user_sketches(messages, conversations))
     return rolling_users_from_sketches(sketches.read())
 
@@ -100,18 +103,18 @@ def approx_heavy_conversations(
     The cut is made a tenth below `share`, so that the sketch's error cannot hide a true one.
     """
     cut = 0.9 * share
-    leaders = F.call_function(
-        "approx_top_k",
-        F.col("conversation_id"),
-        F.lit(math.ceil(1 / cut)),
-        F.lit(TRACKED_CONVERSATIONS),
-    )
+    sketch = F.expr(f"approx_top_k_accumulate(conversation_id, {TRACKED_CONVERSATIONS})")
+    merged = f"approx_top_k_combine(sketch, {TRACKED_CONVERSATIONS})"
+    leaders = F.expr(f"approx_top_k_estimate({merged}, {math.ceil(1 / cut)})")
     return (
         open_layers(spark, source)
         .raw("chat_messages")
         .dropna(subset=["conversation_id", "created_at"])
-        .groupBy(month_of("created_at").alias("month_start"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("month_messages"))
+        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy(month_of("created_at").alias("month_start"), "merge_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("messages"))
+        .groupBy("month_start")
+        .agg(leaders.alias("leaders"), F.sum("messages").alias("month_messages"))
         .select(
             "month_start",
             F.inline("leaders").alias("conversation_id", "approx_messages"),

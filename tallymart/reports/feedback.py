@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import percent
 from tallymart.functions.usage import RATINGS, is_consistent
-from tallymart.plans.dimensions import user_profiles
+from tallymart.plans.dimensions import USER_TABLES, user_profiles
 from tallymart.plans.facts import with_latest_review
 from tallymart.plans.layers import Source, open_layers
-from tallymart.plans.loads import USER_TABLES
 from tallymart.session import materialize
 
 

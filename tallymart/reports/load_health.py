@@ -11,8 +11,8 @@ from tallymart.functions.times import MINUTE, SECOND, elapsed, instant
 from tallymart.operators.ordered import Ordered
 from tallymart.periods import PERIOD_CLOSE
 from tallymart.plans.audit import FAILED, RUNNING, SUCCESS
-from tallymart.plans.layers import Source, open_layers
-from tallymart.sources.warehouse import AUDIT, Warehouse
+from tallymart.plans.layers import Source, open_layers, output_warehouse
+from tallymart.sources.warehouse import AUDIT
 
 UNFINISHED = "UNFINISHED"
 STUCK_AFTER = timedelta(hours=2)
@@ -82,6 +82,6 @@ def audit_failure_alerts(
     as_of: datetime = PERIOD_CLOSE,
 ) -> DataFrame:
     """Store and return one alert for the engineers per failed or stuck load."""
-    alerts = Warehouse(spark, warehouse_dir).table(AUDIT, "load_alerts")
+    alerts = output_warehouse(spark, source, warehouse_dir).table(AUDIT, "load_alerts")
     alerts.replace(failed_or_stuck_runs(open_layers(spark, source).raw("load_logs"), as_of))
     return alerts.read()

@@ -11,13 +11,13 @@ from tallymart.functions.amounts import percent
 from tallymart.functions.times import DAY, elapsed, instant, month_of, month_starts
 from tallymart.functions.usage import is_consistent, is_paid_plan, plan_tier, total_tokens
 from tallymart.operators.calendars import count_in_force
-from tallymart.operators.intervals import number_islands, with_term_in_force
+from tallymart.operators.intervals import TermsInForce, number_islands
 from tallymart.operators.joins import listing
 from tallymart.operators.ordered import Ordered
 from tallymart.periods import CLOSING_DAY, PERIOD_CLOSE, PERIOD_START
 from tallymart.plans.dimensions import current_plans, latest_subscriptions
 from tallymart.plans.executive import monthly_churn
-from tallymart.plans.facts import TOKEN_COLUMNS, owned_messages, with_owner
+from tallymart.plans.facts import TOKEN_COLUMNS, with_owner
 from tallymart.plans.layers import Source, open_layers
 
 
@@ -119,11 +119,9 @@ def paid_coverage_spells(
 def token_quota_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Each subscriber's tokens per month against the limit of the plan that they hold now."""
     layers = open_layers(spark, source)
-    messages = layers.staged(
-        "chat_messages", "conversation_id", "created_at", "is_error", *TOKEN_COLUMNS
-    )
     usage = (
-        owned_messages(messages.where(is_consistent()), layers.staged("chat_conversations"))
+        layers.attributed("is_error", *TOKEN_COLUMNS)
+        .where(is_consistent())
         .groupBy("user_id", month_of("created_at").alias("month_start"))
         .agg(F.sum(total_tokens()).alias("tokens_used"))
     )
@@ -143,16 +141,22 @@ def token_quota_usage(spark: SparkSession, source: Source) -> DataFrame:
 def usage_by_plan_in_force(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly usage by the plan that the user held when they wrote, not the one they hold now."""
     layers = open_layers(spark, source)
+    plans = TermsInForce(layers.staged("user_subscriptions"), key="user_id", value="plan_id")
     messages = layers.staged("chat_messages", "conversation_id", "created_at", *TOKEN_COLUMNS)
-    usage = with_owner(messages.dropna(subset="created_at"), layers.staged("chat_conversations"))
-    usage = usage.select("user_id", "created_at", total_tokens().alias("tokens"))
-    terms = layers.staged("user_subscriptions")
+    # The terms travel with the conversations, which saves a shuffle of the messages by user.
+    usage = with_owner(
+        messages.dropna(subset="created_at"),
+        plans.attach(layers.staged("chat_conversations")),
+        "user_id",
+        plans.COLUMN,
+        like=layers.cleaned("chat_messages"),
+    )
     return (
-        with_term_in_force(usage, terms, key="user_id", at="created_at", value="plan_id")
+        plans.resolve(usage.drop("conversation_id"), at="created_at")
         .groupBy(month_of("created_at").alias("month_start"), "plan_id")
         .agg(
             F.count("*").alias("messages"),
             F.count_distinct("user_id").alias("active_users"),
-            F.sum("tokens").alias("tokens"),
+            F.sum(total_tokens()).alias("tokens"),
         )
     )

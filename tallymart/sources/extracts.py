@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymart.sources.files import require_plain_path
 from tallymart.sources.schemas import SCHEMAS, require_columns
 
+# A backlog is worked off in micro-batches of at most this size, each stored before the next.
+BATCH_BYTES = 16 << 30
+
 
 @dataclass(frozen=True)
 class Extracts:
@@ -16,7 +19,10 @@ class Extracts:
 
     spark: SparkSession
     folder: str
-    batch_bytes: int | None = None
+    batch_bytes: int = BATCH_BYTES
+
+    def __post_init__(self) -> None:
+        require_plain_path(str(self.folder))
 
     def path(self, table: str) -> str:
         """Where `table` is delivered."""
@@ -35,9 +41,6 @@ class Extracts:
         """`table` as a stream that picks up files as they are delivered."""
         reader = self.spark.readStream.schema(SCHEMAS[table])
         # By default Spark skips a file that is dated a week before the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        if self.batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
-        # A plain path must be a folder, whereas a pattern also matches a single file.
-        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self.folder))
-        return reader.parquet(f"{folder}/{{{table}.parquet}}")
+        reader = reader.options(maxFileAge="36500d", maxBytesPerTrigger=self.batch_bytes)
+        # A stream's plain path must be a folder, whereas a pattern also matches a single file.
+        return reader.parquet(self.path(f"{{{table}}}"))

@@ -1,4 +1,4 @@
-"""Folders and small JSON records on whichever file system Spark keeps the data on."""
+"""Folders and small files on whichever file system Spark keeps the data on."""
 
 from __future__ import annotations
 
@@ -9,6 +9,12 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def require_plain_path(path: str) -> None:
+    """Raise if `path` could be taken for a pattern. A stream reads such files more than once."""
+    if set(path) & set("*?[]{}\\"):
+        raise ValueError(f"a folder's path must not hold pattern characters: {path}")
+
+
 class Folder:
     """A folder reached through the session's Hadoop configuration."""
 
@@ -25,43 +31,69 @@ class Folder:
         """Whether the folder is on the operating system's own file system."""
         return self._files.getUri().getScheme() == "file"
 
-    def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a glob pattern."""
-        matches = self._matches(pattern)
-        return [matches[index].getPath().getName() for index in range(len(matches))]
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._files.exists(self._child(name))
+
+    def names(self, prefix: str = "") -> list[str]:
+        """The names of the entries that begin with `prefix`."""
+        entries = self._files.listStatus(self._path) if self._files.exists(self._path) else ()
+        names = (entries[index].getPath().getName() for index in range(len(entries)))
+        return sorted(name for name in names if name.startswith(prefix))
+
+    def get(self, name: str) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return stream.readAllBytes()
+        finally:
+            stream.close()
+
+    def put(self, name: str, content: bytes) -> None:
+        """Store a small file, whole or not at all. Raises if the name is taken."""
+        draft, target = self._child(f".{uuid.uuid4().hex}.draft"), self._child(name)
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(f"another writer stored {target.toString()} first")
 
     def _child(self, name: str):
         return self._path_class(self._path, name)
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._child(pattern)) or ()
-
 
-class Journal(Folder):
+class Journal:
     """A folder of JSON records numbered from 1. Records are added and never changed."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        self._last_seen = 0
+
     def last_number(self) -> int:
-        """The number of the newest record; 0 if there is none."""
-        return len(self._matches("*.json"))
+        """The number of the newest record; 0 if there is none.
+
+        A stream adds thousands a day, so it is found in growing strides and not by a listing.
+        """
+        number, stride = self._last_seen, 1
+        while stride:
+            if self._folder.has(self._name(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        self._last_seen = number
+        return number
 
     def read(self, number: int) -> dict[str, Any]:
         """The record with this number."""
-        stream = self._files.open(self._record(number))
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        return json.loads(self._folder.get(self._name(number)))
 
     def add(self, number: int, record: dict[str, Any]) -> None:
-        """Store a record, whole or not at all. Raises if the number is taken."""
-        draft, target = self._child(f".{uuid.uuid4().hex}.draft"), self._record(number)
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"another writer stored {target.toString()} first")
+        """Store the record after the newest. Raises if another writer has taken that number."""
+        self._folder.put(self._name(number), json.dumps(record).encode())
+        self._last_seen = number
 
-    def _record(self, number: int):
-        return self._child(f"{number:010d}.json")
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"

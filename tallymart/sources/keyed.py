@@ -45,15 +45,18 @@ class KeyedTable:
         `where` is a condition on key columns, and `matching` holds wanted values of some key
         columns. Both narrow the rows before they are shuffled.
         """
-        rows = self.table.read()
+        folders = self.table.version().folders
+        rows = self.table.read(folders)
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-        return self._latest(rows).where(~F.col(DELETED)).drop(DELETED, _WRITE)
+        if len(folders) > 1:
+            rows = self._latest(rows)
+        return rows.where(~F.col(DELETED)).drop(DELETED, _WRITE)
 
     def upsert(self, rows: DataFrame, *, marks: Marks | None = None) -> None:
-        """Store `rows`. Those with a true `DELETED` column, if there is one, remove their key."""
+        """Store `rows`, which hold each key once. A true `DELETED` column removes the key."""
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         write = F.lit(self.table.version().number + 1).cast("long")

@@ -8,17 +8,22 @@ rows until the new ones are complete. Nothing is deleted. A table has one writer
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallymart.sources.files import Folder, Journal
 
+_DATA = "data-"
 _PARTITION = "partition"
 
 Marks = Mapping[str, Any]
@@ -53,6 +58,7 @@ class Table:
         self.spark = spark
         self.path = path
         self._versions = Journal(spark, f"{path}/_versions")
+        self._logging = threading.Lock()
 
     def version(self, number: int | None = None) -> Version:
         """The current state of the table, or an earlier one."""
@@ -68,16 +74,16 @@ class Table:
         return self.version().marks.get(name)
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those in some of the current folders."""
+        """The current rows, or those in the given folders."""
         current = self.version()
         if current.schema is None:
             raise TableNotFound(f"there is no table at {self.path}")
         schema = StructType.fromJson(current.schema)
-        paths = [f"{self.path}/{name}" for name in (current.folders if folders is None else folders)]
-        if not paths:
+        folders = current.folders if folders is None else folders
+        if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(nulls).where(F.lit(False))
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in folders])
 
     def partition_folders(self, partitions: Collection[str]) -> list[str]:
         """The current folders that hold these partitions."""
@@ -99,6 +105,18 @@ class Table:
         """Add rows."""
         return self.replace(rows, folders=(), marks=marks)
 
+    def log(self, schema: StructType, row: Mapping[str, object]) -> None:
+        """Add one row without running a job, which works even if the executors are what failed."""
+        with self._logging:
+            current = self.version()
+            folders = current.folders or {_DATA + uuid.uuid4().hex: 1}
+            content = pa.BufferOutputStream()
+            pq.write_table(pa.Table.from_pylist([row], to_arrow_schema(schema)), content)
+            newest = Folder(self.spark, f"{self.path}/{list(folders)[-1]}")
+            newest.put(f"{uuid.uuid4().hex}.parquet", content.getvalue().to_pybytes())
+            if not current.folders:
+                self._publish(Version(current.number + 1, schema.jsonValue(), folders))
+
     def replace(
         self,
         rows: DataFrame,
@@ -133,11 +151,11 @@ class Table:
         latest = self.version().number
         recent = range(max(latest - versions_kept, 0) + 1, latest + 1)
         used = {name.split("/")[0] for number in recent for name in self.version(number).folders}
-        found = Folder(self.spark, self.path).names("data-*")
+        found = Folder(self.spark, self.path).names(_DATA)
         return [f"{self.path}/{name}" for name in found if name not in used]
 
     def _write(self, rows: DataFrame, partition_by: Column | None) -> tuple[Sequence[str], int]:
-        name = f"data-{uuid.uuid4().hex}"
+        name = _DATA + uuid.uuid4().hex
         target = f"{self.path}/{name}"
         written, count = Observation(), F.count(F.lit(1)).alias("rows")
         if partition_by is None:
@@ -147,7 +165,7 @@ class Table:
             # Rebalancing gives few, full files and still spreads a large partition over tasks.
             rows = rows.withColumn(_PARTITION, partition_by).hint("rebalance", _PARTITION)
             rows.observe(written, count).write.partitionBy(_PARTITION).parquet(target)
-            partitions = Folder(self.spark, target).names(f"{_PARTITION}=*")
+            partitions = Folder(self.spark, target).names(f"{_PARTITION}=")
             folders = [f"{name}/{partition}" for partition in partitions]
         total = written.get["rows"]
         return (folders if total else []), total

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tallymart.session import fresh_folder
-from tallymart.sources.files import Folder
+from tallymart.sources.files import Folder, require_plain_path
 from tallymart.sources.tables import Table
 
 RAW = "raw"
@@ -15,6 +15,8 @@ AUDIT = "audit"
 REPORTS = "reports"
 LIVE = "live"
 
+BATCH_SCHEMAS = (RAW, STAGING, MART, AUDIT, REPORTS)
+
 
 class Warehouse:
     """The warehouse under `root`. Without a root it is a new, empty one in the shared folder."""
@@ -22,10 +24,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else fresh_folder(spark, "warehouse")
+        require_plain_path(self.root)
+        self._tables: dict[str, Table] = {}
 
     def table(self, schema: str, name: str) -> Table:
         """The table `schema.name`, which need not exist yet."""
-        return Table(self.spark, f"{self.root}/{schema}/{name}")
+        path = f"{self.root}/{schema}/{name}"
+        return self._tables.get(path) or self._tables.setdefault(path, Table(self.spark, path))
 
     def create_schema(self, schema: str) -> None:
         """Make a schema unless it exists."""
@@ -33,7 +38,7 @@ class Warehouse:
 
     def table_names(self, schema: str) -> list[str]:
         """The tables of a schema that can be read."""
-        names = Folder(self.spark, f"{self.root}/{schema}").names("*")
+        names = Folder(self.spark, f"{self.root}/{schema}").names()
         return [name for name in names if self.table(schema, name).exists()]
 
     def register_views(self, *schemas: str) -> None:

@@ -5,19 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.times import MINUTE, time_window
+from tallymart.functions.times import MINUTE, floor_time, interval
 from tallymart.functions.usage import ALERT_THRESHOLD, ALERT_WINDOW
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.warehouse import Warehouse
 from tallymart.streaming.job import TotalsJob
+from tallymart.streaming.sliding import SlidingCounts
 
 
-def _over_threshold(counts: DataFrame, threshold: int) -> DataFrame:
-    bounds = [F.col(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end")]
-    return counts.where(F.col("error_count") > threshold).select(*bounds, "*").drop("window")
+def _window_end(length: timedelta) -> Column:
+    return (F.col("window_start") + interval(length)).alias("window_end")
 
 
 @dataclass
@@ -31,44 +31,36 @@ class ErrorAlerts(TotalsJob):
     threshold: int = ALERT_THRESHOLD
 
     def totals(self) -> DataFrame:
-        errors = self.message_inserts(errors_only=True)
-        by_window = errors.groupBy(time_window("created_at", self.window))
-        return _over_threshold(by_window.agg(F.count("*").alias("error_count")), self.threshold)
+        return (
+            self.message_inserts(errors_only=True)
+            .groupBy(floor_time("created_at", self.window).alias("window_start"))
+            .agg(F.count("*").alias("error_count"))
+            .where(F.col("error_count") > self.threshold)
+            .select("window_start", _window_end(self.window), "error_count")
+        )
 
 
 @dataclass
-class SlidingErrorAlerts(ErrorAlerts):
-    """Starts a window at every `slide`, so as to catch a burst that fixed windows cut in two.
-
-    A stream cannot count distinct values directly. So each error puts two tokens into each of its
-    windows, one for itself and one for its conversation, and repeated tokens are dropped.
-    """
+class SlidingErrorAlerts(SlidingCounts):
+    """Alerts on a window at every `slide`, so as to catch a burst that fixed windows cut in two."""
 
     name = "sliding_error_alerts"
 
+    window: timedelta = ALERT_WINDOW
     slide: timedelta = MINUTE
+    threshold: int = ALERT_THRESHOLD
 
-    def totals(self) -> DataFrame:
-        errors = self.feed.stream("message_changes").where("op = 'insert' AND is_error")
-        is_change = F.col("is_change")
-        tokens = (
-            errors.withColumn("window", time_window("created_at", self.window, self.slide))
-            .withColumn("is_change", F.explode(F.lit([True, False])))
-            .select(
-                "window",
-                F.when(is_change, F.col("lsn")).alias("change"),
-                F.when(~is_change, F.col("conversation_id")).alias("conversation"),
-            )
-        )
-        counts = (
-            tokens.dropDuplicates()
-            .groupBy("window")
-            .agg(
-                F.count("change").alias("error_count"),
-                F.count("conversation").alias("conversations_hit"),
-            )
+    def messages(self) -> DataFrame:
+        return self.message_inserts("conversation_id", errors_only=True)
+
+    def result(self) -> DataFrame:
+        alerts = self.windows().read()
+        return alerts.select(
+            "window_start",
+            _window_end(self.window),
+            F.col("messages").alias("error_count"),
+            F.col("conversations").alias("conversations_hit"),
         )
-        return _over_threshold(counts, self.threshold)
 
 
 def stream_error_alerts(
@@ -92,4 +84,4 @@ def stream_sliding_error_alerts(
 ) -> DataFrame:
     """Catch up with the message changes and return the sliding windows with too many errors."""
     feed, warehouse = Extracts(spark, source_dir), Warehouse(spark, warehouse_dir)
-    return SlidingErrorAlerts(feed, warehouse, window, threshold).catch_up()
+    return SlidingErrorAlerts(feed, warehouse, window, threshold=threshold).catch_up()

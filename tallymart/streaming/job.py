@@ -7,7 +7,7 @@ They upsert a window's totals whenever these change, and a table is right after
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, dataclass
 from datetime import timedelta
 from typing import ClassVar, Protocol
@@ -26,12 +26,16 @@ from tallymart.sources.warehouse import LIVE, Warehouse
 EVENT_TIME = "_event_time"
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = f"{_STREAMING}.state.RocksDBStateStoreProvider"
 
 # State lives in RocksDB, off the heap, and only its changes are uploaded after a micro-batch.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    _STATE_STORE: _ROCKS_DB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # On a mounted file system the default manager starts a shell process for every rename.
@@ -79,7 +83,7 @@ class LiveJob(ABC):
         """The job's table as it stands."""
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Start the job, to run at an interval such as '10 seconds' or else until it catches up."""
+        """Start the job, to run at an interval such as '10 seconds', or until it catches up."""
         writer = self.writer().option("checkpointLocation", self._progress_path())
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with session_settings(self.warehouse.spark, self._unset_settings()):
@@ -91,14 +95,14 @@ class LiveJob(ABC):
         return self.result()
 
     def first_deliveries(
-        self, rows: DataFrame, key: str = "lsn", time: str = "committed_at"
+        self, rows: DataFrame, keys: Sequence[str] = ("lsn",), time: str = "committed_at"
     ) -> DataFrame:
-        """Each `key` once, however often it is delivered. Adds the column `EVENT_TIME`."""
+        """Each value of `keys` once, however often it is delivered. Adds `EVENT_TIME`."""
         rows = rows.withColumn(EVENT_TIME, F.timestamp_micros(micros_between(instant(EPOCH), time)))
         if self.redelivery_horizon is None:
-            return rows.dropDuplicates([key])
+            return rows.dropDuplicates(keys)
         horizon = f"{self.redelivery_horizon // SECOND} seconds"
-        return rows.withWatermark(EVENT_TIME, horizon).dropDuplicates([key, EVENT_TIME])
+        return rows.withWatermark(EVENT_TIME, horizon).dropDuplicates([*keys, EVENT_TIME])
 
     def message_inserts(self, *columns: str, errors_only: bool = False) -> DataFrame:
         """The `created_at` and other `columns` of every dated new message, each change once."""
@@ -117,7 +121,8 @@ class LiveJob(ABC):
 
     def _unset_settings(self) -> dict[str, object]:
         spark = self.warehouse.spark
-        settings: dict[str, object] = dict(STATE_SETTINGS)
+        has_own_store = spark.conf.get(_STATE_STORE, _ROCKS_DB) != _ROCKS_DB
+        settings: dict[str, object] = {} if has_own_store else dict(STATE_SETTINGS)
         if Folder(spark, self._progress_path()).is_mounted():
             settings.update(_MOUNTED_SETTINGS)
         if is_single_machine(spark):
@@ -143,6 +148,12 @@ class AppendJob(LiveJob):
         schema = self.rows().schema
         return self.warehouse.spark.read.schema(schema).parquet(self._path()).select(schema.names)
 
+    def follow(self) -> DataFrame:
+        """The stored rows as a stream, for another job to build on."""
+        schema = self.rows().schema
+        stored = self.warehouse.spark.readStream.schema(schema).parquet(self._path())
+        return stored.select(schema.names)
+
     def _path(self) -> str:
         return f"{self.warehouse.root}/{LIVE}/{self.name}"
 

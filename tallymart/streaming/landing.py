@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymart.functions.payloads import object_fields
+from tallymart.functions.payloads import field_types, parse_object
 from tallymart.functions.times import MINUTE, SECOND, elapsed
 from tallymart.plans.changes import as_upserts
 from tallymart.sources.extracts import Extracts
@@ -18,8 +18,13 @@ from tallymart.sources.schemas import BIGINT, SUBSCRIPTION_IMAGE, columns
 from tallymart.sources.warehouse import Warehouse
 from tallymart.streaming.job import EVENT_TIME, AppendJob, LiveJob, TotalsJob, each_batch
 
-# The sources that have an event table of their own, and the table that takes all others.
-EVENT_TABLES = ("messages", "users", "user_subscriptions")
+# The sources that have an event table of their own, each under the stream that it carries, and the
+# table that takes all other sources.
+EVENT_TABLES = {
+    "message_changes": "messages",
+    "app_users": "users",
+    "subscription_changes": "user_subscriptions",
+}
 UNROUTED = "unrouted"
 
 
@@ -35,7 +40,7 @@ class FeedLanding(AppendJob):
 
     def rows(self) -> DataFrame:
         source = F.col("source_table")
-        destination = F.when(source.isin(*EVENT_TABLES), source).otherwise(UNROUTED)
+        destination = F.when(source.isin(*EVENT_TABLES.values()), source).otherwise(UNROUTED)
         return self.feed.stream("change_feed").select(destination.alias("event_table"), "*")
 
     def event_table(self, name: str) -> DataFrame:
@@ -93,16 +98,16 @@ class FeedFields(TotalsJob):
     keys = ("source_table", "field_name", "json_type")
 
     def totals(self) -> DataFrame:
+        parsed = self.feed.stream("change_feed").withColumn("fields", parse_object("payload"))
         # Values are dropped before the shuffle, as only names and types are counted.
-        shapes = F.transform(object_fields("payload"), lambda field: field.dropFields("text"))
-        changes = self.feed.stream("change_feed").withColumn("fields", shapes).drop("payload")
+        changes = parsed.withColumn("fields", field_types(F.col("fields"))).drop("payload", "op")
         return (
             self.first_deliveries(changes)
             .withColumn("field", F.explode_outer("fields"))
             .where(F.isnull("fields") | F.isnotnull("field"))
             .groupBy(
                 "source_table",
-                F.col("field.name").alias("field_name"),
+                "field.field_name",
                 F.coalesce("field.json_type", F.lit("malformed")).alias("json_type"),
             )
             .agg(

@@ -23,14 +23,13 @@ class ReviewMatches(AppendJob):
     def rows(self) -> DataFrame:
         messages = self._dated_once("chat_messages", "model_id").select(
             F.col("id").alias("answer_id"),
-            day_of("created_at").alias("answered_on"),
+            F.col("day").alias("answered_on"),
             F.col("created_at").alias("answered_at"),
             F.col(EVENT_TIME).alias("answer_event"),
             "model_id",
         )
-        day = day_of("created_at")
         reviews = self._dated_once("message_reviews", "message_id", "rating", "category")
-        reviews = reviews.withColumn("day", F.explode(F.array(day, F.date_sub(day, 1))))
+        reviews = reviews.withColumn("day", F.explode(F.array("day", F.date_sub("day", 1))))
         delay = elapsed("answered_at", "created_at", SECOND)
         matches = (
             (F.col("message_id") == F.col("answer_id"))
@@ -51,7 +50,9 @@ class ReviewMatches(AppendJob):
 
     def _dated_once(self, table: str, *columns: str) -> DataFrame:
         dated = self.feed.stream(table).dropna(subset="created_at")
-        return self.first_deliveries(dated.select("id", "created_at", *columns), "id", "created_at")
+        dated = dated.select("id", day_of("created_at").alias("day"), "created_at", *columns)
+        # With the day in this key too, the messages need no second shuffle for the join.
+        return self.first_deliveries(dated, ["id", "day"], "created_at")
 
 
 def stream_review_match(

@@ -44,7 +44,7 @@ class UserSessions(LiveJob):
         self._table().create(SESSIONS)
         dated = self.feed.stream("chat_messages").dropna(subset=["conversation_id", "created_at"])
         usage = dated.select("id", "conversation_id", "created_at", total_tokens().alias("tokens"))
-        return each_batch(self.first_deliveries(usage, "id", "created_at"), self._absorb)
+        return each_batch(self.first_deliveries(usage, ["id"], "created_at"), self._absorb)
 
     def result(self) -> DataFrame:
         return self._table().read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,9 +11,11 @@ from tallymart.functions.times import HOUR, floor_time, month_of
 from tallymart.functions.usage import consumed_tokens
 from tallymart.operators.joins import join_versions, lookup
 from tallymart.operators.latest import latest_per_key
+from tallymart.operators.ordered import Ordered
+from tallymart.operators.sizing import broadcast_if_small
 from tallymart.plans.dimensions import PRICES, build_dim_models, current_plans
 from tallymart.plans.facts import TOKEN_COLUMNS, owned_messages
-from tallymart.session import cached
+from tallymart.session import materialize
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.keyed import DELETED, KeyedTable
 from tallymart.sources.schemas import BIGINT, DATE, INT, STRING, TIME, columns
@@ -101,24 +103,26 @@ class TokenSpend(LiveJob):
             self._spend().replace_where(hours, spend)
 
 
-def _up_to_the_limit(usage: DataFrame, *split_by: Column) -> DataFrame:
-    """Add `tokens_used`, and keep each allowance's messages up to the first that exceeds it."""
-    in_order = Window.partitionBy(*_ALLOWANCE, *split_by).orderBy("created_at", "message_id")
-    before = F.sum("tokens").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+def limit_crossings(usage: DataFrame) -> DataFrame:
+    """For each user and month, the first message at which the `tokens` so far exceed the limit."""
+    in_order = Ordered.of_any_size(usage, by=_ALLOWANCE, order=["created_at", "message_id"])
+    before, limit = F.col("before"), F.col("monthly_token_limit")
     return (
-        usage.withColumn("before", before)
-        .where(F.isnull("before") | (F.col("before") <= F.col("monthly_token_limit")))
-        .withColumn("tokens_used", F.zeroifnull("before") + F.col("tokens"))
-        .drop("before")
+        in_order.with_earlier(before=(F.sum, F.col("tokens")))
+        .result()
+        .withColumn("tokens_used", F.zeroifnull(before) + F.col("tokens"))
+        .where((F.col("tokens_used") > limit) & (before.isNull() | (before <= limit)))
+        .withColumnRenamed("created_at", "crossed_at")
+        .select(QUOTA_ALERTS.names)
     )
 
 
 class QuotaAlerts(LiveJob):
     """Keeps one alert per user and month, at the message that took them over their plan's limit.
 
-    A late message can only move that point earlier, so whatever comes after it is of no further
-    use. That also holds within any share of a user's messages, which lets a very busy user's be
-    thinned out in many tasks at once. Only the messages up to the limit are stored.
+    The messages of users with a limit go into a ledger, and are put in order only once they add up
+    to more than the limit. A late message can only move an alert earlier, so the messages dated
+    after one are no longer stored.
     """
 
     name = "quota_alerts"
@@ -139,39 +143,35 @@ class QuotaAlerts(LiveJob):
     def _alerts(self) -> KeyedTable:
         return self.keyed_table(self.name, *_ALLOWANCE)
 
-    def _candidates(self, batch: DataFrame) -> DataFrame:
-        """The batch's messages that could count towards an alert, each once."""
+    def _entries(self, batch: DataFrame) -> DataFrame:
+        """The batch's messages that could raise or move an alert, each once."""
         plans = current_plans(*map(self.feed.read, ("user_subscriptions", "subscription_plans")))
-        limits = plans.select("user_id", "monthly_token_limit").dropna()
-        limited = lookup(self.feed.read("chat_conversations"), limits, "user_id", "inner")
-        usage = (
-            owned_messages(batch, limited, "monthly_token_limit")
-            .where((F.col("tokens") > 0) | (F.col("monthly_token_limit") < 0))
-            .drop("conversation_id")
-            .distinct()
+        by_month = F.map_from_entries(F.collect_list(F.struct("month_start", "crossed_at")))
+        raised = self._alerts().read().groupBy("user_id").agg(by_month.alias("raised"))
+        users = plans.select("user_id", "monthly_token_limit").dropna()
+        users = users.join(raised, "user_id", "left")
+        conversations = lookup(self.feed.read("chat_conversations"), users, "user_id", "inner")
+        crossed_at = F.col("raised")[F.col("month_start")]
+        return (
+            owned_messages(batch, conversations, "monthly_token_limit", "raised")
             .withColumn("month_start", month_of("created_at"))
+            .where(crossed_at.isNull() | (F.col("created_at") <= crossed_at))
+            .drop("conversation_id", "raised")
+            .distinct()
         )
-        shares = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        thinned = _up_to_the_limit(usage, F.pmod(F.xxhash64("message_id"), F.lit(shares)))
-        return _up_to_the_limit(thinned).drop("tokens_used")
 
     def _meter(self, batch: DataFrame, batch_id: int) -> None:
-        alerts = self._alerts()
         ledger = self.keyed_table("quota_ledger", *_ALLOWANCE, "message_id")
-        with cached(self._candidates(batch)) as arrived:
-            months = [row[0] for row in arrived.select("month_start").distinct().collect()]
-            if not months:
-                return
-            touched = (F.col("month_start").isin(months), arrived.select(*_ALLOWANCE))
-            raised = alerts.read(*touched).select(*_ALLOWANCE, "crossed_at")
-            still_matters = F.isnull("crossed_at") | (F.col("created_at") <= F.col("crossed_at"))
-            entries = arrived.join(raised, list(_ALLOWANCE), "left").where(still_matters)
-            ledger.upsert(entries.drop("crossed_at"))
-
-            metered = _up_to_the_limit(ledger.read(*touched))
-            crossings = metered.where(F.col("tokens_used") > F.col("monthly_token_limit"))
-            crossings = crossings.withColumnRenamed("created_at", "crossed_at")
-            alerts.upsert(crossings.select(QUOTA_ALERTS.names))
+        entries = self._entries(batch).withColumn("batch", F.lit(batch_id).cast("long"))
+        touched = upsert_noting_hours(ledger, entries, "month_start")
+        if not touched:
+            return
+        months = touched.contain("month_start")
+        # Copies from different batches both count in this sum, which can only add a candidate.
+        is_due = (F.sum("tokens") > F.min("monthly_token_limit")) & (F.max("batch") == batch_id)
+        sums = ledger.table.read().where(months).groupBy(*_ALLOWANCE).agg(is_due.alias("is_due"))
+        due = broadcast_if_small(materialize(sums.where("is_due").drop("is_due")))
+        self._alerts().upsert(limit_crossings(ledger.read(months, due)))
 
 
 def stream_token_spend(

@@ -22,7 +22,7 @@ from tallymart.sources.extracts import Extracts
 from tallymart.sources.schemas import BIGINT, STRING, TIME, columns
 from tallymart.sources.tables import Table
 from tallymart.sources.warehouse import LIVE
-from tallymart.streaming.job import LiveJob, each_batch
+from tallymart.streaming.job import Feed, LiveJob, each_batch
 
 
 def recent(
@@ -66,39 +66,54 @@ def registration_trend(
     return counts.select(F.col("count").alias("total_users"), "created_at")
 
 
-def tile_recent_messages(
-    spark: SparkSession, source_dir: str, as_of: datetime | None = PERIOD_CLOSE
-) -> DataFrame:
-    """Messages in the five minutes before `as_of`. None stands for the current time."""
-    return MESSAGES.count(Extracts(spark, source_dir).read(MESSAGES.table), as_of)
+def count_tiles(feed: Feed, as_of: datetime | None = None) -> DataFrame:
+    """All four counters, one to a row, as of a time, by default the current one."""
+    as_of = as_of or utc_now()
+    return stack(
+        tile.count(feed.read(tile.table), as_of).select(
+            F.lit(tile.name).alias("tile"),
+            instant(as_of - tile.lookback).alias("window_start"),
+            F.col(tile.name).alias("total"),
+        )
+        for tile in TILES
+    )
 
 
-def tile_recent_errors(
-    spark: SparkSession, source_dir: str, as_of: datetime | None = PERIOD_CLOSE
-) -> DataFrame:
-    """Failed messages in the five minutes before `as_of`. None stands for the current time."""
-    return ERRORS.count(Extracts(spark, source_dir).read(ERRORS.table), as_of)
+def dashboard(spark: SparkSession, source_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The dashboard's four counters as of a time, by default the current one."""
+    return count_tiles(Extracts(spark, source_dir), as_of)
 
 
-def tile_new_users(
-    spark: SparkSession, source_dir: str, as_of: datetime | None = PERIOD_CLOSE
-) -> DataFrame:
-    """Registrations in the hour before `as_of`. None stands for the current time."""
-    return NEW_USERS.count(Extracts(spark, source_dir).read(NEW_USERS.table), as_of)
+def tile_recent_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages in the last five minutes of the reporting period."""
+    return MESSAGES.count(Extracts(spark, source_dir).read(MESSAGES.table), as_of=PERIOD_CLOSE)
 
 
-def tile_paid_subscriptions(
-    spark: SparkSession, source_dir: str, as_of: datetime | None = PERIOD_CLOSE
-) -> DataFrame:
-    """Paid subscriptions started in the hour before `as_of`. None stands for the current time."""
-    return PAID_STARTS.count(Extracts(spark, source_dir).read(PAID_STARTS.table), as_of)
+def tile_recent_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failed messages in the last five minutes of the reporting period."""
+    return ERRORS.count(Extracts(spark, source_dir).read(ERRORS.table), as_of=PERIOD_CLOSE)
 
 
-def tile_user_trend(
-    spark: SparkSession, source_dir: str, as_of: datetime | None = PERIOD_CLOSE
-) -> DataFrame:
-    """Registrations per instant in the day before `as_of`. None stands for the current time."""
-    return registration_trend(Extracts(spark, source_dir).read("app_users"), as_of)
+def tile_new_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registrations in the last hour of the reporting period."""
+    return NEW_USERS.count(Extracts(spark, source_dir).read(NEW_USERS.table), as_of=PERIOD_CLOSE)
+
+
+def tile_paid_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid subscriptions started in the last hour of the reporting period."""
+    changes = Extracts(spark, source_dir).read(PAID_STARTS.table)
+    return PAID_STARTS.count(changes, as_of=PERIOD_CLOSE)
+
+
+def tile_user_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registrations per instant in the last day of the reporting period."""
+    return registration_trend(Extracts(spark, source_dir).read("app_users"), as_of=PERIOD_CLOSE)
+
+
+def tile_user_trend_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registrations per hour in the last day of the reporting period."""
+    users = Extracts(spark, source_dir).read("app_users")
+    return registration_trend(users, as_of=PERIOD_CLOSE, step=HOUR)
 
 
 @dataclass

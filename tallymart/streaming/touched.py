@@ -50,6 +50,6 @@ class TouchedHours:
 def upsert_noting_hours(table: KeyedTable, rows: DataFrame, time: str) -> TouchedHours:
     """Upsert `rows` and, in the same pass, note the hours in which their `time` falls."""
     seen = Observation()
-    hour = micros_between(instant(EPOCH), floor_time(time, HOUR))
+    hour = micros_between(instant(EPOCH), floor_time(F.col(time).cast("timestamp_ntz"), HOUR))
     table.upsert(rows.observe(seen, F.collect_set(hour).alias("hours")))
     return TouchedHours.covering(EPOCH + MICROSECOND * micros for micros in seen.get["hours"])

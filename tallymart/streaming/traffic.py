@@ -20,7 +20,7 @@ from tallymart.sources.schemas import BIGINT, TIME, columns
 from tallymart.sources.tables import Table
 from tallymart.sources.warehouse import LIVE, Warehouse
 from tallymart.streaming.job import TotalsJob
-from tallymart.streaming.touched import upsert_noting_hours
+from tallymart.streaming.sliding import SlidingCounts
 
 TICK = 5 * MINUTE
 
@@ -112,7 +112,9 @@ class SignupTrend(TotalsJob):
             stack([users, starts.select("start_time")])
             .dropna(how="all")
             .groupBy(floor_time(F.coalesce("created_at", "start_time"), HOUR).alias("hour_start"))
-            .agg(F.count("created_at").alias("new_users"), F.count("start_time").alias("paid_starts"))
+            .agg(
+                F.count("created_at").alias("new_users"), F.count("start_time").alias("paid_starts")
+            )
         )
 
     def result(self) -> DataFrame:
@@ -122,54 +124,24 @@ class SignupTrend(TotalsJob):
 
 
 @dataclass
-class ActiveConversations(TotalsJob):
-    """Keeps, for every five-minute tick, the conversations with a message in the `lookback`.
-
-    The stream counts messages per conversation and five-minute slot. The ticks that can see a
-    changed slot are then counted again from the stored slots.
-    """
+class ActiveConversations(SlidingCounts):
+    """Keeps, for every five-minute tick, the conversations with a message in the last half hour."""
 
     name = "active_conversations"
-    keys = ("slot", "conversation_id")
-
-    lookback: timedelta = 6 * TICK
 
-    def totals(self) -> DataFrame:
-        return (
-            self.message_inserts("conversation_id")
-            .dropna(subset="conversation_id")
-            .groupBy(floor_time("created_at", TICK).alias("slot"), "conversation_id")
-            .agg(F.count("*").alias("messages"))
-        )
+    window: timedelta = 6 * TICK
+    slide: timedelta = TICK
 
-    def table(self) -> KeyedTable:
-        return self.keyed_table("conversation_slots", *self.keys)
-
-    def writer(self) -> DataStreamWriter:
-        self._ticks().create(columns(tick_time=TIME, active_conversations=BIGINT, messages=BIGINT))
-        return super().writer()
-
-    def store(self, changed: DataFrame, batch_id: int) -> None:
-        touched = upsert_noting_hours(self.table(), changed, "slot")
-        if not touched:
-            return
-        slots = self.table().read(touched.contain("slot", self.lookback, self.lookback))
-        seen_at = time_steps(F.col("slot") + interval(TICK), TICK, self.lookback // TICK)
-        self._ticks().upsert(
-            slots.withColumn("tick_time", F.explode(seen_at))
-            .where(touched.contain("tick_time", after=self.lookback))
-            .groupBy("tick_time")
-            .agg(
-                F.count_distinct("conversation_id").alias("active_conversations"),
-                F.sum("messages").alias("messages"),
-            )
-        )
+    def messages(self) -> DataFrame:
+        return self.message_inserts("conversation_id").dropna(subset="conversation_id")
 
     def result(self) -> DataFrame:
-        return self._ticks().read()
-
-    def _ticks(self) -> KeyedTable:
-        return self.keyed_table(self.name, "tick_time")
+        counts = self.windows().read()
+        return counts.select(
+            (F.col("window_start") + interval(self.window)).alias("tick_time"),
+            F.col("conversations").alias("active_conversations"),
+            "messages",
+        )
 
 
 def stream_message_throughput(
