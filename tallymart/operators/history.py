@@ -85,10 +85,9 @@ class Type2History:
         return merged.select(dimension.columns)
 
     def _take_if_changed(self, taken: Column, row: Column) -> Column:
-        stored = F.element_at(taken, -1)
-        differences = [
-            ~row[name].eqNullSafe(stored[name]) if self.null_is_change else row[name] != stored[name]
-            for name in self.tracked
-        ]
-        changed = reduce(operator.or_, differences)
+        def differs(name: str) -> Column:
+            new, stored = row[name], F.element_at(taken, -1)[name]
+            return ~new.eqNullSafe(stored) if self.null_is_change else new != stored
+
+        changed = reduce(operator.or_, map(differs, self.tracked))
         return F.when(changed, F.concat(taken, F.array(row))).otherwise(taken)

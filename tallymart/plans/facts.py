@@ -71,12 +71,15 @@ def owned_messages(messages: DataFrame, conversations: DataFrame, *columns: str)
     return with_owner(messages, conversations, "user_id", *columns).dropna(subset="user_id")
 
 
-def with_user_key(
+def with_user(
     messages: DataFrame, conversations: DataFrame, dim_users: DataFrame, like: DataFrame
 ) -> DataFrame:
-    """Add `user_sk`. It is looked up per conversation, which saves a shuffle of the messages."""
-    keyed = lookup(conversations, dim_users.select("user_id", "user_sk"), "user_id", "inner")
-    return with_owner(messages, keyed, "user_sk", like=like)
+    """Add the columns of each message's row in `dim_users`, or nulls.
+
+    They are looked up per conversation, which saves a shuffle of the messages.
+    """
+    keyed = lookup(conversations, dim_users, "user_id", "inner")
+    return with_owner(messages, keyed, *dim_users.columns, like=like)
 
 
 def with_latest_review(messages: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -120,5 +123,6 @@ def build_facts(
 ) -> DataFrame:
     """The whole fact table. Pricing comes last, so that the wide cost columns are not shuffled."""
     reviewed = with_latest_review(messages.where(is_consistent()), reviews)
-    attributed = with_user_key(reviewed, conversations, dim_users, like=messages)
+    user_keys = dim_users.select("user_id", "user_sk")
+    attributed = with_user(reviewed, conversations, user_keys, like=messages)
     return as_facts(attributed, dim_models).select(*FACT_COLUMNS)

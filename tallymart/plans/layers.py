@@ -7,11 +7,13 @@ are worked out on the fly, and only as far as the question needs.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.functions.usage import is_consistent
+from tallymart.operators.joins import lookup
 from tallymart.plans.dimensions import (
     USER_TABLES,
     build_dim_date,
@@ -19,12 +21,11 @@ from tallymart.plans.dimensions import (
     build_dim_users,
 )
 from tallymart.plans.facts import (
-    FACT_COLUMNS,
     TOKEN_COLUMNS,
     as_facts,
     with_latest_review,
     with_owner,
-    with_user_key,
+    with_user,
 )
 from tallymart.plans.staging import clean, without_copies
 from tallymart.sources.extracts import Extracts
@@ -54,8 +55,8 @@ class Layers(ABC):
         """A staging table, or the given columns of it, with each source row once."""
 
     @abstractmethod
-    def facts(self, *columns: str) -> DataFrame:
-        """The message facts, or the given columns of them."""
+    def facts(self, *columns: str, of_user: Sequence[str] = ()) -> DataFrame:
+        """The given columns of the message facts, and those `of_user` from the user dimension."""
 
     def attributed(self, *columns: str) -> DataFrame:
         """Each message once: its `user_id` or null, its `created_at` and the given columns."""
@@ -80,8 +81,11 @@ class StoredLayers(Layers):
     def staged(self, table: str, *columns: str) -> DataFrame:
         return self.cleaned(table).select(*(columns or ["*"]))
 
-    def facts(self, *columns: str) -> DataFrame:
-        return self._mart("fact_messages").select(*(columns or FACT_COLUMNS))
+    def facts(self, *columns: str, of_user: Sequence[str] = ()) -> DataFrame:
+        facts = self._mart("fact_messages")
+        if of_user:
+            facts = lookup(facts, self.dim_users, "user_sk")
+        return facts.select(*columns, *of_user)
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -118,20 +122,20 @@ class DerivedLayers(Layers):
         key = [name for name in RETRIED_EXTRACTS.get(table, ()) if name not in columns]
         return without_copies(table, rows.select(*key, *columns)).drop(*key)
 
-    def facts(self, *columns: str) -> DataFrame:
-        columns = columns or FACT_COLUMNS
+    def facts(self, *columns: str, of_user: Sequence[str] = ()) -> DataFrame:
         delivered = self.cleaned("chat_messages")
         needed = {"id", "model_id", "created_at", *TOKEN_COLUMNS, *columns}
-        if "user_sk" in needed:
+        needs_user = "user_sk" in needed or of_user
+        if needs_user:
             needed.add("conversation_id")
         kept = [name for name in delivered.columns if name in needed]
         messages = delivered.where(is_consistent()).select(kept).distinct()
         if needed & {"last_rating", "last_category"}:
             messages = with_latest_review(messages, self.cleaned("message_reviews"))
-        if "user_sk" in needed:
+        if needs_user:
             conversations = self.staged("chat_conversations")
-            messages = with_user_key(messages, conversations, self.dim_users, like=delivered)
-        return as_facts(messages, self.dim_models).select(*columns)
+            messages = with_user(messages, conversations, self.dim_users, like=delivered)
+        return as_facts(messages, self.dim_models).select(*columns, *of_user)
 
     @cached_property
     def dim_date(self) -> DataFrame:

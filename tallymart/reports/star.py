@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import message_cost, total_cost
 from tallymart.functions.usage import total_tokens
-from tallymart.operators.joins import lookup
 from tallymart.operators.sizing import broadcast_if_small
 from tallymart.plans.facts import COST_COLUMNS, FACT_COLUMNS, TOKEN_COLUMNS
 from tallymart.plans.layers import Layers, Source, open_layers
@@ -32,8 +31,7 @@ def star_view(spark: SparkSession, source: Source) -> DataFrame:
     """Every fact with its period, provider, user and plan, as one flat table for a BI tool."""
     layers = open_layers(spark, source)
     user = ("user_id", "plan_type", "active_status")
-    facts = lookup(layers.facts(), layers.dim_users.select("user_sk", *user), "user_sk")
-    flat = _with_period_and_provider(facts, layers)
+    flat = _with_period_and_provider(layers.facts(*FACT_COLUMNS, of_user=user), layers)
     return flat.select(*FACT_COLUMNS, *PERIOD, "provider", *user)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymart.functions.times import EPOCH, SECOND, instant, micros_between
+from tallymart.operators.copies import thin_copies
 from tallymart.session import is_single_machine, session_settings
 from tallymart.sources.files import Folder
 from tallymart.sources.keyed import KeyedTable
@@ -26,16 +27,12 @@ from tallymart.sources.warehouse import LIVE, Warehouse
 EVENT_TIME = "_event_time"
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = f"{_STREAMING}.state.RocksDBStateStoreProvider"
 
 # State lives in RocksDB, off the heap, and only its changes are uploaded after a micro-batch.
 STATE_SETTINGS = {
-    _STATE_STORE: _ROCKS_DB,
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A join keeps one store per partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # On a mounted file system the default manager starts a shell process for every rename.
@@ -97,7 +94,11 @@ class LiveJob(ABC):
     def first_deliveries(
         self, rows: DataFrame, keys: Sequence[str] = ("lsn",), time: str = "committed_at"
     ) -> DataFrame:
-        """Each value of `keys` once, however often it is delivered. Adds `EVENT_TIME`."""
+        """Each row once, however often it is delivered. Adds the column `EVENT_TIME`.
+
+        Rows that are equal in the first of `keys` must be copies. All of them partition the state.
+        """
+        rows = thin_copies(rows, keys[0])
         rows = rows.withColumn(EVENT_TIME, F.timestamp_micros(micros_between(instant(EPOCH), time)))
         if self.redelivery_horizon is None:
             return rows.dropDuplicates(keys)
@@ -121,8 +122,7 @@ class LiveJob(ABC):
 
     def _unset_settings(self) -> dict[str, object]:
         spark = self.warehouse.spark
-        has_own_store = spark.conf.get(_STATE_STORE, _ROCKS_DB) != _ROCKS_DB
-        settings: dict[str, object] = {} if has_own_store else dict(STATE_SETTINGS)
+        settings: dict[str, object] = dict(STATE_SETTINGS)
         if Folder(spark, self._progress_path()).is_mounted():
             settings.update(_MOUNTED_SETTINGS)
         if is_single_machine(spark):

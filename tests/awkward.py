@@ -70,13 +70,13 @@ class _Maker(random.Random):
 
     def subscription(self, name: str, users: list[dict]) -> dict:
         start = self.near()
-        length = self.choice([0, 1, 89, 90, 91, 92, 365, 546, 547, -3]) * DAY
+        due = start + self.choice([0, 1, 89, 90, 91, 92, 365, 546, 547, -3]) * DAY
         return {
             "id": name,
             "user_id": self.maybe(self.parent(users)["id"]),
             "plan_id": self.pick([*PLANS, *PLANS, "PLAN_BASIC", "plan_gone"]),
             "start_time": self.maybe(start),
-            "end_time": self.pick([start + length, max(self.near(), self.near()), self.near(start)]),
+            "end_time": self.pick([due, max(self.near(), self.near()), self.near(start)]),
             "active_status": self.pick(["Active", "Expired", "Expired", "expired"]),
         }
 
@@ -117,7 +117,7 @@ class _Maker(random.Random):
             "snapshot_date": day,
             "provider": self.pick(["north", "North"]),
             "prompt_price_per_1k": self.choice(prices),
-            "completion_price_per_1k": self.choice([None, Decimal("0.5"), Decimal("0.5"), prices[2]]),
+            "completion_price_per_1k": self.choice([None, *[Decimal("0.5")] * 2, prices[2]]),
             "max_context_window": self.pick([0, 340, 1000]),
             "updated_at": self.maybe(self.near(edited)),
         }
@@ -196,7 +196,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "message_changes": message_changes,
         "subscription_changes": make.changes(subscriptions, list(SUBSCRIPTION_IMAGE), "start_time"),
         "change_feed": make.redelivered(
-            [make.feed_record(change | {"lsn": n}) for n, change in enumerate(message_changes[:150])]
+            [make.feed_record(row | {"lsn": n}) for n, row in enumerate(message_changes[:150])]
         ),
         "load_logs": make.redelivered([make.log_row() for _ in range(110)]),
     }

@@ -84,7 +84,7 @@ def run_sql(folder: str, statement: str) -> pa.Table:
 
 
 def defined(folder: str, definition: str, then: str = "") -> pa.Table:
-    """The rows of an SQL definition for the extracts in `folder`, or what `then` selects of them."""
+    """An SQL definition's rows for the extracts in `folder`, or what `then` selects of them."""
     return run_sql(folder, f"FROM ({sql_definition(definition)}) {then}")
 
 
@@ -107,6 +107,6 @@ def assert_same(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Require the same columns and rows. Only floating-point values may differ, by rounding."""
     assert actual.schema.names == expected.schema.names
     assert rows_of(actual) == [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
+        tuple(pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in row)
         for row in rows_of(expected)
     ]

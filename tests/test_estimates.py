@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from functools import partial
 
 import pytest
 
@@ -61,8 +62,9 @@ def test_rolling_users_from_stored_sketches_are_within_six_percent(spark, folder
     monthly = defined(folder, "rolling_active_users", "SELECT usage_date, users_30d")
     arrivals = "SELECT min(created_at)::DATE WHERE user_id IS NOT NULL GROUP BY user_id"
     first_days = rows_of(defined(folder, "attributed_messages", arrivals))
+    about = partial(pytest.approx, rel=0.06, abs=2)
     assert found == [
-        (day, *[pytest.approx(n, rel=0.06, abs=2) for n in (users, bisect_right(first_days, (day,)))])
+        (day, about(users), about(bisect_right(first_days, (day,))))
         for day, users in rows_of(monthly)
     ]
     sketches = warehouse.table(REPORTS, "daily_user_sketches").read()
@@ -79,9 +81,9 @@ def test_percentiles_are_values_of_nearly_the_right_rank(spark, folder):
     assert [row[:4] for row in found] == rows_of((*key, len(v), v[-1]) for key, v in values.items())
     for model, kind, count, _, *percentiles in found:
         assert percentiles == sorted(percentiles)
-        slack = 0.002 * count + 1
+        in_order, slack = values[model, kind], 0.002 * count + 1
         for share, value in zip((0.5, 0.95, 0.99), percentiles):
-            below, through = (cut(values[model, kind], value) for cut in (bisect_left, bisect_right))
+            below, through = bisect_left(in_order, value), bisect_right(in_order, value)
             assert below < through and below + 1 - slack <= share * count <= through + slack
 
 

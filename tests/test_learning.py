@@ -121,8 +121,8 @@ def test_segments_are_settled_and_tighter_than_quartiles(spark, request, sample)
         return ((points - points.groupby(groups).transform("mean")) ** 2).to_numpy().sum()
 
     means = points.groupby(users.segment).mean()
-    distances = pd.DataFrame({n: ((points - mean) ** 2).sum(axis=1) for n, mean in means.iterrows()})
-    assert (distances.idxmin(axis=1) == users.segment).mean() >= 0.98
+    distances = {segment: ((points - mean) ** 2).sum(axis=1) for segment, mean in means.iterrows()}
+    assert (pd.DataFrame(distances).idxmin(axis=1) == users.segment).mean() >= 0.98
     assert scatter(users.segment) <= scatter(users.index * 4 // len(users))
 
 

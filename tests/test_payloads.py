@@ -147,10 +147,10 @@ def test_tiles_count_the_landed_feed(spark, feed_dir):
         return [event for event in dated if as_time(event[time]) >= feed[-1][0] - lookback]
 
     messages = recent("messages", "created_at", 5 * MINUTE)
-    starts = recent("user_subscriptions", "start_time", HOUR)
+    plans = [event.get("plan_id") for event in recent("user_subscriptions", "start_time", HOUR)]
     assert dict(rows_of(feed_dashboard(spark, feed_dir).select("tile", "total"))) == {
         "total_messages": len(messages),
         "total_error_messages": sum(as_flag(event.get("is_error")) is True for event in messages),
         "total_users": len(recent("users", "created_at", HOUR)),
-        "total_vip_users": sum(event["plan_id"] in ("plan_basic", "plan_ultra") for event in starts),
+        "total_vip_users": plans.count("plan_basic") + plans.count("plan_ultra"),
     }

@@ -168,6 +168,16 @@ def test_every_insert_goes_to_the_main_or_the_side_table(live):
     assert diverted == [(2, "late"), (3, "future"), (4, "no_time")]
 
 
+def test_a_storm_of_redeliveries_is_thinned_out_before_the_shuffle(live):
+    job = live.job(landing.UniqueChanges)
+    deliver(live.inbox, message_changes=inserts([0]) * 30_000 + inserts(range(50)))
+    query = job.start()
+    query.awaitTermination()
+    [state] = query.lastProgress["stateOperators"]
+    assert state["customMetrics"]["numDroppedDuplicateRows"] < 10
+    assert job.result().count() == 50
+
+
 def test_a_horizon_lets_old_keys_be_forgotten(live):
     job = live.job(traffic.Throughput, redelivery_horizon=DAY)
     live.after(job, message_changes=inserts(range(5)))
