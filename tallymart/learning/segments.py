@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tallymart.functions.times import day_of
 from tallymart.functions.usage import consumed_tokens
 from tallymart.plans.facts import TOKEN_COLUMNS
 from tallymart.plans.layers import Source, open_layers
-from tallymart.session import materialize
+from tallymart.session import concurrently, materialize
 
 HABITS = ("messages", "active_days", "avg_tokens")
 
@@ -42,6 +42,17 @@ def standardised_point(habits: DataFrame) -> Column | None:
     return array_to_vector(F.array(*scores))
 
 
+def fit_segments(points: DataFrame, segments: int, starts: int = 3) -> KMeansModel:
+    """The tightest of several k-means clusterings. A single start can settle on a poor one."""
+
+    def fit(seed: int) -> KMeansModel:
+        clustering = KMeans(k=segments, seed=seed, initSteps=3, tol=0.005, maxIter=100)
+        return clustering.setPredictionCol("segment").fit(points)
+
+    models = concurrently(points.sparkSession, fit, range(starts)).values()
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def user_usage_segments(spark: SparkSession, source: Source, segments: int = 4) -> DataFrame:
     """Cluster the users by their habits with k-means, and return each with their segment."""
     habits = user_habits(open_layers(spark, source).attributed(*TOKEN_COLUMNS))
@@ -51,5 +62,4 @@ def user_usage_segments(spark: SparkSession, source: Source, segments: int = 4)
     if point is None:
         return habits.withColumn("segment", F.lit(0))
     points = habits.withColumn("features", point)
-    clustering = KMeans(k=segments, predictionCol="segment", initSteps=3, tol=0.005, maxIter=100)
-    return clustering.setSeed(1).fit(points).transform(points).drop("features")
+    return fit_segments(points, segments).transform(points).drop("features")

@@ -17,6 +17,7 @@ from tallymart.plans.dimensions import latest_subscriptions
 from tallymart.plans.loads import (
     UNDATED,
     dimension_versions,
+    in_partitions,
     month_partition,
     refresh_dim_models,
     refresh_dim_users,
@@ -95,7 +96,7 @@ def refresh_touched_months(warehouse: Warehouse, since: datetime) -> list[str]:
     months = [row[0] for row in touched.select(month_partition("created_at")).distinct().collect()]
     if months:
         table.replace(
-            staged_facts(warehouse, messages=month_partition("created_at").isin(months)),
+            staged_facts(warehouse, messages=in_partitions("created_at", months)),
             folders=table.partition_folders(months),
             partition_by=month_partition("message_created_at"),
         )

@@ -67,10 +67,16 @@ class Layers(ABC):
 
 
 class StoredLayers(Layers):
-    """The layers as a warehouse holds them."""
+    """The layers as a warehouse holds them.
 
-    def __init__(self, warehouse: Warehouse):
+    Every user load hands out new keys. So unless the `newest` are asked for, the dimensions are
+    read as they were when the facts were loaded, which is right even while a run is half done.
+    """
+
+    def __init__(self, warehouse: Warehouse, newest: bool = False):
         self._warehouse = warehouse
+        self._facts = warehouse.table(MART, "fact_messages").version()
+        self._dimension_versions = {} if newest else self._facts.marks.get("dimension_versions", {})
 
     def raw(self, table: str) -> DataFrame:
         return self._warehouse.table(AUDIT if table == "load_logs" else RAW, table).read()
@@ -82,25 +88,26 @@ class StoredLayers(Layers):
         return self.cleaned(table).select(*(columns or ["*"]))
 
     def facts(self, *columns: str, of_user: Sequence[str] = ()) -> DataFrame:
-        facts = self._mart("fact_messages")
+        facts = self._warehouse.table(MART, "fact_messages").read(self._facts.folders)
         if of_user:
             facts = lookup(facts, self.dim_users, "user_sk")
         return facts.select(*columns, *of_user)
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return self._mart("dim_date")
+        return self._dimension("dim_date")
 
     @cached_property
     def dim_models(self) -> DataFrame:
-        return self._mart("dim_models")
+        return self._dimension("dim_models")
 
     @cached_property
     def dim_users(self) -> DataFrame:
-        return self._mart("dim_users")
+        return self._dimension("dim_users")
 
-    def _mart(self, table: str) -> DataFrame:
-        return self._warehouse.table(MART, table).read()
+    def _dimension(self, name: str) -> DataFrame:
+        table = self._warehouse.table(MART, name)
+        return table.read(table.version(self._dimension_versions.get(name)).folders)
 
 
 class DerivedLayers(Layers):
@@ -150,10 +157,10 @@ class DerivedLayers(Layers):
         return build_dim_users(*map(self.staged, USER_TABLES))
 
 
-def open_layers(spark: SparkSession, source: Source) -> Layers:
+def open_layers(spark: SparkSession, source: Source, newest: bool = False) -> Layers:
     """The layers of a loaded warehouse, or of a folder of extracts."""
     if isinstance(source, Warehouse):
-        return StoredLayers(source)
+        return StoredLayers(source, newest)
     return DerivedLayers(Extracts(spark, source))
 
 

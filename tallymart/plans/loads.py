@@ -6,10 +6,15 @@ same table stages what it needs from extracts first, so that it can be run on it
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterable
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.times import month_key
+from tallymart.functions.times import instant, month_key
 from tallymart.operators.history import SNAPSHOT
 from tallymart.plans.audit import run_audited
 from tallymart.plans.dimensions import (
@@ -35,9 +40,21 @@ def month_partition(time: str) -> Column:
     return F.coalesce(month_key(time), F.lit(UNDATED))
 
 
-def dimension_versions(warehouse: Warehouse) -> list[int]:
+def in_partitions(time: str, partitions: Iterable[str]) -> Column:
+    """Whether a time falls into one of some fact partitions, in a form that Parquet can skip by."""
+
+    def falls_into(partition: str) -> Column:
+        if partition == UNDATED:
+            return F.isnull(time)
+        first = instant(datetime(int(partition[:4]), int(partition[4:]), 1))
+        return (F.col(time) >= first) & (F.col(time) < first + F.expr("INTERVAL 1 MONTH"))
+
+    return reduce(operator.or_, map(falls_into, partitions))
+
+
+def dimension_versions(warehouse: Warehouse) -> dict[str, int]:
     """Which states of the user and model dimensions are current. Facts hold their keys."""
-    return [warehouse.table(MART, name).version().number for name in KEYED_DIMENSIONS]
+    return {name: warehouse.table(MART, name).version().number for name in KEYED_DIMENSIONS}
 
 
 def refresh_dim_date(warehouse: Warehouse) -> int:

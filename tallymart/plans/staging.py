@@ -55,20 +55,27 @@ def without_copies(table: str, rows: DataFrame) -> DataFrame:
     return rows.distinct() if table in RETRIED_EXTRACTS else rows
 
 
+def staging_rows(table: str, read_raw: Callable[[str], DataFrame]) -> DataFrame:
+    """What a staging table is to hold. A missing or mistyped raw column raises."""
+    source = "chat_messages" if table == CALENDAR else table
+    raw = read_raw(source)
+    require_columns(source, raw.schema, SCHEMAS[source])
+    if table == CALENDAR:
+        return build_dim_date(raw)
+    rows = without_copies(table, clean(table, raw))
+    # In time order the files are smaller, and a read of one period skips most of their pages.
+    return rows.sortWithinPartitions("created_at") if table == "chat_messages" else rows
+
+
 def stage(
     read_raw: Callable[[str], DataFrame],
     warehouse: Warehouse,
     tables: Iterable[str] = STAGED_TABLES,
 ) -> dict[str, int]:
-    """Replace staging tables, all at once. A missing or mistyped raw column raises."""
+    """Replace staging tables, all at once, and return their row counts."""
 
     def stage_one(table: str) -> int:
-        source = "chat_messages" if table == CALENDAR else table
-        raw = read_raw(source)
-        require_columns(source, raw.schema, SCHEMAS[source])
-        if table == CALENDAR:
-            return warehouse.table(STAGING, table).replace(build_dim_date(raw))
-        return warehouse.table(STAGING, table).replace(without_copies(table, clean(table, raw)))
+        return warehouse.table(STAGING, table).replace(staging_rows(table, read_raw))
 
     return concurrently(warehouse.spark, stage_one, tables)
 

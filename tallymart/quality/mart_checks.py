@@ -24,7 +24,7 @@ def check_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
 
     A sound mart repeats no dimension key, and a fact id only where price versions overlap.
     """
-    layers = open_layers(spark, source)
+    layers = open_layers(spark, source, newest=True)
     keyed = {
         **{table: layers.raw(table).select(*key) for table, key in RETRIED_EXTRACTS.items()},
         "fact_messages": layers.facts("id"),
@@ -92,7 +92,7 @@ def check_mart_references(
 
     The second half shows what skipping the dimension loads from `stale_since` on would orphan.
     """
-    layers = open_layers(spark, source)
+    layers = open_layers(spark, source, newest=True)
     cutoff = instant(stale_since)
     stale_users = build_dim_users(
         layers.staged("user_subscriptions").where(F.col("start_time") < cutoff),
@@ -153,4 +153,4 @@ def judge_versions(dim_models: DataFrame) -> DataFrame:
 
 def check_model_versions(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each model has one current price version and none that overlap or run backwards."""
-    return judge_versions(open_layers(spark, source).dim_models)
+    return judge_versions(open_layers(spark, source, newest=True).dim_models)

@@ -23,8 +23,8 @@ WINDOW_COUNTS = columns(window_start=TIME, messages=BIGINT, conversations=BIGINT
 class SlidingCounts(LiveJob):
     """Keeps each `window`, one starting at every `slide`, that has over `threshold` messages.
 
-    A stream cannot count distinct values. So it counts messages per conversation and `slide`-long
-    slot, and the windows that hold a changed slot are counted again from the stored slots.
+    A stream cannot count distinct values. So each micro-batch stores its messages per conversation
+    and `slide`-long slot, and the windows that hold those slots are counted again.
     """
 
     window: timedelta
@@ -46,11 +46,13 @@ class SlidingCounts(LiveJob):
     def writer(self) -> DataStreamWriter:
         self.windows().create(WINDOW_COUNTS)
         slot = floor_time("created_at", self.slide).alias("slot")
-        return each_batch(self.messages().groupBy(slot, "conversation_id").count(), self._recount)
+        return each_batch(self.messages().select(slot, "conversation_id"), self._recount)
 
-    def _recount(self, changed: DataFrame, batch_id: int) -> None:
-        slots = self.keyed_table(f"{self.name}_slots", "slot", "conversation_id")
-        touched = upsert_noting_hours(slots, changed, "slot")
+    def _recount(self, batch: DataFrame, batch_id: int) -> None:
+        # With its number in the key, a micro-batch that is run again replaces its own counts.
+        slots = self.keyed_table(f"{self.name}_slots", "slot", "conversation_id", "batch")
+        numbered = batch.withColumn("batch", F.lit(batch_id).cast("long"))
+        touched = upsert_noting_hours(slots, numbered.groupBy(*slots.keys).count(), "slot")
         if not touched:
             return
         starts = time_steps("slot", -self.slide, self.window // self.slide)

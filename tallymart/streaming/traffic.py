@@ -17,10 +17,10 @@ from tallymart.operators.joins import stack
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.keyed import KeyedTable
 from tallymart.sources.schemas import BIGINT, TIME, columns
-from tallymart.sources.tables import Table
-from tallymart.sources.warehouse import LIVE, Warehouse
+from tallymart.sources.warehouse import Warehouse
 from tallymart.streaming.job import TotalsJob
 from tallymart.streaming.sliding import SlidingCounts
+from tallymart.streaming.touched import upsert_noting_hours
 
 TICK = 5 * MINUTE
 
@@ -49,8 +49,8 @@ class Throughput(TotalsJob):
 class UsageSpikes(TotalsJob):
     """Keeps the five-minute windows with over `factor` times the mean of the hour before them.
 
-    A late row can raise one spike and withdraw the next, so the spikes are found anew from the
-    window counts after every micro-batch. There are only twelve of those per hour of history.
+    A late row can raise one spike and withdraw the next, so whenever a count changes, its window
+    and those of the following hour are judged again.
     """
 
     name = "usage_spikes"
@@ -72,14 +72,16 @@ class UsageSpikes(TotalsJob):
         return super().writer()
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        super().store(changed, batch_id)
-        self._spikes().replace(self._find_spikes(self.table().read()))
+        if touched := upsert_noting_hours(self.table(), changed, "window_start"):
+            counts = self.table().read(touched.contain("window_start", before=HOUR, after=HOUR))
+            judged = touched.contain("window_start", after=HOUR)
+            self._spikes().replace_where(judged, self._find_spikes(counts).where(judged))
 
     def result(self) -> DataFrame:
         return self._spikes().read()
 
-    def _spikes(self) -> Table:
-        return self.warehouse.table(LIVE, self.name)
+    def _spikes(self) -> KeyedTable:
+        return self.keyed_table(self.name, *self.keys)
 
     def _find_spikes(self, counts: DataFrame) -> DataFrame:
         per_hour = HOUR // TICK

@@ -17,9 +17,17 @@ from tallymart.plans.incremental import (
     refresh_touched_months,
     stable_user_keys,
 )
-from tallymart.plans.loads import load_dim_models, load_table, refresh_dim_users
+from tallymart.plans.loads import (
+    load_dim_date,
+    load_dim_models,
+    load_fact_messages,
+    load_table,
+    refresh_dim_users,
+)
 from tallymart.plans.nightly import MART_STEPS, NightlyRun
 from tallymart.plans.staging import stage_messages, staged_warehouse
+from tallymart.quality.mart_checks import check_mart_references
+from tallymart.reports.cost import top_spending_users
 from tallymart.reports.load_health import audit_run_history
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.schemas import DATABASE_TABLES, SchemaMismatch
@@ -110,6 +118,18 @@ def test_running_again_changes_nothing(spark, awkward_dir, warehouse, job):
     assert rows_of(job(spark, awkward_dir, warehouse.root)) == once
 
 
+def test_reports_stay_right_between_the_user_load_and_the_fact_load(spark, awkward_dir, warehouse):
+    load_fact_messages(spark, awkward_dir, warehouse.root)
+    load_dim_date(spark, awkward_dir, warehouse.root)
+    subscriptions = warehouse.table(STAGING, "user_subscriptions")
+    subscriptions.replace(subscriptions.read().where("user_id > 'u2'"))
+    refresh_dim_users(warehouse)
+
+    assert_same(top_spending_users(spark, warehouse), defined(awkward_dir, "top_spending_users"))
+    broken = check_mart_references(spark, warehouse).where("dimension_state = 'current'")
+    assert rows_of(broken.where("orphans > 0").select("key_column")) == [("user_sk",)]
+
+
 def test_facts_are_not_loaded_before_their_dimensions(spark, empty_dir):
     with pytest.raises(TableNotFound, match="dim_users"):
         load_table(staged_warehouse(spark, empty_dir, None), "fact_messages")
