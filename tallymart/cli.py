@@ -67,19 +67,26 @@ def run_streams(spark: SparkSession, args: Namespace) -> int:
     feed = Extracts(spark, args.extracts, args.batch_bytes)
     if args.from_landed:
         feed = LandedEvents(FeedLanding(feed, warehouse))
-    running = [
-        job(feed, warehouse, redelivery_horizon=args.redelivery_horizon).start(args.every)
-        for job in LIVE_JOBS
-        if job.name in args.names
-    ]
+    running = []
+    for job in (job for job in LIVE_JOBS if job.name in args.names):
+        query = job(feed, warehouse, redelivery_horizon=args.redelivery_horizon).start(args.every)
+        running.append(query)
+        if job is FeedLanding and not args.every:
+            # The jobs after it catch up only with what has been landed when they start.
+            query.awaitTermination()
     while running:
         running = [query for query in running if not query.awaitTermination(1)]
     return 0
 
 
 def run_sql(spark: SparkSession, args: Namespace) -> int:
-    """Run Spark SQL on the batch tables, which have names such as mart_fact_messages."""
-    Warehouse(spark, args.warehouse).register_views(*BATCH_SCHEMAS)
+    """Run Spark SQL on the tables, which have names such as mart_dim_users and live_throughput."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.register_views(*BATCH_SCHEMAS)
+    # To read its table a job needs only the declared schemas of its feed, so any folder will do.
+    for job in (job(Extracts(spark, warehouse.root), warehouse) for job in LIVE_JOBS):
+        if job.has_run():
+            job.result().createOrReplaceTempView(f"{LIVE}_{job.name}")
     return _deliver(spark.sql(args.statement), args)
 
 

@@ -1,16 +1,17 @@
 """Plain SQL statements of what each job returns, for checking results in DuckDB.
 
 A definition is a file in the `sql` folder beside the job's code. One that builds on others names
-them in a first line of the form `-- uses: staged_messages, dim_models`.
+them in comments of the form `-- uses: staged_messages, dim_models`.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.*)\n", re.MULTILINE)
 
 
 def sql_definition(name: str, also_in: Iterable[Path] = ()) -> str:
@@ -23,11 +24,10 @@ def sql_definition(name: str, also_in: Iterable[Path] = ()) -> str:
 
     def include(relation: str) -> None:
         body = files[relation].read_text(encoding="utf-8").strip()
-        if body.startswith(_USES):
-            header, body = body.split("\n", 1)
-            for used in header.removeprefix(_USES).split(","):
-                include(used.strip())
-        bodies.setdefault(relation, body)
+        for line in _USES.findall(body):
+            for used in line.split(", "):
+                include(used)
+        bodies.setdefault(relation, _USES.sub("", body))
 
     include(name)
     relations = ",\n".join(f"{relation} AS (\n{body}\n)" for relation, body in bodies.items())

@@ -123,7 +123,7 @@ JOBS = (
     reviews.stream_review_match,
 )
 
-# Streaming jobs that can be left running.
+# Streaming jobs that can be left running. The landing comes first, as the others may follow it.
 LIVE_JOBS = (
     landing.FeedLanding,
     landing.FeedFields,

@@ -3,7 +3,8 @@ WITH RECURSIVE observed AS (
         user_id, opening,
         coalesce(max(list_position(['plan_free', 'plan_basic', 'plan_ultra'], plan_id))
             FILTER (opening < coalesce(end_time, 'infinity')), 0) AS tier
-    FROM generate_series(TIMESTAMP '2025-02-01', TIMESTAMP '2026-06-01', INTERVAL 1 MONTH) AS months(opening)
+    FROM generate_series(TIMESTAMP '2025-02-01', TIMESTAMP '2026-06-01', INTERVAL 1 MONTH)
+        AS months(opening)
     JOIN user_subscriptions ON start_time <= opening
     WHERE user_id IS NOT NULL
     GROUP BY user_id, opening
@@ -14,7 +15,8 @@ steps AS (
     QUALIFY next_tier IS NOT NULL
 ),
 chances AS (
-    SELECT tier, coalesce(next_tier, tier) AS goal, count(*) / sum(count(*)) OVER (PARTITION BY tier) AS chance
+    SELECT tier, coalesce(next_tier, tier) AS goal,
+        count(*) / sum(count(*)) OVER (PARTITION BY tier) AS chance
     FROM range(4) AS tiers(tier) LEFT JOIN steps USING (tier)
     GROUP BY tier, goal
 ),

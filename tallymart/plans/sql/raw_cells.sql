@@ -1,5 +1,6 @@
 SELECT 'chat_messages' AS table_name, id, [*COLUMNS(*)] AS cells,
-    [id, conversation_id, model_id, prompt_text, error_log, attachment_log, output_file_log] AS texts
+    [id, conversation_id, model_id, prompt_text, error_log, attachment_log, output_file_log]
+        AS texts
 FROM (SELECT COLUMNS(*)::VARCHAR FROM chat_messages)
 UNION ALL
 SELECT 'chat_conversations', id, [*COLUMNS(*)], [id, user_id, title]

@@ -3,7 +3,8 @@ WITH judged AS (
         plan_type IN ('Free', 'Basic', 'Ultra') AS is_allowed
     FROM subscription_plans
     UNION ALL
-    SELECT 'user_subscriptions', 'active_status', active_status, active_status IN ('Active', 'Expired')
+    SELECT 'user_subscriptions', 'active_status', active_status,
+        active_status IN ('Active', 'Expired')
     FROM user_subscriptions
     UNION ALL
     SELECT 'user_subscriptions', 'plan_id', plan_id, plan_id IN (SELECT id FROM subscription_plans)

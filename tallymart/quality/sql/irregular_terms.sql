@@ -8,5 +8,6 @@ SELECT
     END AS problem
 FROM user_subscriptions AS term
 JOIN subscription_plans ON subscription_plans.id = plan_id
-JOIN (VALUES ('Free', 18), ('Basic', 3), ('Ultra', 12)) AS standard(plan_type, months) USING (plan_type)
+JOIN (VALUES ('Free', 18), ('Basic', 3), ('Ultra', 12)) AS standard(plan_type, months)
+    USING (plan_type)
 WHERE problem IS NOT NULL

@@ -1,4 +1,6 @@
--- uses: missing_values, broken_references, bad_values, text_lengths, irregular_terms, oversized_messages, rejected_messages, unpriced_messages, duplicate_keys, mart_references, version_soundness
+-- uses: missing_values, broken_references, bad_values, text_lengths
+-- uses: irregular_terms, oversized_messages, rejected_messages, unpriced_messages
+-- uses: duplicate_keys, mart_references, version_soundness
 SELECT 'check_required_columns' AS check_name, coalesce(sum(row_count), 0)::BIGINT AS findings
 FROM missing_values
 UNION ALL SELECT 'check_source_references', count(*) FROM broken_references

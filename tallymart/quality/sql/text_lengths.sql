@@ -1,9 +1,11 @@
 WITH texts AS (
-    SELECT 'model_snapshots' AS table_name, id, provider FROM (SELECT DISTINCT * FROM model_snapshots)
+    SELECT 'model_snapshots' AS table_name, id, provider
+    FROM (SELECT DISTINCT * FROM model_snapshots)
     UNION ALL BY NAME
     SELECT 'subscription_plans' AS table_name, plan_type FROM subscription_plans
     UNION ALL BY NAME
-    SELECT 'user_subscriptions' AS table_name, user_id, plan_id, active_status FROM user_subscriptions
+    SELECT 'user_subscriptions' AS table_name, user_id, plan_id, active_status
+    FROM user_subscriptions
     UNION ALL BY NAME
     SELECT 'app_reviews' AS table_name, rating FROM app_reviews
     UNION ALL BY NAME

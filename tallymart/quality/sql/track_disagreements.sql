@@ -5,10 +5,12 @@ WITH compared AS (
         lsn AS last_lsn,
         concat_ws(
             ',',
-            if(batch.conversation_id IS DISTINCT FROM live.conversation_id, 'conversation_id', NULL),
+            if(batch.conversation_id IS DISTINCT FROM live.conversation_id,
+                'conversation_id', NULL),
             if(batch.model_id IS DISTINCT FROM live.model_id, 'model_id', NULL),
             if(batch.prompt_tokens IS DISTINCT FROM live.prompt_tokens, 'prompt_tokens', NULL),
-            if(batch.completion_tokens IS DISTINCT FROM live.completion_tokens, 'completion_tokens', NULL),
+            if(batch.completion_tokens IS DISTINCT FROM live.completion_tokens,
+                'completion_tokens', NULL),
             if(batch.is_error IS DISTINCT FROM live.is_error, 'is_error', NULL),
             if(batch.created_at IS DISTINCT FROM live.created_at, 'created_at', NULL)
         ) AS differences,

@@ -18,7 +18,8 @@ SELECT
     count(*) FILTER (came_back) AS returned,
     count(*) FILTER (came_back AND EXISTS (
         FROM user_subscriptions
-        WHERE user_id = learner_id AND plan_id IN ('plan_basic', 'plan_ultra') AND start_time >= first_at
+        WHERE user_id = learner_id AND plan_id IN ('plan_basic', 'plan_ultra')
+            AND start_time >= first_at
     )) AS converted,
     avg(epoch_us(first_at) - epoch_us(signed_up_at)) / 3.6e9 AS avg_hours_to_first_message
 FROM journeys

@@ -3,7 +3,8 @@ WITH spent AS (
     SELECT message_created_at::DATE AS usage_date, cost FROM costed_facts
 ),
 days AS (
-    SELECT unnest(generate_series(min(usage_date), max(usage_date), INTERVAL 1 DAY))::DATE AS usage_date
+    SELECT unnest(generate_series(min(usage_date), max(usage_date), INTERVAL 1 DAY))::DATE
+        AS usage_date
     FROM spent
 )
 SELECT

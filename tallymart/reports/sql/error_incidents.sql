@@ -8,7 +8,8 @@ WITH alerts AS (
 ),
 numbered AS (
     SELECT *, count(*) FILTER (opens_at > reach) OVER (ORDER BY opens_at) AS incident
-    FROM (SELECT *, lag(opens_at) OVER (ORDER BY opens_at) + INTERVAL 10 MINUTES AS reach FROM alerts)
+    FROM (SELECT *, lag(opens_at) OVER (ORDER BY opens_at) + INTERVAL 10 MINUTES AS reach
+        FROM alerts)
 ),
 incidents AS (
     SELECT
@@ -20,7 +21,8 @@ incidents AS (
 ),
 per_model AS (
     SELECT incidents.*, model_id, count(*) AS calls, count(*) FILTER (is_error) AS failures
-    FROM incidents JOIN staged_messages ON created_at >= incident_start AND created_at < incident_end
+    FROM incidents JOIN staged_messages
+        ON created_at >= incident_start AND created_at < incident_end
     GROUP BY ALL
 )
 SELECT

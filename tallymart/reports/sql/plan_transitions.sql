@@ -12,7 +12,8 @@ WITH moves AS (
 )
 SELECT
     date_trunc('month', start_time)::DATE AS month_start, from_plan, to_plan,
-    CASE sign(tiers_up) WHEN 1 THEN 'upgrade' WHEN -1 THEN 'downgrade' WHEN 0 THEN 'renewal' ELSE 'other' END
+    CASE sign(tiers_up) WHEN 1 THEN 'upgrade' WHEN -1 THEN 'downgrade'
+        WHEN 0 THEN 'renewal' ELSE 'other' END
         AS direction,
     count(*) AS transitions,
     count(DISTINCT user_id) AS users,

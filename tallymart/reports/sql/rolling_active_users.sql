@@ -5,7 +5,8 @@ WITH active AS (
     WHERE user_id IS NOT NULL
 ),
 days AS (
-    SELECT unnest(generate_series(min(active_on), max(active_on), INTERVAL 1 DAY))::DATE AS usage_date
+    SELECT unnest(generate_series(min(active_on), max(active_on), INTERVAL 1 DAY))::DATE
+        AS usage_date
     FROM active
 )
 SELECT

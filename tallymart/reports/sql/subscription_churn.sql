@@ -11,5 +11,6 @@ FROM (
             SELECT count(user_id) FROM latest_subscriptions
             WHERE active_status = 'Expired' AND date_trunc('month', end_time) = opening
         ) AS churned_users
-    FROM generate_series(TIMESTAMP '2025-01-01', TIMESTAMP '2026-06-01', INTERVAL 1 MONTH) AS months(opening)
+    FROM generate_series(TIMESTAMP '2025-01-01', TIMESTAMP '2026-06-01', INTERVAL 1 MONTH)
+        AS months(opening)
 )

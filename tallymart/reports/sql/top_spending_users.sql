@@ -9,7 +9,8 @@ WITH spending AS (
 )
 SELECT
     month_start,
-    (row_number() OVER (PARTITION BY month_start ORDER BY token_cost DESC, user_sk))::INT AS cost_rank,
+    (row_number() OVER (PARTITION BY month_start ORDER BY token_cost DESC, user_sk))::INT
+        AS cost_rank,
     user_id, plan_type, messages, token_cost,
     100 * token_cost::DOUBLE / nullif(month_cost, 0)::DOUBLE AS share_pct
 FROM spending JOIN dim_users USING (user_sk)

@@ -1,6 +1,7 @@
 -- uses: costed_facts, dim_models
 SELECT
-    CASE grouping(provider, fact.model_id) WHEN 0 THEN 'model' WHEN 1 THEN 'provider' ELSE 'total' END
+    CASE grouping(provider, fact.model_id)
+        WHEN 0 THEN 'model' WHEN 1 THEN 'provider' ELSE 'total' END
         AS cost_level,
     provider, fact.model_id,
     count(*) AS messages,

@@ -15,6 +15,7 @@ from typing import ClassVar, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallymart.functions.times import EPOCH, SECOND, instant, micros_between
 from tallymart.operators.copies import thin_copies
@@ -91,6 +92,10 @@ class LiveJob(ABC):
         self.start().awaitTermination()
         return self.result()
 
+    def has_run(self) -> bool:
+        """Whether the job has ever been started on this warehouse."""
+        return bool(Folder(self.warehouse.spark, self._progress_path()).names())
+
     def first_deliveries(
         self, rows: DataFrame, keys: Sequence[str] = ("lsn",), time: str = "committed_at"
     ) -> DataFrame:
@@ -151,7 +156,9 @@ class AppendJob(LiveJob):
     def follow(self) -> DataFrame:
         """The stored rows as a stream, for another job to build on."""
         schema = self.rows().schema
-        stored = self.warehouse.spark.readStream.schema(schema).parquet(self._path())
+        # Spark puts partition columns last once there are files, so the stream must start out so.
+        as_stored = StructType(sorted(schema, key=lambda column: column.name in self.partition_by))
+        stored = self.warehouse.spark.readStream.schema(as_stored).parquet(self._path())
         return stored.select(schema.names)
 
     def _path(self) -> str:

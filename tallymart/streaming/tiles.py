@@ -144,28 +144,39 @@ class LiveDashboard(LiveJob):
     def result(self) -> DataFrame:
         return self._tiles().read()
 
+    def current(self) -> DataFrame:
+        """The counters at this moment. The stored ones stand still while no rows arrive."""
+        return self._count(self._window_start())
+
     def _tiles(self) -> Table:
         return self.warehouse.table(LIVE, self.name)
 
     def _seconds(self) -> Table:
         return self.warehouse.table(LIVE, "dashboard_seconds")
 
-    def _refresh(self, events: DataFrame, batch_id: int) -> None:
+    def _window_start(self) -> Column:
         as_of = self.as_of or utc_now().replace(microsecond=0)
-        names = [tile.name for tile in TILES]
         starts = F.array(*[instant(as_of - tile.lookback) for tile in TILES])
-        window_start = F.map_from_arrays(F.lit(names), starts)[F.col("tile")]
-        total = F.zeroifnull(F.sum("total")).alias("total")
+        return F.map_from_arrays(F.lit([tile.name for tile in TILES]), starts)[F.col("tile")]
 
-        seconds = self._seconds()
-        if seconds.mark("batch") != batch_id:
+    def _seconds_from(self, window_start: Column) -> DataFrame:
+        return self._seconds().read().where(F.col("second") >= floor_time(window_start, SECOND))
+
+    def _count(self, window_start: Column) -> DataFrame:
+        every_tile = listing(self.warehouse.spark, "tile", [tile.name for tile in TILES])
+        return (
+            stack([self._seconds_from(window_start), every_tile])
+            .groupBy("tile", window_start.alias("window_start"))
+            .agg(F.zeroifnull(F.sum("total")).alias("total"))
+        )
+
+    def _refresh(self, events: DataFrame, batch_id: int) -> None:
+        window_start = self._window_start()
+        if self._seconds().mark("batch") != batch_id:
             arrived = events.where(F.col("time") >= window_start).select(
                 "tile", floor_time("time", SECOND).alias("second"), F.lit(1).alias("total")
             )
-            kept = seconds.read().where(F.col("second") >= floor_time(window_start, SECOND))
-            merged = stack([arrived, kept]).groupBy("tile", "second").agg(total)
-            seconds.replace(merged, marks={"batch": batch_id})
-
-        every_tile = listing(self.warehouse.spark, "tile", names)
-        totals = stack([seconds.read(), every_tile]).groupBy("tile").agg(total)
-        self._tiles().replace(totals.select("tile", window_start.alias("window_start"), "total"))
+            both = stack([arrived, self._seconds_from(window_start)])
+            merged = both.groupBy("tile", "second").agg(F.sum("total").alias("total"))
+            self._seconds().replace(merged, marks={"batch": batch_id})
+        self._tiles().replace(self._count(window_start))

@@ -8,7 +8,7 @@ import pytest
 from tallymart import cli
 from tallymart.functions.times import MINUTE
 from tallymart.sources.warehouse import LIVE, MART
-from tests.support import assert_same, at, defined
+from tests.support import assert_same, at, defined, run_sql
 
 
 @pytest.fixture
@@ -48,6 +48,14 @@ def test_several_streams_catch_up_together(run, awkward_dir, warehouse):
     assert warehouse.table_names(LIVE) == ["error_alerts", "throughput"]
 
 
+def test_a_stream_waits_for_the_landing_that_it_follows(run, awkward_dir, warehouse, tmp_path):
+    place, output = ("--warehouse", warehouse.root), tmp_path / "changes"
+    run("stream", "unique_changes", "events", "--from-landed", "--extracts", awkward_dir, *place)
+    run("sql", "SELECT lsn FROM live_unique_changes", "--output", output, *place)
+    fed = "SELECT DISTINCT lsn FROM change_feed WHERE source_table = 'messages'"
+    assert_same(pq.read_table(output), run_sql(awkward_dir, fed))
+
+
 def test_job_options_are_read_by_their_types():
     parse = cli.build_parser().parse_args
     incidents = parse(["run", "error_incidents", "--window", "15m"])

@@ -208,10 +208,16 @@ def test_jobs_can_follow_the_landed_feed_as_its_fields_change(live):
 
     lander, fields = live.job(landing.FeedLanding), live.job(landing.FeedFields)
     throughput = traffic.Throughput(LandedEvents(lander), live.warehouse)
-    for records in (record(1), record(1) + record(2, ',"is_error":true')):
-        live.after(lander, change_feed=records)
-        counts, seen = rows_of(throughput.catch_up()), rows_of(fields.catch_up())
-    assert counts == [(NOON, 2, 1, 50.0, 0)]
+    lander.catch_up()
+    follower = throughput.start(every="100 milliseconds")
+    try:
+        for records in (record(1), record(1) + record(2, ',"is_error":true')):
+            live.after(lander, change_feed=records)
+            seen = rows_of(fields.catch_up())
+            follower.processAllAvailable()
+    finally:
+        follower.stop()
+    assert rows_of(throughput.result()) == [(NOON, 2, 1, 50.0, 0)]
     assert [row[1:4] for row in seen] == [
         ("created_at", "string", 2),
         ("id", "string", 2),
@@ -220,12 +226,16 @@ def test_jobs_can_follow_the_landed_feed_as_its_fields_change(live):
     assert (lander.event_table("messages").count(), lander.event_table("users").count()) == (3, 0)
 
 
-def test_without_as_of_the_dashboard_looks_back_from_now(spark, live):
+def test_without_as_of_the_dashboard_looks_back_from_now(spark, live, monkeypatch):
+    def new_users(counters):
+        return counters.where("tile = 'total_users'").first().total
+
     now, job = utc_now(), live.job(tiles.LiveDashboard)
     users = [{"id": str(n), "created_at": now + n * 40 * MINUTE} for n in (-2, -1, 1)]
-    kept = live.after(job, app_users=users)
-    for counters in (kept, rows_of(tiles.dashboard(spark, job.feed.folder))):
-        assert [total for tile, _, total in counters if tile == "total_users"] == [2]
+    live.after(job, app_users=users)
+    assert new_users(job.result()) == new_users(tiles.dashboard(spark, job.feed.folder)) == 2
+    monkeypatch.setattr(tiles, "utc_now", lambda: now + HOUR)
+    assert new_users(job.current()) == 1
 
 
 def test_a_job_left_running_takes_in_one_bounded_batch_after_another(spark, live):
