@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.functions.times import DAY, HOUR, MINUTE, SECOND, as_utc, utc_now
 from tallymart.jobs import JOBS, LIVE_JOBS
+from tallymart.plans.loads import facts_are_current
 from tallymart.plans.nightly import STEPS, NightlyRun
 from tallymart.session import build_session
 from tallymart.sources.database import SourceDatabase
 from tallymart.sources.extracts import BATCH_BYTES, Extracts
-from tallymart.sources.warehouse import BATCH_SCHEMAS, LIVE, Warehouse
+from tallymart.sources.warehouse import BATCH_SCHEMAS, LIVE, MART, Warehouse
 from tallymart.streaming.events import LandedEvents
 from tallymart.streaming.landing import FeedLanding
 
@@ -94,6 +95,9 @@ def list_unused(spark: SparkSession, args: Namespace) -> int:
     """List the data folders that no recent version of a table reads. Nothing is deleted."""
     warehouse = Warehouse(spark, args.warehouse)
     for schema in (*BATCH_SCHEMAS, LIVE):
+        # After an unfinished run the facts still need earlier versions of the dimensions.
+        if schema == MART and not facts_are_current(warehouse):
+            continue
         for name in warehouse.table_names(schema):
             for folder in warehouse.table(schema, name).unused_folders(args.versions_kept):
                 print(folder)

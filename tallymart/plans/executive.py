@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.amounts import message_cost, percent, total_cost
 from tallymart.functions.times import month_of
 from tallymart.operators.calendars import so_far
-from tallymart.plans.loads import load_facts_with_dimensions
+from tallymart.plans.loads import load_keyed_dimensions, load_table
 from tallymart.plans.staging import CLEANED_TABLES, staged_warehouse
 from tallymart.sources.warehouse import MART, REPORTS, Warehouse
 
@@ -60,6 +60,7 @@ def refresh_executive_report(
 ) -> DataFrame:
     """Load the facts and, if that succeeds, rebuild and return the monthly executive table."""
     warehouse = staged_warehouse(spark, source_dir, warehouse_dir, CLEANED_TABLES)
-    load_facts_with_dimensions(warehouse)
+    load_keyed_dimensions(warehouse)
+    load_table(warehouse, "fact_messages")
     publish_executive_report(warehouse)
     return warehouse.table(REPORTS, "executive_monthly").read()

@@ -10,25 +10,9 @@ from tallymart.functions.times import date_key
 from tallymart.functions.usage import is_consistent
 from tallymart.operators.joins import join_versions, lookup
 from tallymart.operators.latest import latest_per_key
+from tallymart.sources.schemas import MART_TABLES
 
-FACT_COLUMNS = (
-    "user_sk",
-    "date_key",
-    "model_sk",
-    "id",
-    "conversation_id",
-    "model_id",
-    "prompt_tokens",
-    "completion_tokens",
-    "is_error",
-    "is_attached_file",
-    "is_ai_generated_file",
-    "prompt_token_prices",
-    "completion_token_prices",
-    "last_rating",
-    "last_category",
-    "message_created_at",
-)
+FACT_COLUMNS = tuple(MART_TABLES["fact_messages"].names)
 COST_COLUMNS = ("prompt_token_prices", "completion_token_prices")
 TOKEN_COLUMNS = ("prompt_tokens", "completion_tokens")
 

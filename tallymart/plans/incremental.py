@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +14,19 @@ from tallymart.functions.usage import is_consistent
 from tallymart.operators.joins import stack
 from tallymart.operators.keys import next_key, number_rows
 from tallymart.periods import CLOSING_MONTH, CLOSING_YEAR
+from tallymart.plans.audit import run_audited
 from tallymart.plans.dimensions import latest_subscriptions
 from tallymart.plans.loads import (
     UNDATED,
-    dimension_versions,
+    facts_are_current,
     in_partitions,
+    load_keyed_dimensions,
     month_partition,
-    refresh_dim_models,
-    refresh_dim_users,
     refresh_fact_messages,
     staged_facts,
+    store_in_mart,
 )
 from tallymart.plans.staging import CLEANED_TABLES, staged_warehouse
-from tallymart.session import concurrently
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.schemas import BIGINT, INT, STRING, columns
 from tallymart.sources.tables import Table
@@ -84,8 +85,7 @@ def refresh_touched_months(warehouse: Warehouse, since: datetime) -> list[str]:
     The files of all other months stay as they are. Raises `StaleFacts` if a dimension has been
     reloaded since the facts were stored, because only a full load can then make them agree.
     """
-    table = warehouse.table(MART, "fact_messages")
-    if table.mark("dimension_versions") != dimension_versions(warehouse):
+    if not facts_are_current(warehouse):
         raise StaleFacts("fact_messages needs a full load against the current dimensions")
 
     is_new = F.col("created_at") >= instant(since)
@@ -94,12 +94,18 @@ def refresh_touched_months(warehouse: Warehouse, since: datetime) -> list[str]:
     named = new_reviews.select(F.col("message_id").alias("id")).distinct()
     touched = stack([messages.where(is_new), messages.where(_is_old(since)).join(named, "id")])
     months = [row[0] for row in touched.select(month_partition("created_at")).distinct().collect()]
-    if months:
-        table.replace(
+
+    def rewrite(warehouse: Warehouse) -> int:
+        return store_in_mart(
+            warehouse,
+            "fact_messages",
             staged_facts(warehouse, messages=in_partitions("created_at", months)),
-            folders=table.partition_folders(months),
+            folders=warehouse.table(MART, "fact_messages").partition_folders(months),
             partition_by=month_partition("message_created_at"),
         )
+
+    if months:
+        run_audited(warehouse, "refresh_fact_months", rewrite)
     return sorted(months)
 
 
@@ -117,8 +123,9 @@ def incremental_fact_refresh(
     warehouse = staged_warehouse(spark, source_dir, warehouse_dir, CLEANED_TABLES)
     table = warehouse.table(MART, "fact_messages")
     if not table.exists():
-        concurrently(spark, lambda load: load(warehouse), (refresh_dim_models, refresh_dim_users))
-        refresh_fact_messages(warehouse, staged_facts(warehouse, _is_old(since), _is_old(since)))
+        load_keyed_dimensions(warehouse)
+        older = staged_facts(warehouse, messages=_is_old(since), reviews=_is_old(since))
+        run_audited(warehouse, "load_fact_messages", partial(refresh_fact_messages, facts=older))
     rewritten = refresh_touched_months(warehouse, since)
     return (
         table.read()

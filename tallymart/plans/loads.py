@@ -10,6 +10,7 @@ import operator
 from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from tallymart.plans.dimensions import (
 from tallymart.plans.facts import build_facts
 from tallymart.plans.staging import CALENDAR, CLEANED_TABLES, staged_warehouse
 from tallymart.session import concurrently
+from tallymart.sources.schemas import MART_TABLES, require_columns
 from tallymart.sources.warehouse import MART, STAGING, Warehouse
 
 # The dimensions whose surrogate keys the facts hold.
@@ -57,15 +59,27 @@ def dimension_versions(warehouse: Warehouse) -> dict[str, int]:
     return {name: warehouse.table(MART, name).version().number for name in KEYED_DIMENSIONS}
 
 
+def facts_are_current(warehouse: Warehouse) -> bool:
+    """Whether the stored facts were loaded with the dimensions as they are now."""
+    loaded_with = warehouse.table(MART, "fact_messages").mark("dimension_versions")
+    return loaded_with == dimension_versions(warehouse)
+
+
+def store_in_mart(warehouse: Warehouse, name: str, rows: DataFrame, **options: Any) -> int:
+    """`Table.replace` for a mart table. Rows that lack a declared column or type are refused."""
+    require_columns(name, rows.schema, MART_TABLES[name])
+    return warehouse.table(MART, name).replace(rows.select(MART_TABLES[name].names), **options)
+
+
 def refresh_dim_date(warehouse: Warehouse) -> int:
     """Replace the date dimension with the staged calendar."""
-    return warehouse.table(MART, "dim_date").replace(warehouse.table(STAGING, CALENDAR).read())
+    return store_in_mart(warehouse, "dim_date", warehouse.table(STAGING, CALENDAR).read())
 
 
 def refresh_dim_users(warehouse: Warehouse) -> int:
     """Replace the user dimension. Its keys shift, so the facts must be reloaded afterwards."""
     staged = [warehouse.table(STAGING, name).read() for name in USER_TABLES]
-    return warehouse.table(MART, "dim_users").replace(build_dim_users(*staged))
+    return store_in_mart(warehouse, "dim_users", build_dim_users(*staged))
 
 
 def refresh_dim_models(warehouse: Warehouse, snapshots: DataFrame | None = None) -> int:
@@ -82,9 +96,10 @@ def refresh_dim_models(warehouse: Warehouse, snapshots: DataFrame | None = None)
     newest = snapshots.agg(F.max(SNAPSHOT).cast("string")).first()[0]
     marks = {"loaded_through": newest or loaded_through}
     if not table.exists():
-        return table.replace(build_dim_models(snapshots), marks=marks)
+        return store_in_mart(warehouse, "dim_models", build_dim_models(snapshots), marks=marks)
     stored = table.read()
-    return table.replace(merge_dim_models(stored, snapshots), marks=marks) - stored.count()
+    merged = merge_dim_models(stored, snapshots)
+    return store_in_mart(warehouse, "dim_models", merged, marks=marks) - stored.count()
 
 
 def staged_facts(
@@ -110,7 +125,9 @@ def staged_facts(
 
 def refresh_fact_messages(warehouse: Warehouse, facts: DataFrame | None = None) -> int:
     """Replace the fact table, partitioned by month."""
-    return warehouse.table(MART, "fact_messages").replace(
+    return store_in_mart(
+        warehouse,
+        "fact_messages",
         staged_facts(warehouse) if facts is None else facts,
         partition_by=month_partition("message_created_at"),
         marks={"dimension_versions": dimension_versions(warehouse)},
@@ -131,10 +148,9 @@ def load_table(warehouse: Warehouse, table: str) -> int:
     return run_audited(warehouse, f"load_{table}", MART_LOADS[table])
 
 
-def load_facts_with_dimensions(warehouse: Warehouse) -> None:
-    """Load the two dimensions whose keys the facts hold, and then the facts."""
+def load_keyed_dimensions(warehouse: Warehouse) -> None:
+    """Load both dimensions whose keys the facts hold, at once."""
     concurrently(warehouse.spark, lambda table: load_table(warehouse, table), KEYED_DIMENSIONS)
-    load_table(warehouse, "fact_messages")
 
 
 def load_dim_date(
@@ -169,5 +185,6 @@ def load_fact_messages(
 ) -> DataFrame:
     """Load and return the facts: consistent messages with user, price, cost and latest review."""
     warehouse = staged_warehouse(spark, source_dir, warehouse_dir, CLEANED_TABLES)
-    load_facts_with_dimensions(warehouse)
+    load_keyed_dimensions(warehouse)
+    load_table(warehouse, "fact_messages")
     return warehouse.table(MART, "fact_messages").read()

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from tallymart.operators.latest import latest_per_key
 from tallymart.plans.audit import record_failure
 from tallymart.plans.executive import publish_executive_report
 from tallymart.plans.ingest import Upstream, copy_to_raw
-from tallymart.plans.layers import StoredLayers
 from tallymart.plans.loads import MART_LOADS, load_table
 from tallymart.plans.staging import CALENDAR, CLEANED_TABLES, FREE_TEXT, stage
 from tallymart.sources.extracts import Extracts
@@ -24,14 +22,28 @@ from tallymart.sources.warehouse import AUDIT, MART, RAW, STAGING, Warehouse
 
 logger = logging.getLogger(__name__)
 
-MART_STEPS = tuple(f"load_{table}" for table in MART_LOADS)
-STEPS = (
-    "ingest_raw_snapshot",
-    "stage_messages",
-    "stage_source_tables",
-    *MART_STEPS,
-    "refresh_executive_report",
-)
+Step = Callable[[Upstream, Warehouse], object]
+
+
+def _staging(*tables: str) -> Step:
+    def step(_: Upstream, warehouse: Warehouse) -> object:
+        return stage(lambda name: warehouse.table(RAW, name).read(), warehouse, tables)
+
+    return step
+
+
+def _loading(table: str) -> Step:
+    return lambda _, warehouse: load_table(warehouse, table)
+
+
+MART_STEPS = {f"load_{table}": _loading(table) for table in MART_LOADS}
+STEPS: dict[str, Step] = {
+    "ingest_raw_snapshot": copy_to_raw,
+    "stage_messages": _staging("chat_messages"),
+    "stage_source_tables": _staging(*FREE_TEXT, CALENDAR),
+    **MART_STEPS,
+    "refresh_executive_report": lambda _, warehouse: publish_executive_report(warehouse),
+}
 
 
 class NightlyRun:
@@ -47,27 +59,20 @@ class NightlyRun:
         warehouse: Warehouse,
         notify: Callable[[str, Exception], None] | None = None,
     ):
+        self._upstream = upstream
         self._warehouse = warehouse
         self._notify = notify
         self._progress = Journal(warehouse.spark, f"{warehouse.root}/{AUDIT}/_nightly_progress")
-        stage_raw = partial(stage, StoredLayers(warehouse).raw, warehouse)
-        self._steps: dict[str, Callable[[], object]] = {
-            "ingest_raw_snapshot": partial(copy_to_raw, upstream, warehouse),
-            "stage_messages": partial(stage_raw, ["chat_messages"]),
-            "stage_source_tables": partial(stage_raw, [*FREE_TEXT, CALENDAR]),
-            **{f"load_{table}": partial(load_table, warehouse, table) for table in MART_LOADS},
-            "refresh_executive_report": partial(publish_executive_report, warehouse),
-        }
-
-    def run(self, steps: Sequence[str] = STEPS) -> None:
+
+    def run(self, steps: Iterable[str] = STEPS) -> None:
         """Run all the steps, or the named ones."""
-        chosen = {name: self._steps[name] for name in steps}
+        chosen = {name: STEPS[name] for name in steps}
         names = list(chosen)
         for position, name in enumerate(names):
             self._note_remaining(names[position:])
             logger.info("step %d of %d: %s", position + 1, len(names), name)
             try:
-                chosen[name]()
+                chosen[name](self._upstream, self._warehouse)
             except Exception as error:
                 self._report(name, error)
                 raise

@@ -122,8 +122,9 @@ def adoption_funnel(spark: SparkSession, source: Source) -> DataFrame:
     )
     users = users.dropna()
     conversations = lookup(layers.staged("chat_conversations"), users, "user_id", "inner")
+    messages = layers.cleaned("chat_messages").select("conversation_id", "created_at")
     activity = (
-        owned_messages(layers.cleaned("chat_messages"), conversations, "signed_up_at")
+        owned_messages(messages, conversations, "signed_up_at")
         .where(F.col("created_at") >= F.col("signed_up_at"))
         .groupBy("user_id")
         .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))

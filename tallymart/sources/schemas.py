@@ -1,4 +1,4 @@
-"""The declared schema and key of every source table."""
+"""The declared schemas of the source tables and of the mart."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tallymart.functions.amounts import PRICE
+from tallymart.functions.amounts import COST, PRICE
 
 BIGINT = LongType()
 BOOLEAN = BooleanType()
@@ -132,3 +132,59 @@ RETRIED_EXTRACTS = {
     "message_reviews": ("id",),
     "model_snapshots": ("id", "snapshot_date"),
 }
+
+MART_TABLES = {
+    "dim_models": columns(
+        model_sk=BIGINT,
+        model_id=STRING,
+        provider=STRING,
+        prompt_price_per_1k=PRICE,
+        completion_price_per_1k=PRICE,
+        max_context_window=INT,
+        effective_start_date=DATE,
+        effective_end_date=DATE,
+        is_current=INT,
+    ),
+    "dim_users": columns(
+        user_sk=BIGINT,
+        user_id=STRING,
+        plan_id=STRING,
+        user_last_rating=STRING,
+        plan_type=STRING,
+        monthly_token_limit=INT,
+        start_time=TIME,
+        end_time=TIME,
+        active_status=STRING,
+    ),
+    "dim_date": columns(
+        date_key=STRING,
+        full_date=DATE,
+        year=INT,
+        quarter=INT,
+        quarter_name=STRING,
+        month=INT,
+        month_name=STRING,
+        day_of_month=INT,
+        day_of_week=INT,
+        day_name=STRING,
+        is_weekend=BOOLEAN,
+    ),
+    "fact_messages": columns(
+        user_sk=BIGINT,
+        date_key=STRING,
+        model_sk=BIGINT,
+        id=STRING,
+        conversation_id=STRING,
+        model_id=STRING,
+        prompt_tokens=INT,
+        completion_tokens=INT,
+        is_error=BOOLEAN,
+        is_attached_file=BOOLEAN,
+        is_ai_generated_file=BOOLEAN,
+        prompt_token_prices=COST,
+        completion_token_prices=COST,
+        last_rating=STRING,
+        last_category=STRING,
+        message_created_at=TIME,
+    ),
+}

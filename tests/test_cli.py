@@ -7,6 +7,7 @@ import pytest
 
 from tallymart import cli
 from tallymart.functions.times import MINUTE
+from tallymart.plans.loads import dimension_versions
 from tallymart.sources.warehouse import LIVE, MART
 from tests.support import assert_same, at, defined, run_sql
 
@@ -35,9 +36,24 @@ def test_findings_can_fail_the_command(run, awkward_dir, empty_dir):
     assert (run(*check, awkward_dir), run(*check, empty_dir)) == (1, 0)
 
 
-def test_sql_sees_the_mart_and_nothing_is_unused_after_one_run(run, loaded_warehouse, capsys):
-    run("unused", "--warehouse", loaded_warehouse.root)
-    assert "/mart/" not in capsys.readouterr().out
+def test_old_dimensions_are_unused_only_once_the_facts_are_reloaded(run, spark, warehouse, capsys):
+    def unused():
+        run("unused", "--warehouse", warehouse.root, "--versions-kept", 1)
+        return capsys.readouterr().out.split()
+
+    def load_facts():
+        marks = {"dimension_versions": dimension_versions(warehouse)}
+        warehouse.table(MART, "fact_messages").replace(spark.range(1), marks=marks)
+
+    warehouse.table(MART, "dim_users").replace(spark.range(1))
+    load_facts()
+    warehouse.table(MART, "dim_users").replace(spark.range(2))
+    assert unused() == []
+    load_facts()
+    assert [path.split("/")[-2] for path in unused()] == ["dim_users", "fact_messages"]
+
+
+def test_sql_sees_the_mart(run, loaded_warehouse, capsys):
     run("sql", "SELECT max(day_name) FROM mart_dim_date", "--warehouse", loaded_warehouse.root)
     assert "Wednesday" in capsys.readouterr().out
 

@@ -23,6 +23,7 @@ from tallymart.plans.loads import (
     load_fact_messages,
     load_table,
     refresh_dim_users,
+    store_in_mart,
 )
 from tallymart.plans.nightly import MART_STEPS, NightlyRun
 from tallymart.plans.staging import stage_messages, staged_warehouse
@@ -135,6 +136,14 @@ def test_facts_are_not_loaded_before_their_dimensions(spark, empty_dir):
         load_table(staged_warehouse(spark, empty_dir, None), "fact_messages")
 
 
+def test_rows_of_another_shape_do_not_reach_the_mart(loaded_warehouse, warehouse):
+    facts = loaded_warehouse.table(MART, "fact_messages").read()
+    rounded = facts.withColumn("prompt_token_prices", facts.prompt_token_prices.cast("double"))
+    with pytest.raises(SchemaMismatch, match="prompt_token_prices is double"):
+        store_in_mart(warehouse, "fact_messages", rounded)
+    assert warehouse.table_names(MART) == []
+
+
 def test_a_count_too_large_for_the_log_does_not_fail_the_load(warehouse):
     assert run_audited(warehouse, "huge", lambda _: 2**40) == 2**40
     assert logged(warehouse, "status", "rows_affected") == [("RUNNING", None), ("SUCCESS", None)]
