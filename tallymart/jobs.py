@@ -27,7 +27,17 @@ from tallymart.reports import (
     star,
     subscriptions,
 )
-from tallymart.streaming import alerts, events, landing, reviews, sessions, spend, tiles, traffic
+from tallymart.streaming import (
+    alerts,
+    events,
+    landing,
+    quotas,
+    reviews,
+    sessions,
+    spend,
+    tiles,
+    traffic,
+)
 
 # Functions of a session and a source that run to their end and return a DataFrame.
 JOBS = (
@@ -119,7 +129,7 @@ JOBS = (
     traffic.stream_active_sessions,
     sessions.stream_user_sessions,
     spend.stream_token_spend,
-    spend.stream_quota_alerts,
+    quotas.stream_quota_alerts,
     reviews.stream_review_match,
 )
 
@@ -139,6 +149,6 @@ LIVE_JOBS = (
     traffic.ActiveConversations,
     sessions.UserSessions,
     spend.TokenSpend,
-    spend.QuotaAlerts,
+    quotas.QuotaAlerts,
     reviews.ReviewMatches,
 )

@@ -36,10 +36,9 @@ def daily_error_rate(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def error_distribution(spark: SparkSession, source: Source) -> DataFrame:
-    """Errors by day, model and feedback category, as shares of the day's errors and of all."""
-    groups = ("date_key", "model_id", "last_category")
-    failures = open_layers(spark, source).facts(*groups, "is_error").where("is_error")
+def errors_by_day(facts: DataFrame, *by: str) -> DataFrame:
+    """Errors by day and further columns, as shares of the day's errors and of all."""
+    groups, failures = ("date_key", *by), facts.where("is_error")
     # Undated errors are a day of their own, so the join needs a key that is never null.
     counts = materialize(
         failures.groupBy(*groups)
@@ -56,6 +55,12 @@ def error_distribution(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def error_distribution(spark: SparkSession, source: Source) -> DataFrame:
+    """Errors by day, model and feedback category, as shares of the day's errors and of all."""
+    by = ("model_id", "last_category")
+    return errors_by_day(open_layers(spark, source).facts("date_key", "is_error", *by), *by)
+
+
 def find_incidents(errors: DataFrame, window: timedelta, threshold: int) -> DataFrame:
     """The periods covered by windows, one starting every minute, with over `threshold` errors."""
     alerts = (

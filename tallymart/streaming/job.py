@@ -99,16 +99,18 @@ class LiveJob(ABC):
     def first_deliveries(
         self, rows: DataFrame, keys: Sequence[str] = ("lsn",), time: str = "committed_at"
     ) -> DataFrame:
-        """Each row once, however often it is delivered. Adds the column `EVENT_TIME`.
+        """Each row once, however often it is delivered. With a horizon, adds `EVENT_TIME`.
 
         Rows that are equal in the first of `keys` must be copies. All of them partition the state.
         """
         rows = thin_copies(rows, keys[0])
-        rows = rows.withColumn(EVENT_TIME, F.timestamp_micros(micros_between(instant(EPOCH), time)))
         if self.redelivery_horizon is None:
             return rows.dropDuplicates(keys)
+        # One row dated in the future must not move the watermark past all the others.
+        zoned = F.timestamp_micros(micros_between(instant(EPOCH), time))
+        rows = rows.withColumn(EVENT_TIME, F.least(zoned, F.current_timestamp()))
         horizon = f"{self.redelivery_horizon // SECOND} seconds"
-        return rows.withWatermark(EVENT_TIME, horizon).dropDuplicates([*keys, EVENT_TIME])
+        return rows.withWatermark(EVENT_TIME, horizon).dropDuplicatesWithinWatermark(keys)
 
     def message_inserts(self, *columns: str, errors_only: bool = False) -> DataFrame:
         """The `created_at` and other `columns` of every dated new message, each change once."""

@@ -15,19 +15,15 @@ class ReviewMatches(AppendJob):
     """Stores each review given within a day of its message, whichever of the two arrives first.
 
     The message's date is part of the join key, and a review is offered under its own date and the
-    one before. That spreads the reviews of a much-reviewed answer over many partitions.
+    one before. So no task gets more than two days' reviews of a much-reviewed answer.
     """
 
     name = "review_matches"
 
     def rows(self) -> DataFrame:
-        messages = self._dated_once("chat_messages", "model_id").select(
-            F.col("id").alias("answer_id"),
-            F.col("day").alias("answered_on"),
-            F.col("created_at").alias("answered_at"),
-            F.col(EVENT_TIME).alias("answer_event"),
-            "model_id",
-        )
+        names = {"id": "answer_id", "day": "answered_on", "created_at": "answered_at"}
+        messages = self._dated_once("chat_messages", "model_id")
+        messages = messages.withColumnsRenamed(names | {EVENT_TIME: "answer_event"})
         reviews = self._dated_once("message_reviews", "message_id", "rating", "category")
         reviews = reviews.withColumn("day", F.explode(F.array("day", F.date_sub("day", 1))))
         delay = elapsed("answered_at", "created_at", SECOND)
@@ -35,10 +31,11 @@ class ReviewMatches(AppendJob):
             (F.col("message_id") == F.col("answer_id"))
             & (F.col("day") == F.col("answered_on"))
             & delay.between(0, DAY / SECOND)
-            # This adds nothing to the above, but is the form from which Spark can expire state.
-            & (F.col(EVENT_TIME) >= F.col("answer_event"))
-            & (F.col(EVENT_TIME) <= F.col("answer_event") + interval(2 * DAY))
         )
+        if self.redelivery_horizon:
+            # This rules out no match, but is the form from which Spark can expire state.
+            answered, reach = F.col("answer_event"), interval(DAY + self.redelivery_horizon)
+            matches &= F.col(EVENT_TIME).between(answered - reach, answered + reach)
         return reviews.join(messages, matches).select(
             F.col("id").alias("review_id"),
             "message_id",

@@ -1,4 +1,4 @@
-"""Live token spend per model, and alerts for users who go over their plan's limit."""
+"""Live token spend per model."""
 
 from __future__ import annotations
 
@@ -7,18 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymart.functions.amounts import TOTAL_COST, bulk_cost
-from tallymart.functions.times import HOUR, floor_time, month_of
-from tallymart.functions.usage import consumed_tokens
-from tallymart.operators.joins import join_versions, lookup
+from tallymart.functions.times import HOUR, floor_time
+from tallymart.operators.joins import join_versions
 from tallymart.operators.latest import latest_per_key
-from tallymart.operators.ordered import Ordered
-from tallymart.operators.sizing import broadcast_if_small
-from tallymart.plans.dimensions import PRICES, build_dim_models, current_plans
-from tallymart.plans.facts import TOKEN_COLUMNS, owned_messages
-from tallymart.session import materialize
+from tallymart.plans.dimensions import PRICES, build_dim_models
+from tallymart.plans.facts import TOKEN_COLUMNS
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.keyed import DELETED, KeyedTable
-from tallymart.sources.schemas import BIGINT, DATE, INT, STRING, TIME, columns
+from tallymart.sources.schemas import BIGINT, STRING, TIME, columns
 from tallymart.sources.warehouse import MART, Warehouse
 from tallymart.streaming.job import LiveJob, each_batch
 from tallymart.streaming.touched import upsert_noting_hours
@@ -30,16 +26,6 @@ HOURLY_SPEND = columns(
     unpriced_messages=BIGINT,
     token_cost=TOTAL_COST,
 )
-QUOTA_ALERTS = columns(
-    user_id=STRING,
-    month_start=DATE,
-    message_id=STRING,
-    crossed_at=TIME,
-    tokens_used=BIGINT,
-    monthly_token_limit=INT,
-)
-
-_ALLOWANCE = ("month_start", "user_id")
 
 
 def hourly_spend(messages: DataFrame, dim_models: DataFrame) -> DataFrame:
@@ -103,86 +89,8 @@ class TokenSpend(LiveJob):
             self._spend().replace_where(hours, spend)
 
 
-def limit_crossings(usage: DataFrame) -> DataFrame:
-    """For each user and month, the first message at which the `tokens` so far exceed the limit."""
-    in_order = Ordered.of_any_size(usage, by=_ALLOWANCE, order=["created_at", "message_id"])
-    before, limit = F.col("before"), F.col("monthly_token_limit")
-    return (
-        in_order.with_earlier(before=(F.sum, F.col("tokens")))
-        .result()
-        .withColumn("tokens_used", F.zeroifnull(before) + F.col("tokens"))
-        .where((F.col("tokens_used") > limit) & (before.isNull() | (before <= limit)))
-        .withColumnRenamed("created_at", "crossed_at")
-        .select(QUOTA_ALERTS.names)
-    )
-
-
-class QuotaAlerts(LiveJob):
-    """Keeps one alert per user and month, at the message that took them over their plan's limit.
-
-    The messages of users with a limit go into a ledger, and are put in order only once they add up
-    to more than the limit. A late message can only move an alert earlier, so the messages dated
-    after one are no longer stored.
-    """
-
-    name = "quota_alerts"
-
-    def writer(self) -> DataStreamWriter:
-        self._alerts().create(QUOTA_ALERTS)
-        usage = self.feed.stream("chat_messages").select(
-            F.col("id").alias("message_id"),
-            "conversation_id",
-            "created_at",
-            consumed_tokens().alias("tokens"),
-        )
-        return each_batch(usage, self._meter)
-
-    def result(self) -> DataFrame:
-        return self._alerts().read()
-
-    def _alerts(self) -> KeyedTable:
-        return self.keyed_table(self.name, *_ALLOWANCE)
-
-    def _entries(self, batch: DataFrame) -> DataFrame:
-        """The batch's messages that could raise or move an alert, each once."""
-        plans = current_plans(*map(self.feed.read, ("user_subscriptions", "subscription_plans")))
-        by_month = F.map_from_entries(F.collect_list(F.struct("month_start", "crossed_at")))
-        raised = self._alerts().read().groupBy("user_id").agg(by_month.alias("raised"))
-        users = plans.select("user_id", "monthly_token_limit").dropna()
-        users = users.join(raised, "user_id", "left")
-        conversations = lookup(self.feed.read("chat_conversations"), users, "user_id", "inner")
-        crossed_at = F.col("raised")[F.col("month_start")]
-        return (
-            owned_messages(batch, conversations, "monthly_token_limit", "raised")
-            .withColumn("month_start", month_of("created_at"))
-            .where(crossed_at.isNull() | (F.col("created_at") <= crossed_at))
-            .drop("conversation_id", "raised")
-            .distinct()
-        )
-
-    def _meter(self, batch: DataFrame, batch_id: int) -> None:
-        ledger = self.keyed_table("quota_ledger", *_ALLOWANCE, "message_id")
-        entries = self._entries(batch).withColumn("batch", F.lit(batch_id).cast("long"))
-        touched = upsert_noting_hours(ledger, entries, "month_start")
-        if not touched:
-            return
-        months = touched.contain("month_start")
-        # Copies from different batches both count in this sum, which can only add a candidate.
-        is_due = (F.sum("tokens") > F.min("monthly_token_limit")) & (F.max("batch") == batch_id)
-        sums = ledger.table.read().where(months).groupBy(*_ALLOWANCE).agg(is_due.alias("is_due"))
-        due = broadcast_if_small(materialize(sums.where("is_due").drop("is_due")))
-        self._alerts().upsert(limit_crossings(ledger.read(months, due)))
-
-
 def stream_token_spend(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Catch up with the message changes and return the token cost per hour and model."""
     return TokenSpend(Extracts(spark, source_dir), Warehouse(spark, warehouse_dir)).catch_up()
-
-
-def stream_quota_alerts(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Catch up with the messages and return where each user went over a monthly token limit."""
-    return QuotaAlerts(Extracts(spark, source_dir), Warehouse(spark, warehouse_dir)).catch_up()

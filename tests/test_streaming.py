@@ -14,7 +14,7 @@ from tallymart.periods import PERIOD_CLOSE
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.tables import Table
 from tallymart.sources.warehouse import Warehouse
-from tallymart.streaming import alerts, landing, reviews, sessions, spend, tiles, traffic
+from tallymart.streaming import alerts, landing, quotas, reviews, sessions, spend, tiles, traffic
 from tallymart.streaming.events import LandedEvents
 from tallymart.streaming.touched import TouchedHours
 from tests.awkward import awkward_tables
@@ -39,7 +39,7 @@ UPDATING = {
     "active_conversations": traffic.ActiveConversations,
     "user_sessions": sessions.UserSessions,
     "hourly_spend": spend.TokenSpend,
-    "quota_alerts": spend.QuotaAlerts,
+    "quota_alerts": quotas.QuotaAlerts,
 }
 FIXED_TABLES = ("chat_conversations", "user_subscriptions", "subscription_plans", "model_snapshots")
 
@@ -181,13 +181,27 @@ def test_a_storm_of_redeliveries_is_thinned_out_before_the_shuffle(live):
 def test_a_horizon_lets_old_keys_be_forgotten(live):
     job = live.job(traffic.Throughput, redelivery_horizon=DAY)
     live.after(job, message_changes=inserts(range(5)))
-    deliver(live.inbox, message_changes=inserts(range(5)) + inserts([9], NOON + 2 * DAY))
+    # A key is kept for one horizon past its own time, and the watermark trails by another.
+    later = NOON + 2 * DAY + HOUR
+    deliver(live.inbox, message_changes=inserts(range(5)) + inserts([9], later))
     query = job.start()
     query.awaitTermination()
     states = [state for batch in query.recentProgress for state in batch["stateOperators"]]
     assert sum(state["numRowsRemoved"] for state in states) == 5
     counts = [row[:2] for row in live.after(job, message_changes=inserts(range(5)))]
-    assert counts == [(NOON, 5), (NOON + 2 * DAY, 1)]
+    assert counts == [(NOON, 5), (later, 1)]
+
+
+def test_a_row_from_a_wrong_clock_does_not_make_all_others_late(live):
+    job, now = live.job(sessions.UserSessions, redelivery_horizon=DAY), utc_now()
+    deliver(live.inbox, chat_conversations=[{"id": "c", "user_id": "u", "created_at": now}])
+    messages = [
+        {"id": name, "conversation_id": "c", "created_at": sent}
+        for name, sent in {"future": now + 9000 * DAY, "first": now, "second": now}.items()
+    ]
+    for delivered in (1, 2, 3):
+        found = live.after(job, chat_messages=messages[:delivered])
+    assert [session[3] for session in found] == [2, 1]
 
 
 def test_reviews_within_the_horizon_still_match(live):
