@@ -41,6 +41,11 @@ def consumed_tokens() -> Column:
     return F.greatest("prompt_tokens", zero) + F.greatest("completion_tokens", zero)
 
 
+def stars(rating: str) -> Column:
+    """A rating as a number; null unless it is exactly one of `RATINGS`."""
+    return F.when(F.col(rating).isin(*RATINGS), F.col(rating).try_cast("int"))
+
+
 def is_paid_plan() -> Column:
     """Whether `plan_id` names a plan that is paid for."""
     return F.col("plan_id").isin(*PAID_PLANS)

@@ -66,6 +66,7 @@ JOBS = (
     inspection.latest_subscription,
     inspection.latest_app_review,
     scorecard.quality_scorecard,
+    source_checks.check_freshness,
     source_checks.check_required_columns,
     source_checks.check_source_references,
     source_checks.check_value_domains,
@@ -84,6 +85,7 @@ JOBS = (
     cost.cumulative_token_cost,
     cost.top_spending_users,
     cost.price_change_impact,
+    cost.model_efficiency,
     cost.model_ledger,
     errors.daily_error_rate,
     errors.error_distribution,

@@ -30,10 +30,11 @@ def user_habits(messages: DataFrame) -> DataFrame:
 
 
 def standardised_point(habits: DataFrame) -> Column | None:
-    """The logarithms of a user's habits at mean 0 and variance 1. None if there are no users."""
+    """The logarithms of a user's habits at mean 0 and variance 1. None if no two users differ."""
     logs = [F.log1p(name) for name in HABITS]
-    moments = habits.agg(*[F.array(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
-    if moments[0][0] is None:
+    spreads = [F.when(F.min(log) < F.max(log), F.stddev_pop(log)) for log in logs]
+    moments = habits.agg(*map(F.array, map(F.avg, logs), spreads)).first()
+    if not any(spread for _, spread in moments):
         return None
     scores = [
         (log - mean) / spread if spread else F.lit(0.0)
@@ -47,7 +48,8 @@ def fit_segments(points: DataFrame, segments: int, starts: int = 3) -> KMeansMod
 
     def fit(seed: int) -> KMeansModel:
         clustering = KMeans(k=segments, seed=seed, initSteps=3, tol=0.005, maxIter=100)
-        return clustering.setPredictionCol("segment").fit(points)
+        # The block solver, which Spark may pick by itself, fails on fewer than three points.
+        return clustering.setSolver("row").setPredictionCol("segment").fit(points)
 
     models = concurrently(points.sparkSession, fit, range(starts)).values()
     return min(models, key=lambda model: model.summary.trainingCost)

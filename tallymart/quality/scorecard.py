@@ -26,7 +26,7 @@ FINDINGS = {
 
 
 def quality_scorecard(spark: SparkSession, source: Source) -> DataFrame:
-    """The number of findings of every check of the batch track, to watch from night to night."""
+    """The number of findings of every check of the batch rows, to watch from night to night."""
     return stack(
         check(spark, source).agg(
             F.lit(check.__name__).alias("check_name"),

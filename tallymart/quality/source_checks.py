@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymart.functions.times import DAY, HOUR, elapsed, instant
 from tallymart.functions.usage import RATINGS, total_tokens
 from tallymart.operators.history import OPEN_END
 from tallymart.operators.joins import join_versions, lookup, stack
 from tallymart.operators.sizing import broadcast_if_small
+from tallymart.periods import PERIOD_CLOSE
 from tallymart.plans.audit import FAILED, RUNNING, SUCCESS
 from tallymart.plans.layers import Source, open_layers
 from tallymart.plans.staging import CLEANED_TABLES, without_copies
@@ -41,6 +45,17 @@ CHILDREN = {
     ],
 }
 
+# The tables that gain rows every day, each with the column that dates a new row.
+GROWING_TABLES = {
+    "app_users": "created_at",
+    "user_subscriptions": "start_time",
+    "chat_conversations": "created_at",
+    "chat_messages": "created_at",
+    "message_reviews": "created_at",
+    "app_reviews": "created_at",
+    "model_snapshots": "snapshot_date",
+}
+
 # The standard term of each plan type, in months.
 STANDARD_TERMS = {"Free": 18, "Basic": 3, "Ultra": 12}
 
@@ -64,6 +79,32 @@ TEXT_LIMITS = {
 }
 
 
+def check_freshness(
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = PERIOD_CLOSE,
+    stale_after: timedelta = DAY,
+) -> DataFrame:
+    """How old each table's newest row is, to notice an extract that has stopped arriving.
+
+    Rows dated after `as_of` are counted apart: one wrong clock would make a dead table look fresh.
+    """
+    layers, now = open_layers(spark, source), instant(as_of)
+
+    def newest(table: str, column: str) -> DataFrame:
+        time = F.col(column).cast("timestamp_ntz")
+        return layers.raw(table).agg(
+            F.lit(table).alias("table_name"),
+            F.count_if(time > now).alias("future_rows"),
+            F.max(F.when(time <= now, time)).alias("newest_at"),
+        )
+
+    is_stale = F.isnull("newest_at") | (F.col("newest_at") < instant(as_of - stale_after))
+    return stack(newest(*dated) for dated in GROWING_TABLES.items()).withColumns(
+        {"hours_behind": elapsed("newest_at", now, HOUR), "is_stale": is_stale}
+    )
+
+
 def check_required_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Every id that has a null in a required column, once per such column."""
     layers = open_layers(spark, source)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import message_cost, percent, token_cost, total_cost
 from tallymart.functions.times import day_of, month_of
+from tallymart.functions.usage import stars
 from tallymart.operators.calendars import fill_days, so_far
 from tallymart.operators.history import CURRENT, START
 from tallymart.operators.joins import listing, stack
@@ -117,6 +118,29 @@ def price_change_impact(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def model_efficiency(spark: SparkSession, source: Source) -> DataFrame:
+    """Per model and month, what an answer cost, what failures wasted, and how it was rated.
+
+    Failed calls are billed for their prompts, so their cost is spread over the answers.
+    """
+    facts = open_layers(spark, source).facts(
+        "model_id", "message_created_at", "is_error", "last_rating", *COST_COLUMNS
+    )
+    failed, cost = F.col("is_error"), total_cost(message_cost())
+    return (
+        facts.dropna(subset="model_id")
+        .groupBy("model_id", month_of("message_created_at").alias("month_start"))
+        .agg(
+            F.count_if(~failed).alias("answers"),
+            percent(F.count_if(failed), F.count("*")).alias("error_rate_pct"),
+            cost.alias("token_cost"),
+            total_cost(F.when(failed, message_cost())).alias("wasted_cost"),
+            F.try_divide(cost.cast("double"), F.count_if(~failed)).alias("cost_per_answer"),
+            F.avg(stars("last_rating")).alias("avg_rating"),
+        )
+    )
+
+
 def model_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Each model's price versions, the start of the current one, and its facts and their cost."""
     layers = open_layers(spark, source)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import percent
-from tallymart.functions.usage import RATINGS, is_consistent
+from tallymart.functions.usage import is_consistent, stars
 from tallymart.plans.dimensions import USER_TABLES, user_profiles
 from tallymart.plans.facts import with_latest_review
 from tallymart.plans.layers import Source, open_layers
@@ -33,8 +33,7 @@ def feedback_summary(spark: SparkSession, source: Source) -> DataFrame:
 def app_rating_by_plan(spark: SparkSession, source: Source) -> DataFrame:
     """Users' latest ratings of the app, by current plan type. Only '1' to '5' count as ratings."""
     profiles = user_profiles(*map(open_layers(spark, source).staged, USER_TABLES))
-    text = F.col("user_last_rating")
-    rating = F.when(text.isin(*RATINGS), text.try_cast("int"))
+    rating = stars("user_last_rating")
     return (
         profiles.dropna(subset="user_id")
         .groupBy("plan_type")

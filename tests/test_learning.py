@@ -126,9 +126,9 @@ def test_segments_are_settled_and_tighter_than_quartiles(spark, request, sample)
     assert scatter(users.segment) <= scatter(users.index * 4 // len(users))
 
 
-@pytest.mark.parametrize("kinds", [1, 2, 4])
-def test_alike_users_share_a_segment_and_rare_ones_get_their_own(spark, tmp_path, kinds):
-    sizes, sent = [1] * 300 + [2, 3, 2**31 - 1][: kinds - 1], at("2026-01-01")
+@pytest.mark.parametrize(("alike", "kinds"), [(1, 1), (1, 2), (1, 4), (300, 1), (300, 2), (300, 4)])
+def test_alike_users_share_a_segment_and_rare_ones_get_their_own(spark, tmp_path, alike, kinds):
+    sizes, sent = [1] * alike + [2, 3, 2**31 - 1][: kinds - 1], at("2026-01-01")
     folder = deliver(
         tmp_path,
         chat_conversations=[
