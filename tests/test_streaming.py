@@ -148,6 +148,31 @@ def test_a_late_message_joins_two_sessions(live):
     assert joined == [("u", NOON, NOON + HOUR, 3, 6)]
 
 
+def test_a_late_message_of_the_same_instant_moves_the_quota_alert(live):
+    def after(name, tokens):
+        sent = {"id": name, "conversation_id": "c", "created_at": NOON, "prompt_tokens": tokens}
+        return [(alert[2], alert[4]) for alert in live.after(job, chat_messages=[sent])]
+
+    job = live.job(quotas.QuotaAlerts)
+    deliver(
+        live.inbox,
+        chat_conversations=[{"id": "c", "user_id": "u", "created_at": NOON}],
+        user_subscriptions=[{"id": "s", "user_id": "u", "plan_id": "p"}],
+        subscription_plans=[{"id": "p", "monthly_token_limit": 10}],
+    )
+    assert after("b", 10) == after("b", 10) == []
+    assert after("c", 5) == [("c", 15)]
+    assert after("a", 1) == [("b", 11)]
+
+
+def test_windows_beside_a_touched_hour_keep_their_counts(live):
+    job, first = live.job(traffic.ActiveConversations), range(-35, 95, 5)
+    around = [inserts([n], NOON + n * MINUTE, conversation_id=str(n))[0] for n in first]
+    live.after(job, message_changes=around)
+    live.after(job, message_changes=inserts([1000], conversation_id="new"))
+    assert_same(job.result(), defined(job.feed.folder, "active_conversations"))
+
+
 def test_spend_follows_a_message_that_is_moved_and_then_deleted(live):
     job = live.job(spend.TokenSpend)
     assert live.after(job, message_changes=inserts([1])) == [(NOON, None, 1, 1, 0)]
