@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 _MARK = "'"
-_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+# The closing quote is optional, so that a string that was cut off is not scanned again and again.
+_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _ENVELOPE = "items ARRAY<MAP<STRING, STRING>>, damage STRING"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -46,7 +47,7 @@ def parse_object(payload: Column | str) -> Column:
 
     Put the result in a column of its own, so that it is parsed once however often it is used.
     """
-    marked = F.regexp_replace(payload, _JSON_STRING, f'"{_MARK}$1"')
+    marked = F.regexp_replace(payload, _JSON_STRING, f'"{_MARK}$1')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":null}]}'))
     return F.transform(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT)), _unwrap)[0]
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.times import instant
+from tallymart.functions.times import DAY, instant, interval
 from tallymart.operators.joins import lookup, stack
 from tallymart.operators.ordered import Ordered
 from tallymart.session import materialize
@@ -40,7 +40,7 @@ class TermsInForce:
 
     def __init__(self, terms: DataFrame, *, key: str, value: str, few: int = 64):
         self._key, self._value = key, value
-        end = F.coalesce("end_time", instant(datetime.max))
+        end = F.coalesce("end_time", instant(datetime.max) + interval(DAY))
         terms = terms.where(F.isnotnull(key) & (F.col("start_time") < end)).select(
             key, F.struct("start_time", "id", end.alias("end_time"), value).alias("term")
         )

@@ -2,35 +2,36 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
-from functools import reduce
+from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallymart.functions.times import EPOCH, HOUR, MICROSECOND, floor_time, instant, micros_between
+from tallymart.functions.times import EPOCH, HOUR, MICROSECOND, elapsed, floor_time, instant
 from tallymart.sources.keyed import KeyedTable
 
 
 @dataclass(frozen=True)
 class TouchedHours:
-    """Half-open periods that together cover some hours. False when there are none."""
+    """Half-open periods that together cover some hours. False when there are none.
 
-    periods: tuple[tuple[datetime, datetime], ...]
+    Hours are counted from the epoch, as a `datetime` would overflow beside the years 1 and 9999.
+    """
+
+    periods: tuple[tuple[int, int], ...]
 
     @classmethod
-    def covering(cls, hours: Iterable[datetime], most_periods: int = 8) -> TouchedHours:
+    def covering(cls, hours: Iterable[int], most_periods: int = 32) -> TouchedHours:
         """Cover `hours` with few periods, by leaving out only the widest gaps between them."""
         hours = sorted(hours)
         if not hours:
             return cls(())
-        gaps = [(hour + HOUR, later) for hour, later in pairwise(hours) if later > hour + HOUR]
+        gaps = [(hour + 1, later) for hour, later in pairwise(hours) if later > hour + 1]
         widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most_periods - 1]
-        edges = [hours[0], *(edge for gap in sorted(widest) for edge in gap), hours[-1] + HOUR]
+        edges = [hours[0], *(edge for gap in sorted(widest) for edge in gap), hours[-1] + 1]
         return cls(tuple(zip(edges[::2], edges[1::2])))
 
     def __bool__(self) -> bool:
@@ -40,16 +41,20 @@ class TouchedHours:
         self, time: str, before: timedelta = timedelta(), after: timedelta = timedelta()
     ) -> Column:
         """A filter, which Parquet can skip data by, on the periods widened at either end."""
+
+        def edge(offset: timedelta) -> str:
+            return f"TIMESTAMP_NTZ '{EPOCH}' + INTERVAL {offset // MICROSECOND} MICROSECONDS"
+
         within = [
-            (F.col(time) >= instant(start - before)) & (F.col(time) < instant(end + after))
+            f"{time} >= {edge(start * HOUR - before)} AND {time} < {edge(end * HOUR + after)}"
             for start, end in self.periods
         ]
-        return reduce(operator.or_, within)
+        return F.expr(" OR ".join(within))
 
 
 def upsert_noting_hours(table: KeyedTable, rows: DataFrame, time: str) -> TouchedHours:
     """Upsert `rows` and, in the same pass, note the hours in which their `time` falls."""
     seen = Observation()
-    hour = micros_between(instant(EPOCH), floor_time(F.col(time).cast("timestamp_ntz"), HOUR))
-    table.upsert(rows.observe(seen, F.collect_set(hour).alias("hours")))
-    return TouchedHours.covering(EPOCH + MICROSECOND * micros for micros in seen.get["hours"])
+    hour = elapsed(instant(EPOCH), floor_time(F.col(time).cast("timestamp_ntz"), HOUR), HOUR)
+    table.upsert(rows.observe(seen, F.collect_set(hour.cast("long")).alias("hours")))
+    return TouchedHours.covering(seen.get["hours"])

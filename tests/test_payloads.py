@@ -28,6 +28,7 @@ ODD_PAYLOADS = [
     *["{'id':'a'}", '{id:"a"}', '{"id":"a\tb"}', '{"id":"\\x"}', '\ufeff{"id":"a"}'],
     *['{"id":"a"/**/}', '{"id":1,"id":"a"}', '{"id":"a","id":null}', '{"\\u0069d":""}'],
     *['{"ID":"a"}', '{"x":{"id":"a"}}', '{"id":"\'","":0,"x":{"k":1,"k":2}}', '{"id":"a\\nb"}'],
+    *['{"id":"$1\\\\"}', '{"id":"' + '\\"' * 100_000, '{"id":"' + '\\"' * 100_000 + '"}'],
 ]
 ODD_VALUES = [
     *["null", "true", '"true"', '"True"', "0", "-0", "1", "01", "1.0", "1e2", "1e999", "NaN"],

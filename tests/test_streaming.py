@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -182,6 +183,17 @@ def test_spend_follows_a_message_that_is_moved_and_then_deleted(live):
     assert live.after(job, message_changes=deleted + inserts([2], id="m1")) == []
 
 
+@pytest.mark.parametrize(
+    ("kind", "rows"),
+    [(traffic.UsageSpikes, 2), (traffic.ActiveConversations, 12), (spend.TokenSpend, 2)],
+)
+def test_placeholder_times_do_not_stop_a_stream(live, kind, rows):
+    earliest = inserts(range(20), datetime.min, conversation_id="c")
+    latest = inserts(range(20, 40), datetime.max, conversation_id="c")
+    deliver(live.inbox, message_changes=earliest + latest)
+    assert live.job(kind).catch_up().where("messages = 20").count() == rows
+
+
 def test_every_insert_goes_to_the_main_or_the_side_table(live):
     lags = [10 * MINUTE, -MINUTE, 10 * MINUTE + MICROSECOND, -MINUTE - MICROSECOND]
     changes = [inserts([n], committed_at=NOON + lag)[0] for n, lag in enumerate(lags)]
@@ -297,10 +309,5 @@ def test_folders_that_a_stream_would_read_twice_are_refused(spark, tmp_path, pla
 
 
 def test_touched_hours_leave_out_the_widest_gaps():
-    hours = [NOON + number * HOUR for number in (0, 1, 3, 50, 51, 200)]
-    periods = TouchedHours.covering(hours, most_periods=3).periods
-    assert [((start - NOON) / HOUR, (end - NOON) / HOUR) for start, end in periods] == [
-        (0, 4),
-        (50, 52),
-        (200, 201),
-    ]
+    touched = TouchedHours.covering([0, 1, 3, 50, 51, 200], most_periods=3)
+    assert touched.periods == ((0, 4), (50, 52), (200, 201))
