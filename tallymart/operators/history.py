@@ -41,15 +41,15 @@ class Type2History:
         """The rows that open a version, with `version_no`, `effective_end_date` and `is_current`.
 
         A row is compared with the stored version, not with the row before it, and with nulls the
-        two differ. So each key's rows are folded in order. A key has at most one row a day.
+        two differ. So each key's rows are folded in order. That is safe however large the table
+        is, because a key has at most one row a day, and copies go before the shuffle.
         """
         attributes = [name for name in snapshots.columns if name not in (self.key, SNAPSHOT)]
         by_date = F.sort_array(F.collect_set(F.struct(SNAPSHOT, *attributes)))
-        opening = F.aggregate("rows", F.slice("rows", 1, 1), self._take_if_changed)
         opened = (
             snapshots.groupBy(self.key)
             .agg(by_date.alias("rows"))
-            .select(self.key, opening.alias("opening"))
+            .select(self.key, self._opening(F.col("rows")).alias("opening"))
         )
         successors = F.slice(F.col("opening")[START], 2, F.size("opening")).alias("successor")
         paired = opened.select(
@@ -84,10 +84,26 @@ class Type2History:
         merged = stack([dimension.where(~is_current), versions.where(~is_new), inserted])
         return merged.select(dimension.columns)
 
-    def _take_if_changed(self, taken: Column, row: Column) -> Column:
-        def differs(name: str) -> Column:
-            new, stored = row[name], F.element_at(taken, -1)[name]
-            return ~new.eqNullSafe(stored) if self.null_is_change else new != stored
+    def _differs(self, row: Column, stored: Column) -> Column:
+        def differs_in(name: str) -> Column:
+            new, old = row[name], stored[name]
+            return ~new.eqNullSafe(old) if self.null_is_change else new != old
 
-        changed = reduce(operator.or_, map(differs, self.tracked))
-        return F.when(changed, F.concat(taken, F.array(row))).otherwise(taken)
+        return reduce(operator.or_, map(differs_in, self.tracked))
+
+    def _opening(self, rows: Column) -> Column:
+        """Those of one key's ordered rows that open a version."""
+
+        def state(stored: Column, verdicts: Column) -> Column:
+            return F.struct(stored.alias("stored"), verdicts.alias("verdicts"))
+
+        # The fold notes a letter per row. Appending the rows themselves would copy them every time.
+        def step(so_far: Column, row: Column) -> Column:
+            stored, verdicts = so_far["stored"], so_far["verdicts"]
+            opened = F.when(self._differs(row, stored), state(row, F.concat(verdicts, F.lit("y"))))
+            return opened.otherwise(state(stored, F.concat(verdicts, F.lit("n"))))
+
+        folded = F.aggregate(F.slice(rows, 2, F.size(rows)), state(rows[0], F.lit("y")), step)
+        verdicts = F.split(folded["verdicts"], "")
+        kept = F.zip_with(rows, verdicts, lambda row, verdict: F.when(verdict == "y", row))
+        return F.array_compact(kept)

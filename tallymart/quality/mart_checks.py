@@ -111,7 +111,7 @@ def check_mart_references(
     return count_references(layers.facts(*FOREIGN_KEYS), states)
 
 
-def judge_versions(dim_models: DataFrame) -> DataFrame:
+def version_soundness(dim_models: DataFrame) -> DataFrame:
     """Per model: its current, inverted and overlapping versions, and whether all is well.
 
     Overlaps are counted in a sweep over the days on which versions begin and end, not in pairs: a
@@ -153,4 +153,4 @@ def judge_versions(dim_models: DataFrame) -> DataFrame:
 
 def check_model_versions(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each model has one current price version and none that overlap or run backwards."""
-    return judge_versions(open_layers(spark, source, newest=True).dim_models)
+    return version_soundness(open_layers(spark, source, newest=True).dim_models)

@@ -68,6 +68,15 @@ def test_a_price_is_compared_with_the_stored_one_across_a_null(spark):
     ]
 
 
+def test_a_century_of_daily_changes_gives_a_version_each(spark):
+    day, days = "date_add(DATE '1925-01-01', int(id))", 36_500
+    snapshots = spark.range(days).selectExpr(
+        f"{day} AS snapshot_date", f"{day} AS effective_start_date", "'k' AS key", "id AS a"
+    )
+    versions = Type2History(key="key", tracked=["a"]).versions(snapshots)
+    assert versions.where("effective_end_date = effective_start_date").count() == days - 1
+
+
 def test_a_model_without_an_id_fails_the_build(spark):
     nameless = (None, date(2025, 1, 1), None, None, None, None, at("2025-01-01"), None)
     snapshots = frame(spark, SCHEMAS["model_snapshots"].toDDL(), [nameless])
