@@ -12,6 +12,7 @@ from tallymart.functions.times import day_of, midnight
 from tallymart.operators.sizing import broadcast_if_small, heavy_keys, is_small, shuffle_partitions
 
 _BUCKET_DAYS = 32
+_MOST_SALTS = 4096
 
 
 def lookup(
@@ -25,14 +26,14 @@ def lookup(
     """Join `rows` to `parents`, which has one row per `key`, however unevenly the keys occur.
 
     Small parents are broadcast. Otherwise the commonest keys and null are salted: their rows are
-    dealt out over all tasks, and each of those gets a copy of the parent. Finding them takes a pass
-    over the key, so if `rows` is costly to compute, give its source table as `like`.
+    dealt out over many tasks, and each of those gets a copy of the parent. Finding them takes a
+    pass over the key, so if `rows` is costly to compute, give its source table as `like`.
     """
     if is_small(parents):
         return rows.join(F.broadcast(parents), key, how)
 
     is_heavy = F.col(key).isin(heavy_keys(rows if like is None else like, key))
-    salts = 8 * shuffle_partitions(rows)
+    salts = min(8 * shuffle_partitions(rows), _MOST_SALTS)
     # A task that is run again deals its rows alike, and its number parts copies of one row.
     dealt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
     salt = F.when(is_heavy | F.isnull(key), dealt).otherwise(0)

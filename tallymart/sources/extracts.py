@@ -1,4 +1,7 @@
-"""Source tables delivered as Parquet: one file or folder named `<table>.parquet` each."""
+"""Source tables delivered as Parquet: one file or folder named `<table>.parquet` each.
+
+A folder's files may lie in subfolders, whose names mean nothing.
+"""
 
 from __future__ import annotations
 
@@ -30,11 +33,13 @@ class Extracts:
 
     def read(self, table: str) -> DataFrame:
         """`table` with its declared schema. Runs no job."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        reader = self.spark.read.schema(SCHEMAS[table])
+        return reader.parquet(self.path(table), recursiveFileLookup=True)
 
     def read_checked(self, table: str) -> DataFrame:
         """Like `read`, but a missing or mistyped column raises instead of reading as null."""
-        require_columns(table, self.spark.read.parquet(self.path(table)).schema, SCHEMAS[table])
+        delivered = self.spark.read.parquet(self.path(table), recursiveFileLookup=True)
+        require_columns(table, delivered.schema, SCHEMAS[table])
         return self.read(table)
 
     def stream(self, table: str) -> DataFrame:
@@ -43,4 +48,4 @@ class Extracts:
         # By default Spark skips a file that is dated a week before the newest one it has seen.
         reader = reader.options(maxFileAge="36500d", maxBytesPerTrigger=self.batch_bytes)
         # A stream's plain path must be a folder, whereas a pattern also matches a single file.
-        return reader.parquet(self.path(f"{{{table}}}"))
+        return reader.parquet(self.path(f"{{{table}}}"), recursiveFileLookup=True)

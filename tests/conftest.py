@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
             "-XX:+UseParallelGC -Xmn700m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
         ),
         "spark.buffer.pageSize": "2m",
+        # The tests' many sessions then share generated code and Python workers.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

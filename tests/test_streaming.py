@@ -302,6 +302,15 @@ def test_a_job_left_running_takes_in_one_bounded_batch_after_another(spark, live
     assert sorted(sizes) == [1, 2] and job.result().count() == 2
 
 
+def test_extracts_may_come_in_dated_subfolders(spark, live):
+    job = live.job(landing.UniqueChanges)
+    change = Extracts(spark, deliver(live.inbox / "one", message_changes=inserts([1])))
+    for day in ("day=1", "day=2", "later/still"):
+        change.read("message_changes").write.parquet(f"{job.feed.path('message_changes')}/{day}")
+    assert rows_of(job.feed.read("message_changes")) == rows_of(change.read("message_changes")) * 3
+    assert rows_of(job.catch_up()) == rows_of(change.read("message_changes"))
+
+
 @pytest.mark.parametrize("place", [Extracts, Warehouse])
 def test_folders_that_a_stream_would_read_twice_are_refused(spark, tmp_path, place):
     with pytest.raises(ValueError, match="pattern characters"):
