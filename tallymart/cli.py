@@ -68,8 +68,8 @@ def run_streams(spark: SparkSession, args: Namespace) -> int:
     feed = Extracts(spark, args.extracts, args.batch_bytes)
     if args.from_landed:
         feed = LandedEvents(FeedLanding(feed, warehouse))
-    running = []
-    for job in (job for job in LIVE_JOBS if job.name in args.names):
+    chosen, running = [job for job in LIVE_JOBS if job.name in args.names], []
+    for job in chosen:
         query = job(feed, warehouse, redelivery_horizon=args.redelivery_horizon).start(args.every)
         running.append(query)
         if job is FeedLanding and not args.every:
@@ -85,7 +85,9 @@ def run_sql(spark: SparkSession, args: Namespace) -> int:
     warehouse = Warehouse(spark, args.warehouse)
     warehouse.register_views(*BATCH_SCHEMAS)
     # To read its table a job needs only the declared schemas of its feed, so any folder will do.
-    for job in (job(Extracts(spark, warehouse.root), warehouse) for job in LIVE_JOBS):
+    feed = Extracts(spark, warehouse.root)
+    for kind in LIVE_JOBS:
+        job = kind(feed, warehouse)
         if job.has_run():
             job.result().createOrReplaceTempView(f"{LIVE}_{job.name}")
     return _deliver(spark.sql(args.statement), args)

@@ -6,16 +6,13 @@ same table stages what it needs from extracts first, so that it can be run on it
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
-from datetime import datetime
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.times import instant, month_key
+from tallymart.functions.times import month_key
 from tallymart.operators.history import SNAPSHOT
 from tallymart.plans.audit import run_audited
 from tallymart.plans.dimensions import (
@@ -45,13 +42,14 @@ def month_partition(time: str) -> Column:
 def in_partitions(time: str, partitions: Iterable[str]) -> Column:
     """Whether a time falls into one of some fact partitions, in a form that Parquet can skip by."""
 
-    def falls_into(partition: str) -> Column:
+    def falls_into(partition: str) -> str:
         if partition == UNDATED:
-            return F.isnull(time)
-        first = instant(datetime(int(partition[:4]), int(partition[4:]), 1))
-        return (F.col(time) >= first) & (F.col(time) < first + F.expr("INTERVAL 1 MONTH"))
+            return f"{time} IS NULL"
+        first = f"TIMESTAMP_NTZ '{partition[:4]}-{partition[4:]}-01'"
+        return f"{time} >= {first} AND {time} < {first} + INTERVAL 1 MONTH"
 
-    return reduce(operator.or_, map(falls_into, partitions))
+    # Spark's parser balances a long chain of ORs, whereas chained columns nest ever deeper.
+    return F.expr(" OR ".join(map(falls_into, partitions)))
 
 
 def dimension_versions(warehouse: Warehouse) -> dict[str, int]:

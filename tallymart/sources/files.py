@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 
 
 def require_plain_path(path: str) -> None:
-    """Raise if `path` could be taken for a pattern. A stream reads such files more than once."""
+    """Raise if `path` is empty or looks like a pattern, whose files a stream reads repeatedly."""
+    if not path:
+        raise ValueError("a folder's path must not be empty")
     if set(path) & set("*?[]{}\\"):
         raise ValueError(f"a folder's path must not hold pattern characters: {path}")
 

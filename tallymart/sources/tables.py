@@ -148,6 +148,8 @@ class Table:
 
         Ask only while nothing writes to the table: a write in progress is not yet in any version.
         """
+        if versions_kept < 1:
+            raise ValueError("the current version must be kept")
         latest = self.version().number
         recent = range(max(latest - versions_kept, 0) + 1, latest + 1)
         used = {name.split("/")[0] for number in recent for name in self.version(number).folders}

@@ -23,7 +23,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else fresh_folder(spark, "warehouse")
+        self.root = fresh_folder(spark, "warehouse") if root is None else str(root).rstrip("/")
         require_plain_path(self.root)
         self._tables: dict[str, Table] = {}
 

@@ -18,6 +18,7 @@ from tallymart.plans.incremental import (
     stable_user_keys,
 )
 from tallymart.plans.loads import (
+    in_partitions,
     load_dim_date,
     load_dim_models,
     load_fact_messages,
@@ -35,7 +36,7 @@ from tallymart.sources.schemas import DATABASE_TABLES, SchemaMismatch
 from tallymart.sources.tables import Table, TableNotFound
 from tallymart.sources.warehouse import AUDIT, MART, RAW, REPORTS, STAGING, Warehouse
 from tests.awkward import awkward_tables
-from tests.support import assert_same, at, defined, deliver, rows_of, run_sql
+from tests.support import assert_same, at, defined, deliver, frame, rows_of, run_sql
 
 
 def logged(warehouse, *names):
@@ -155,6 +156,12 @@ def test_a_missing_or_mistyped_column_stops_staging(spark, tmp_path):
         stage_messages(spark, str(tmp_path))
 
 
+def test_thousands_of_months_can_be_chosen(spark):
+    times = [(None,), (at("3000-01-31"),), (at("3000-02-01"),)]
+    chosen = in_partitions("time", ["undated", *(f"{year}01" for year in range(2000, 4000))])
+    assert rows_of(frame(spark, "time timestamp_ntz", times).where(chosen)) == times[:2]
+
+
 def test_a_refresh_rewrites_the_touched_months_only(spark, warehouse, tmp_path):
     sent = {"a": at("2026-01-05"), "b": at("2026-02-05"), "c": at("2026-06-01"), "d": None}
     folder = deliver(

@@ -34,6 +34,11 @@ def test_warehouses_without_a_root_are_apart_in_the_shared_folder(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_an_empty_root_is_not_taken_for_a_new_warehouse(spark):
+    with pytest.raises(ValueError, match="empty"):
+        Warehouse(spark, "")
+
+
 def test_settings_are_put_back_after_an_error(spark):
     changed = {"spark.sql.shuffle.partitions": 17, "spark.tallymart.unset": "x"}
     before = {key: spark.conf.get(key, None) for key in changed}

@@ -55,6 +55,8 @@ def test_only_folders_of_old_versions_are_listed_as_unused(spark, table):
     for size in (1, 2, 3):
         table.replace(spark.range(size))
     assert table.unused_folders(2) == [f"{table.path}/{name}" for name in table.version(1).folders]
+    with pytest.raises(ValueError, match="current version"):
+        table.unused_folders(0)
 
 
 def test_rows_logged_at_once_are_all_kept(spark, table):
