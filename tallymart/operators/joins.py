@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterable
 from functools import reduce
 
@@ -9,10 +11,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.times import day_of, midnight
-from tallymart.operators.sizing import broadcast_if_small, heavy_keys, is_small, shuffle_partitions
+from tallymart.operators.sizing import broadcast_if_small, heavy_keys, is_small
 
 _BUCKET_DAYS = 32
-_MOST_SALTS = 4096
+_SALTS_PER_TASK = 8
+
+
+def _salts(rows: DataFrame, key: str) -> Column:
+    """Into how many parts to deal each value of `key`: a power of two that follows its share."""
+    tiers = defaultdict(list)
+    for value, load in heavy_keys(rows, key):
+        tiers[2 ** math.ceil(math.log2(load * _SALTS_PER_TASK))].append(value)
+    salts = F.lit(1)
+    for parts, values in tiers.items():
+        salts = F.when(F.col(key).isin(values), parts).otherwise(salts)
+    return salts
 
 
 def lookup(
@@ -25,19 +38,19 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `parents`, which has one row per `key`, however unevenly the keys occur.
 
-    Small parents are broadcast. Otherwise the commonest keys and null are salted: their rows are
-    dealt out over many tasks, and each of those gets a copy of the parent. Finding them takes a
-    pass over the key, so if `rows` is costly to compute, give its source table as `like`.
+    Small parents are broadcast. Otherwise null and every key that would fill half a task are
+    salted: their rows are dealt out over many tasks, and each of those gets a copy of the parent.
+    Finding them takes a pass over the key, so if `rows` is costly to compute, give its source
+    table as `like`.
     """
     if is_small(parents):
         return rows.join(F.broadcast(parents), key, how)
 
-    is_heavy = F.col(key).isin(heavy_keys(rows if like is None else like, key))
-    salts = min(8 * shuffle_partitions(rows), _MOST_SALTS)
+    salts = _salts(rows if like is None else like, key)
     # A task that is run again deals its rows alike, and its number parts copies of one row.
-    dealt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    salt = F.when(is_heavy | F.isnull(key), dealt).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0)))
+    dealt = F.hash(F.spark_partition_id(), *rows.columns)
+    salt = F.when(F.isnull(key), dealt).otherwise(F.pmod(dealt, salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
         rows.withColumn("_salt", salt)
         .join(parents.withColumn("_salt", every_salt), [key, "_salt"], how)

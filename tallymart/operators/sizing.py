@@ -52,10 +52,16 @@ def _group_weights(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys).sample(share, seed=1).groupBy(*keys).count()
 
 
-def heavy_keys(rows: DataFrame, key: str, most: int = 32) -> list:
-    """An estimate of the `most` commonest values of `key`, null aside."""
-    repeated = _group_weights(rows, [key]).where(F.isnotnull(key) & (F.col("count") > 1))
-    return [row[key] for row in repeated.orderBy(F.desc("count")).head(most)]
+def heavy_keys(rows: DataFrame, key: str) -> list[tuple[object, float]]:
+    """The values of `key` that fill half a task or more, each with the tasks that it would fill.
+
+    The loads add up to at most the number of shuffle partitions, which bounds the list.
+    """
+    weights = _group_weights(rows, [key])
+    tasks = shuffle_partitions(rows)
+    load = F.col("count") * tasks / weights.agg(F.sum("count")).scalar()
+    heavy = weights.where(F.isnotnull(key) & (F.col("count") > 1)).select(key, load.alias("_load"))
+    return [tuple(row) for row in heavy.where("_load >= 0.5").collect()]
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
