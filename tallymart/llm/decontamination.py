@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tallymart.llm.arrays import chunks, lists_of, offsets_of, owners_of, ranges
 from tallymart.llm.expressions import or_empty
-from tallymart.llm.words import Words, folded_words
+from tallymart.llm.words import Words, fold, plain_words
 
 # A longer piece is looked up by its first words, which any exact copy of it has too.
 _SEED_WORDS = 8
@@ -48,7 +48,7 @@ def least_edits(pattern: Sequence[int], text: Iterable[int]) -> int:
 
 def _index(items: pa.Table, error_rate: float) -> dict:
     """The items' words and error budgets, and their pieces in the order of their hashes."""
-    words = folded_words(items["text"].combine_chunks())
+    words = plain_words(fold(items["text"].combine_chunks()))
     sizes = np.diff(words.offsets)
     budgets = np.floor(sizes * error_rate + 1e-9).astype(np.int64)
     counts = np.minimum(budgets + 1, sizes)
@@ -101,7 +101,7 @@ def _windows(starts: Iterable[int], size: int, budget: int) -> list[list[int]]:
 
 
 def _matches(texts: pa.Array, index: dict) -> pa.Array:
-    words, found = folded_words(texts), []
+    words, found = plain_words(fold(texts)), []
     for (text, item), starts in sorted(_piece_hits(words, index).items()):
         first, budget = words.offsets[text], index["budgets"][item]
         own = words.hashes[first : words.offsets[text + 1]]

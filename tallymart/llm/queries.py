@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.llm import bpe, pii
+from tallymart.llm import bpe, pii, toxicity
 from tallymart.llm.decontamination import find_contamination
 from tallymart.llm.expressions import or_empty
 from tallymart.llm.html_text import extract_main_text
@@ -47,6 +47,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of a held-out third."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    model = toxicity.train(docs, read_table(spark, folder, "labels").where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def token_round_trips(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

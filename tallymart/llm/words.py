@@ -50,14 +50,15 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return hashes
 
 
-def _split(texts: pa.Array, is_word_byte: np.ndarray) -> Words:
+def _split(texts: pa.Array, is_word_byte: np.ndarray, longest: int | None = None) -> Words:
     data, offsets = flat_bytes(texts)
     inside = is_word_byte[data]
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[:-1] & inside[1:]
     joined[offsets] = False
     starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
-    return Words(_hash_spans(data, starts, lasts + 1 - starts), np.searchsorted(starts, offsets))
+    lengths = np.minimum(lasts + 1 - starts, longest or len(data))
+    return Words(_hash_spans(data, starts, lengths), np.searchsorted(starts, offsets))
 
 
 def spaced_words(texts: pa.Array) -> Words:
@@ -65,9 +66,14 @@ def spaced_words(texts: pa.Array) -> Words:
     return _split(pc.ascii_lower(texts), _IS_NOT_SPACE)
 
 
-def folded_words(texts: pa.Array) -> Words:
-    """Runs of letters and digits, whatever their case. Unspaced scripts go letter by letter."""
+def fold(texts: pa.Array) -> pa.Array:
+    """The texts without case or non-ASCII punctuation, and unspaced scripts letter by letter."""
     raw = texts.cast(pa.large_binary()).to_pylist()
     folded = [(text or b"").decode(errors="replace").casefold() for text in raw]
     spaced = pc.replace_substring_regex(pa.array(folded, pa.large_string()), _WIDE_SEPARATOR, " ")
-    return _split(pc.replace_substring_regex(spaced, _UNSPACED_LETTER, r" \0 "), _IS_WORD_BYTE)
+    return pc.replace_substring_regex(spaced, _UNSPACED_LETTER, r" \0 ")
+
+
+def plain_words(folded: pa.Array, longest: int | None = None) -> Words:
+    """The runs of letters and digits in folded texts, or the first `longest` bytes of each."""
+    return _split(folded, _IS_WORD_BYTE, longest)
