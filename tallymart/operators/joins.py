@@ -28,7 +28,7 @@ def _salts(rows: DataFrame, key: str) -> Column:
     return salts
 
 
-def lookup(
+def salted_join(
     rows: DataFrame,
     parents: DataFrame,
     key: str,
@@ -38,17 +38,13 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `parents`, which has one row per `key`, however unevenly the keys occur.
 
-    Small parents are broadcast. Otherwise null and every key that would fill half a task are
-    salted: their rows are dealt out over many tasks, and each of those gets a copy of the parent.
-    Finding them takes a pass over the key, so if `rows` is costly to compute, give its source
-    table as `like`.
+    Null and every key that would fill half a task are salted: their rows are dealt out over many
+    tasks, and each of those gets a copy of the parent. Finding them takes a pass over the key, so
+    if `rows` is costly to compute, give its source table as `like`.
     """
-    if is_small(parents):
-        return rows.join(F.broadcast(parents), key, how)
-
     salts = _salts(rows if like is None else like, key)
     # A task that is run again deals its rows alike, and its number parts copies of one row.
-    dealt = F.hash(F.spark_partition_id(), *rows.columns)
+    dealt = F.hash(F.spark_partition_id(), "*")
     salt = F.when(F.isnull(key), dealt).otherwise(F.pmod(dealt, salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
@@ -58,6 +54,20 @@ def lookup(
     )
 
 
+def lookup(
+    rows: DataFrame,
+    parents: DataFrame,
+    key: str,
+    how: str = "left",
+    *,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """A `salted_join`, unless the parents are so small that they can be broadcast."""
+    if is_small(parents):
+        return rows.join(F.broadcast(parents), key, how)
+    return salted_join(rows, parents, key, how, like=like)
+
+
 def _bucket(day: Column) -> Column:
     # Open-ended versions run to the year 9999, so all days to come share today's bucket.
     return F.floor(F.unix_date(F.least(day, F.current_date())) / _BUCKET_DAYS)

@@ -47,21 +47,22 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _group_weights(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _sample(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     share = min(1.0, max(_LEAST_WEIGHED_SHARE, _WEIGHED_BYTES / (_input_bytes(rows) or 1)))
-    return rows.select(*keys).sample(share, seed=1).groupBy(*keys).count()
+    return rows.select(*keys).sample(share, seed=1)
 
 
 def heavy_keys(rows: DataFrame, key: str) -> list[tuple[object, float]]:
     """The values of `key` that fill half a task or more, each with the tasks that it would fill.
 
-    The loads add up to at most the number of shuffle partitions, which bounds the list.
+    There can be no more of them than twice the number of shuffle partitions. Null is left out.
     """
-    weights = _group_weights(rows, [key])
     tasks = shuffle_partitions(rows)
-    load = F.col("count") * tasks / weights.agg(F.sum("count")).scalar()
-    heavy = weights.where(F.isnotnull(key) & (F.col("count") > 1)).select(key, load.alias("_load"))
-    return [tuple(row) for row in heavy.where("_load >= 0.5").collect()]
+    weights = _sample(rows, [key]).toDF("value").rollup("value").count().where("count > 1")
+    # The grand total comes first.
+    heaviest = weights.orderBy(F.desc("count")).head(2 * tasks + 2)
+    loads = ((value, count * tasks / heaviest[0]["count"]) for value, count in heaviest)
+    return [(value, load) for value, load in loads if value is not None and load >= 0.5]
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -69,4 +70,4 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     if is_small(rows):
         return False
     is_hot = F.max("count") > 1.5 * F.sum("count") / shuffle_partitions(rows)
-    return bool(_group_weights(rows, keys).agg(is_hot).first()[0])
+    return bool(_sample(rows, keys).groupBy(*keys).count().agg(is_hot).first()[0])
