@@ -23,6 +23,7 @@ from tallymart.session import materialize
 _SAMPLES_PER_RANGE = 6
 _OVERFULL = 2
 _HASH_DIGITS = 16
+_ROUNDS_WITHOUT_ROW_NUMBERS = 8
 
 
 def _hashed(*values: Column | str) -> Column:
@@ -55,9 +56,12 @@ def _measure(keys: DataFrame, splitters: Sequence[str]) -> list[Row]:
 
 def _subdivide(keys: DataFrame, splitters: Sequence[str], target: float, seed: int) -> list[str]:
     """Add a splitter at every `target` bytes of a size-weighted sample of `keys`."""
+    # Row numbers vary with the partitioning, so they count only where nothing else parts a range.
+    if seed < _ROUNDS_WITHOUT_ROW_NUMBERS:
+        keys = keys.withColumn("key", F.substring("key", 1, 2 * _HASH_DIGITS))
     stride = target / _SAMPLES_PER_RANGE
     chance = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 52)) / (1 << 52)
-    sample = keys.where(chance * stride < F.col("size")).collect()
+    sample = keys.where(chance * stride < F.col("size")).distinct().collect()
     chosen, weight = set(splitters), 0.0
     for key, size in sorted(sample):
         if weight + max(size, stride) > target:
@@ -97,7 +101,7 @@ def assign_shards(
 
     A shard's total `size` is off the mean by at most the largest record and `2 / ranges_per_shard`
     of the mean. Records with an equal `group` are neighbours, and share a shard unless the group
-    fills more than a range. The result depends on the records only, not on their partitioning.
+    fills more than a range. Unless rows repeat, the result is the same for any partitioning.
 
     A null or negative size counts as 0, and null is a group and an id like any other. Repeated rows
     get a slot each and may be parted. With fewer records than shards some shards stay empty, and an
