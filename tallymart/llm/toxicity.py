@@ -134,11 +134,10 @@ def train(
             partial(_fit, learner=learner, room=most_features),
             "bias double, features array<int>, weights array<float>",
         )
-        .collect()[0]
+        .collect()
     )
+    bias, weighted, weights = fitted[0] if fitted else (0.0, [], [])
     classes = known.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     return ToxicityModel(
-        fitted.bias + log_odds(*classes),
-        np.array(fitted.features, np.int32),
-        np.array(fitted.weights, np.float64),
+        bias + log_odds(*classes), np.array(weighted, np.int32), np.array(weights, np.float64)
     )
