@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.session import materialize
+
 SMALL_INPUT_BYTES = "spark.tallymart.smallInputBytes"
 BROADCAST_ROWS = "spark.tallymart.broadcastRows"
 
@@ -47,6 +49,22 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least those of `rows` that match a row of `wanted`, for a join that is to follow.
+
+    If the wanted keys are few, all other rows are dropped where they are read, so the join shuffles
+    as much as it needs and not the table. Many keys need much of the table, which then stays whole.
+    """
+    if is_small(rows):
+        return rows
+    # An estimate, which shuffles no keys, rules out most cases before the exact count.
+    estimate = wanted.agg(F.approx_count_distinct(F.xxhash64("*")))
+    if not is_small(wanted) and estimate.first()[0] > _limit(rows, BROADCAST_ROWS):
+        return rows
+    keys = broadcast_if_small(materialize(wanted.distinct()))
+    return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+
+
 def _sample(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     share = min(1.0, max(_LEAST_WEIGHED_SHARE, _WEIGHED_BYTES / (_input_bytes(rows) or 1)))
     return rows.select(*keys).sample(share, seed=1)

@@ -6,7 +6,7 @@ Once appends pile up they are folded together, so reads stay cheap.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,18 +39,20 @@ class KeyedTable:
         stored = StructType(list(schema)).add(DELETED, BooleanType()).add(_WRITE, LongType())
         self.table.create(stored)
 
-    def read(self, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, where: Column | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """The current rows.
 
-        `where` is a condition on key columns, and `matching` holds wanted values of some key
-        columns. Both narrow the rows before they are shuffled.
+        `where` is a condition on key columns, and `narrow` drops the rows of further keys. Both
+        apply before the rows are shuffled.
         """
         folders = self.table.version().folders
         rows = self.table.read(folders)
         if where is not None:
             rows = rows.where(where)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+        if narrow is not None:
+            rows = narrow(rows).select(rows.columns)
         if len(folders) > 1:
             rows = self._latest(rows)
         return rows.where(~F.col(DELETED)).drop(DELETED, _WRITE)

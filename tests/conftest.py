@@ -49,14 +49,20 @@ def large(spark):
     return session_with(spark, AS_IF_LARGE)
 
 
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def big_sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

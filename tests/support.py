@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 from tallymart.definitions import sql_definition
 from tallymart.operators.sizing import BROADCAST_ROWS, SMALL_INPUT_BYTES
 from tallymart.sources.schemas import SCHEMAS
+from tallymart.sources.tables import Table
+from tallymart.sources.warehouse import Warehouse
 
 # With these no input counts as small, so jobs take the plans that they would take on a cluster.
 AS_IF_LARGE = {
@@ -33,6 +36,24 @@ AS_IF_LARGE = {
 at = datetime.fromisoformat
 
 
+class CrashingTable(Table):
+    def replace(self, rows, **options):
+        super().replace(rows, **options)
+        raise OSError("lost after the write")
+
+
+class CrashingWarehouse(Warehouse):
+    """Fails just after rows reach one table, so that their micro-batch has to be run again."""
+
+    def __init__(self, warehouse, name):
+        super().__init__(warehouse.spark, warehouse.root)
+        self.name = name
+
+    def table(self, schema, name):
+        table = super().table(schema, name)
+        return CrashingTable(self.spark, table.path) if name == self.name else table
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session of its own, so that its settings reach no other test."""
     session = spark.newSession()
@@ -94,6 +115,27 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object], folder: Path) -> int:
+    """How much `action` shuffles, by an event log that is written to a new `folder` meanwhile."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    folder.mkdir()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "measured", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = "".join(path.read_text() for path in folder.rglob("events_*"))
+    return sum(map(int, re.findall(r'"Shuffle Bytes Written":(\d+)', events)))
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """The rows as tuples in ascending order, nulls first."""
     if isinstance(result, DataFrame):

@@ -82,3 +82,13 @@ def test_latest_row_ranks_nulls_last_and_breaks_ties_by_code_point(spark):
     table = frame(spark, "key string, time int, id string, value string", rows)
     latest = latest_per_key(table, ["key"], ["time", "id"])
     assert rows_of(latest) == rows_of(row for row in rows if row[3] != "loses")
+
+
+def test_a_hundred_hot_keys_are_all_spread(large):
+    large.conf.set("spark.sql.adaptive.enabled", "false")
+    large.conf.set("spark.sql.shuffle.partitions", "200")
+    rows = large.range(20_000).selectExpr("id", "id % 100 AS key")
+    joined = lookup(rows, large.range(100).toDF("key"), "key")
+    placed = joined.select("key", F.spark_partition_id().alias("task")).toArrow()
+    tasks = placed.group_by("key").aggregate([("task", "count_distinct")])["task_count_distinct"]
+    assert len(placed) == 20_000 and min(tasks.to_pylist()) >= 8
