@@ -5,16 +5,31 @@ A folder's files may lie in subfolders, whose names mean nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallymart.sources.files import require_plain_path
-from tallymart.sources.schemas import SCHEMAS, require_columns
+from tallymart.sources.schemas import SCHEMAS, SchemaMismatch, require_columns
 
 # A backlog is worked off in micro-batches of at most this size, each stored before the next.
 BATCH_BYTES = 16 << 30
 
+# For each type a value so far out that Parquet's statistics rule it out of almost any file.
+_OUTLIERS = {
+    "boolean": "true",
+    "date": "DATE '9999-12-30'",
+    "decimal": "999999999999",
+    "integer": "-2147483647",
+    "long": "-9223372036854775807",
+    "string": "'\U0010ffff'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31 23:59:59.999998'",
+}
+
 
 @dataclass(frozen=True)
 class Extracts:
@@ -37,10 +52,39 @@ class Extracts:
         return reader.parquet(self.path(table), recursiveFileLookup=True)
 
     def read_checked(self, table: str) -> DataFrame:
-        """Like `read`, but a missing or mistyped column raises instead of reading as null."""
-        delivered = self.spark.read.parquet(self.path(table), recursiveFileLookup=True)
-        require_columns(table, delivered.schema, SCHEMAS[table])
-        return self.read(table)
+        """Like `read`, but raises if any file lacks a column or holds it with another type."""
+        rows = self.read(table)
+        files = rows.inputFiles()
+        for path in self._doubtful(table) if len(files) > 1 else [self.path(table)]:
+            require_columns(table, self._schema_at(path), SCHEMAS[table])
+        return rows
+
+    def _schema_at(self, path: str) -> StructType:
+        """The columns of all files under `path` together. Executors read the footers."""
+        try:
+            return self.spark.read.parquet(path, recursiveFileLookup=True, mergeSchema=True).schema
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE" not in str(error):
+                raise
+            raise SchemaMismatch(f"the files in {path} disagree on a column's type") from error
+
+    def _doubtful(self, table: str) -> Iterator[str]:
+        """The whole extract, and then each file that may lack a column which the others have.
+
+        A missing column is read as a far-out default, and the files are searched for those values.
+        Statistics rule out the sound files, so the executors read little but footers.
+        """
+        yield self.path(table)
+        probe, lacks = StructType(), []
+        for field in SCHEMAS[table]:
+            kind = field.dataType
+            value = f"CAST({_OUTLIERS[kind.typeName()]} AS {kind.simpleString()})"
+            probe.add(field.name, kind, metadata={"EXISTS_DEFAULT": value})
+            lacks.append(f"{field.name} = {value}")
+        rows = self.spark.read.schema(probe).parquet(self.path(table), recursiveFileLookup=True)
+        found = rows.where(" OR ".join(lacks)).select("_metadata.file_path").distinct()
+        for row in found.collect():
+            yield unquote(row.file_path)
 
     def stream(self, table: str) -> DataFrame:
         """`table` as a stream that picks up files as they are delivered."""

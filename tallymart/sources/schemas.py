@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -19,6 +20,7 @@ from tallymart.functions.amounts import COST, PRICE
 BIGINT = LongType()
 BOOLEAN = BooleanType()
 DATE = DateType()
+DOUBLE = DoubleType()
 INT = IntegerType()
 STRING = StringType()
 TIME = TimestampNTZType()
@@ -123,6 +125,13 @@ SCHEMAS = {
         rows_affected=INT,
         error_message=STRING,
     ),
+    "row_arrivals": columns(id=STRING, table_name=STRING, stored_at=TIME),
+    "model_repricings": StructType(
+        [field for field in DATABASE_TABLES["model_snapshots"] if field.name != "snapshot_date"]
+    ),
+    "feed_corrections": columns(
+        correction_id=BIGINT, lsn=BIGINT, submitted_at=TIME, payload=STRING
+    ),
 }
 
 # The extracts whose batches may be retried, each with the key on which equal rows are copies.
