@@ -5,10 +5,17 @@ follows the first value is ignored. So every string in a payload gets a mark aft
 quote, and an unmarked closing element is put behind the payload. The mark tells strings from other
 values, and since no payload can produce an unmarked name, finding the closing element in second
 place proves that the payload was exactly one object.
+
+Spark's parser also gives up on very deep nesting, very long numbers and very long names. A long
+payload that it rejects is therefore read again by a small scanner that has no limits.
 """
 
 from __future__ import annotations
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -23,6 +30,18 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# No shorter payload can reach a limit of Spark's parser.
+_LEAST_OVERSIZED = 1000
+
+_FIELDS = "names array<string>, values array<string>"
+_TOKEN = re.compile(
+    r"""[ \t\n\r]*+(?:
+      (?P<string>"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")
+    | (?P<plain>-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|true|false|null)
+    | (?P<sign>.))""",
+    re.VERBOSE | re.DOTALL,
+)
+
 # The JSON type of a parsed value by its first character. Any other value is a number.
 _OPENINGS = {
     "": "null",
@@ -42,11 +61,63 @@ _SPELLINGS = {
 }
 
 
-def parse_object(payload: Column | str) -> Column:
+def parse_object(payload: str) -> Column:
     """A payload's top-level fields, for the functions below; null unless it is one valid object.
 
     Put the result in a column of its own, so that it is parsed once however often it is used.
     """
+    is_doubtful = (F.octet_length(payload) >= _LEAST_OVERSIZED) & _parse(payload).isNull()
+    return F.coalesce(_parse(payload), scan_object(F.when(is_doubtful, F.col(payload))))
+
+
+def scan_object(payload: Column) -> Column:
+    """Like `parse_object`, but in Python, and it keeps all but strings exactly as written."""
+    any_value = ("string", "plain", "{", "[")
+
+    # Nested functions are sent to the executors whole, so they need not have this package.
+    def marked(string: str) -> str:
+        return _MARK + json.loads(string).encode(errors="replace").decode()
+
+    def scan(text: str) -> dict | None:
+        fields, closers, expected, wants_name = {}, [], ("{",), False
+        for token in _TOKEN.finditer(text.rstrip(" \t\n\r")):
+            kind, written = token["sign"] or token.lastgroup, token[token.lastgroup]
+            if kind not in expected:
+                return None
+            if kind in ("{", "["):
+                closers.append("}" if kind == "{" else "]")
+                wants_name = kind == "{"
+                expected = ("string", "}") if wants_name else (*any_value, "]")
+            elif kind in (",", ":"):
+                wants_name = kind == "," and closers[-1] == "}"
+                expected = ("string",) if wants_name else any_value
+                if len(closers) == 1:
+                    value_start = token.end()
+            elif kind == "string" and wants_name:
+                expected = (":",)
+                if len(closers) == 1:
+                    name = marked(written)
+            else:
+                if kind in ("}", "]"):
+                    closers.pop()
+                expected = (",", closers[-1]) if closers else ()
+                if len(closers) == 1:
+                    value = text[value_start : token.end()].lstrip()
+                    fields[name] = marked(value) if kind == "string" else value
+        values = [None if value == "null" else value for value in fields.values()]
+        return None if expected else {"names": list(fields), "values": values}
+
+    @F.arrow_udf(_FIELDS)
+    def scan_objects(payloads: pa.Array) -> pa.Array:
+        texts = (payload and payload.decode(errors="replace") for payload in payloads.to_pylist())
+        strings = pa.list_(pa.string())
+        fields = pa.struct({"names": strings, "values": strings})
+        return pa.array([scan(text) if text else None for text in texts], fields)
+
+    return scan_objects(payload.cast("binary"))
+
+
+def _parse(payload: str) -> Column:
     marked = F.regexp_replace(payload, _JSON_STRING, f'"{_MARK}$1')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":null}]}'))
     return F.transform(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT)), _unwrap)[0]
@@ -80,14 +151,22 @@ def typed_value(fields: Column, name: str, data_type: DataType) -> Column:
     return F.get(matches, 0).try_cast(data_type)
 
 
-def field_types(fields: Column) -> Column:
-    """An array of each field's unescaped `field_name` and its `json_type`."""
+def field_values(fields: Column) -> Column:
+    """An array of each field's unescaped `field_name`, its `json_type` and its value's `text`."""
 
     def describe(marked_name: Column) -> Column:
-        opening = F.substring(_value(fields, marked_name), 1, 1)
+        value = _value(fields, marked_name)
+        opening = F.coalesce(F.substring(value, 1, 1), F.lit(""))
         json_types = F.map_from_arrays(F.lit(list(_OPENINGS)), F.lit(list(_OPENINGS.values())))
-        json_type = F.coalesce(json_types[F.coalesce(opening, F.lit(""))], F.lit("number"))
-        name = F.substr(marked_name, F.lit(2))
-        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
+        return F.struct(
+            F.substr(marked_name, F.lit(2)).alias("field_name"),
+            F.coalesce(json_types[opening], F.lit("number")).alias("json_type"),
+            F.when(opening == _MARK, F.substr(value, F.lit(2))).otherwise(value).alias("text"),
+        )
 
     return F.transform(F.array_distinct(fields["names"]), describe)
+
+
+def field_types(fields: Column) -> Column:
+    """An array of each field's `field_name` and `json_type`."""
+    return F.transform(field_values(fields), lambda field: field.dropFields("text"))
