@@ -22,8 +22,8 @@ SILENT_DAYS = 30
 
 FEATURES = ("days_idle", "days_last_month", "days_month_before")
 
-# Two imaginary users, a regular who stays and a stray who goes. They let a service without any
-# history get sensible scores, and carry no weight against real examples.
+# Two imaginary users, a regular who stays and a stray who goes. They stand in only while the
+# real examples lack one of the two outcomes, so that a new service gets sensible scores.
 _PRIOR = f"""
     SELECT * FROM VALUES (1, 15, 15, 0, 1), (60, 0, 1, 1, 1)
     AS prior({", ".join(FEATURES)}, churned, count)
@@ -63,7 +63,8 @@ def fit_churn_model(examples: DataFrame) -> LogisticRegressionModel:
     weighted cases. Fitting those in a fixed order gives the same model on every run.
     """
     cases = examples.groupBy(*FEATURES, "churned").count()
-    cases = stack([cases, examples.sparkSession.sql(_PRIOR)])
+    if examples.select("churned").distinct().count() < 2:
+        cases = stack([cases, examples.sparkSession.sql(_PRIOR)])
     cases = cases.repartition(1).sortWithinPartitions(cases.columns)
     regression = LogisticRegression(labelCol="churned", weightCol="count", regParam=0.01)
     return regression.fit(cases.withColumn("features", array_to_vector(F.array(*_inputs()))))
@@ -74,7 +75,8 @@ def churn_risk_scores(
 ) -> DataFrame:
     """For each user active in the 60 days before `cutoff`, the chance of 30 silent days after it.
 
-    Nothing dated from the cutoff on is read.
+    The model learns from all users at `training_periods` earlier cutoffs, 30 days apart. That
+    bounds its labelled rows and keeps them recent. Nothing dated from the cutoff on is read.
     """
     layers = open_layers(spark, source)
     first_day = cutoff - timedelta(RECENT_DAYS + SILENT_DAYS * training_periods)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.times import day_of, midnight
@@ -15,38 +15,35 @@ from tallymart.plans.layers import Source, open_layers
 from tallymart.session import materialize
 
 WEEK = 7
-HISTORY_DAYS = 4 * WEEK
+BASELINE_DAYS = 4 * WEEK
 
+# Each week counts this much of the one after it.
+WEEKLY_DECAY = 0.7
 
-def weekday_demand(messages: DataFrame, start: date) -> DataFrame:
-    """Per model, its `tokens` in the four weeks before `start`, and the `usual` ones by weekday.
+# A day whose messages average over this many times the model's median size holds a runaway prompt.
+RUNAWAY = 5
 
-    One runaway prompt can outweigh weeks of traffic, so in `usual` the busiest day counts only as
-    much as the second busiest. Its first element is for the weekday of `start`.
+# Weighted sums are decimals, so that they come out the same in any order.
+_EXACT = "decimal(38, 18)"
+
+
+def daily_demand(messages: DataFrame, start: date) -> DataFrame:
+    """Per model and `age` in days before `start`: its `tokens`, and the `usual` ones to learn from.
+
+    One runaway prompt can outweigh weeks of traffic, so on a day with one `usual` is the day's
+    messages at the model's largest ordinary size. At least half of its days count as they are.
     """
-    first_day = F.lit(start - timedelta(HISTORY_DAYS))
-    sent = F.col("created_at")
-    per_model = (
-        messages.where((sent >= midnight(first_day)) & (sent < midnight(F.lit(start))))
+    days = (
+        messages.where(F.col("created_at") < midnight(F.lit(start)))
         .dropna(subset="model_id")
-        .groupBy("model_id", F.datediff(day_of(sent), first_day).alias("day"))
-        .agg(F.sum(consumed_tokens()).alias("tokens"))
-        .groupBy("model_id")
-        .agg(
-            F.sum("tokens").alias("tokens"),
-            F.sort_array(F.collect_list(F.struct("tokens", "day")), asc=False).alias("days"),
-        )
-    )
-    ceiling = F.zeroifnull(F.get("days", 1)["tokens"])
-    usual = F.transform(
-        F.lit(list(range(WEEK))),
-        lambda weekday: F.aggregate(
-            F.filter("days", lambda day: day["day"] % WEEK == weekday),
-            F.lit(0).cast("long"),
-            lambda total, day: total + F.least(day["tokens"], ceiling),
-        ),
+        .groupBy("model_id", F.datediff(F.lit(start), day_of("created_at")).alias("age"))
+        .agg(F.sum(consumed_tokens()).alias("tokens"), F.count_if(consumed_tokens() > 0).alias("n"))
     )
-    return per_model.select("model_id", "tokens", usual.alias("usual"))
+    size, model = F.try_divide("tokens", "n"), Window.partitionBy("model_id")
+    days = days.withColumn("is_runaway", size > RUNAWAY * F.median(size).over(model))
+    ordinary = F.max(F.when(~F.col("is_runaway"), size)).over(model)
+    usual = F.when(F.col("is_runaway"), F.col("n") * ordinary).otherwise(F.col("tokens"))
+    return days.select("model_id", "age", "tokens", usual.alias("usual"))
 
 
 def token_demand_forecast(
@@ -54,20 +51,30 @@ def token_demand_forecast(
 ) -> DataFrame:
     """Forecast the daily tokens of each recently used model, beside its plain four-week mean.
 
-    A forecast is the model's usual week times the weekday's share of it. The shares are learned
-    from all models together, as a quiet one has too few messages to show a weekly rhythm. Nothing
-    dated from `start` on is read.
+    A forecast is the model's usual week times the weekday's share of it. The usual week is a mean
+    of all weeks since the model's first, weighted by recency. The shares are learned from all
+    models together, as a quiet one has too few messages to show a weekly rhythm; until every
+    weekday has had demand they are equal. Nothing dated from `start` on is read.
     """
     layers = open_layers(spark, source)
     messages = layers.staged("chat_messages", "model_id", "created_at", *TOKEN_COLUMNS)
-    models = materialize(weekday_demand(messages, start))
-    weekdays = [F.col("usual")[weekday] for weekday in range(WEEK)]
-    rhythm = models.agg(*[F.zeroifnull(F.sum(tokens)) for tokens in weekdays]).first()
-    shares = F.lit([tokens / (sum(rhythm) or 1) for tokens in rhythm])
-    usual_week = sum(weekdays) * (WEEK / HISTORY_DAYS)
-    return models.withColumn("ahead", F.explode(F.lit(list(range(days))))).select(
+    age = F.col("age")
+    weighted = (F.col("usual") * F.pow(WEEKLY_DECAY, F.floor((age - 1) / WEEK))).cast(_EXACT)
+    history = materialize(daily_demand(messages, start).withColumn("weighted", weighted))
+
+    totals = dict(history.groupBy(F.pmod(-age, F.lit(WEEK))).agg(F.sum("weighted")).collect())
+    rhythm = [float(totals.get(weekday, 0)) for weekday in range(WEEK)]
+    shares = F.lit([tokens / sum(rhythm) if all(rhythm) else 1 / WEEK for tokens in rhythm])
+
+    all_weights = (1 - F.pow(WEEKLY_DECAY, F.ceil(F.max(age) / WEEK))) / (1 - WEEKLY_DECAY)
+    models = history.groupBy("model_id").agg(
+        F.sum(F.when(age <= BASELINE_DAYS, F.col("tokens"))).alias("recent"),
+        (F.sum("weighted") / all_weights).alias("usual_week"),
+    )
+    coming = models.dropna(subset="recent").withColumn("ahead", F.explode(F.lit(list(range(days)))))
+    return coming.select(
         "model_id",
         F.date_add(F.lit(start), "ahead").alias("forecast_date"),
-        (F.col("tokens") / HISTORY_DAYS).alias("baseline_tokens"),
-        (usual_week * shares[F.col("ahead") % WEEK]).alias("forecast_tokens"),
+        (F.col("recent") / BASELINE_DAYS).alias("baseline_tokens"),
+        (F.col("usual_week") * shares[F.col("ahead") % WEEK]).alias("forecast_tokens"),
     )

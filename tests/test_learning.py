@@ -85,6 +85,17 @@ def test_the_forecast_learns_the_week_and_shrugs_off_one_outlier(spark, tmp_path
     assert [row[3] for row in forecast] == pytest.approx([*range(10, 17)] * 2)
 
 
+def test_a_model_that_is_one_day_old_gets_a_forecast_and_old_weeks_count(spark, tmp_path):
+    def forecast(*days):
+        sent = {"model_id": "m", "prompt_tokens": 1_000_000}
+        messages = [sent | {"id": day, "created_at": at(day)} for day in days]
+        folder = deliver(tmp_path / "-".join(days), chat_messages=messages)
+        return [row[3] for row in rows_of(token_demand_forecast(spark, folder))]
+
+    assert min(forecast("2026-05-03")) > 0
+    assert forecast("2026-01-01", "2026-02-01", "2026-05-03") > forecast("2026-01-01", "2026-05-03")
+
+
 def test_every_recent_model_gets_a_forecast(spark, odd_dir):
     forecast = token_demand_forecast(spark, odd_dir).toArrow()
     assert_same(forecast.drop("forecast_tokens"), defined(odd_dir, "staged_messages", BASELINES))
