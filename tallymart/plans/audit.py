@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from tallymart.functions.times import utc_now
-from tallymart.sources.schemas import SCHEMAS, STRING, TIME, columns
+from tallymart.sources.schemas import BIGINT, SCHEMAS, STRING, TIME, columns
 from tallymart.sources.warehouse import AUDIT, Warehouse
 
 RUNNING = "RUNNING"
@@ -13,6 +13,7 @@ SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
 FAILURE_NOTICES = columns(step=STRING, failed_at=TIME, error_message=STRING)
+LARGE_COUNTS = columns(proc_name=STRING, start_time=TIME, large_count=BIGINT)
 
 _LARGEST_INT = 2**31 - 1
 
@@ -26,7 +27,8 @@ def run_audited(warehouse: Warehouse, name: str, load: Callable[[Warehouse], int
     """Run a load between two log rows with one start time, and return its inserted row count.
 
     The second row says SUCCESS, or FAILED before the error is raised again. A load that is killed
-    leaves only its RUNNING row. The log's count has 32 bits, so a larger one is logged as null.
+    leaves only its RUNNING row. The log's count has 32 bits, so a larger one is stored in
+    `audit.large_counts` instead, under the same name and start time.
     """
     run = {"proc_name": name, "start_time": utc_now()}
 
@@ -39,8 +41,10 @@ def run_audited(warehouse: Warehouse, name: str, load: Callable[[Warehouse], int
     except Exception as error:
         record(status=FAILED, end_time=utc_now(), error_message=describe_error(error))
         raise
-    logged = inserted if inserted <= _LARGEST_INT else None
-    record(status=SUCCESS, end_time=utc_now(), rows_affected=logged)
+    fits = inserted <= _LARGEST_INT
+    if not fits:
+        warehouse.table(AUDIT, "large_counts").log(LARGE_COUNTS, run | {"large_count": inserted})
+    record(status=SUCCESS, end_time=utc_now(), rows_affected=inserted if fits else None)
     return inserted
 
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymart.functions.usage import is_consistent
 from tallymart.operators.joins import lookup
@@ -28,12 +29,11 @@ from tallymart.plans.facts import (
     with_user,
 )
 from tallymart.plans.staging import clean, without_copies
+from tallymart.session import materialize
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.schemas import RETRIED_EXTRACTS
 from tallymart.sources.warehouse import AUDIT, MART, RAW, STAGING, Warehouse
 
-Source = str | Warehouse
-
 
 class Layers(ABC):
     """Raw tables, staging tables and the star schema."""
@@ -58,6 +58,10 @@ class Layers(ABC):
     def facts(self, *columns: str, of_user: Sequence[str] = ()) -> DataFrame:
         """The given columns of the message facts, and those `of_user` from the user dimension."""
 
+    def load_log(self) -> DataFrame:
+        """The log of the loads, with `large_count` where a run's count was too large for it."""
+        return self.raw("load_logs").withColumn("large_count", F.lit(None).cast("long"))
+
     def attributed(self, *columns: str) -> DataFrame:
         """Each message once: its `user_id` or null, its `created_at` and the given columns."""
         messages = self.staged("chat_messages", "conversation_id", "created_at", *columns)
@@ -84,6 +88,12 @@ class StoredLayers(Layers):
     def cleaned(self, table: str) -> DataFrame:
         return self._warehouse.table(STAGING, table).read()
 
+    def load_log(self) -> DataFrame:
+        counts = self._warehouse.table(AUDIT, "large_counts")
+        if not counts.exists():
+            return super().load_log()
+        return self.raw("load_logs").join(counts.read(), ["proc_name", "start_time"], "left")
+
     def staged(self, table: str, *columns: str) -> DataFrame:
         return self.cleaned(table).select(*(columns or ["*"]))
 
@@ -157,8 +167,28 @@ class DerivedLayers(Layers):
         return build_dim_users(*map(self.staged, USER_TABLES))
 
 
+class SharedLayers(DerivedLayers):
+    """Derived layers for many questions at once. The wide messages extract is read only once."""
+
+    def __init__(self, extracts: Extracts):
+        super().__init__(extracts)
+        self._messages = materialize(clean("chat_messages", extracts.read("chat_messages")))
+
+    def raw(self, table: str) -> DataFrame:
+        """A source table as it was delivered, but the messages without their free text."""
+        return self._messages if table == "chat_messages" else super().raw(table)
+
+    def cleaned(self, table: str) -> DataFrame:
+        return self._messages if table == "chat_messages" else super().cleaned(table)
+
+
+Source = str | Warehouse | Layers
+
+
 def open_layers(spark: SparkSession, source: Source, newest: bool = False) -> Layers:
-    """The layers of a loaded warehouse, or of a folder of extracts."""
+    """The layers of a loaded warehouse or of a folder of extracts, unless they are open already."""
+    if isinstance(source, Layers):
+        return source
     if isinstance(source, Warehouse):
         return StoredLayers(source, newest)
     return DerivedLayers(Extracts(spark, source))

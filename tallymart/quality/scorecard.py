@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.operators.joins import stack
-from tallymart.plans.layers import Source
+from tallymart.plans.layers import SharedLayers, Source
 from tallymart.quality import mart_checks, message_checks, source_checks
+from tallymart.sources.extracts import Extracts
 
 # Each check, with the number of findings that one of its rows stands for.
 FINDINGS = {
@@ -27,6 +28,8 @@ FINDINGS = {
 
 def quality_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """The number of findings of every check of the batch rows, to watch from night to night."""
+    if isinstance(source, str):
+        source = SharedLayers(Extracts(spark, source))
     return stack(
         check(spark, source).agg(
             F.lit(check.__name__).alias("check_name"),

@@ -7,12 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.times import DAY, HOUR, elapsed, instant
+from tallymart.functions.times import DAY, HOUR, elapsed, instant, utc_now
 from tallymart.functions.usage import RATINGS, total_tokens
 from tallymart.operators.history import OPEN_END
 from tallymart.operators.joins import join_versions, lookup, stack
 from tallymart.operators.sizing import broadcast_if_small
-from tallymart.periods import PERIOD_CLOSE
 from tallymart.plans.audit import FAILED, RUNNING, SUCCESS
 from tallymart.plans.layers import Source, open_layers
 from tallymart.plans.staging import CLEANED_TABLES, without_copies
@@ -82,13 +81,15 @@ TEXT_LIMITS = {
 def check_freshness(
     spark: SparkSession,
     source: Source,
-    as_of: datetime = PERIOD_CLOSE,
+    as_of: datetime | None = None,
     stale_after: timedelta = DAY,
 ) -> DataFrame:
     """How old each table's newest row is, to notice an extract that has stopped arriving.
 
-    Rows dated after `as_of` are counted apart: one wrong clock would make a dead table look fresh.
+    Rows dated after `as_of`, by default the current time, are counted apart: one wrong clock would
+    make a dead table look fresh.
     """
+    as_of = as_of or utc_now()
     layers, now = open_layers(spark, source), instant(as_of)
 
     def newest(table: str, column: str) -> DataFrame:

@@ -13,7 +13,6 @@ from tallymart.functions.usage import ALERT_THRESHOLD, ALERT_WINDOW, is_consiste
 from tallymart.operators.calendars import trailing_days
 from tallymart.operators.intervals import number_islands
 from tallymart.operators.ordered import Ordered
-from tallymart.operators.sizing import broadcast_if_small
 from tallymart.plans.layers import Source, open_layers
 from tallymart.session import materialize
 
@@ -61,14 +60,13 @@ def error_distribution(spark: SparkSession, source: Source) -> DataFrame:
     return errors_by_day(open_layers(spark, source).facts("date_key", "is_error", *by), *by)
 
 
-def find_incidents(errors: DataFrame, window: timedelta, threshold: int) -> DataFrame:
-    """The periods covered by windows, one starting every minute, with over `threshold` errors."""
+def find_incidents(minutes: DataFrame, window: timedelta, threshold: int) -> DataFrame:
+    """The periods covered by windows, one starting every `minute`, with too many `failures`."""
     alerts = (
-        errors.groupBy(floor_time("created_at", MINUTE).alias("minute"))
-        .count()
+        minutes.where(F.col("failures") > 0)
         .withColumn("start", F.explode(time_steps("minute", -MINUTE, window // MINUTE)))
         .groupBy("start")
-        .agg(F.sum("count").alias("errors"))
+        .agg(F.sum("failures").alias("errors"))
         .where(F.col("errors") > threshold)
     )
     end = F.col("start") + interval(window)
@@ -93,23 +91,24 @@ def error_incidents(
 ) -> DataFrame:
     """Merge overlapping error alerts into incidents, each with the model that was hit hardest.
 
-    Incidents are found from the errors alone. Other messages are shuffled only if they fall in one.
+    Messages are read once and summed per minute and model. Only those sums meet the incidents.
     """
-    messages = open_layers(spark, source).cleaned("chat_messages").dropna(subset="created_at")
-    errors = messages.where("is_error").select("id", "created_at").distinct()
-    incidents = find_incidents(errors, window, threshold)
+    usage = materialize(
+        open_layers(spark, source)
+        .staged("chat_messages", "model_id", "is_error", "created_at")
+        .dropna(subset="created_at")
+        .groupBy(floor_time("created_at", MINUTE).alias("minute"), "model_id")
+        .agg(F.count("*").alias("calls"), F.count_if("is_error").alias("failures"))
+    )
+    incidents = find_incidents(usage, window, threshold)
     incident = incidents.columns
 
     length = elapsed("incident_start", "incident_end", MINUTE).cast("int")
-    each_minute = F.explode(time_steps("incident_start", MINUTE, length))
-    minutes = materialize(incidents.withColumn("minute", each_minute))
     per_model = (
-        messages.withColumn("minute", floor_time("created_at", MINUTE))
-        .join(broadcast_if_small(minutes), "minute")
-        .select(*incident, "id", "model_id", "is_error")
-        .distinct()
+        incidents.withColumn("minute", F.explode(time_steps("incident_start", MINUTE, length)))
+        .join(usage, "minute")
         .groupBy(*incident, "model_id")
-        .agg(F.count("*").alias("calls"), F.count_if("is_error").alias("failures"))
+        .agg(F.sum("calls").alias("calls"), F.sum("failures").alias("failures"))
     )
     was_hit = F.col("model_id").isNotNull() & (F.col("failures") > 0)
     hardest_first = F.when(was_hit, F.struct(-F.col("failures"), "model_id"))

@@ -7,9 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.times import MINUTE, SECOND, elapsed, instant
+from tallymart.functions.times import MINUTE, SECOND, elapsed, instant, utc_now
 from tallymart.operators.ordered import Ordered
-from tallymart.periods import PERIOD_CLOSE
 from tallymart.plans.audit import FAILED, RUNNING, SUCCESS
 from tallymart.plans.layers import Source, open_layers, output_warehouse
 from tallymart.sources.warehouse import AUDIT
@@ -37,6 +36,7 @@ def load_runs(log: DataFrame) -> Ordered:
         logged(RUNNING).alias("has_start_row"),
         of_outcome("end_time"),
         of_outcome("rows_affected"),
+        F.coalesce(F.max("large_count"), greatest("rows_affected", SUCCESS)).alias("exact_count"),
         greatest("error_message", FAILED).alias("error_message"),
     )
     return Ordered.of_any_size(runs, by=["proc_name"], order=["start_time"])
@@ -45,9 +45,9 @@ def load_runs(log: DataFrame) -> Ordered:
 def audit_run_history(spark: SparkSession, source: Source) -> DataFrame:
     """One row per run of a load: outcome, duration, and change in rows since its last success."""
     succeeded = F.col("outcome") == SUCCESS
-    runs = load_runs(open_layers(spark, source).raw("load_logs"))
-    runs = runs.with_previous("last_success", "rows_affected", among=succeeded).result()
-    change = F.col("rows_affected").cast("long") - F.col("last_success.rows_affected")
+    runs = load_runs(open_layers(spark, source).load_log())
+    runs = runs.with_previous("last_success", "exact_count", among=succeeded).result()
+    change = F.col("exact_count") - F.col("last_success.exact_count")
     return runs.select(
         "proc_name",
         "start_time",
@@ -79,9 +79,9 @@ def audit_failure_alerts(
     spark: SparkSession,
     source: Source,
     warehouse_dir: str | None = None,
-    as_of: datetime = PERIOD_CLOSE,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """Store and return one alert for the engineers per failed or stuck load."""
+    """Store and return one alert for the engineers per load that failed, or is stuck by now."""
     alerts = output_warehouse(spark, source, warehouse_dir).table(AUDIT, "load_alerts")
-    alerts.replace(failed_or_stuck_runs(open_layers(spark, source).raw("load_logs"), as_of))
+    alerts.replace(failed_or_stuck_runs(open_layers(spark, source).load_log(), as_of or utc_now()))
     return alerts.read()
