@@ -9,10 +9,11 @@ from tallymart.functions.payloads import has_value, parse_object, typed_value
 from tallymart.operators.joins import stack
 from tallymart.operators.latest import latest_per_key
 from tallymart.operators.ordered import Ordered
+from tallymart.operators.sizing import broadcast_if_small, narrowed
 from tallymart.plans.layers import open_layers
 from tallymart.session import concurrently, materialize
 from tallymart.sources.extracts import Extracts
-from tallymart.sources.keyed import DELETED, KeyedTable
+from tallymart.sources.keyed import DELETED
 from tallymart.sources.schemas import MESSAGE_IMAGE, SUBSCRIPTION_IMAGE
 from tallymart.sources.warehouse import MART, STAGING, Warehouse
 
@@ -29,16 +30,21 @@ def merge_message_changes(
     """Merge captured inserts, updates and deletes into the stored messages, and return those.
 
     The table starts from the batch extract. For each id the change that is latest in the database
-    log decides, so the order of delivery and repeated merges make no difference.
+    log decides, so the order of delivery and repeated merges make no difference. The merged table
+    is stored, so reading it is a plain scan.
     """
     layers = open_layers(spark, source_dir)
     table = Warehouse(spark, warehouse_dir).table(STAGING, "current_messages")
-    messages = KeyedTable(table, keys=["id"], sequence="last_lsn")
     if not table.exists():
-        extracted = layers.staged("chat_messages", *MESSAGE_IMAGE)
-        messages.upsert(extracted.withColumn("last_lsn", F.lit(None).cast("long")))
-    messages.upsert(as_upserts(layers.raw("message_changes")))
-    return messages.read()
+        unchanged = {"last_lsn": F.lit(None).cast("long"), DELETED: F.lit(False)}
+        table.replace(layers.staged("chat_messages", *MESSAGE_IMAGE).withColumns(unchanged))
+    # Rows that earlier merges changed or deleted compete again, in case older changes come late.
+    stored, was_changed = table.read(), F.isnotnull("last_lsn")
+    changes = stack([stored.where(was_changed), as_upserts(layers.raw("message_changes"))])
+    deciding = materialize(latest_per_key(changes, ["id"], ["last_lsn"]))
+    others = stored.where(~was_changed).join(broadcast_if_small(deciding[["id"]]), "id", "anti")
+    table.replace(stack([others, deciding]))
+    return table.read().where(~F.col(DELETED)).drop(DELETED)
 
 
 def subscription_versions(changes: DataFrame) -> DataFrame:
@@ -73,25 +79,29 @@ def subscription_history(
     return table.read()
 
 
-def conform_messages(feed: DataFrame) -> DataFrame:
-    """Each message event of the raw feed once: its typed columns, or a reason and its payload."""
-    events = feed.where((F.col("source_table") == "messages") & (F.col("op") != "delete"))
+def judge_payloads(events: DataFrame) -> DataFrame:
+    """Type each message `payload`, or give a `reject_reason`. Only a rejected payload is kept."""
     fields = F.col("fields")
-    typed = events.select("lsn", "payload", parse_object("payload").alias("fields")).withColumns(
+    typed = events.withColumn("fields", parse_object("payload")).withColumns(
         {name: typed_value(fields, name, data_type) for name, data_type in MESSAGE_IMAGE.items()}
     )
     reason = F.when(fields.isNull(), "malformed").when(F.isnull("id"), "id")
     for name in MESSAGE_IMAGE:
         reason = reason.when(F.isnull(name) & has_value(fields, name), name)
     is_good = F.isnull("reject_reason")
-    judged = typed.withColumn("reject_reason", reason).select(
-        "lsn",
+    return typed.withColumn("reject_reason", reason).select(
+        *events.drop("payload").columns,
         *[F.when(is_good, F.col(name)).alias(name) for name in MESSAGE_IMAGE],
         "reject_reason",
         F.when(~is_good, F.col("payload")).alias("payload"),
     )
+
+
+def conform_messages(feed: DataFrame) -> DataFrame:
+    """Each message event of the raw feed once: its typed columns, or a reason and its payload."""
+    events = feed.where((F.col("source_table") == "messages") & (F.col("op") != "delete"))
     # Copies are dropped last, when only rejected rows still carry a payload.
-    return judged.distinct()
+    return judge_payloads(events.select("lsn", "payload")).distinct()
 
 
 def conform_feed_messages(
@@ -107,3 +117,43 @@ def conform_feed_messages(
     }
     concurrently(spark, lambda name: warehouse.table(STAGING, name).replace(outputs[name]), outputs)
     return stack(warehouse.table(STAGING, name).read() for name in outputs).drop("payload")
+
+
+def replay_corrections(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
+    """Try each quarantined event's latest correction, move the mended ones, and return both tables.
+
+    The others keep their original payload. Mended events reach the typed table before they leave
+    the quarantine, and each table notes the number of the replay, so one that was stopped between
+    the two is finished under the same number.
+    """
+    typed = warehouse.table(STAGING, "feed_messages")
+    quarantine = warehouse.table(STAGING, "feed_quarantine")
+    number, held = (quarantine.mark("replays") or 0) + 1, quarantine.read()
+    if typed.mark("replays") == number and "replay_no" in typed.read().columns:
+        held = held.join(typed.read().where(F.col("replay_no") == number), "lsn", "anti")
+
+    offered = narrowed(corrections.select("lsn", "correction_id", "payload"), held[["lsn"]])
+    latest = latest_per_key(offered, ["lsn"], ["correction_id"])
+    originals = held.select("lsn", F.col("payload").alias("original"))
+    tried = materialize(judge_payloads(latest.join(originals, "lsn")).drop("payload"))
+
+    is_mended = F.isnull("reject_reason")
+    mended = tried.where(is_mended).drop("reject_reason", "original")
+    typed.append(mended.withColumn("replay_no", F.lit(number)), marks={"replays": number})
+    failed = tried.where(~is_mended).drop(*MESSAGE_IMAGE).withColumnRenamed("original", "payload")
+    quarantine.replace(stack([held.join(tried, "lsn", "anti"), failed]), marks={"replays": number})
+    both = stack([typed.read(), quarantine.read()])
+    return both.select("lsn", *MESSAGE_IMAGE, "reject_reason", "correction_id", "replay_no")
+
+
+def replay_quarantine(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Take corrected message events out of the quarantine, and return it with the typed table.
+
+    A warehouse that has no quarantine yet first gets one from the change feed.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.table(STAGING, "feed_quarantine").exists():
+        conform_feed_messages(spark, source_dir, warehouse.root)
+    return replay_corrections(warehouse, Extracts(spark, source_dir).read("feed_corrections"))

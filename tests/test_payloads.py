@@ -9,13 +9,16 @@ from collections import defaultdict
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallymart.functions.payloads import field_types, parse_object, scan_object
 from tallymart.functions.times import HOUR, MINUTE
-from tallymart.plans.changes import conform_feed_messages
+from tallymart.plans.changes import conform_feed_messages, replay_corrections, replay_quarantine
+from tallymart.sources.extracts import Extracts
 from tallymart.sources.warehouse import STAGING
 from tallymart.streaming.events import feed_dashboard
 from tallymart.streaming.landing import stream_schema_drift
-from tests.support import at, deliver, rows_of, run_sql
+from tests.support import CrashingWarehouse, at, deliver, rows_of, run_sql
 
 # These payloads, damaged ones included, are made up for the test.
 SOUND = (
@@ -155,3 +158,48 @@ def test_tiles_count_the_landed_feed(spark, feed_dir):
         "total_users": len(recent("users", "created_at", HOUR)),
         "total_vip_users": plans.count("plan_basic") + plans.count("plan_ultra"),
     }
+
+
+def test_the_scanner_reads_what_the_parser_reads(spark, feed_dir):
+    feed = Extracts(spark, feed_dir).read("change_feed")
+    both = feed.select(parse_object("payload").alias("a"), scan_object(feed.payload).alias("b"))
+    parsed, scanned = (F.sort_array(field_types(both[side])) for side in "ab")
+    assert both.where(~parsed.eqNullSafe(scanned)).collect() == []
+
+
+def test_no_valid_payload_is_too_deep_or_too_long(spark, tmp_path):
+    deep = "[" * 100_000 + "]" * 100_000
+    fields = [f'"x":{deep}', f'"prompt_tokens":{"9" * 9000}', f'"{"n" * 60_000}":1', f'"x":[{deep}']
+    event = {"op": "insert", "source_table": "messages"}
+    rows = [event | {"lsn": n, "payload": f'{{{more},"id":"a"}}'} for n, more in enumerate(fields)]
+    folder = deliver(tmp_path, change_feed=rows)
+    reasons = conform_feed_messages(spark, folder).select("lsn", "reject_reason")
+    assert rows_of(reasons) == list(enumerate([None, "prompt_tokens", None, "malformed"]))
+    kinds = stream_schema_drift(spark, folder).where("changes = 1").select("first_lsn", "json_type")
+    assert rows_of(kinds) == list(enumerate(["array", "number", "number", "malformed"]))
+
+
+def test_a_replay_that_is_stopped_neither_loses_nor_doubles_an_event(spark, warehouse, tmp_path):
+    event = {"op": "insert", "source_table": "messages", "payload": "cut of"}
+    offers = [(1, '{"id":"old"}'), (1, '{"id":"a"}'), (2, '{"id":"old"}'), (2, "{}"), (None, "")]
+    folder = deliver(
+        tmp_path / "feed",
+        change_feed=[event | {"lsn": lsn} for lsn in (1, 2, 3)],
+        feed_corrections=[
+            {"correction_id": n, "lsn": lsn, "payload": text}
+            for n, (lsn, text) in enumerate(offers)
+        ],
+    )
+    conform_feed_messages(spark, folder, warehouse.root)
+    corrections = Extracts(spark, folder).read("feed_corrections")
+    with pytest.raises(OSError, match="lost after the write"):
+        replay_corrections(CrashingWarehouse(warehouse, "feed_messages"), corrections)
+    for _ in range(2):
+        events = replay_quarantine(spark, folder, warehouse.root)
+        assert rows_of(events.select("lsn", "id", *events.columns[-3:])) == [
+            (1, "a", None, 1, 1),
+            (2, None, "id", 3, None),
+            (3, None, "malformed", None, None),
+        ]
+    kept = warehouse.table(STAGING, "feed_quarantine").read()
+    assert rows_of(kept.select("payload")) == [("cut of",)] * 2
