@@ -10,6 +10,8 @@ from tallymart.functions.times import date_key
 from tallymart.functions.usage import is_consistent
 from tallymart.operators.joins import join_versions, lookup
 from tallymart.operators.latest import latest_per_key
+from tallymart.operators.sizing import narrowed
+from tallymart.plans.months import clustered_by_month
 from tallymart.sources.schemas import MART_TABLES
 
 FACT_COLUMNS = tuple(MART_TABLES["fact_messages"].names)
@@ -30,6 +32,12 @@ def with_prices(messages: DataFrame, dim_models: DataFrame, whole_day: bool = Fa
     )
 
 
+def conversations_of(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """At least the conversations that the messages name. For a few messages, no others."""
+    wanted = messages.select(F.col("conversation_id").alias("id"))
+    return narrowed(conversations.select("id", "user_id", "created_at"), wanted)
+
+
 def with_owner(
     messages: DataFrame, conversations: DataFrame, *columns: str, like: DataFrame | None = None
 ) -> DataFrame:
@@ -105,8 +113,8 @@ def build_facts(
     dim_users: DataFrame,
     dim_models: DataFrame,
 ) -> DataFrame:
-    """The whole fact table. Pricing comes last, so that the wide cost columns are not shuffled."""
+    """The facts, clustered by month. Pricing comes last, so the wide costs are never shuffled."""
     reviewed = with_latest_review(messages.where(is_consistent()), reviews)
     user_keys = dim_users.select("user_id", "user_sk")
     attributed = with_user(reviewed, conversations, user_keys, like=messages)
-    return as_facts(attributed, dim_models).select(*FACT_COLUMNS)
+    return as_facts(clustered_by_month(attributed), dim_models).select(*FACT_COLUMNS)

@@ -2,31 +2,35 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import message_cost, total_cost
-from tallymart.functions.times import instant, month_key
+from tallymart.functions.times import EPOCH, instant, midnight, month_key
 from tallymart.functions.usage import is_consistent
-from tallymart.operators.joins import stack
+from tallymart.operators.history import END, SNAPSHOT, START
+from tallymart.operators.joins import join_versions, lookup, stack
 from tallymart.operators.keys import next_key, number_rows
+from tallymart.operators.sizing import broadcast_if_small, narrowed
 from tallymart.periods import CLOSING_MONTH, CLOSING_YEAR
-from tallymart.plans.audit import run_audited
-from tallymart.plans.dimensions import latest_subscriptions
-from tallymart.plans.loads import (
-    UNDATED,
-    facts_are_current,
-    in_partitions,
-    load_keyed_dimensions,
+from tallymart.plans.dimensions import PRICES, USER_TABLES, latest_subscriptions, user_profiles
+from tallymart.plans.facts import FACT_COLUMNS
+from tallymart.plans.ingest import Upstream
+from tallymart.plans.loads import FACT_SOURCES, load_table, refresh_fact_messages, store_in_mart
+from tallymart.plans.months import (
+    changes_since,
+    differing_rows,
     month_partition,
-    refresh_fact_messages,
-    staged_facts,
-    store_in_mart,
+    months_of,
+    restage_changed_months,
 )
-from tallymart.plans.staging import CLEANED_TABLES, staged_warehouse
+from tallymart.plans.nightly import MART_STEPS, NightlyRun
+from tallymart.plans.staging import STAGED_TABLES, clean, staging_rows
+from tallymart.session import concurrently, materialize
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.schemas import BIGINT, INT, STRING, columns
 from tallymart.sources.tables import Table
@@ -35,10 +39,6 @@ from tallymart.sources.warehouse import MART, STAGING, Warehouse
 USER_KEYS = columns(user_id=STRING, user_sk=BIGINT, first_load=INT, plan_id=STRING)
 
 
-class StaleFacts(RuntimeError):
-    """The stored facts hold keys of dimensions that have been reloaded since."""
-
-
 def upsert_user_keys(table: Table, subscriptions: DataFrame) -> None:
     """Give new users the next keys and bring known users' plans up to date. No key ever changes."""
     table.create(USER_KEYS)
@@ -75,38 +75,174 @@ def stable_user_keys(
     return table.read()
 
 
-def _is_old(since: datetime) -> Column:
-    return (F.col("created_at") < instant(since)) | F.col("created_at").isNull()
+def stage_changes(upstream: Upstream, warehouse: Warehouse) -> None:
+    """Bring staging up to date. Of the tables behind the facts only changed months are written."""
+
+    def stage(name: str) -> object:
+        table = warehouse.table(STAGING, name)
+        if name in FACT_SOURCES:
+            return restage_changed_months(table, clean(name, upstream.read_checked(name)))
+        return table.replace(staging_rows(name, upstream.read_checked))
+
+    concurrently(warehouse.spark, stage, STAGED_TABLES)
+
+
+def refresh_stable_users(warehouse: Warehouse) -> int:
+    """Replace the user dimension, with the keys that its users had before."""
+    staged = [warehouse.table(STAGING, name).read() for name in USER_TABLES]
+    keys = warehouse.table(MART, "user_keys")
+    upsert_user_keys(keys, staged[0])
+    users = user_profiles(*staged).join(keys.read().select("user_id", "user_sk"), "user_id")
+    return store_in_mart(warehouse, "dim_users", users)
+
+
+def _then_and_now(table: Table, number: int) -> tuple[DataFrame, DataFrame]:
+    return table.read(table.version(number).folders), table.read()
+
+
+def _paired(then: DataFrame, now: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys whose row differs, with its other columns as the structs `was` and `now`."""
+    others = F.struct(*then.drop(*keys).columns)
+    both = then.select(*keys, others.alias("was")).join(
+        now.select(*keys, others.alias("now")), keys, "full"
+    )
+    return materialize(both.where("NOT was <=> now"))
+
+
+def _with_another_user(messages: DataFrame, warehouse: Warehouse, seen: dict) -> DataFrame:
+    """The messages whose `user_sk` has changed, through their conversation or through its user."""
+    threads = warehouse.table(STAGING, "chat_conversations")
+    users = _then_and_now(warehouse.table(MART, "dim_users"), seen["dim_users"])
+    keys = [dimension.select("user_id", "user_sk") for dimension in users]
+    rekeyed = broadcast_if_small(materialize(differing_rows(*keys).select("user_id")))
+    edited = changes_since(threads, seen["chat_conversations"])
+    doubtful = stack([edited, threads.read().join(rekeyed, "user_id", "semi")]).select("id")
+    doubtful = broadcast_if_small(materialize(doubtful.distinct()))
+
+    def owners(conversations: DataFrame, user_keys: DataFrame) -> DataFrame:
+        chosen = conversations.join(doubtful, "id", "semi")
+        return lookup(chosen, user_keys, "user_id", "inner").drop("user_id")
+
+    states = map(owners, _then_and_now(threads, seen["chat_conversations"]), keys)
+    changed = _paired(*states, ["id"]).withColumnRenamed("id", "conversation_id")
+    affected = narrowed(messages, changed.select("conversation_id"))
+    was, now = (
+        F.when(F.col(f"{state}.created_at") <= F.col("created_at"), F.col(f"{state}.user_sk"))
+        for state in ("was", "now")
+    )
+    return lookup(affected, changed, "conversation_id", "inner").where(~was.eqNullSafe(now))
+
+
+def _with_other_prices(messages: DataFrame, warehouse: Warehouse, seen: dict) -> DataFrame:
+    """The messages that have gained or lost a price version."""
+    models = _then_and_now(warehouse.table(MART, "dim_models"), seen["dim_models"])
+    keys = ["model_id", "model_sk"]
+    changed = _paired(*(rows.select(*keys, START, END, *PRICES) for rows in models), keys)
+    reach = {
+        START: F.least(f"was.{START}", f"now.{START}"),
+        END: F.greatest(f"was.{END}", f"now.{END}"),
+    }
 
+    def prices(version: Column) -> Column:
+        is_valid = F.col("created_at").between(midnight(version[START]), midnight(version[END]))
+        return F.when(is_valid, F.array(*(version[price] for price in PRICES)))
 
-def refresh_touched_months(warehouse: Warehouse, since: datetime) -> list[str]:
-    """Rewrite the fact months touched by messages or reviews dated from `since` on, and name them.
+    near = join_versions(
+        messages, changed.withColumns(reach), key="model_id", at="created_at", how="inner"
+    )
+    return near.where(~prices(F.col("was")).eqNullSafe(prices(F.col("now"))))
+
+
+def touched_months(warehouse: Warehouse) -> list[str] | None:
+    """The fact months that no longer agree with staging and the dimensions; None without facts.
 
-    The files of all other months stay as they are. Raises `StaleFacts` if a dimension has been
-    reloaded since the facts were stored, because only a full load can then make them agree.
+    Changes are taken from the states that the facts were built from, so those staged by a night
+    that then failed are not forgotten.
     """
-    if not facts_are_current(warehouse):
-        raise StaleFacts("fact_messages needs a full load against the current dimensions")
+    marks = warehouse.table(MART, "fact_messages").version().marks
+    if "source_versions" not in marks:
+        return None
+    seen = marks["source_versions"] | marks["dimension_versions"]
+
+    def changes(name: str) -> DataFrame:
+        return changes_since(warehouse.table(STAGING, name), seen[name])
 
-    is_new = F.col("created_at") >= instant(since)
     messages = warehouse.table(STAGING, "chat_messages").read().where(is_consistent())
-    new_reviews = warehouse.table(STAGING, "message_reviews").read().where(is_new)
-    named = new_reviews.select(F.col("message_id").alias("id")).distinct()
-    touched = stack([messages.where(is_new), messages.where(_is_old(since)).join(named, "id")])
-    months = [row[0] for row in touched.select(month_partition("created_at")).distinct().collect()]
-
-    def rewrite(warehouse: Warehouse) -> int:
-        return store_in_mart(
-            warehouse,
-            "fact_messages",
-            staged_facts(warehouse, messages=in_partitions("created_at", months)),
-            folders=warehouse.table(MART, "fact_messages").partition_folders(months),
-            partition_by=month_partition("message_created_at"),
-        )
+    named = materialize(changes("message_reviews").selectExpr("message_id AS id").distinct())
+    causes = [
+        changes("chat_messages").where(is_consistent()),
+        messages.join(broadcast_if_small(named), "id", "semi"),
+        _with_another_user(messages, warehouse, seen),
+        _with_other_prices(messages, warehouse, seen),
+    ]
+    return months_of(stack(rows.select("created_at") for rows in causes))
+
 
-    if months:
-        run_audited(warehouse, "refresh_fact_months", rewrite)
-    return sorted(months)
+def refresh_touched_months(warehouse: Warehouse) -> int:
+    """Rewrite the `touched_months` of the facts. The files of all others stay as they are."""
+    return refresh_fact_messages(warehouse, touched_months(warehouse))
+
+
+class IncrementalRun(NightlyRun):
+    """A night that keeps user keys stable, and so rewrites only the months that something touched.
+
+    It leaves the facts of a full load, but for the values of `user_sk`. It keeps no raw copy.
+    """
+
+    steps = {
+        "stage_changes": stage_changes,
+        **MART_STEPS,
+        "load_dim_users": lambda _, into: load_table(into, "dim_users", refresh_stable_users),
+        "load_fact_messages": lambda _, into: load_table(
+            into, "fact_messages", refresh_touched_months
+        ),
+    }
+
+
+class Amended:
+    """Source tables, each of some with a function applied to its rows."""
+
+    def __init__(self, upstream: Upstream, **amendments: Callable[[DataFrame], DataFrame]):
+        self._upstream = upstream
+        self._amendments = amendments
+
+    def read_checked(self, table: str) -> DataFrame:
+        """`table` with exactly its declared columns."""
+        rows = self._upstream.read_checked(table)
+        return self._amendments[table](rows) if table in self._amendments else rows
+
+
+def with_repricings(upstream: Upstream, repricings: DataFrame) -> Upstream:
+    """The source tables with catalogue rows edited since the last snapshot as one more snapshot."""
+
+    def extend(snapshots: DataFrame) -> DataFrame:
+        last = snapshots.agg(F.max(SNAPSHOT).cast("string")).first()[0] or str(EPOCH.date())
+        return stack([snapshots, repricings.withColumn(SNAPSHOT, F.date_add(F.lit(last), 1))])
+
+    return Amended(upstream, model_snapshots=extend)
+
+
+def _written_in(facts: Table) -> Column:
+    """The number of the load that last wrote a fact's month."""
+    loads = F.from_json(F.lit(json.dumps(facts.mark("rewritten_in"))), "map<string, int>")
+    month = month_partition("message_created_at")
+    return F.coalesce(loads[month], F.lit(facts.mark("last_full_load")))
+
+
+def incremental_nightly_run(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Do one incremental night on a folder of extracts, repricings included.
+
+    Returns the facts, each with its `user_id` and the number of the run that last wrote its month.
+    """
+    extracts, warehouse = Extracts(spark, source_dir), Warehouse(spark, warehouse_dir)
+    IncrementalRun(with_repricings(extracts, extracts.read("model_repricings")), warehouse).run()
+    facts = warehouse.table(MART, "fact_messages")
+    users = warehouse.table(MART, "dim_users").read().select("user_sk", "user_id")
+    return lookup(facts.read(), users, "user_sk").select(
+        *users.columns, *FACT_COLUMNS[1:], _written_in(facts).alias("written_in_run")
+    )
 
 
 def incremental_fact_refresh(
@@ -115,18 +251,21 @@ def incremental_fact_refresh(
     warehouse_dir: str | None = None,
     since: datetime = CLOSING_MONTH,
 ) -> DataFrame:
-    """Take the messages and reviews dated from `since` on into the month-partitioned facts.
+    """Bring the dimensions and the month-partitioned facts up to date, and sum up each month.
 
-    A warehouse without facts first gets its dimensions and the facts of the older rows. Returns
-    each month's totals and whether it had to be rewritten.
+    A warehouse without facts is first backfilled with the messages and reviews from before `since`.
+    `rewritten` tells the months that have had to be written again since the last full load.
     """
-    warehouse = staged_warehouse(spark, source_dir, warehouse_dir, CLEANED_TABLES)
+    extracts, warehouse = Extracts(spark, source_dir), Warehouse(spark, warehouse_dir)
     table = warehouse.table(MART, "fact_messages")
+
+    def older(rows: DataFrame) -> DataFrame:
+        return rows.where((F.col("created_at") < instant(since)) | F.isnull("created_at"))
+
     if not table.exists():
-        load_keyed_dimensions(warehouse)
-        older = staged_facts(warehouse, messages=_is_old(since), reviews=_is_old(since))
-        run_audited(warehouse, "load_fact_messages", partial(refresh_fact_messages, facts=older))
-    rewritten = refresh_touched_months(warehouse, since)
+        backfill = Amended(extracts, chat_messages=older, message_reviews=older)
+        IncrementalRun(backfill, warehouse).run()
+    IncrementalRun(extracts, warehouse).run()
     return (
         table.read()
         .groupBy(month_key("message_created_at").alias("month_key"))
@@ -134,6 +273,6 @@ def incremental_fact_refresh(
             F.count("*").alias("facts"),
             F.count("last_rating").alias("rated_facts"),
             total_cost(message_cost()).alias("token_cost"),
+            F.bool_or(_written_in(table) > table.mark("last_full_load")).alias("rewritten"),
         )
-        .withColumn("rewritten", F.coalesce("month_key", F.lit(UNDATED)).isin(rewritten))
     )

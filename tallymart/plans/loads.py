@@ -6,14 +6,14 @@ same table stages what it needs from extracts first, so that it can be run on it
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.times import month_key
 from tallymart.operators.history import SNAPSHOT
+from tallymart.operators.sizing import narrowed
 from tallymart.plans.audit import run_audited
 from tallymart.plans.dimensions import (
     USER_TABLES,
@@ -21,35 +21,19 @@ from tallymart.plans.dimensions import (
     build_dim_users,
     merge_dim_models,
 )
-from tallymart.plans.facts import build_facts
+from tallymart.plans.facts import build_facts, conversations_of
+from tallymart.plans.months import from_partitions_on, in_partitions, month_partition
 from tallymart.plans.staging import CALENDAR, CLEANED_TABLES, staged_warehouse
 from tallymart.session import concurrently
+from tallymart.sources.catalog import publish
 from tallymart.sources.schemas import MART_TABLES, require_columns
 from tallymart.sources.warehouse import MART, STAGING, Warehouse
 
 # The dimensions whose surrogate keys the facts hold.
 KEYED_DIMENSIONS = ("dim_users", "dim_models")
 
-# The partition of the facts that have no time.
-UNDATED = "undated"
-
-
-def month_partition(time: str) -> Column:
-    """The name of the fact partition that a time falls into."""
-    return F.coalesce(month_key(time), F.lit(UNDATED))
-
-
-def in_partitions(time: str, partitions: Iterable[str]) -> Column:
-    """Whether a time falls into one of some fact partitions, in a form that Parquet can skip by."""
-
-    def falls_into(partition: str) -> str:
-        if partition == UNDATED:
-            return f"{time} IS NULL"
-        first = f"TIMESTAMP_NTZ '{partition[:4]}-{partition[4:]}-01'"
-        return f"{time} >= {first} AND {time} < {first} + INTERVAL 1 MONTH"
-
-    # Spark's parser balances a long chain of ORs, whereas chained columns nest ever deeper.
-    return F.expr(" OR ".join(map(falls_into, partitions)))
+# The staging tables that the facts are built from.
+FACT_SOURCES = ("chat_messages", "chat_conversations", "message_reviews")
 
 
 def dimension_versions(warehouse: Warehouse) -> dict[str, int]:
@@ -57,10 +41,16 @@ def dimension_versions(warehouse: Warehouse) -> dict[str, int]:
     return {name: warehouse.table(MART, name).version().number for name in KEYED_DIMENSIONS}
 
 
+def source_versions(warehouse: Warehouse) -> dict[str, int]:
+    """Which states of the staging tables behind the facts are current."""
+    return {name: warehouse.table(STAGING, name).version().number for name in FACT_SOURCES}
+
+
 def facts_are_current(warehouse: Warehouse) -> bool:
-    """Whether the stored facts were loaded with the dimensions as they are now."""
-    loaded_with = warehouse.table(MART, "fact_messages").mark("dimension_versions")
-    return loaded_with == dimension_versions(warehouse)
+    """Whether the stored facts were loaded from staging and the dimensions as they are now."""
+    marks = warehouse.table(MART, "fact_messages").version().marks
+    loaded_with = marks.get("source_versions"), marks.get("dimension_versions")
+    return loaded_with == (source_versions(warehouse), dimension_versions(warehouse))
 
 
 def store_in_mart(warehouse: Warehouse, name: str, rows: DataFrame, **options: Any) -> int:
@@ -100,38 +90,56 @@ def refresh_dim_models(warehouse: Warehouse, snapshots: DataFrame | None = None)
     return store_in_mart(warehouse, "dim_models", merged, marks=marks) - stored.count()
 
 
-def staged_facts(
-    warehouse: Warehouse, messages: Column | None = None, reviews: Column | None = None
-) -> DataFrame:
-    """Facts from staging and the stored dimensions, for the rows that meet the given conditions.
+def staged_facts(warehouse: Warehouse, months: Collection[str] | None = None) -> DataFrame:
+    """Facts from staging and the stored dimensions: all, or those of some months.
 
     Raises `TableNotFound` unless both dimensions have been loaded.
     """
-
-    def staged(name: str, condition: Column | None = None) -> DataFrame:
-        rows = warehouse.table(STAGING, name).read()
-        return rows if condition is None else rows.where(condition)
-
-    return build_facts(
-        staged("chat_messages", messages),
-        staged("chat_conversations"),
-        staged("message_reviews", reviews),
-        warehouse.table(MART, "dim_users").read(),
-        warehouse.table(MART, "dim_models").read(),
-    )
-
-
-def refresh_fact_messages(warehouse: Warehouse, facts: DataFrame | None = None) -> int:
-    """Replace the fact table, partitioned by month."""
+    messages, conversations, reviews = (warehouse.table(STAGING, n).read() for n in FACT_SOURCES)
+    users, models = (warehouse.table(MART, name).read() for name in KEYED_DIMENSIONS)
+    if months is not None:
+        messages = messages.where(in_partitions("created_at", months))
+        conversations = conversations_of(messages, conversations)
+        users = narrowed(users, conversations.select("user_id"))
+        # A review that is dated before its message does not count.
+        reviews = reviews.where(from_partitions_on("created_at", months))
+        reviews = narrowed(reviews, messages.selectExpr("id AS message_id"))
+    return build_facts(messages, conversations, reviews, users, models)
+
+
+def refresh_fact_messages(warehouse: Warehouse, months: Collection[str] | None = None) -> int:
+    """Replace the facts, which are partitioned by month: all, or those of some months.
+
+    The table notes which states of its sources it shows, and the load that last wrote each month.
+    """
+    table = warehouse.table(MART, "fact_messages")
+    load = (table.mark("loads") or 0) + 1
+    marks = {
+        "dimension_versions": dimension_versions(warehouse),
+        "source_versions": source_versions(warehouse),
+        "loads": load,
+    }
+    if months is None:
+        marks |= {"last_full_load": load, "rewritten_in": {}}
+    else:
+        marks["rewritten_in"] = table.mark("rewritten_in") | dict.fromkeys(months, load)
     return store_in_mart(
         warehouse,
         "fact_messages",
-        staged_facts(warehouse) if facts is None else facts,
+        staged_facts(warehouse, months),
+        folders=None if months is None else table.partition_folders(months),
         partition_by=month_partition("message_created_at"),
-        marks={"dimension_versions": dimension_versions(warehouse)},
+        marks=marks,
     )
 
 
+def publish_mart(warehouse: Warehouse, database: str) -> None:
+    """Offer the star schema as `<database>.<table>`, the facts partitioned by `month_key`."""
+    for name in sorted(MART_TABLES.keys() & warehouse.table_names(MART)):
+        month_column = "month_key" if name == "fact_messages" else None
+        publish(warehouse.table(MART, name), database, name, month_column)
+
+
 # The load of each mart table, in the order of the nightly run.
 MART_LOADS = {
     "dim_models": refresh_dim_models,
@@ -141,9 +149,17 @@ MART_LOADS = {
 }
 
 
-def load_table(warehouse: Warehouse, table: str) -> int:
-    """Refresh one mart table, logged as `load_<table>`. A failure keeps the earlier table."""
-    return run_audited(warehouse, f"load_{table}", MART_LOADS[table])
+def load_table(
+    warehouse: Warehouse, table: str, refresh: Callable[[Warehouse], int] | None = None
+) -> int:
+    """Refresh one mart table, logged as `load_<table>`. A failure keeps the earlier table.
+
+    A warehouse with a database is published after its facts, so that the published keys agree.
+    """
+    inserted = run_audited(warehouse, f"load_{table}", refresh or MART_LOADS[table])
+    if table == "fact_messages" and warehouse.database:
+        publish_mart(warehouse, warehouse.database)
+    return inserted
 
 
 def load_keyed_dimensions(warehouse: Warehouse) -> None:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,8 @@ class NightlyRun:
     the name of its step, and raised. Every step can be repeated without harm.
     """
 
+    steps: ClassVar[Mapping[str, Step]] = STEPS
+
     def __init__(
         self,
         upstream: Upstream,
@@ -64,9 +67,9 @@ class NightlyRun:
         self._notify = notify
         self._progress = Journal(warehouse.spark, f"{warehouse.root}/{AUDIT}/_nightly_progress")
 
-    def run(self, steps: Iterable[str] = STEPS) -> None:
+    def run(self, steps: Iterable[str] | None = None) -> None:
         """Run all the steps, or the named ones."""
-        chosen = {name: STEPS[name] for name in steps}
+        chosen = {name: self.steps[name] for name in (self.steps if steps is None else steps)}
         names = list(chosen)
         for position, name in enumerate(names):
             self._note_remaining(names[position:])

@@ -29,6 +29,10 @@ class Folder:
         """Make the folder unless it exists."""
         self._files.mkdirs(self._path)
 
+    def address(self) -> str:
+        """The folder's full path, which means the same to every session."""
+        return self._files.makeQualified(self._path).toString()
+
     def is_mounted(self) -> bool:
         """Whether the folder is on the operating system's own file system."""
         return self._files.getUri().getScheme() == "file"

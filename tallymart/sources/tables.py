@@ -26,6 +26,9 @@ from tallymart.sources.files import Folder, Journal
 _DATA = "data-"
 _PARTITION = "partition"
 
+# The partition of the rows that have no time.
+UNDATED = "undated"
+
 Marks = Mapping[str, Any]
 
 
@@ -47,7 +50,8 @@ class Version:
     marks: dict[str, Any] = field(default_factory=dict)
 
 
-def _partition_of(folder: str) -> str:
+def partition_of(folder: str) -> str:
+    """The name of the partition that a data folder holds; empty if the table has none."""
     return folder.partition(f"/{_PARTITION}=")[2]
 
 
@@ -87,7 +91,7 @@ class Table:
 
     def partition_folders(self, partitions: Collection[str]) -> list[str]:
         """The current folders that hold these partitions."""
-        return [name for name in self.version().folders if _partition_of(name) in partitions]
+        return [name for name in self.version().folders if partition_of(name) in partitions]
 
     def create(self, schema: StructType) -> None:
         """Start an empty table unless there is one."""
@@ -127,7 +131,8 @@ class Table:
     ) -> int:
         """Put `rows` in place of the whole table, or of the given folders only.
 
-        `partition_by` gives each row the name of its partition, in letters and digits.
+        `partition_by` gives each row the name of its partition, in letters and digits. Every task
+        writes a file for each partition that it meets, so cluster the rows first.
         """
         current = self.version()
         outgoing = current.folders if folders is None else folders
@@ -164,8 +169,7 @@ class Table:
             rows.observe(written, count).write.parquet(target)
             folders = [name]
         else:
-            # Rebalancing gives few, full files and still spreads a large partition over tasks.
-            rows = rows.withColumn(_PARTITION, partition_by).hint("rebalance", _PARTITION)
+            rows = rows.withColumn(_PARTITION, partition_by)
             rows.observe(written, count).write.partitionBy(_PARTITION).parquet(target)
             partitions = Folder(self.spark, target).names(f"{_PARTITION}=")
             folders = [f"{name}/{partition}" for partition in partitions]

@@ -19,10 +19,14 @@ BATCH_SCHEMAS = (RAW, STAGING, MART, AUDIT, REPORTS)
 
 
 class Warehouse:
-    """The warehouse under `root`. Without a root it is a new, empty one in the shared folder."""
+    """The warehouse under `root`. Without a root it is a new, empty one in the shared folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    Given a `database`, loads publish the mart's tables in Spark's catalog under that name.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
+        self.database = database
         self.root = fresh_folder(spark, "warehouse") if root is None else str(root).rstrip("/")
         require_plain_path(self.root)
         self._tables: dict[str, Table] = {}

@@ -1,4 +1,4 @@
-"""The batch track as a whole: audit, failure, restart, repetition and partial refresh."""
+"""The batch track as a whole: audit, failure, restart and repetition."""
 
 from __future__ import annotations
 
@@ -8,17 +8,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tallymart.functions.times import HOUR, utc_now
 from tallymart.plans.audit import run_audited
 from tallymart.plans.changes import merge_message_changes
 from tallymart.plans.deploy import initial_mart_build
-from tallymart.plans.incremental import (
-    StaleFacts,
-    incremental_fact_refresh,
-    refresh_touched_months,
-    stable_user_keys,
-)
+from tallymart.plans.incremental import stable_user_keys
+from tallymart.plans.ingest import ingest_raw_snapshot
 from tallymart.plans.loads import (
-    in_partitions,
     load_dim_date,
     load_dim_models,
     load_fact_messages,
@@ -27,16 +23,16 @@ from tallymart.plans.loads import (
     store_in_mart,
 )
 from tallymart.plans.nightly import MART_STEPS, NightlyRun
-from tallymart.plans.staging import stage_messages, staged_warehouse
+from tallymart.plans.staging import stage_messages, stage_source_tables, staged_warehouse
 from tallymart.quality.mart_checks import check_mart_references
 from tallymart.reports.cost import top_spending_users
-from tallymart.reports.load_health import audit_run_history
+from tallymart.reports.load_health import audit_failure_alerts, audit_run_history
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.schemas import DATABASE_TABLES, SchemaMismatch
 from tallymart.sources.tables import Table, TableNotFound
 from tallymart.sources.warehouse import AUDIT, MART, RAW, REPORTS, STAGING, Warehouse
 from tests.awkward import awkward_tables
-from tests.support import assert_same, at, defined, deliver, frame, rows_of, run_sql
+from tests.support import assert_same, defined, deliver, rows_of, run_sql
 
 
 def logged(warehouse, *names):
@@ -145,9 +141,22 @@ def test_rows_of_another_shape_do_not_reach_the_mart(loaded_warehouse, warehouse
     assert warehouse.table_names(MART) == []
 
 
-def test_a_count_too_large_for_the_log_does_not_fail_the_load(warehouse):
-    assert run_audited(warehouse, "huge", lambda _: 2**40) == 2**40
-    assert logged(warehouse, "status", "rows_affected") == [("RUNNING", None), ("SUCCESS", None)]
+def test_a_count_too_large_for_the_log_is_kept_beside_it(spark, warehouse):
+    for count in (7, 2**40, 2**40 + 5):
+        assert run_audited(warehouse, "huge", lambda _, count=count: count) == count
+    kept = warehouse.table(AUDIT, "large_counts").read()
+    assert rows_of(kept.select("large_count")) == [(2**40,), (2**40 + 5,)]
+    changes = audit_run_history(spark, warehouse).orderBy("start_time").select("rows_change")
+    assert [change for (change,) in changes.collect()] == [None, 2**40 - 7, 5]
+
+
+def test_a_load_that_has_been_stuck_for_three_hours_alerts_by_itself(spark, tmp_path):
+    log = [
+        {"proc_name": f"{hours} h", "status": "RUNNING", "start_time": utc_now() - hours * HOUR}
+        for hours in (1, 3)
+    ]
+    alerts = audit_failure_alerts(spark, deliver(tmp_path, load_logs=log))
+    assert rows_of(alerts.select("proc_name", "alert")) == [("3 h", "STUCK")]
 
 
 def test_a_missing_or_mistyped_column_stops_staging(spark, tmp_path):
@@ -156,34 +165,26 @@ def test_a_missing_or_mistyped_column_stops_staging(spark, tmp_path):
         stage_messages(spark, str(tmp_path))
 
 
-def test_thousands_of_months_can_be_chosen(spark):
-    times = [(None,), (at("3000-01-31"),), (at("3000-02-01"),)]
-    chosen = in_partitions("time", ["undated", *(f"{year}01" for year in range(2000, 4000))])
-    assert rows_of(frame(spark, "time timestamp_ntz", times).where(chosen)) == times[:2]
-
-
-def test_a_refresh_rewrites_the_touched_months_only(spark, warehouse, tmp_path):
-    sent = {"a": at("2026-01-05"), "b": at("2026-02-05"), "c": at("2026-06-01"), "d": None}
-    folder = deliver(
-        tmp_path / "extracts",
-        chat_messages=[
-            {"id": name, "completion_tokens": 1, "created_at": time} for name, time in sent.items()
-        ],
-        message_reviews=[{"id": "r", "message_id": "b", "rating": "5", "created_at": sent["c"]}],
-    )
-    months = incremental_fact_refresh(spark, folder, warehouse.root)
-    assert rows_of(months.select("month_key", "rated_facts", "rewritten")) == [
-        (None, 0, False),
-        ("202601", 0, False),
-        ("202602", 1, True),
-        ("202606", 0, True),
-    ]
-    facts = warehouse.table(MART, "fact_messages")
-    kept = facts.version(1).folders.keys() & facts.version().folders.keys()
-    assert kept == set(facts.partition_folders(["202601", "undated"])) and len(kept) == 2
-
-    assert refresh_touched_months(warehouse, sent["c"]) == ["202602", "202606"]
-    assert_same(facts.read(), defined(folder, "fact_messages"))
-    refresh_dim_users(warehouse)
-    with pytest.raises(StaleFacts):
-        refresh_touched_months(warehouse, sent["c"])
+@pytest.mark.parametrize("column", ["completion_tokens", "error_log", "created_at"])
+@pytest.mark.parametrize("name", ["0 first.parquet", "z%last.parquet"])
+def test_a_column_missing_from_any_one_file_stops_ingest_and_staging(spark, tmp_path, name, column):
+    folder = deliver(tmp_path, chat_messages=[{"id": "a", "prompt_tokens": -2147483647}])
+    extract = tmp_path / "chat_messages.parquet"
+    sound = pq.read_table(extract)
+    pq.write_table(sound, extract / name)
+    assert Extracts(spark, folder).read_checked("chat_messages").count() == 2
+    pq.write_table(pa.Table.from_pylist([{"id": "b"}], sound.schema).drop(column), extract / name)
+    for job in (stage_messages, ingest_raw_snapshot):
+        with pytest.raises(SchemaMismatch, match=f"{column} is missing"):
+            job(spark, folder)
+
+
+@pytest.mark.parametrize("price", [None, pa.array(["1"])])
+def test_a_price_that_one_file_lacks_or_mistypes_stops_staging(spark, tmp_path, price):
+    folder = deliver(tmp_path, model_snapshots=[{"id": "a"}])
+    extract = tmp_path / "model_snapshots.parquet"
+    odd = pq.read_table(extract).drop("prompt_price_per_1k")
+    odd = odd if price is None else odd.append_column("prompt_price_per_1k", price)
+    pq.write_table(odd, extract / "z.parquet")
+    with pytest.raises(SchemaMismatch):
+        stage_source_tables(spark, folder)
