@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.functions.times import DAY, HOUR, MINUTE, SECOND, as_utc, utc_now
 from tallymart.jobs import JOBS, LIVE_JOBS
+from tallymart.plans.incremental import IncrementalRun
 from tallymart.plans.loads import facts_are_current
-from tallymart.plans.nightly import STEPS, NightlyRun
+from tallymart.plans.nightly import NightlyRun
 from tallymart.session import build_session
 from tallymart.sources.database import SourceDatabase
 from tallymart.sources.extracts import BATCH_BYTES, Extracts
-from tallymart.sources.warehouse import BATCH_SCHEMAS, LIVE, MART, Warehouse
-from tallymart.streaming.events import LandedEvents
-from tallymart.streaming.landing import FeedLanding
+from tallymart.sources.warehouse import BATCH_SCHEMAS, LIVE, MART, STAGING, Warehouse
+from tallymart.streaming.events import LandedEvents, TypedEvents
 
 
 def moment(text: str) -> datetime:
@@ -47,8 +47,9 @@ def run_nightly(spark: SparkSession, args: Namespace) -> int:
         upstream = SourceDatabase(spark, **json.loads(args.database.read_text(encoding="utf-8")))
     else:
         upstream = Extracts(spark, args.extracts)
-    nightly = NightlyRun(upstream, Warehouse(spark, args.warehouse))
-    steps = nightly.remaining_steps() if args.resume else STEPS
+    kind = IncrementalRun if args.incremental else NightlyRun
+    nightly = kind(upstream, Warehouse(spark, args.warehouse, args.publish_as))
+    steps = nightly.remaining_steps() if args.resume else nightly.steps
     nightly.run([step for step in steps if step not in args.skip])
     return 0
 
@@ -67,12 +68,12 @@ def run_streams(spark: SparkSession, args: Namespace) -> int:
     warehouse = Warehouse(spark, args.warehouse)
     feed = Extracts(spark, args.extracts, args.batch_bytes)
     if args.from_landed:
-        feed = LandedEvents(FeedLanding(feed, warehouse))
+        feed = LandedEvents(TypedEvents(feed, warehouse))
     chosen, running = [job for job in LIVE_JOBS if job.name in args.names], []
     for job in chosen:
-        query = job(feed, warehouse, redelivery_horizon=args.redelivery_horizon).start(args.every)
+        query = job(feed, warehouse).start(args.every)
         running.append(query)
-        if job is FeedLanding and not args.every:
+        if job is TypedEvents and not args.every:
             # The jobs after it catch up only with what has been landed when they start.
             query.awaitTermination()
     while running:
@@ -97,8 +98,8 @@ def list_unused(spark: SparkSession, args: Namespace) -> int:
     """List the data folders that no recent version of a table reads. Nothing is deleted."""
     warehouse = Warehouse(spark, args.warehouse)
     for schema in (*BATCH_SCHEMAS, LIVE):
-        # After an unfinished run the facts still need earlier versions of the dimensions.
-        if schema == MART and not facts_are_current(warehouse):
+        # After an unfinished run the facts still need the versions that they were built from.
+        if schema in (STAGING, MART) and not facts_are_current(warehouse):
             continue
         for name in warehouse.table_names(schema):
             for folder in warehouse.table(schema, name).unused_folders(args.versions_kept):
@@ -165,7 +166,10 @@ def build_parser() -> ArgumentParser:
     upstream.add_argument("--extracts", help="the folder of extracts")
     upstream.add_argument("--database", type=Path, help="a JSON file with the JDBC settings")
     nightly.add_argument("--resume", action="store_true", help="finish the last run instead")
-    nightly.add_argument("--skip", action="append", default=[], choices=STEPS, metavar="STEP")
+    nightly.add_argument("--incremental", action="store_true", help="rewrite touched months only")
+    nightly.add_argument("--publish-as", metavar="DATABASE", help="name the mart in the catalog")
+    steps = [*NightlyRun.steps, *IncrementalRun.steps]
+    nightly.add_argument("--skip", action="append", default=[], choices=steps, metavar="STEP")
 
     jobs = _add_command(commands, "run", run_job).add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
@@ -174,10 +178,9 @@ def build_parser() -> ArgumentParser:
     stream = warehouse_command("stream", run_streams)
     stream.add_argument("names", nargs="+", choices=[job.name for job in LIVE_JOBS])
     stream.add_argument("--extracts", required=True, help="the folder into which changes arrive")
-    stream.add_argument("--from-landed", action="store_true", help="read the landed change feed")
+    stream.add_argument("--from-landed", action="store_true", help="read what typed_events stored")
     stream.add_argument("--every", help="keep running, at an interval such as '10 seconds'")
     stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="per micro-batch")
-    stream.add_argument("--redelivery-horizon", type=duration, help="forget keys after, say, 60d")
 
     sql = warehouse_command("sql", run_sql)
     sql.add_argument("statement")

@@ -30,6 +30,7 @@ from tallymart.reports import (
 from tallymart.streaming import (
     alerts,
     events,
+    evolving,
     landing,
     quotas,
     reviews,
@@ -54,12 +55,14 @@ JOBS = (
     executive.refresh_executive_report,
     incremental.stable_user_keys,
     incremental.incremental_fact_refresh,
+    incremental.incremental_nightly_run,
     price_history.replay_model_snapshots,
     price_history.dim_models_null_aware,
     price_history.price_messages_whole_day,
     changes.merge_message_changes,
     changes.subscription_history,
     changes.conform_feed_messages,
+    changes.replay_quarantine,
     inspection.consistent_messages,
     inspection.message_owners,
     inspection.latest_message_review,
@@ -135,14 +138,17 @@ JOBS = (
     reviews.stream_review_match,
 )
 
-# Streaming jobs that can be left running. The landing comes first, as the others may follow it.
+# Streaming jobs that can be left running. Typed events come first, as others may follow them.
 LIVE_JOBS = (
+    events.TypedEvents,
+    evolving.EvolvingEvents,
     landing.FeedLanding,
     landing.FeedFields,
     landing.UniqueChanges,
     landing.InsertTriage,
     landing.CurrentSubscriptions,
     tiles.LiveDashboard,
+    tiles.LiveUserTrend,
     alerts.ErrorAlerts,
     alerts.SlidingErrorAlerts,
     traffic.Throughput,

@@ -7,12 +7,15 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallymart.functions.times import MINUTE, floor_time, interval
 from tallymart.functions.usage import ALERT_THRESHOLD, ALERT_WINDOW
+from tallymart.session import cached
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.warehouse import Warehouse
-from tallymart.streaming.job import TotalsJob
+from tallymart.streaming.job import RefreshingJob, TotalsJob
+from tallymart.streaming.notices import Outbox, Receiver
 from tallymart.streaming.sliding import SlidingCounts
 
 
@@ -21,14 +24,42 @@ def _window_end(length: timedelta) -> Column:
 
 
 @dataclass
-class ErrorAlerts(TotalsJob):
-    """Keeps one alert for each fixed `window` in which more than `threshold` messages failed."""
+class ErrorAlerts(RefreshingJob, TotalsJob):
+    """Keeps one alert for each fixed `window` in which more than `threshold` messages failed.
+
+    Given `notify`, each new alert is handed to it once per team, and again until it is accepted.
+    """
 
     name = "error_alerts"
     keys = ("window_start",)
 
     window: timedelta = ALERT_WINDOW
     threshold: int = ALERT_THRESHOLD
+    notify: Receiver | None = None
+
+    def writer(self) -> DataStreamWriter:
+        totals = self.totals()
+        self.table().create(totals.schema)
+        return self.settling(totals, self._store_and_post if self.notify else self.store)
+
+    def outbox(self) -> Outbox:
+        """The notices of these alerts."""
+        return Outbox(self.warehouse, "errors")
+
+    def settle(self) -> None:
+        if self.notify:
+            self.outbox().deliver(self.notify)
+
+    def _store_and_post(self, changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            self.store(changed, batch_id)
+            self.outbox().post(
+                changed,
+                period=F.col("window_start"),
+                user=F.lit(None).cast("string"),
+                threshold=F.lit(self.threshold),
+                observed=F.col("error_count"),
+            )
 
     def totals(self) -> DataFrame:
         return (

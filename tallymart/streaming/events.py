@@ -3,57 +3,85 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.payloads import parse_object, typed_value
+from tallymart.functions.times import day_of, utc_now
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.schemas import SCHEMAS
 from tallymart.sources.warehouse import Warehouse
-from tallymart.streaming.landing import EVENT_TABLES, FeedLanding
-from tallymart.streaming.tiles import count_tiles
+from tallymart.streaming.job import AppendJob
+from tallymart.streaming.landing import EVENT_TABLES
+from tallymart.streaming.tiles import TILES, count_tiles
 
 
-def typed_events(landed: DataFrame, table: str) -> DataFrame:
-    """The landed events behind `table`, with its declared columns read from their payloads.
+class TypedEvents(AppendJob):
+    """Parses each event of the change feed once, into the declared columns of its source.
 
-    Every event gives a row. A value that is not strictly of its column's type is null.
+    Every event gives a row, and a value that is not strictly of its column's type is null. Rows are
+    stored by source and by the date of their own time, so a look at recent ones reads only those.
     """
-    events = landed.where(F.col("event_table") == EVENT_TABLES[table])
-    from_payload = {
-        column.name: typed_value(F.col("fields"), column.name, column.dataType)
-        for column in SCHEMAS[table]
-        if column.name not in landed.columns
-    }
-    parsed = events.withColumn("fields", parse_object("payload"))
-    return parsed.withColumns(from_payload).select(SCHEMAS[table].names)
+
+    name = "typed_events"
+    partition_by = ("source_table", "event_date")
+
+    def rows(self) -> DataFrame:
+        feed = self.feed.stream("change_feed")
+        from_payload = {
+            column.name: typed_value(F.col("fields"), column.name, column.dataType)
+            for table in EVENT_TABLES
+            for column in SCHEMAS[table]
+            if column.name not in feed.columns
+        }
+        is_term = F.col("source_table") == EVENT_TABLES["subscription_changes"]
+        time = F.when(is_term, F.col("start_time")).otherwise(F.col("created_at"))
+        return (
+            feed.where(F.col("source_table").isin(*EVENT_TABLES.values()))
+            .withColumn("fields", parse_object("payload"))
+            .withColumns(from_payload)
+            .withColumn("event_date", day_of(time))
+            .drop("fields", "payload")
+        )
 
 
 @dataclass(frozen=True)
 class LandedEvents:
-    """A feed of what `landing` has stored. Other tables come from the landing's own feed."""
+    """A feed of what `landing` has stored, or of that dated from `since` on.
 
-    landing: FeedLanding
+    Tables other than the event tables come from the landing's own feed.
+    """
+
+    landing: TypedEvents
+    since: date | None = None
 
     def stream(self, table: str) -> DataFrame:
         """`table` as a stream."""
         if table not in EVENT_TABLES:
             return self.landing.feed.stream(table)
-        return typed_events(self.landing.follow(), table)
+        return self._events(self.landing.follow(), table)
 
     def read(self, table: str) -> DataFrame:
         """`table` as it stands."""
         if table not in EVENT_TABLES:
             return self.landing.feed.read(table)
-        return typed_events(self.landing.result(), table)
+        return self._events(self.landing.result(), table)
+
+    def _events(self, landed: DataFrame, table: str) -> DataFrame:
+        if self.since:
+            landed = landed.where(F.col("event_date") >= self.since)
+        return landed.where(F.col("source_table") == EVENT_TABLES[table])[SCHEMAS[table].names]
 
 
 def feed_dashboard(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Land the raw change feed and return the dashboard's counters as of its last commit."""
-    landing = FeedLanding(Extracts(spark, source_dir), Warehouse(spark, warehouse_dir))
-    last_commit = landing.catch_up().agg(F.max("committed_at").cast("string")).first()[0]
-    return count_tiles(LandedEvents(landing), last_commit and datetime.fromisoformat(last_commit))
+    """Type the new events of the feed and return the dashboard's counters as of its last commit."""
+    landing = TypedEvents(Extracts(spark, source_dir), Warehouse(spark, warehouse_dir))
+    landing.catch_up()
+    newest = landing.feed.read("change_feed").agg(F.max("committed_at").cast("string")).first()[0]
+    as_of = datetime.fromisoformat(newest) if newest else utc_now()
+    since = as_of - max(tile.lookback for tile in TILES)
+    return count_tiles(LandedEvents(landing, since.date()), as_of)

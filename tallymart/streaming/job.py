@@ -6,10 +6,12 @@ They upsert a window's totals whenever these change, and a table is right after
 
 from __future__ import annotations
 
+import logging
+import threading
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from dataclasses import KW_ONLY, dataclass
-from datetime import timedelta
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame
@@ -17,15 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallymart.functions.times import EPOCH, SECOND, instant, micros_between
 from tallymart.operators.copies import thin_copies
 from tallymart.session import is_single_machine, session_settings
 from tallymart.sources.files import Folder
 from tallymart.sources.keyed import KeyedTable
 from tallymart.sources.warehouse import LIVE, Warehouse
 
-# The zoned copy of a time that `LiveJob.first_deliveries` adds, as watermarks accept no other.
-EVENT_TIME = "_event_time"
+logger = logging.getLogger(__name__)
+
+# How often a running job looks whether something other than a new row has outdated its tables.
+REFRESH_SECONDS = 30.0
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -43,6 +46,8 @@ _MOUNTED_SETTINGS = {
     )
 }
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 class Feed(Protocol):
     """Where a job gets its input, with the declared schemas. `Extracts` is one such."""
@@ -59,18 +64,12 @@ class LiveJob(ABC):
     """A streaming job that keeps tables in the warehouse's `live` schema current.
 
     Its progress is stored beside the tables, so a job started again goes on where it stopped.
-
-    By default a job remembers the key of every row in order to recognise any repeat. Where the
-    source promises that no row comes more than some time after its own timestamp, set that as
-    `redelivery_horizon`: older keys are then forgotten, and rows that break the promise ignored.
     """
 
     name: ClassVar[str]
 
     feed: Feed
     warehouse: Warehouse
-    _: KW_ONLY
-    redelivery_horizon: timedelta | None = None
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:
@@ -96,21 +95,10 @@ class LiveJob(ABC):
         """Whether the job has ever been started on this warehouse."""
         return bool(Folder(self.warehouse.spark, self._progress_path()).names())
 
-    def first_deliveries(
-        self, rows: DataFrame, keys: Sequence[str] = ("lsn",), time: str = "committed_at"
-    ) -> DataFrame:
-        """Each row once, however often it is delivered. With a horizon, adds `EVENT_TIME`.
-
-        Rows that are equal in the first of `keys` must be copies. All of them partition the state.
-        """
-        rows = thin_copies(rows, keys[0])
-        if self.redelivery_horizon is None:
-            return rows.dropDuplicates(keys)
-        # One row dated in the future must not move the watermark past all the others.
-        zoned = F.timestamp_micros(micros_between(instant(EPOCH), time))
-        rows = rows.withColumn(EVENT_TIME, F.least(zoned, F.current_timestamp()))
-        horizon = f"{self.redelivery_horizon // SECOND} seconds"
-        return rows.withWatermark(EVENT_TIME, horizon).dropDuplicatesWithinWatermark(keys)
+    @staticmethod
+    def first_deliveries(rows: DataFrame, key: str = "lsn") -> DataFrame:
+        """Each row once, however often and however late it comes. Equal keys must be copies."""
+        return thin_copies(rows, key).dropDuplicates([key])
 
     def message_inserts(self, *columns: str, errors_only: bool = False) -> DataFrame:
         """The `created_at` and other `columns` of every dated new message, each change once."""
@@ -118,7 +106,7 @@ class LiveJob(ABC):
         if errors_only:
             inserts = inserts.where("is_error")
         dated = inserts.dropna(subset="created_at")
-        return self.first_deliveries(dated.select("lsn", "committed_at", "created_at", *columns))
+        return self.first_deliveries(dated.select("lsn", "created_at", *columns))
 
     def keyed_table(self, name: str, *keys: str, sequence: str | None = None) -> KeyedTable:
         """A table of the `live` schema that takes upserts."""
@@ -138,6 +126,49 @@ class LiveJob(ABC):
         return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
+@dataclass
+class RefreshingJob(LiveJob):
+    """A job with work that can fall due without a new row: the clock moves, or a price changes."""
+
+    _writing: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
+
+    @abstractmethod
+    def settle(self) -> None:
+        """Do whatever is due. It is called after every micro-batch, and between them."""
+
+    def refresh(self) -> None:
+        """`settle`, as soon as no micro-batch is being written."""
+        with self._writing:
+            self.settle()
+
+    def settling(self, stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
+        """Like `each_batch`, but each micro-batch ends with `settle`."""
+
+        def then_settle(batch: DataFrame, batch_id: int) -> None:
+            with self._writing:
+                handle(batch, batch_id)
+                self.settle()
+
+        return each_batch(stream, then_settle)
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        if self.has_run():
+            self.refresh()
+        query = super().start(every)
+        if every:
+            threading.Thread(target=self._keep_fresh, args=[query], daemon=True).start()
+        return query
+
+    def _keep_fresh(self, query: StreamingQuery) -> None:
+        time.sleep(REFRESH_SECONDS)
+        while query.isActive:
+            try:
+                self.refresh()
+            except Exception:
+                logger.exception("%s could not be refreshed, and will be tried again", self.name)
+            time.sleep(REFRESH_SECONDS)
+
+
 class AppendJob(LiveJob):
     """A job that only adds rows. Spark's file sink stores each exactly once."""
 
@@ -193,7 +224,7 @@ class TotalsJob(LiveJob):
         return self.table().read()
 
 
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
     """Pass the new and changed rows of every micro-batch to `handle`, perhaps more than once."""
 
     def adaptively(batch: DataFrame, batch_id: int) -> None:

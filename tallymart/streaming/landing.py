@@ -16,7 +16,7 @@ from tallymart.sources.extracts import Extracts
 from tallymart.sources.keyed import KeyedTable
 from tallymart.sources.schemas import BIGINT, SUBSCRIPTION_IMAGE, columns
 from tallymart.sources.warehouse import Warehouse
-from tallymart.streaming.job import EVENT_TIME, AppendJob, LiveJob, TotalsJob, each_batch
+from tallymart.streaming.job import AppendJob, LiveJob, TotalsJob, each_batch
 
 # The sources that have an event table of their own, each under the stream that it carries, and the
 # table that takes all other sources.
@@ -54,7 +54,7 @@ class UniqueChanges(AppendJob):
     name = "unique_changes"
 
     def rows(self) -> DataFrame:
-        return self.first_deliveries(self.feed.stream("message_changes")).drop(EVENT_TIME)
+        return self.first_deliveries(self.feed.stream("message_changes"))
 
 
 @dataclass
@@ -80,7 +80,7 @@ class InsertTriage(AppendJob):
         )
         destination = F.when(problem.isNull(), "main").otherwise("side")
         verdict = {"lag_seconds": lag, "problem": problem, "destination": destination}
-        return self.first_deliveries(inserts).drop(EVENT_TIME).withColumns(verdict)
+        return self.first_deliveries(inserts).withColumns(verdict)
 
     def main_table(self) -> DataFrame:
         """The inserts that came on time."""

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymart.functions.times import month_of
+from tallymart.functions.times import midnight, month_of
 from tallymart.functions.usage import consumed_tokens
-from tallymart.operators.joins import lookup
+from tallymart.operators.joins import lookup, stack
 from tallymart.operators.ordered import Ordered
-from tallymart.operators.sizing import broadcast_if_small
+from tallymart.operators.sizing import broadcast_if_small, narrowed
 from tallymart.plans.dimensions import current_plans
-from tallymart.plans.facts import owned_messages
+from tallymart.plans.facts import conversations_of, owned_messages
 from tallymart.session import materialize
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.keyed import KeyedTable
 from tallymart.sources.schemas import BIGINT, DATE, INT, STRING, TIME, columns
 from tallymart.sources.warehouse import Warehouse
-from tallymart.streaming.job import LiveJob, each_batch
+from tallymart.streaming.job import RefreshingJob
+from tallymart.streaming.notices import Outbox, Receiver
 from tallymart.streaming.touched import upsert_noting_hours
 
 QUOTA_ALERTS = columns(
@@ -31,6 +35,7 @@ QUOTA_ALERTS = columns(
 )
 
 _ALLOWANCE = ("month_start", "user_id")
+_TOTALS = columns(month_start=DATE, user_id=STRING, tokens=BIGINT)
 
 
 def limit_crossings(usage: DataFrame) -> DataFrame:
@@ -47,61 +52,105 @@ def limit_crossings(usage: DataFrame) -> DataFrame:
     )
 
 
-class QuotaAlerts(LiveJob):
+@dataclass
+class QuotaAlerts(RefreshingJob):
     """Keeps one alert per user and month, at the message that took them over their plan's limit.
 
-    The messages of users with a limit go into a ledger, and are put in order only once they add up
-    to more than the limit. A late message can only move an alert earlier, so the messages dated
-    after one are no longer stored.
+    The messages of users with a limit go into a ledger, and their tokens into a total per user and
+    month. Only for a total over the limit is the ledger read and put in order. A late message can
+    only move an alert earlier, so the messages dated after one are no longer stored.
+
+    Given `notify`, each new alert is handed to it once per team, and again until it is accepted.
     """
 
     name = "quota_alerts"
 
+    notify: Receiver | None = None
+
     def writer(self) -> DataStreamWriter:
         self._alerts().create(QUOTA_ALERTS)
+        self._totals().create(_TOTALS)
         usage = self.feed.stream("chat_messages").select(
             F.col("id").alias("message_id"),
             "conversation_id",
             "created_at",
             consumed_tokens().alias("tokens"),
         )
-        return each_batch(usage, self._meter)
+        return self.settling(usage, self._meter)
 
     def result(self) -> DataFrame:
         return self._alerts().read()
 
+    def outbox(self) -> Outbox:
+        """The notices of these alerts."""
+        return Outbox(self.warehouse, "quota")
+
+    def settle(self) -> None:
+        if self.notify:
+            self.outbox().deliver(self.notify)
+
     def _alerts(self) -> KeyedTable:
         return self.keyed_table(self.name, *_ALLOWANCE)
 
+    def _totals(self) -> KeyedTable:
+        return self.keyed_table("quota_totals", *_ALLOWANCE)
+
     def _entries(self, batch: DataFrame) -> DataFrame:
         """The batch's messages that could raise or move an alert, each once."""
-        plans = current_plans(*map(self.feed.read, ("user_subscriptions", "subscription_plans")))
+        threads = conversations_of(batch, self.feed.read("chat_conversations"))
+        of_owners = partial(narrowed, wanted=threads.select("user_id"))
+        subscriptions = of_owners(self.feed.read("user_subscriptions"))
+        plans = current_plans(subscriptions, self.feed.read("subscription_plans"))
         by_month = F.map_from_entries(F.collect_list(F.struct("month_start", "crossed_at")))
-        raised = self._alerts().read().groupBy("user_id").agg(by_month.alias("raised"))
+        raised = self._alerts().read(None, of_owners).groupBy("user_id")
         users = plans.select("user_id", "monthly_token_limit").dropna()
-        users = users.join(raised, "user_id", "left")
-        conversations = lookup(self.feed.read("chat_conversations"), users, "user_id", "inner")
+        users = users.join(raised.agg(by_month.alias("raised")), "user_id", "left")
+        limited = lookup(threads, users, "user_id", "inner")
         crossed_at = F.col("raised")[F.col("month_start")]
         return (
-            owned_messages(batch, conversations, "monthly_token_limit", "raised")
+            owned_messages(batch, limited, "monthly_token_limit", "raised")
             .withColumn("month_start", month_of("created_at"))
             .where(crossed_at.isNull() | (F.col("created_at") <= crossed_at))
             .drop("conversation_id", "raised")
             .distinct()
         )
 
+    def _over_limit(self, entries: DataFrame, months: Column) -> DataFrame:
+        """Add the entries to the totals, and give those of their allowances that may be used up.
+
+        Copies in different batches and repeated batches count again, which can only add candidates.
+        """
+        added = entries.select(*_TOTALS.names, "monthly_token_limit")
+        stored = self._totals().read(months, partial(narrowed, wanted=added.select(*_ALLOWANCE)))
+        totals = materialize(
+            stack([added, stored])
+            .groupBy(*_ALLOWANCE)
+            .agg(F.sum("tokens").alias("tokens"), F.min("monthly_token_limit").alias("allowed"))
+            .dropna(subset="allowed")
+        )
+        self._totals().upsert(totals.select(_TOTALS.names))
+        return totals.where("tokens > allowed").select(*_ALLOWANCE)
+
     def _meter(self, batch: DataFrame, batch_id: int) -> None:
         ledger = self.keyed_table("quota_ledger", *_ALLOWANCE, "message_id")
-        entries = self._entries(batch).withColumn("batch", F.lit(batch_id).cast("long"))
-        touched = upsert_noting_hours(ledger, entries, "month_start")
-        if not touched:
+        entries = materialize(self._entries(batch))
+        if not (touched := upsert_noting_hours(ledger, entries, "month_start")):
             return
         months = touched.contain("month_start")
-        # Copies from different batches both count in this sum, which can only add a candidate.
-        is_due = (F.sum("tokens") > F.min("monthly_token_limit")) & (F.max("batch") == batch_id)
-        sums = ledger.table.read().where(months).groupBy(*_ALLOWANCE).agg(is_due.alias("is_due"))
-        due = broadcast_if_small(materialize(sums.where("is_due").drop("is_due")))
-        self._alerts().upsert(limit_crossings(ledger.read(months, due)))
+        due = broadcast_if_small(self._over_limit(entries, months))
+        if due.isEmpty():
+            return
+        theirs = ledger.read(months, lambda rows: rows.join(due, list(_ALLOWANCE), "semi"))
+        crossings = materialize(limit_crossings(theirs))
+        if self.notify:
+            self.outbox().post(
+                crossings,
+                period=midnight("month_start"),
+                user=F.col("user_id"),
+                threshold=F.col("monthly_token_limit"),
+                observed=F.col("tokens_used"),
+            )
+        self._alerts().upsert(crossings)
 
 
 def stream_quota_alerts(

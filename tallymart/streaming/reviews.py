@@ -2,54 +2,86 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from tallymart.functions.times import DAY, SECOND, day_of, elapsed, interval
+from tallymart.functions.times import DAY, SECOND, elapsed
+from tallymart.operators.joins import lookup, stack
+from tallymart.operators.sizing import narrowed
+from tallymart.session import materialize
 from tallymart.sources.extracts import Extracts
+from tallymart.sources.keyed import DELETED, KeyedTable
+from tallymart.sources.schemas import DOUBLE, STRING, TIME, columns
 from tallymart.sources.warehouse import Warehouse
-from tallymart.streaming.job import EVENT_TIME, AppendJob
+from tallymart.streaming.job import LiveJob, each_batch
+from tallymart.streaming.touched import TouchedHours
+
+_REVIEW = {
+    "created_at": TIME,
+    "review_id": STRING,
+    "message_id": STRING,
+    "rating": STRING,
+    "category": STRING,
+}
+_MATCHES = columns(**_REVIEW, model_id=STRING, delay_seconds=DOUBLE)
+
 
+def with_answers(reviews: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add the `model_id` of each review's message and the `delay_seconds` since it, or nulls."""
+    answers = messages.withColumnRenamed("created_at", "answered_at")
+    delay = elapsed("answered_at", "created_at", SECOND)
+    return lookup(reviews, answers, "message_id").withColumn("delay_seconds", delay)
 
-class ReviewMatches(AppendJob):
+
+class ReviewMatches(LiveJob):
     """Stores each review given within a day of its message, whichever of the two arrives first.
 
-    The message's date is part of the join key, and a review is offered under its own date and the
-    one before. So no task gets more than two days' reviews of a much-reviewed answer.
+    The stream holds no state. Messages, reviews still waiting for theirs, and matches are kept in
+    tables ordered by time, of which a micro-batch reads the days around its own rows. The reviews
+    of a much-reviewed answer are spread over many tasks.
     """
 
     name = "review_matches"
 
-    def rows(self) -> DataFrame:
-        names = {"id": "answer_id", "day": "answered_on", "created_at": "answered_at"}
-        messages = self._dated_once("chat_messages", "model_id")
-        messages = messages.withColumnsRenamed(names | {EVENT_TIME: "answer_event"})
-        reviews = self._dated_once("message_reviews", "message_id", "rating", "category")
-        reviews = reviews.withColumn("day", F.explode(F.array("day", F.date_sub("day", 1))))
-        delay = elapsed("answered_at", "created_at", SECOND)
-        matches = (
-            (F.col("message_id") == F.col("answer_id"))
-            & (F.col("day") == F.col("answered_on"))
-            & delay.between(0, DAY / SECOND)
-        )
-        if self.redelivery_horizon:
-            # This rules out no match, but is the form from which Spark can expire state.
-            answered, reach = F.col("answer_event"), interval(DAY + self.redelivery_horizon)
-            matches &= F.col(EVENT_TIME).between(answered - reach, answered + reach)
-        return reviews.join(messages, matches).select(
-            F.col("id").alias("review_id"),
-            "message_id",
-            "model_id",
-            "rating",
-            "category",
-            delay.alias("delay_seconds"),
-        )
-
-    def _dated_once(self, table: str, *columns: str) -> DataFrame:
-        dated = self.feed.stream(table).dropna(subset="created_at")
-        dated = dated.select("id", day_of("created_at").alias("day"), "created_at", *columns)
-        # With the day in this key too, the messages need no second shuffle for the join.
-        return self.first_deliveries(dated, ["id", "day"], "created_at")
+    def writer(self) -> DataStreamWriter:
+        self._reviews("waiting_reviews").create(columns(**_REVIEW))
+        self._reviews(self.name).create(_MATCHES)
+        messages = self.feed.stream("chat_messages").withColumnRenamed("id", "message_id")
+        reviews = self.feed.stream("message_reviews").withColumnRenamed("id", "review_id")
+        both = stack([reviews[list(_REVIEW)], messages[["created_at", "message_id", "model_id"]]])
+        return each_batch(both.dropna(subset=["created_at", "message_id"]), self._match)
+
+    def result(self) -> DataFrame:
+        shown = ("review_id", "message_id", "model_id", "rating", "category", "delay_seconds")
+        return self._reviews(self.name).table.read().select(*shown)
+
+    def _reviews(self, name: str) -> KeyedTable:
+        return self.keyed_table(name, "created_at", "message_id", "review_id")
+
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
+        """Every step can be repeated, and a review stops waiting only after its match is stored."""
+        arrived, is_review = materialize(batch.distinct()), F.isnotnull("review_id")
+        if not (touched := TouchedHours.of(arrived, "created_at")):
+            return
+        messages = self.keyed_table("dated_messages", "created_at", "message_id")
+        waiting, matches = self._reviews("waiting_reviews"), self._reviews(self.name)
+        messages.upsert(arrived.where(~is_review).select(*messages.keys, "model_id"))
+
+        near = touched.contain("created_at", before=DAY, after=DAY)
+        concerned = partial(narrowed, wanted=arrived.select("message_id"))
+        reviews = stack([arrived.where(is_review)[list(_REVIEW)], waiting.read(near, concerned)])
+        judged = materialize(with_answers(reviews.distinct(), messages.read(near, concerned)))
+
+        in_time = judged.where(F.col("delay_seconds").between(0, DAY / SECOND))
+        known = concerned(matches.table.read().where(near))
+        matches.upsert(in_time.join(known, "review_id", "anti").select(_MATCHES.names))
+        has_message = F.isnotnull("delay_seconds")
+        ended = waiting.read(near, concerned).join(judged.where(has_message), "review_id", "semi")
+        left = judged.where(~has_message)[list(_REVIEW)].withColumn(DELETED, F.lit(False))
+        waiting.upsert(stack([left, ended.withColumn(DELETED, F.lit(True))]))
 
 
 def stream_review_match(

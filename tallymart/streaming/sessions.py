@@ -14,8 +14,9 @@ from tallymart.functions.usage import total_tokens
 from tallymart.operators.intervals import number_islands
 from tallymart.operators.joins import stack
 from tallymart.operators.ordered import Ordered
-from tallymart.plans.facts import owned_messages
-from tallymart.session import cached
+from tallymart.operators.sizing import broadcast_if_small
+from tallymart.plans.facts import conversations_of, owned_messages
+from tallymart.session import cached, materialize
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.keyed import DELETED, KeyedTable
 from tallymart.sources.schemas import BIGINT, STRING, TIME, columns
@@ -44,7 +45,7 @@ class UserSessions(LiveJob):
         self._table().create(SESSIONS)
         dated = self.feed.stream("chat_messages").dropna(subset=["conversation_id", "created_at"])
         usage = dated.select("id", "conversation_id", "created_at", total_tokens().alias("tokens"))
-        return each_batch(self.first_deliveries(usage, ["id"], "created_at"), self._absorb)
+        return each_batch(self.first_deliveries(usage, "id"), self._absorb)
 
     def result(self) -> DataFrame:
         return self._table().read()
@@ -59,11 +60,18 @@ class UserSessions(LiveJob):
             earliest = messages.agg(F.min("created_at").cast("string")).first()[0]
             if earliest is None or sessions.table.mark("batch") == batch_id:
                 return
-            pieces = self._pieces(owned_messages(messages, self.feed.read("chat_conversations")))
-            reach = F.lit(earliest).cast(TIME) - interval(self.gap)
-            stored = sessions.read(F.col("session_end") >= reach, pieces.select("user_id"))
-            stored = stored.withColumn("stored_end", F.col("session_end"))
-            sessions.upsert(self._merge(stack([pieces, stored])), marks={"batch": batch_id})
+            threads = conversations_of(messages, self.feed.read("chat_conversations"))
+            pieces = materialize(self._pieces(owned_messages(messages, threads)))
+
+        # Each user's stored sessions matter only from just before their own earliest new message.
+        own_reach = (F.min("session_start") - interval(self.gap)).alias("reach")
+        reaches = broadcast_if_small(pieces.groupBy("user_id").agg(own_reach))
+        stored = sessions.read(
+            F.col("session_end") >= F.lit(earliest).cast(TIME) - interval(self.gap),
+            lambda rows: rows.join(reaches, "user_id").where("session_end >= reach"),
+        )
+        stored = stored.withColumn("stored_end", F.col("session_end"))
+        sessions.upsert(self._merge(stack([pieces, stored])), marks={"batch": batch_id})
 
     def _pieces(self, messages: DataFrame) -> DataFrame:
         """Sum messages per user and `gap`-long slot, within which they must share a session.

@@ -8,16 +8,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallymart.functions.amounts import TOTAL_COST, bulk_cost
 from tallymart.functions.times import HOUR, floor_time
-from tallymart.operators.joins import join_versions
+from tallymart.operators.joins import join_versions, stack
 from tallymart.operators.latest import latest_per_key
+from tallymart.operators.sizing import broadcast_if_small
 from tallymart.plans.dimensions import PRICES, build_dim_models
 from tallymart.plans.facts import TOKEN_COLUMNS
+from tallymart.session import materialize
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.keyed import DELETED, KeyedTable
-from tallymart.sources.schemas import BIGINT, STRING, TIME, columns
-from tallymart.sources.warehouse import MART, Warehouse
-from tallymart.streaming.job import LiveJob, each_batch
-from tallymart.streaming.touched import upsert_noting_hours
+from tallymart.sources.schemas import BIGINT, INT, STRING, TIME, columns
+from tallymart.sources.warehouse import LIVE, MART, Warehouse
+from tallymart.streaming.job import RefreshingJob
+from tallymart.streaming.touched import TouchedHours
 
 HOURLY_SPEND = columns(
     hour_start=TIME,
@@ -27,12 +29,13 @@ HOURLY_SPEND = columns(
     token_cost=TOTAL_COST,
 )
 
+_SUMS = ("messages", *TOKEN_COLUMNS)
+_HOURLY_USAGE = columns(hour_start=TIME, model_id=STRING, **dict.fromkeys(_SUMS, BIGINT))
+_FILED = columns(id=STRING, model_id=STRING, **dict.fromkeys(TOKEN_COLUMNS, INT), hour_start=TIME)
 
-def hourly_spend(messages: DataFrame, dim_models: DataFrame) -> DataFrame:
-    """Cost per `hour_start` and model, at the last-opened version that covers the hour's day."""
-    usage = messages.groupBy("hour_start", "model_id").agg(
-        F.count("*").alias("messages"), *[F.sum(name).alias(name) for name in TOKEN_COLUMNS]
-    )
+
+def hourly_spend(usage: DataFrame, dim_models: DataFrame) -> DataFrame:
+    """Price token sums per `hour_start` and model, at the last-opened version that has the day."""
     matches = join_versions(usage, dim_models, key="model_id", at="hour_start", whole_day=True)
     prompts, completions = map(bulk_cost, TOKEN_COLUMNS, PRICES)
     return latest_per_key(matches, ["hour_start", "model_id"], ["model_sk"]).select(
@@ -44,12 +47,13 @@ def hourly_spend(messages: DataFrame, dim_models: DataFrame) -> DataFrame:
     )
 
 
-class TokenSpend(LiveJob):
-    """Keeps the hourly spend per model, following corrections and deletes of messages.
+class TokenSpend(RefreshingJob):
+    """Keeps the hourly spend per model, following corrections, deletes and changes of price.
 
     For each message the stream remembers its latest change and the hours that it has ever been
     dated in. A change files the message under its present hour and strikes it from the others, and
-    only those hours are priced again.
+    the difference is added to token sums per hour and model. Spend is priced from those sums: the
+    changed ones after a micro-batch, and all of them, a row per hour and model, when prices change.
 
     Prices come from the warehouse's model dimension or, while there is none, from the snapshots.
     """
@@ -57,7 +61,9 @@ class TokenSpend(LiveJob):
     name = "token_spend"
 
     def writer(self) -> DataStreamWriter:
-        self._spend().create(HOURLY_SPEND)
+        self._filed().create(_FILED)
+        self._hourly("token_usage").create(_HOURLY_USAGE)
+        self._hourly(self.name).create(HOURLY_SPEND)
         hour = F.when(F.col("op") != "delete", floor_time("created_at", HOUR))
         latest = F.max(F.struct("lsn", hour.alias("hour"), "model_id", *TOKEN_COLUMNS))
         filings = (
@@ -67,26 +73,56 @@ class TokenSpend(LiveJob):
             .select("id", "latest.*", F.explode("hours").alias("hour_start"))
             .withColumn(DELETED, ~F.col("hour_start").eqNullSafe(F.col("hour")))
         )
-        return each_batch(filings.drop("lsn", "hour"), self._reprice)
+        return self.settling(filings.drop("lsn", "hour"), self._absorb)
 
     def result(self) -> DataFrame:
-        return self._spend().read()
-
-    def _spend(self) -> KeyedTable:
-        return self.keyed_table(self.name, "hour_start", "model_id")
-
-    def _dim_models(self) -> DataFrame:
-        stored = self.warehouse.table(MART, "dim_models")
-        if stored.exists():
-            return stored.read()
-        return build_dim_models(self.feed.read("model_snapshots"))
-
-    def _reprice(self, filings: DataFrame, batch_id: int) -> None:
-        messages = self.keyed_table("messages_by_hour", "hour_start", "id")
-        if touched := upsert_noting_hours(messages, filings, "hour_start"):
-            hours = touched.contain("hour_start")
-            spend = hourly_spend(messages.read(hours), self._dim_models())
-            self._spend().replace_where(hours, spend)
+        return self._hourly(self.name).read()
+
+    def settle(self) -> None:
+        spend, (checksum, prices) = self._hourly(self.name), self._prices()
+        if spend.table.mark("prices") != checksum:
+            repriced = hourly_spend(self._hourly("token_usage").read(), prices)
+            spend.upsert(repriced, marks={"prices": checksum})
+
+    def _filed(self) -> KeyedTable:
+        return self.keyed_table("messages_by_hour", "hour_start", "id")
+
+    def _hourly(self, name: str) -> KeyedTable:
+        return self.keyed_table(name, "hour_start", "model_id")
+
+    def _prices(self) -> tuple[str, DataFrame]:
+        """A checksum of the prices' source, and their versions, built anew only when it moves."""
+        mart, kept = self.warehouse.table(MART, "dim_models"), self.warehouse.table(LIVE, "prices")
+        source = mart.read() if mart.exists() else self.feed.read("model_snapshots")
+        checksum = str(source.agg(F.sum(F.xxhash64("*").cast("decimal(38)"))).first()[0])
+        if kept.mark("checksum") != checksum:
+            versions = source if mart.exists() else build_dim_models(source)
+            kept.replace(versions, marks={"checksum": checksum})
+        return checksum, kept.read()
+
+    def _absorb(self, batch: DataFrame, batch_id: int) -> None:
+        filings, usage = materialize(batch), self._hourly("token_usage")
+        if not (touched := TouchedHours.of(filings, "hour_start")):
+            return
+        hours = touched.contain("hour_start")
+        # Differences must be added exactly once. The other two writes can be repeated.
+        if usage.table.mark("batch") != batch_id:
+            keys = broadcast_if_small(filings.select("hour_start", "id"))
+            before = self._filed().read(hours, lambda rows: rows.join(keys, keys.columns, "semi"))
+            terms = [usage.read(hours), _counted(before, -1), _counted(filings[~F.col(DELETED)], 1)]
+            sums = (F.zeroifnull(F.sum(name)).alias(name) for name in _SUMS)
+            totals = stack(terms).groupBy(*usage.keys).agg(*sums)
+            is_empty = F.col("messages") == 0
+            usage.upsert(totals.withColumn(DELETED, is_empty), marks={"batch": batch_id})
+        self._filed().upsert(filings)
+        spend = hourly_spend(usage.read(hours), self._prices()[1])
+        self._hourly(self.name).replace_where(hours, spend)
+
+
+def _counted(messages: DataFrame, sign: int) -> DataFrame:
+    """What messages add to the hourly sums, or take from them."""
+    tokens = ((F.col(name).cast("long") * sign).alias(name) for name in TOKEN_COLUMNS)
+    return messages.select("hour_start", "model_id", F.lit(sign).alias("messages"), *tokens)
 
 
 def stream_token_spend(

@@ -14,15 +14,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymart.functions.times import DAY, HOUR, MINUTE, SECOND, floor_time, instant, utc_now
+from tallymart.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    as_utc,
+    floor_time,
+    instant,
+    utc_now,
+)
 from tallymart.functions.usage import is_paid_plan
 from tallymart.operators.joins import listing, stack
-from tallymart.periods import PERIOD_CLOSE
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.schemas import BIGINT, STRING, TIME, columns
 from tallymart.sources.tables import Table
 from tallymart.sources.warehouse import LIVE
-from tallymart.streaming.job import Feed, LiveJob, each_batch
+from tallymart.streaming.job import Feed, LiveJob, RefreshingJob, each_batch
 
 
 def recent(
@@ -84,36 +92,46 @@ def dashboard(spark: SparkSession, source_dir: str, as_of: datetime | None = Non
     return count_tiles(Extracts(spark, source_dir), as_of)
 
 
-def tile_recent_messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Messages in the last five minutes of the reporting period."""
-    return MESSAGES.count(Extracts(spark, source_dir).read(MESSAGES.table), as_of=PERIOD_CLOSE)
+def tile_recent_messages(
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None
+) -> DataFrame:
+    """Messages in the five minutes before `as_of`, by default the current time."""
+    return MESSAGES.count(Extracts(spark, source_dir).read(MESSAGES.table), as_of)
 
 
-def tile_recent_errors(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Failed messages in the last five minutes of the reporting period."""
-    return ERRORS.count(Extracts(spark, source_dir).read(ERRORS.table), as_of=PERIOD_CLOSE)
+def tile_recent_errors(
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None
+) -> DataFrame:
+    """Failed messages in the five minutes before `as_of`, by default the current time."""
+    return ERRORS.count(Extracts(spark, source_dir).read(ERRORS.table), as_of)
 
 
-def tile_new_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Registrations in the last hour of the reporting period."""
-    return NEW_USERS.count(Extracts(spark, source_dir).read(NEW_USERS.table), as_of=PERIOD_CLOSE)
+def tile_new_users(
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None
+) -> DataFrame:
+    """Registrations in the hour before `as_of`, by default the current time."""
+    return NEW_USERS.count(Extracts(spark, source_dir).read(NEW_USERS.table), as_of)
 
 
-def tile_paid_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Paid subscriptions started in the last hour of the reporting period."""
-    changes = Extracts(spark, source_dir).read(PAID_STARTS.table)
-    return PAID_STARTS.count(changes, as_of=PERIOD_CLOSE)
+def tile_paid_subscriptions(
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None
+) -> DataFrame:
+    """Paid subscriptions started in the hour before `as_of`, by default the current time."""
+    return PAID_STARTS.count(Extracts(spark, source_dir).read(PAID_STARTS.table), as_of)
 
 
-def tile_user_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Registrations per instant in the last day of the reporting period."""
-    return registration_trend(Extracts(spark, source_dir).read("app_users"), as_of=PERIOD_CLOSE)
+def tile_user_trend(
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None
+) -> DataFrame:
+    """Registrations per instant in the day before `as_of`, by default the current time."""
+    return registration_trend(Extracts(spark, source_dir).read("app_users"), as_of)
 
 
-def tile_user_trend_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Registrations per hour in the last day of the reporting period."""
-    users = Extracts(spark, source_dir).read("app_users")
-    return registration_trend(users, as_of=PERIOD_CLOSE, step=HOUR)
+def tile_user_trend_hourly(
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None
+) -> DataFrame:
+    """Registrations per hour in the day before `as_of`, by default the current time."""
+    return registration_trend(Extracts(spark, source_dir).read("app_users"), as_of, step=HOUR)
 
 
 @dataclass
@@ -180,3 +198,45 @@ class LiveDashboard(LiveJob):
             merged = both.groupBy("tile", "second").agg(F.sum("total").alias("total"))
             self._seconds().replace(merged, marks={"batch": batch_id})
         self._tiles().replace(self._count(window_start))
+
+
+@dataclass
+class LiveUserTrend(RefreshingJob):
+    """Keeps the registrations of the last 24 hours, per instant, as rows arrive and time passes.
+
+    The `clock` is read at every refresh, and the trend never follows it backwards.
+    """
+
+    name = "user_trend"
+
+    clock: Callable[[], datetime] = utc_now
+
+    def writer(self) -> DataStreamWriter:
+        self._trend().create(columns(as_of=TIME, created_at=TIME, total_users=BIGINT))
+        return self.settling(self.feed.stream("app_users").select("created_at"), self._absorb)
+
+    def result(self) -> DataFrame:
+        return self._trend().read()
+
+    def settle(self) -> None:
+        if self._trend().mark("as_of") != self._now().isoformat():
+            self._store([])
+
+    def _trend(self) -> Table:
+        return self.warehouse.table(LIVE, self.name)
+
+    def _now(self) -> datetime:
+        reached = self._trend().mark("as_of")
+        return max(as_utc(self.clock()), datetime.fromisoformat(reached or "0001-01-02"))
+
+    def _absorb(self, users: DataFrame, batch_id: int) -> None:
+        if self._trend().mark("batch") != batch_id:
+            self._store([users.withColumn("total_users", F.lit(1))], batch=batch_id)
+
+    def _store(self, arrived: list[DataFrame], **marks: int) -> None:
+        as_of = self._now()
+        points = recent(stack([self.result(), *arrived]), "created_at", DAY, as_of)
+        trend = points.groupBy(instant(as_of).alias("as_of"), "created_at").agg(
+            F.sum("total_users").alias("total_users")
+        )
+        self._trend().replace(trend, marks={"as_of": as_of.isoformat(), **marks})

@@ -14,6 +14,11 @@ from tallymart.functions.times import EPOCH, HOUR, MICROSECOND, elapsed, floor_t
 from tallymart.sources.keyed import KeyedTable
 
 
+def _hours(time: str) -> Column:
+    hour = elapsed(instant(EPOCH), floor_time(F.col(time).cast("timestamp_ntz"), HOUR), HOUR)
+    return F.collect_set(hour.cast("long"))
+
+
 @dataclass(frozen=True)
 class TouchedHours:
     """Half-open periods that together cover some hours. False when there are none.
@@ -34,6 +39,11 @@ class TouchedHours:
         edges = [hours[0], *(edge for gap in sorted(widest) for edge in gap), hours[-1] + 1]
         return cls(tuple(zip(edges[::2], edges[1::2])))
 
+    @classmethod
+    def of(cls, rows: DataFrame, time: str) -> TouchedHours:
+        """Cover the hours in which the rows' `time` falls."""
+        return cls.covering(rows.agg(_hours(time)).first()[0])
+
     def __bool__(self) -> bool:
         return bool(self.periods)
 
@@ -55,6 +65,5 @@ class TouchedHours:
 def upsert_noting_hours(table: KeyedTable, rows: DataFrame, time: str) -> TouchedHours:
     """Upsert `rows` and, in the same pass, note the hours in which their `time` falls."""
     seen = Observation()
-    hour = elapsed(instant(EPOCH), floor_time(F.col(time).cast("timestamp_ntz"), HOUR), HOUR)
-    table.upsert(rows.observe(seen, F.collect_set(hour.cast("long")).alias("hours")))
+    table.upsert(rows.observe(seen, _hours(time).alias("hours")))
     return TouchedHours.covering(seen.get["hours"])

@@ -109,7 +109,7 @@ class SignupTrend(TotalsJob):
         users = self.feed.stream("app_users").select("created_at")
         changes = self.feed.stream("subscription_changes")
         paid = changes.where((F.col("op") == "insert") & is_paid_plan())
-        starts = self.first_deliveries(paid.select("lsn", "committed_at", "start_time"))
+        starts = self.first_deliveries(paid.select("lsn", "start_time"))
         return (
             stack([users, starts.select("start_time")])
             .dropna(how="all")

@@ -7,7 +7,7 @@ import pytest
 
 from tallymart import cli
 from tallymart.functions.times import MINUTE
-from tallymart.plans.loads import dimension_versions
+from tallymart.plans.loads import dimension_versions, source_versions
 from tallymart.sources.warehouse import LIVE, MART
 from tests.support import assert_same, at, defined, run_sql
 
@@ -43,6 +43,7 @@ def test_old_dimensions_are_unused_only_once_the_facts_are_reloaded(run, spark,
 
     def load_facts():
         marks = {"dimension_versions": dimension_versions(warehouse)}
+        marks["source_versions"] = source_versions(warehouse)
         warehouse.table(MART, "fact_messages").replace(spark.range(1), marks=marks)
 
     warehouse.table(MART, "dim_users").replace(spark.range(1))
@@ -60,13 +61,14 @@ def test_sql_sees_the_mart(run, loaded_warehouse, capsys):
 
 def test_several_streams_catch_up_together(run, awkward_dir, warehouse):
     places = ("--extracts", awkward_dir, "--warehouse", warehouse.root)
-    assert run("stream", "throughput", "error_alerts", *places, "--redelivery-horizon", "90d") == 0
+    assert run("stream", "throughput", "error_alerts", *places) == 0
     assert warehouse.table_names(LIVE) == ["error_alerts", "throughput"]
 
 
 def test_a_stream_waits_for_the_landing_that_it_follows(run, awkward_dir, warehouse, tmp_path):
     place, output = ("--warehouse", warehouse.root), tmp_path / "changes"
-    run("stream", "unique_changes", "events", "--from-landed", "--extracts", awkward_dir, *place)
+    jobs = ("unique_changes", "typed_events")
+    run("stream", *jobs, "--from-landed", "--extracts", awkward_dir, *place)
     run("sql", "SELECT lsn FROM live_unique_changes", "--output", output, *place)
     fed = "SELECT DISTINCT lsn FROM change_feed WHERE source_table = 'messages'"
     assert_same(pq.read_table(output), run_sql(awkward_dir, fed))

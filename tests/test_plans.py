@@ -7,11 +7,15 @@ import re
 import pytest
 
 from tallymart.operators.sizing import BROADCAST_ROWS, SMALL_INPUT_BYTES, broadcast_if_small
+from tallymart.plans.changes import merge_message_changes
 from tallymart.plans.layers import open_layers
 from tallymart.plans.loads import staged_facts
+from tallymart.quality.scorecard import quality_scorecard
 from tallymart.quality.source_checks import check_context_window
 from tallymart.reports import conversations, cost, engagement, subscriptions
+from tallymart.reports.errors import error_incidents
 from tallymart.sources.warehouse import Warehouse
+from tallymart.streaming.events import feed_dashboard
 from tallymart.streaming.tiles import tile_recent_errors
 from tests.support import session_with
 
@@ -73,3 +77,18 @@ def test_a_broadcast_depends_on_the_count(spark, plan_of, rows, is_broadcast):
     session = session_with(spark, limits | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     joined = session.range(100).join(broadcast_if_small(session.range(rows)), "id")
     assert ("BroadcastExchange" in plan_of(joined)) == is_broadcast
+
+
+def test_merged_messages_are_read_by_a_plain_scan(spark, awkward_dir, plan_of):
+    assert not re.search("Exchange|Aggregate", plan_of(merge_message_changes(spark, awkward_dir)))
+
+
+@pytest.mark.parametrize("job", [error_incidents, quality_scorecard])
+def test_what_follows_the_one_pass_over_messages_does_not_read_them(spark, empty_dir, plan_of, job):
+    assert "chat_messages.parquet" not in plan_of(job(spark, empty_dir))
+
+
+def test_the_feed_dashboard_prunes_by_date_and_parses_nothing(spark, awkward_dir, plan_of):
+    plan = plan_of(feed_dashboard(spark, awkward_dir))
+    assert re.search(r"PartitionFilters: .*event_date#\d+ >=", plan)
+    assert "GreaterThanOrEqual(created_at," in plan and "json" not in plan

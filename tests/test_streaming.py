@@ -4,22 +4,36 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallymart.functions.times import DAY, HOUR, MICROSECOND, MINUTE, utc_now
+from tallymart.functions.times import DAY, HOUR, MICROSECOND, MINUTE, instant, utc_now
+from tallymart.operators.sizing import SMALL_INPUT_BYTES
 from tallymart.periods import PERIOD_CLOSE
 from tallymart.sources.extracts import Extracts
-from tallymart.sources.tables import Table
 from tallymart.sources.warehouse import Warehouse
 from tallymart.streaming import alerts, landing, quotas, reviews, sessions, spend, tiles, traffic
-from tallymart.streaming.events import LandedEvents
+from tallymart.streaming.events import LandedEvents, TypedEvents
+from tallymart.streaming.evolving import EvolvingEvents
+from tallymart.streaming.notices import TEAMS
 from tallymart.streaming.touched import TouchedHours
 from tests.awkward import awkward_tables
-from tests.support import assert_same, at, defined, deliver, rows_of, run_ahead, session_with
+from tests.support import (
+    CrashingWarehouse,
+    assert_same,
+    at,
+    defined,
+    deliver,
+    largest_task_share,
+    rows_of,
+    run_ahead,
+    session_with,
+    shuffled_bytes,
+)
 
 NOON = at("2026-06-01 12:00")
 
@@ -27,9 +41,9 @@ NOON = at("2026-06-01 12:00")
 APPENDING = {
     "landed_events": landing.FeedLanding,
     "unique_changes": landing.UniqueChanges,
-    "review_matches": reviews.ReviewMatches,
 }
 UPDATING = {
+    "review_matches": reviews.ReviewMatches,
     "current_subscriptions": landing.CurrentSubscriptions,
     "dashboard_tiles": partial(tiles.LiveDashboard, as_of=PERIOD_CLOSE),
     "error_alerts": alerts.ErrorAlerts,
@@ -45,24 +59,6 @@ UPDATING = {
 FIXED_TABLES = ("chat_conversations", "user_subscriptions", "subscription_plans", "model_snapshots")
 
 
-class CrashingTable(Table):
-    def replace(self, rows, **options):
-        super().replace(rows, **options)
-        raise OSError("lost after the write")
-
-
-class CrashingWarehouse(Warehouse):
-    """Fails just after rows reach one table, so that their micro-batch has to be run again."""
-
-    def __init__(self, warehouse, name):
-        super().__init__(warehouse.spark, warehouse.root)
-        self.name = name
-
-    def table(self, schema, name):
-        table = super().table(schema, name)
-        return CrashingTable(self.spark, table.path) if name == self.name else table
-
-
 @pytest.fixture(scope="module")
 def restarted(request, spark, tmp_path_factory):
     tables, root = awkward_tables(seed=4), tmp_path_factory.mktemp("restarts")
@@ -215,22 +211,15 @@ def test_a_storm_of_redeliveries_is_thinned_out_before_the_shuffle(live):
     assert job.result().count() == 50
 
 
-def test_a_horizon_lets_old_keys_be_forgotten(live):
-    job = live.job(traffic.Throughput, redelivery_horizon=DAY)
-    live.after(job, message_changes=inserts(range(5)))
-    # A key is kept for one horizon past its own time, and the watermark trails by another.
-    later = NOON + 2 * DAY + HOUR
-    deliver(live.inbox, message_changes=inserts(range(5)) + inserts([9], later))
-    query = job.start()
-    query.awaitTermination()
-    states = [state for batch in query.recentProgress for state in batch["stateOperators"]]
-    assert sum(state["numRowsRemoved"] for state in states) == 5
+def test_a_first_delivery_counts_however_late_it_comes(live):
+    job, later = live.job(traffic.Throughput), NOON + 900 * DAY
+    live.after(job, message_changes=inserts([0]) + inserts([9], later))
     counts = [row[:2] for row in live.after(job, message_changes=inserts(range(5)))]
     assert counts == [(NOON, 5), (later, 1)]
 
 
 def test_a_row_from_a_wrong_clock_does_not_make_all_others_late(live):
-    job, now = live.job(sessions.UserSessions, redelivery_horizon=DAY), utc_now()
+    job, now = live.job(sessions.UserSessions), utc_now()
     deliver(live.inbox, chat_conversations=[{"id": "c", "user_id": "u", "created_at": now}])
     messages = [
         {"id": name, "conversation_id": "c", "created_at": sent}
@@ -241,8 +230,8 @@ def test_a_row_from_a_wrong_clock_does_not_make_all_others_late(live):
     assert [session[3] for session in found] == [2, 1]
 
 
-def test_reviews_within_the_horizon_still_match(live):
-    job = live.job(reviews.ReviewMatches, redelivery_horizon=3 * DAY)
+def test_reviews_wait_for_their_message(live):
+    job = live.job(reviews.ReviewMatches)
     given = [
         {"id": name, "message_id": "m", "created_at": NOON + delay}
         for name, delay in {"in time": DAY, "late": DAY + MICROSECOND, "early": -MINUTE}.items()
@@ -257,7 +246,7 @@ def test_jobs_can_follow_the_landed_feed_as_its_fields_change(live):
         payload = f'{{"id":"m{lsn}","created_at":"{NOON.isoformat()}Z"{more}}}'
         return inserts([lsn], source_table="messages", payload=payload)
 
-    lander, fields = live.job(landing.FeedLanding), live.job(landing.FeedFields)
+    lander, fields = live.job(TypedEvents), live.job(landing.FeedFields)
     throughput = traffic.Throughput(LandedEvents(lander), live.warehouse)
     lander.catch_up()
     follower = throughput.start(every="100 milliseconds")
@@ -274,7 +263,108 @@ def test_jobs_can_follow_the_landed_feed_as_its_fields_change(live):
         ("id", "string", 2),
         ("is_error", "boolean", 1),
     ]
-    assert (lander.event_table("messages").count(), lander.event_table("users").count()) == (3, 0)
+    raw = live.job(landing.FeedLanding)
+    raw.catch_up()
+    assert (raw.event_table("messages").count(), raw.event_table("users").count()) == (3, 0)
+
+
+def test_fields_become_columns_as_they_appear_whatever_their_names_and_types(live):
+    def land(lsn, payload):
+        twice = inserts([lsn, lsn], source_table="users", payload=payload)
+        return live.after(job, change_feed=twice)
+
+    job = live.job(EvolvingEvents)
+    land(1, '{"n": 7, "mixed": 1, "unset": null}')
+    land(2, '{"n":')
+    cells = land(3, '{"n": 8, "N": true, "mixed": 1.50, "lsn": "x", "a.`b": [1, {"c": "\'"}]}')
+    events = job.event_table("users").drop("op", "committed_at")
+    assert events.dtypes[1:4] == [("mixed", "string"), ("n", "bigint"), ("unset", "string")]
+    assert rows_of(events) == [
+        (1, "1", 7, None, None, None, None),
+        (3, "1.50", 8, None, True, '[1, {"c": "\'"}]', "x"),
+    ]
+    assert [cell[2] for cell in cells if cell[1] == 3] == ["N", "a.`b", "lsn", "mixed", "n"]
+    assert rows_of(job.side_table().select("lsn", "payload")) == [(2, '{"n":')]
+
+
+def test_spend_is_the_same_whether_a_price_comes_before_or_after_its_messages(live):
+    def snapshot(day, price):
+        prices = {"prompt_price_per_1k": Decimal(price), "completion_price_per_1k": Decimal(0)}
+        return [prices | {"id": "m", "snapshot_date": day.date(), "updated_at": day}]
+
+    job, sent = live.job(spend.TokenSpend), inserts([1], model_id="m", prompt_tokens=2000)
+    first = live.after(job, message_changes=sent, model_snapshots=snapshot(NOON - DAY, 1))
+    assert first == [(NOON, "m", 1, 0, 2)]
+    assert live.after(job, model_snapshots=snapshot(NOON, 5)) == [(NOON, "m", 1, 0, 10)]
+    assert_same(job.result(), defined(job.feed.folder, "hourly_spend"))
+
+
+def test_a_notice_is_offered_until_it_is_accepted_and_never_after(live):
+    offers = []
+
+    def receive(notices):
+        offers.append(rows_of(notices))
+        if len(offers) == 1:
+            raise ConnectionError
+
+    for errors in (range(101), (), range(150), ()):
+        job = live.job(alerts.ErrorAlerts, notify=receive)
+        live.after(job, **({"message_changes": inserts(errors, is_error=True)} if errors else {}))
+    refused, accepted = offers
+    assert refused == accepted and job.outbox().pending().isEmpty()
+    assert sorted(notice[4:] for notice in accepted) == [(team, 100, 101) for team in TEAMS]
+
+
+def test_the_trend_of_a_running_job_moves_with_the_clock_while_nothing_arrives(live, monkeypatch):
+    monkeypatch.setattr("tallymart.streaming.job.REFRESH_SECONDS", 0.1)
+    times = [NOON]
+    job = live.job(tiles.LiveUserTrend, clock=lambda: times[-1])
+    live.after(job, app_users=[{"id": str(n), "created_at": NOON - n * DAY} for n in (0, 1, 2)])
+    assert rows_of(job.result()) == [(NOON, NOON - DAY, 1), (NOON, NOON, 1)]
+    query, deadline = job.start(every="1 hour"), utc_now() + 2 * MINUTE
+    times.append(NOON + HOUR)
+    while job.result().count() == 2 and utc_now() < deadline:
+        query.awaitTermination(0.2)
+    query.stop()
+    times.append(NOON)
+    job.refresh()
+    assert rows_of(job.result()) == [(NOON + HOUR, NOON, 1)]
+
+
+def test_one_day_s_reviews_of_one_answer_are_spread_over_tasks(large):
+    large.conf.set("spark.sql.adaptive.enabled", "false")
+    large.conf.set("spark.sql.shuffle.partitions", "16")
+    rows = large.range(30_000).withColumn("created_at", instant(NOON))
+    messages = rows.selectExpr("string(id) AS message_id", "created_at")
+    given = rows.selectExpr("id", "string(if(id % 3 = 0, 0, id)) AS message_id", "created_at")
+    assert largest_task_share(reviews.with_answers(given, messages)) < 0.12
+
+
+@pytest.mark.parametrize("kind", [sessions.UserSessions, quotas.QuotaAlerts])
+def test_a_small_batch_shuffles_as_much_on_ten_times_the_history(spark, tmp_path, kind):
+    counted_only = {SMALL_INPUT_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    session = session_with(spark, counted_only)
+
+    def messages(count, sent):
+        named = {"created_at": sent, "prompt_tokens": 6}
+        return [named | {"id": f"{sent} {n}", "conversation_id": str(n)} for n in range(count)]
+
+    def shuffled_by_batch(users):
+        owned = [{"id": str(n), "user_id": str(n), "plan_id": "p"} for n in range(users)]
+        inbox = tmp_path / str(users)
+        job = kind(Extracts(session, str(inbox)), Warehouse(session))
+        deliver(
+            inbox,
+            chat_conversations=[row | {"created_at": NOON} for row in owned],
+            user_subscriptions=owned,
+            subscription_plans=[{"id": "p", "monthly_token_limit": 10}],
+            chat_messages=messages(users, NOON),
+        )
+        job.catch_up()
+        deliver(inbox, chat_messages=messages(100, NOON + MINUTE))
+        return shuffled_bytes(spark, job.catch_up, tmp_path / f"events-{users}")
+
+    assert 0 < shuffled_by_batch(20_000) < 1.3 * shuffled_by_batch(2_000)
 
 
 def test_without_as_of_the_dashboard_looks_back_from_now(spark, live, monkeypatch):
