@@ -1,7 +1,7 @@
 """From raw documents to token ids for training, in five stages.
 
-`sf_dir` is a corpus folder with the Parquet tables `documents`, `labels` and `benchmark`. Each stage
-takes what the one before it kept, and all but the last return the columns of the documents.
+`sf_dir` is a corpus folder with the Parquet tables `documents`, `labels` and `benchmark`. Each
+stage takes what the one before it kept, and all but the last return the columns of the documents.
 """
 
 from __future__ import annotations
