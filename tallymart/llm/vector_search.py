@@ -63,7 +63,8 @@ class ApproximationFile:
         rows, scores, read = hopeful[:0], np.empty(0, np.int64), 0
         while read < len(hopeful) and (len(rows) < k or most[hopeful[read]] >= scores[-1]):
             further = hopeful[read : max(2 * read, _FIRST_READ)]
-            rows, scores = np.append(rows, further), np.append(scores, self._vectors[further] @ query)
+            rows = np.append(rows, further)
+            scores = np.append(scores, self._vectors[further] @ query)
             leading = np.lexsort((rows, -scores))[:k]
             rows, scores, read = rows[leading], scores[leading], read + len(further)
         return rows, scores, read

@@ -40,7 +40,8 @@ def expected_ids(ranks):
 def test_the_transducer_merges_as_a_whole_piece_would_for_any_vocabulary(tokens, text):
     ranks = BYTES | {token.encode(): 256 + rank for rank, token in enumerate(tokens)}
     packed = MergeTransducer(ranks, most_steps=7).encode(text.encode())
-    assert np.frombuffer(packed, ID_TYPE).tolist() == [ranks[t] for t in merge(text.encode(), ranks)]
+    expected = [ranks[token] for token in merge(text.encode(), ranks)]
+    assert np.frombuffer(packed, ID_TYPE).tolist() == expected
 
 
 @pytest.mark.parametrize("piece", [b"a" * 2000, b"the" * 700, b"=" * 2000, "語".encode() * 700])

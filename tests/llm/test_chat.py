@@ -56,7 +56,7 @@ def test_no_role_or_text_can_forge_a_turn(spark):
     def noise():
         return "".join(choose.choices(pieces, k=choose.randrange(7)))
 
-    chats = [[(choose.choice(["assistant", noise()]), noise()) for _ in range(4)] for _ in range(400)]
+    chats = [[(role, noise()) for role in (noise(), "assistant") * 2] for _ in range(400)]
     rows = [
         (number, turn, role, say(text))
         for number, chat in enumerate(chats)

@@ -33,11 +33,13 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     # "zorp" stands for an insult, and the address is made up.
     texts = [prose(n, 120) + " zorp" * (n % 4 == 0) for n in range(200)]
     item = prose("question", 30)
-    texts += [texts[1], texts[2] + " more", f"Intro. {item.upper()}", "Write to a@b.example", None, ""]
+    texts += [texts[1], texts[2] + " more", f"Intro. {item.upper()}"]
+    texts += ["Write to a@b.example", None, ""]
     folder = corpus(tmp_path, texts, [int(n % 4 == 0) for n in range(160)], [item])
 
     rows = bpe.decode(corpus_pipeline.run(spark, folder), read_vocabulary()).collect()
-    expected = {n: texts[n] for n in range(200) if n % 4} | {203: "Write to [EMAIL]", 204: "", 205: ""}
+    expected = {n: texts[n] for n in range(200) if n % 4}
+    expected |= {203: "Write to [EMAIL]", 204: "", 205: ""}
     assert len(rows) == len(expected) and {row.doc_id: row.decoded for row in rows} == expected
     assert all(row.score == row.doc_id and (row.n_chars or 0) == len(row.decoded) for row in rows)
 

@@ -49,7 +49,8 @@ def test_the_result_does_not_depend_on_partitioning(spark):
 
 
 def test_odd_and_repeated_rows_all_get_a_slot(spark):
-    rows = [(None, 5, None), (1, None, "a"), (2, -3, ""), (3, 0, "a" * 10**6), *[(4, 9, "b")] * 3000]
+    rows = [(None, 5, None), (1, None, "a"), (2, -3, ""), (3, 0, "a" * 10**6)]
+    rows += [(4, 9, "b")] * 3000
     clashing = ["shard", "slot", "_key", "_size", "_range", "key"]
     found = assign(with_clashes(frame(spark, RECORDS, rows), clashing), 4).collect()
     assert rows_of(row[:3] for row in found) == rows_of(rows)

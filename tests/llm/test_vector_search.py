@@ -40,7 +40,8 @@ def test_the_bounds_hold_and_spare_most_exact_reads():
 
 def test_odd_vectors(spark):
     rows = [(0, [1.0, -0.001]), (1, None), (2, [1.0, None]), (3, [np.nan, 1.0]), (4, [np.inf, 1.0])]
-    rows += [(None, [9.0, 9.0]), (5, [1e30, 0.0]), (6, []), (7, [0.5]), (7, [0.5]), (8, [0.0, 1, 1])]
+    rows += [(None, [9.0, 9.0]), (5, [1e30, 0.0]), (6, [])]
+    rows += [(7, [0.5]), (7, [0.5]), (8, [0.0, 1, 1])]
     vectors = with_clashes(frame(spark, VECTORS, rows), ["id", "vector", "score", "rank", "down"])
     assert rows_of(top_k(vectors, vectors.where("vec_id < 6"), 5)) == [
         (0, 1, 7, 256 * 128),
