@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import Counter
 from html import unescape
@@ -11,12 +12,11 @@ from typing import NamedTuple
 _RAW_TAGS = "script|style|title|textarea|iframe|noembed|noframes"
 # Elements that never have content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Blocks that lay a page out, that mark its article, and that structure a text.
-_BOX_TAGS = frozenset("body center div".split())
-_ARTICLE_TAGS = frozenset("article main".split())
+# Blocks that lay a page out, and blocks that structure a text.
+_BOX_TAGS = frozenset("article body center div main td".split())
 _TEXT_TAGS = frozenset(
     "address blockquote caption dd details dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6 "
-    "header hgroup hr li ol p pre section summary table td th tr ul".split()
+    "header hgroup hr li ol p pre section summary table th tr ul".split()
 )
 # Page furniture, by element, by ARIA role and by a word of its class or id.
 _FURNITURE_BLOCKS = frozenset("aside dialog footer menu nav".split())
@@ -27,18 +27,21 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar signup social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment "
+    "commentlist comments consent cookie cookies copyright discussion foot footer gdpr masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
+    "reply responses share side sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
-_BLOCK_TAGS = _BOX_TAGS | _ARTICLE_TAGS | _TEXT_TAGS | _FURNITURE_BLOCKS
+# Words of a class or id that mark an article or a part of one.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_BLOCK_TAGS = _BOX_TAGS | _TEXT_TAGS | _FURNITURE_BLOCKS
 # Elements whose end tag may be left out before the next of their kind.
 _SIBLING_TAGS = frozenset("a dd dt li td th tr".split())
 
-# How much a character counts in a marked article, and in a form. Elsewhere it counts 1.
-_ARTICLE_WEIGHT = 16
-_FORM_WEIGHT = 1 / 16
+# How much a character counts in each kind of area. Some sites wrap a whole page in one form, so a
+# form's text is played down and not removed.
+_WEIGHTS = {"form": 1 / 16, "page": 1, "main": 16, "article": 256}
 
 _TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)
@@ -50,6 +53,7 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Class names such as "has-sidebar" and "tag-social" describe an element without naming it.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
@@ -68,37 +72,56 @@ class _Element(NamedTuple):
 
     tag: str = ""
     is_furniture: bool = False
-    in_article: bool = False
-    in_form: bool = False
+    area: str = "page"
+    article_number: int = 0
     boxes: int = 0
     boxes_around_line: int = 0
 
+    @property
+    def is_content(self) -> bool:
+        return self.area in ("main", "article")
 
-def _is_furniture(attributes: dict[str, str]) -> bool:
-    names = _DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+
+def _naming_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    if tag in ("html", "body", "main"):
+        return set()
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+    return set(re.findall("[a-z]+", _DESCRIPTIVE_NAME.sub("", names)))
+
+
+def _is_furniture(tag: str, attributes: dict[str, str], words: set[str]) -> bool:
     return (
-        "hidden" in attributes
+        tag in _FURNITURE_TAGS
+        or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or attributes.get("role") in _FURNITURE_ROLES
         or _HIDING_STYLE.search(attributes.get("style", "")) is not None
-        or not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", names))
+        or not _FURNITURE_WORDS.isdisjoint(words)
     )
 
 
-def _child(parent: _Element, tag: str, source: str) -> _Element:
-    attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(source.lower())}
+def _child(parent: _Element, tag: str, source: str, number: int) -> _Element:
+    spaced = _CAMEL_HUMP.sub("-", source).lower()
+    attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(spaced)}
+    words, area = _naming_words(tag, attributes), parent.area
+    if tag == "article" or (tag in _BLOCK_TAGS and not _ARTICLE_WORDS.isdisjoint(words)):
+        area = "article"
+    elif "main" in (tag, attributes.get("role")) and not parent.is_content:
+        area = "main"
+    elif tag == "form":
+        area = "form"
     is_furniture = (
-        parent.is_furniture
-        or tag in _FURNITURE_TAGS
-        or tag == ("form" if parent.in_article else "header")
-        or (bool(attributes) and tag not in ("html", "body", "main") and _is_furniture(attributes))
+        # The page's main content ends any furniture that was left unclosed or wraps the layout.
+        (parent.is_furniture and tag != "main")
+        or (tag == "form" and parent.is_content)
+        or ((tag == "header" or "header" in words) and area != "article")
+        or _is_furniture(tag, attributes, words)
     )
     return _Element(
         tag,
-        # The page's main content ends any furniture that was left unclosed or wraps the layout.
-        is_furniture and tag != "main",
-        parent.in_article or tag in _ARTICLE_TAGS or attributes.get("role") == "main",
-        parent.in_form or tag == "form",
+        is_furniture,
+        area,
+        number if tag == "article" else parent.article_number,
         parent.boxes + (tag in _BOX_TAGS),
         parent.boxes if tag in _BLOCK_TAGS else parent.boxes_around_line,
     )
@@ -111,6 +134,7 @@ class _Stripper:
         self.lines: list[Line] = []
         self._gap = gap
         self._open = [_Element()]
+        self._numbers = itertools.count(1)
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
@@ -128,7 +152,7 @@ class _Stripper:
         if tag in _SIBLING_TAGS and self._open[-1].tag == tag:
             self.end(tag)
         if tag not in _VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
-            self._open.append(_child(self._open[-1], tag, attributes))
+            self._open.append(_child(self._open[-1], tag, attributes, next(self._numbers)))
             self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -154,7 +178,7 @@ class _Stripper:
     def end_line(self) -> None:
         if not self._pieces:
             return
-        is_prose = self._holder.in_article and any(
+        is_prose = self._holder.is_content and any(
             self._open_tags[tag] for tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6")
         )
         # A line of nothing but links is an entry of a menu.
@@ -165,21 +189,17 @@ class _Stripper:
         self._pieces, self._linked, self._has_plain_text = [], 0, False
 
     def _length(self, text: str) -> float:
-        if self._holder.in_article:
-            return len(text) * _ARTICLE_WEIGHT
-        # Some sites wrap a whole page in one form, so its text is played down and not removed.
-        return max(len(text) - self._linked, 1) * (_FORM_WEIGHT if self._holder.in_form else 1)
+        return max(len(text) - self._linked, 1) * _WEIGHTS[self._holder.area]
 
     def _blank_lines(self) -> int:
         """Just short of a gap for one step between boxes, and a whole gap for more."""
         before, now = self._last_holder, self._holder
-        if before.in_article and now.in_article:
-            return 0
-        if (before.in_article, before.in_form) != (now.in_article, now.in_form):
+        if (before.area, before.article_number) != (now.area, now.article_number):
             return self._gap
         shared = min(self._fewest_boxes, now.boxes_around_line)
-        steps = before.boxes_around_line + now.boxes_around_line - 2 * shared
-        return min(steps * (self._gap - 1), self._gap)
+        if now.is_content or before.boxes_around_line == now.boxes_around_line == shared:
+            return 0
+        return min((before.boxes + now.boxes - 2 * shared) * (self._gap - 1), self._gap)
 
 
 def strip_markup(html: str, gap: int) -> list[Line]:
@@ -188,7 +208,7 @@ def strip_markup(html: str, gap: int) -> list[Line]:
     Scripts, styles, comments, menus and elements that say they are furniture leave nothing.
     """
     stripper = _Stripper(gap)
-    for token in _TOKEN.finditer(html.removeprefix("﻿")):
+    for token in _TOKEN.finditer(html.removeprefix("\ufeff")):
         if token["text"]:
             stripper.text(token["text"])
         elif token["end"]:

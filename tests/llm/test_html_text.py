@@ -28,6 +28,20 @@ CASES = {
         f"<div>{LINKS}</div><div><p>{ASIDE}</p></div><div>{BODY}</div><div><p>{ASIDE}</div>",
         ARTICLE,
     ),
+    "bare text beside the article's box": (
+        f"<div class=siteHeader><p>{prose(4, 900)}</div><div>{ASIDE}</div><div>{BODY}</div>",
+        ARTICLE,
+    ),
+    "table layout": (f"<table><tr><td>{LINKS}<td>{BODY}<td>{ASIDE}</table>", ARTICLE),
+    "teasers and notes in the main area": (
+        f"<main><p>{ASIDE}<article>{BODY}</article><article>{ASIDE}</article></main>",
+        ARTICLE,
+    ),
+    "article named by its class": (
+        f"<div><p>{prose(4, 900)}</div><div class=post-body>"
+        + "".join(f"<div><p>{block}</div>" for block in BLOCKS),
+        ARTICLE,
+    ),
     "furniture inside the article": (
         "<article>"
         + BODY.replace("<p>Short", f"<div class='ad-slot'><div>{ASIDE}</div>x</div><p>Short")
@@ -51,7 +65,7 @@ CASES = {
     "empty": ("", ""),
     "no text": (f"<html><body><nav>{LINKS}</nav> </body></html>", ""),
     "very long": ("<article>" + "<p><b>word " * 100_000, "\n\n".join(["word"] * 100_000)),
-    "hostile": ("<div>" * 50_000 + "</i>" * 50_000 + "&#" + "9" * 9000 + "<a b='" * 50_000, "�"),
+    "hostile": ("<div>" * 50_000 + "</i>" * 50_000 + "&#" + "9" * 9000 + "<a b='" * 50_000, "\ufffd"),
 }
 
 
