@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, StructType
 from tallymart.llm.arrays import chunks, lists_of, offsets_of, owners_of, ranges
 from tallymart.llm.expressions import or_empty
 from tallymart.llm.words import Words, fold, plain_words
+from tallymart.session import materialize
 
 # A longer piece is looked up by its first words, which any exact copy of it has too.
 _SEED_WORDS = 8
@@ -115,7 +116,9 @@ def _matches(texts: pa.Array, index: dict) -> pa.Array:
     return lists_of(leaks.to_struct_array(), np.searchsorted(rows, np.arange(len(texts) + 1)))
 
 
-def _leaks_of_block(text: Column, items: DataFrame, error_rate: float) -> Column:
+def _leaks(text: Column, items: DataFrame, error_rate: float) -> Column:
+    if not 0 <= error_rate < 1:
+        raise ValueError("error_rate must be at least 0 and below 1")
     index = items.sparkSession.sparkContext.broadcast(_index(items.toArrow(), error_rate))
     leak = StructType().add("item_id", items.schema["item_id"].dataType).add("edits", "integer")
 
@@ -126,15 +129,12 @@ def _leaks_of_block(text: Column, items: DataFrame, error_rate: float) -> Column
     return leaks(text)
 
 
-def _leaks(text: Column, benchmark: DataFrame, error_rate: float, block_bytes: int) -> Column:
-    if not 0 <= error_rate < 1:
-        raise ValueError("error_rate must be at least 0 and below 1")
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     items = benchmark.select("item_id", or_empty("text").alias("text")).distinct()
     total = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
     blocks = math.ceil(total / block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    parts = (_leaks_of_block(text, items.where(block == at), error_rate) for at in range(blocks))
-    return F.sort_array(F.concat(*parts))
+    return [items.where(block == number) for number in range(blocks)]
 
 
 def find_contamination(
@@ -149,15 +149,20 @@ def find_contamination(
 
     `benchmark` has `item_id` and `text`. An item is in a text if inserting, deleting or replacing
     at most `error_rate` of its words, rounded down, makes it a run of the text's words. Case,
-    punctuation and spacing do not count. The benchmark is measured, and indexed and broadcast in
-    blocks of about `block_bytes`.
+    punctuation and spacing do not count. The benchmark is measured before its index is broadcast.
+    One of over `block_bytes` is taken a block at a time, each in its own pass over the documents.
 
     Null and wordless texts hold nothing, and such items are in nothing. Short items have no budget
     and must match exactly. Texts of any length are scanned whole. A repeated item counts once, and
     repeated documents each get their list. With an empty benchmark all lists are empty. An existing
     `leaks` column is replaced; all others pass through.
     """
-    return docs.withColumn("leaks", _leaks(F.col(text_column), benchmark, error_rate, block_bytes))
+    first, *others = _blocks(benchmark, block_bytes)
+    docs = docs.withColumn("leaks", _leaks(F.col(text_column), first, error_rate))
+    for items in others:
+        further = _leaks(F.col(text_column), items, error_rate)
+        docs = materialize(docs).withColumn("leaks", F.concat("leaks", further))
+    return docs.withColumn("leaks", F.sort_array("leaks"))
 
 
 def drop_contaminated(
@@ -169,4 +174,7 @@ def drop_contaminated(
     block_bytes: int = 16 << 20,
 ) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_contamination` finds nothing."""
-    return docs.where(F.size(_leaks(F.col(text_column), benchmark, error_rate, block_bytes)) == 0)
+    for number, items in enumerate(_blocks(benchmark, block_bytes)):
+        is_clean = F.size(_leaks(F.col(text_column), items, error_rate)) == 0
+        docs = (materialize(docs) if number else docs).where(is_clean)
+    return docs
