@@ -103,7 +103,7 @@ def assign_shards(
     of the mean. Records with an equal `group` are neighbours, and share a shard unless the group
     fills more than a range. Unless rows repeat, the result is the same for any partitioning.
 
-    A null or negative size counts as 0, and null is a group and an id like any other. Repeated rows
+    A size that is null or below 1 counts as 1. Null is a group and an id like others. Repeated rows
     get a slot each and may be parted. With fewer records than shards some shards stay empty, and an
     empty table stays empty. Existing `shard` and `slot` columns are replaced.
     """
@@ -113,14 +113,14 @@ def assign_shards(
     # The row number parts repeated rows. The checkpoint fixes it, should a task be run again.
     order = F.concat(_hashed(group), _hashed(id_column), F.hex(F.monotonically_increasing_id()))
     records = materialize(
-        records.withColumns({key: order, weight: F.greatest(size, F.lit(0)).cast("long")})
+        records.withColumns({key: order, weight: F.greatest(size, F.lit(1)).cast("long")})
     )
     splitters, ranges = _balanced_ranges(
         records.select(key, weight).toDF("key", "size"),
         max(shards * ranges_per_shard, shuffle_partitions(records)),
     )
 
-    total, before, filled = sum(one.size for one in ranges) or 1, 0, Counter()
+    total, before, filled = sum(one.size for one in ranges), 0, Counter()
     shard_of, first_slot = [0] * len(splitters), [0] * len(splitters)
     for one in ranges:
         shard = min((2 * before + one.size) * shards // (2 * total), shards - 1)
