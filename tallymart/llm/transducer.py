@@ -14,7 +14,7 @@ from tallymart.llm.arrays import flat_bytes
 ID_TYPE = np.dtype("<u4")
 
 _NO_RANK = 1 << 32
-_REPLACEMENT = "�".encode()
+_REPLACEMENT = "\ufffd".encode()
 
 
 def merge(piece: bytes, ranks: Mapping[bytes, int]) -> tuple[bytes, ...]:

@@ -11,7 +11,7 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 
 class Workspace:
-    """A new folder under `spark.checkpoint.dir` that lasts for the length of a `with` block.
+    """A new folder under `spark.checkpoint.dir` that lasts until the end of a `with` block.
 
     A result that is to outlive the block must be checkpointed inside it.
     """
@@ -33,5 +33,9 @@ class Workspace:
         return self
 
     def __exit__(self, *failure: object) -> None:
+        self.clear()
+
+    def clear(self) -> None:
+        """Remove the folder that this workspace made, with its tables."""
         own = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
         own.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own, True)

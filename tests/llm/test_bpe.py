@@ -71,7 +71,7 @@ def test_odd_texts_encode_as_the_library_does_and_come_back(spark, ranks, expect
     characters = [c for c in map(chr, range(0x3100)) if unicodedata.category(c) != "Cn"]
     texts = [
         *[None, "", " ", "same", "same", "it's  we'LL \n\n x\t\r\n", "<|endoftext|>\0\x1c\x85 ."],
-        *["﻿🙂 語語", "z" * 20_000, prose(1, 250_000), "".join(f"a{c} {c}1" for c in characters)],
+        *["\ufeff🙂 語語", "z" * 20_000, prose(1, 250_000), "".join(f"a{c} {c}1" for c in characters)],
     ]
     docs = with_clashes(documents(spark, texts), ["token_ids", "decoded", "_record"])
     result = bpe.decode(bpe.encode(docs, ranks), ranks)
@@ -84,7 +84,7 @@ def test_odd_texts_encode_as_the_library_does_and_come_back(spark, ranks, expect
 def test_ids_that_are_no_text_become_replacement_characters(spark):
     lists = [None, [], [97, None, 98], [97, 256, -5], [0xC3], [0xC3, 0xA9]]
     rows = frame(spark, "doc_id long, token_ids array<int>", enumerate(lists))
-    assert by_id(bpe.decode(rows, BYTES), "decoded") == ["", "", "a�b", "a��", "�", "é"]
+    assert by_id(bpe.decode(rows, BYTES), "decoded") == ["", "", "a\ufffdb", "a\ufffd\ufffd", "\ufffd", "é"]
 
 
 def test_an_empty_table_stays_empty(spark):
