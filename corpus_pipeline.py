@@ -15,7 +15,6 @@ from tallymart.llm.jaccard import drop_near_duplicates
 from tallymart.llm.pii import mask_personal_data
 from tallymart.llm.queries import read_table, read_vocabulary
 from tallymart.llm.workspace import Workspace
-from tallymart.session import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +54,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each one's result is stored before the next begins."""
-    docs = read_table(spark, sf_dir, "documents")
-    with Workspace(spark) as work:
-        for _, stage in STAGES[:-1]:
-            docs = work.store(stage(spark, docs, sf_dir))
-        return materialize(STAGES[-1][1](spark, docs, sf_dir))
+    """Apply all stages to the documents.
+
+    Each stage's input is stored in the shared folder until the next one's is. That of the last
+    stage stays, since the result reads it.
+    """
+    docs, stored_in = read_table(spark, sf_dir, "documents"), Workspace(spark)
+    for _, stage in STAGES[:-1]:
+        earlier, stored_in = stored_in, Workspace(spark)
+        docs = stored_in.store(stage(spark, docs, sf_dir))
+        earlier.clear()
+    return STAGES[-1][1](spark, docs, sf_dir)
