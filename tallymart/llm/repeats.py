@@ -61,7 +61,8 @@ def _distinct_segments(segments: DataFrame, texts: DataFrame) -> DataFrame:
     distinct = segments.groupBy("digest").agg(first, F.sum("copies").alias("copies"))
     wanted = F.collect_list(F.struct("start", "size", "digest", "key", "lead", "copies"))
     by_text = distinct.select("digest", "copies", "first.*").groupBy("owner")
-    requests = by_text.agg(wanted.alias("wanted")).join(texts.select("owner", "data"), "owner")
+    each_once = texts.select("owner", "data").dropDuplicates(["owner"])
+    requests = by_text.agg(wanted.alias("wanted")).join(each_once, "owner")
     return requests.mapInArrow(
         _take_bytes, "digest binary, key long, lead int, copies long, data binary"
     )
