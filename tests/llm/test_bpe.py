@@ -84,7 +84,8 @@ def test_odd_texts_encode_as_the_library_does_and_come_back(spark, ranks, expect
 def test_ids_that_are_no_text_become_replacement_characters(spark):
     lists = [None, [], [97, None, 98], [97, 256, -5], [0xC3], [0xC3, 0xA9]]
     rows = frame(spark, "doc_id long, token_ids array<int>", enumerate(lists))
-    assert by_id(bpe.decode(rows, BYTES), "decoded") == ["", "", "a\ufffdb", "a\ufffd\ufffd", "\ufffd", "é"]
+    decoded = by_id(bpe.decode(rows, BYTES), "decoded")
+    assert decoded == ["", "", "a\ufffdb", "a\ufffd\ufffd", "\ufffd", "é"]
 
 
 def test_an_empty_table_stays_empty(spark):

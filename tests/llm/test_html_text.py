@@ -65,7 +65,10 @@ CASES = {
     "empty": ("", ""),
     "no text": (f"<html><body><nav>{LINKS}</nav> </body></html>", ""),
     "very long": ("<article>" + "<p><b>word " * 100_000, "\n\n".join(["word"] * 100_000)),
-    "hostile": ("<div>" * 50_000 + "</i>" * 50_000 + "&#" + "9" * 9000 + "<a b='" * 50_000, "\ufffd"),
+    "hostile": (
+        "<div>" * 50_000 + "</i>" * 50_000 + "&#" + "9" * 9000 + "<a b='" * 50_000,
+        "\ufffd",
+    ),
 }
 
 
