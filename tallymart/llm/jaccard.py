@@ -31,7 +31,7 @@ from tallymart.llm.components import connected_components
 from tallymart.llm.expressions import row_key, unused_name
 from tallymart.llm.shingles import ordered_sets, prefix_lengths
 from tallymart.llm.workspace import Workspace
-from tallymart.operators.joins import lookup
+from tallymart.operators.joins import lookup, salted_join
 from tallymart.operators.sizing import broadcast_if_small
 from tallymart.session import materialize
 
@@ -134,7 +134,7 @@ class _Join:
     @staticmethod
     def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
         label = F.coalesce("component", "node")
-        return lookup(rows, components, "node").withColumn("label", label).drop("component")
+        return rows.join(components, "node", "left").withColumn("label", label).drop("component")
 
     def _candidates_with_pivots(self) -> DataFrame:
         """A shingle's pivot is the set with the fewest rarer ones, the likeliest original."""
@@ -142,7 +142,8 @@ class _Join:
         place = F.struct(F.col("a.size") - F.col("a.rest"), "a.node")
         pivots = postings.groupBy("shingle").agg(F.min_by("a", place).alias("b"), F.count("*"))
         shared = pivots.toDF("shingle", "b", "n").where("n > 1")
-        return _pairs(lookup(postings, shared, "shingle", "inner").where(_may_link(self._threshold)))
+        matches = salted_join(postings, shared, "shingle", "inner")
+        return _pairs(matches.where(_may_link(self._threshold)))
 
     def _candidates_across(self, postings: DataFrame) -> DataFrame:
         """All pairs with different labels that share a prefix shingle and pass the filters.
@@ -160,7 +161,7 @@ class _Join:
         )
         hopeful = _is_enough(F.col("rest"), F.col("size") + F.col("smallest"), self._threshold)
         contested = self._work.store(
-            lookup(postings, mixed.where("total > main.n"), "shingle", "inner").where(hopeful)
+            salted_join(postings, mixed.where("total > main.n"), "shingle", "inner").where(hopeful)
         )
 
         is_main = F.col("label") == F.col("main.label")
@@ -174,7 +175,8 @@ class _Join:
         def each_of(tiles: Column) -> Column:
             return F.explode(F.sequence(F.lit(0), tiles - 1))
 
-        strays = contested.where(~is_main).select("shingle", one_of(rows), each_of(columns), posting)
+        strays = contested.where(~is_main)
+        strays = strays.select("shingle", one_of(rows), each_of(columns), posting)
         everyone = contested.select("shingle", each_of(rows), one_of(columns), posting)
         tile = ["shingle", "row", "column"]
         return _pairs(
@@ -214,14 +216,15 @@ def similarity_join(
         for side in ("left", "right"):
             names = join.classes.select("node", "class_id").toDF(side, f"{side}_id")
             links = work.store(lookup(links, names, side))
-        ends = F.least("left_id", "right_id"), F.greatest("left_id", "right_id")
+        ends = "left_id", "right_id"
+        links = links.select(F.least(*ends), F.greatest(*ends), "similarity")
         classes = join.classes.select("digest", "class_id")
         members = lookup(join.sets.drop("shingles"), classes, "digest").select(
             "id", "size", F.coalesce("class_id", "id")
         )
         return SimilarityJoin(
             materialize(members.toDF(id_column, "n_shingles", "class_id")),
-            materialize(links.select(*ends, "similarity").toDF("left_id", "right_id", "similarity")),
+            materialize(links.toDF(*ends, "similarity")),
         )
 
 

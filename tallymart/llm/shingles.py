@@ -18,9 +18,8 @@ from xxhash import xxh3_128_digest
 
 from tallymart.llm.arrays import chunks, lists_of, offsets_of, owners_of, ranges, run_starts
 from tallymart.llm.words import spaced_words
-from tallymart.operators.sizing import shuffle_partitions
 
-_BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 6 << 20
 _HALF = np.uint64(32)
 
 
@@ -107,8 +106,9 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     towards `size` and are not listed. A set whose whole prefix is of that kind is similar to no
     other: it lists nothing, and its digest is null.
     """
-    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
-    blocks = max(math.ceil(total / _BLOCK_BYTES), min(4 * shuffle_partitions(docs), total >> 16), 1)
+    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 1
+    # Every block writes to every hash range, so more blocks than memory calls for would pack worse.
+    blocks = math.ceil(total / BLOCK_BYTES)
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks))).groupBy("block")
     counts = dealt.applyInArrow(
         lambda block: _count_block(block, width, blocks),

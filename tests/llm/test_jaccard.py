@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from tallymart.llm import jaccard
+from tallymart.llm import jaccard, shingles
 from tallymart.llm.components import connected_components
 from tallymart.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similarity_join
 from tallymart.llm.queries import near_duplicates
@@ -59,7 +59,8 @@ def families():
 
 
 @pytest.mark.parametrize("session, width, threshold", [("large", 3, 0.9), ("spark", 2, 0.6)])
-def test_groups_are_those_of_all_pairs(request, session, width, threshold):
+def test_groups_are_those_of_all_pairs(request, monkeypatch, session, width, threshold):
+    monkeypatch.setattr(shingles, "BLOCK_BYTES", 5000)
     texts = families()
     sets = [shingle_set(text, width) for text in texts]
     least = least_reachable(len(texts), links_between(sets, threshold))
