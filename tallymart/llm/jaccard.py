@@ -104,7 +104,7 @@ class _Join:
         self._work = work
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
         rows = docs.select(ids, row_key(ids, texts), texts).toDF("id", "key", "text")
-        self.sets = work.store(ordered_sets(rows, width, self._threshold))
+        self.sets = ordered_sets(rows, width, self._threshold, work)
         self.classes = work.store(
             self.sets.where(F.isnotnull("digest"))
             .groupBy("digest", "size")

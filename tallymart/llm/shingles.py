@@ -18,6 +18,8 @@ from xxhash import xxh3_128_digest
 
 from tallymart.llm.arrays import chunks, lists_of, offsets_of, owners_of, ranges, run_starts
 from tallymart.llm.words import spaced_words
+from tallymart.llm.workspace import Workspace
+from tallymart.operators.joins import salted_join
 
 BLOCK_BYTES = 6 << 20
 _HALF = np.uint64(32)
@@ -99,16 +101,7 @@ def _order_block(docs: pa.Table, answers: pa.Table, width: int, threshold: Fract
     )
 
 
-def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """For (id, key, text) rows: id, key, the set's `size`, its `digest` and its `shingles`.
-
-    Shingles that only one row has come first in the order and can match nothing, so they count
-    towards `size` and are not listed. A set whose whole prefix is of that kind is similar to no
-    other: it lists nothing, and its digest is null.
-    """
-    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 1
-    # Every block writes to every hash range, so more blocks than memory calls for would pack worse.
-    blocks = math.ceil(total / BLOCK_BYTES)
+def _order(docs: DataFrame, blocks: int, width: int, threshold: Fraction) -> DataFrame:
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks))).groupBy("block")
     counts = dealt.applyInArrow(
         lambda block: _count_block(block, width, blocks),
@@ -122,3 +115,24 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         lambda block, answered: _order_block(block, answered, width, threshold),
         f"id {id_type}, key binary, size long, digest binary, shingles array<long>",
     )
+
+
+def ordered_sets(docs: DataFrame, width: int, threshold: Fraction, work: Workspace) -> DataFrame:
+    """For (id, key, text) rows: id, key, the set's `size`, its `digest` and its `shingles`.
+
+    Shingles that only one row has come first in the order and can match nothing, so they count
+    towards `size` and are not listed. A set whose whole prefix is of that kind is similar to no
+    other: it lists nothing, and its digest is null.
+    """
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)
+    total, ids_differ = docs.agg(size, F.count("*") == F.count_distinct("id")).first()
+    # Every block writes to every hash range, so more blocks than memory calls for would pack worse.
+    blocks = math.ceil((total or 1) / BLOCK_BYTES)
+    if ids_differ:
+        return work.store(_order(docs, blocks, width, threshold))
+
+    # Repeats of one row would all fall into one block. Two of them show as much as any number.
+    up_to_twice = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(2))))
+    thinned = docs.groupBy(docs.columns).count().withColumn("count", up_to_twice).drop("count")
+    sets = work.store(_order(thinned, blocks, width, threshold).dropDuplicates(["key"]))
+    return work.store(salted_join(work.store(docs.select("key")), sets, "key"))
