@@ -3,6 +3,7 @@
 Shingles are 64-bit hashes. Documents are dealt evenly into blocks. Each block counts its own
 shingles and sends the counts, packed by hash range, to be added up; the totals come back in the
 same packing. A shingle in every document thus costs one count per block, and nothing is broadcast.
+Where there are very many blocks, teams of them add up their counts first, so packs stay large.
 """
 
 from __future__ import annotations
@@ -22,7 +23,11 @@ from tallymart.llm.workspace import Workspace
 from tallymart.operators.joins import salted_join
 
 BLOCK_BYTES = 6 << 20
+# No task splits its counts into more packs than this, or adds up more.
+FAN_OUT = 8192
+
 _HALF = np.uint64(32)
+_ANSWERS = "bucket long, origin long, levels array<tinyint>"
 
 
 def prefix_lengths(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -44,38 +49,66 @@ def _shingle(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray
     return distinct, pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _count_block(docs: pa.Table, width: int, buckets: int) -> pa.Table:
-    """A row per hash range, with the low half of each shingle in it and how many texts hold it.
-
-    Shingles that agree in range and low half are counted together. That can only make one seem
-    commoner, and alike in every block, so the order is still one order.
-    """
-    distinct, _, places = _shingle(docs["text"], width)
+def _packed(
+    distinct: np.ndarray, counts: np.ndarray, origin: int, buckets: int, kind: type
+) -> pa.Table:
+    """Sorted shingles, cut down to the integer type `kind`, and their counts: a row per range."""
     bucket = (distinct >> _HALF) * np.uint64(buckets) >> _HALF
     edges = np.append(np.flatnonzero(run_starts(bucket)), len(bucket))
     return pa.table(
         {
             "bucket": bucket[edges[:-1]].astype(np.int64),
-            "origin": np.full(len(edges) - 1, docs["block"][0].as_py()),
-            "shingles": lists_of(distinct.astype(np.int32), edges),
-            "counts": lists_of(np.bincount(places).astype(np.int32), edges),
+            "origin": np.full(len(edges) - 1, origin),
+            "shingles": lists_of(distinct.astype(kind), edges),
+            "counts": lists_of(np.minimum(counts, 2**31 - 1).astype(np.int32), edges),
         }
     )
 
 
-def _add_up(counts: pa.Table) -> pa.Table:
-    """Answer each row with its shingles' frequencies, as quarter octaves: 0 means one text."""
-    shingles = counts["shingles"].combine_chunks()
-    _, places = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
-    totals = np.bincount(places, counts["counts"].combine_chunks().flatten().to_numpy())
-    levels = np.minimum(4 * np.log2(totals), 127).astype(np.int8)[places]
-    edges = offsets_of(shingles.value_lengths().to_numpy())
-    return counts.select(["bucket", "origin"]).append_column("levels", lists_of(levels, edges))
+def _joined(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()
+
+
+def _summed(packs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted shingles of some packs, their totals, and each entry's place among them."""
+    entries = _joined(packs["shingles"])
+    distinct, places = np.unique(entries.view(f"u{entries.itemsize}"), return_inverse=True)
+    return distinct, np.bincount(places, _joined(packs["counts"])), places
+
+
+def _answers(packs: pa.Table, levels: np.ndarray) -> pa.Table:
+    edges = offsets_of(packs["shingles"].combine_chunks().value_lengths().to_numpy())
+    return packs.select(["bucket", "origin"]).append_column("levels", lists_of(levels, edges))
+
+
+def _frequencies(packs: DataFrame, origins: int, buckets: int) -> DataFrame:
+    """Answer each pack with its shingles' frequencies in quarter octaves, where 0 is one text."""
+
+    def add_up(all_packs: pa.Table) -> pa.Table:
+        _, totals, places = _summed(all_packs)
+        return _answers(all_packs, np.minimum(4 * np.log2(totals), 127).astype(np.int8)[places])
+
+    if origins <= FAN_OUT:
+        return packs.groupBy("bucket").applyInArrow(add_up, _ANSWERS)
+
+    def pass_up(own: pa.Table) -> pa.Table:
+        distinct, totals, _ = _summed(own)
+        return _packed(distinct, totals, own["team"][0].as_py(), buckets * parts, np.int64)
+
+    def pass_down(own: pa.Table, answered: pa.Table) -> pa.Table:
+        return _answers(own, _joined(answered.sort_by("bucket")["levels"])[_summed(own)[2]])
+
+    teams = math.ceil(origins / FAN_OUT)
+    parts = min(teams, FAN_OUT)
+    by_team = packs.withColumn("team", F.col("origin") % teams).groupBy("bucket", "team")
+    finer = _frequencies(by_team.applyInArrow(pass_up, packs.schema), teams, buckets * parts)
+    returning = finer.withColumn("whole", F.expr(f"bucket div {parts}")).groupBy("whole", "origin")
+    return by_team.cogroup(returning).applyInArrow(pass_down, _ANSWERS)
 
 
 def _order_block(docs: pa.Table, answers: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     distinct, texts, places = _shingle(docs["text"], width)
-    levels = answers.sort_by("bucket")["levels"].combine_chunks().flatten().to_numpy()
+    levels = _joined(answers.sort_by("bucket")["levels"])
     sizes = np.bincount(texts, minlength=len(docs))
 
     is_shared = levels[places] > 0
@@ -102,14 +135,18 @@ def _order_block(docs: pa.Table, answers: pa.Table, width: int, threshold: Fract
 
 
 def _order(docs: DataFrame, blocks: int, width: int, threshold: Fraction) -> DataFrame:
+    # Unless they are split again, shingles that agree in range and low half can be counted as one.
+    # That only makes a few seem commoner, and alike in every block, so there is still one order.
+    buckets = min(blocks, FAN_OUT)
+    kind, sql_kind = (np.int32, "int") if blocks <= FAN_OUT else (np.int64, "long")
+
+    def count(block: pa.Table) -> pa.Table:
+        distinct, _, places = _shingle(block["text"], width)
+        return _packed(distinct, np.bincount(places), block["block"][0].as_py(), buckets, kind)
+
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks))).groupBy("block")
-    counts = dealt.applyInArrow(
-        lambda block: _count_block(block, width, blocks),
-        "bucket long, origin long, shingles array<int>, counts array<int>",
-    )
-    answers = counts.groupBy("bucket").applyInArrow(
-        _add_up, "bucket long, origin long, levels array<tinyint>"
-    )
+    packs = f"bucket long, origin long, shingles array<{sql_kind}>, counts array<int>"
+    answers = _frequencies(dealt.applyInArrow(count, packs), blocks, buckets)
     id_type = docs.schema["id"].dataType.simpleString()
     return dealt.cogroup(answers.groupBy("origin")).applyInArrow(
         lambda block, answered: _order_block(block, answered, width, threshold),

@@ -58,8 +58,11 @@ def families():
     return texts
 
 
-@pytest.mark.parametrize("session, width, threshold", [("large", 3, 0.9), ("spark", 2, 0.6)])
-def test_groups_are_those_of_all_pairs(request, monkeypatch, session, width, threshold):
+@pytest.mark.parametrize(
+    ("session", "width", "threshold", "fan_out"), [("large", 3, 0.9, 64), ("spark", 2, 0.6, 2)]
+)
+def test_groups_are_those_of_all_pairs(request, monkeypatch, session, width, threshold, fan_out):
+    monkeypatch.setattr(shingles, "FAN_OUT", fan_out)
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 5000)
     texts = families()
     sets = [shingle_set(text, width) for text in texts]
