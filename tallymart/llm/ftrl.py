@@ -90,9 +90,9 @@ class Ftrl:
     exactly zero as long as its summed gradients are within `l1`.
     """
 
-    alpha: float = 4.0
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 3.0
     l2: float = 0.0
     epochs: int = 10
 
