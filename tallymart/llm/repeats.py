@@ -33,11 +33,11 @@ from tallymart.llm.bwt import window_classes
 from tallymart.llm.expressions import or_empty, row_key, unused_name, with_fields
 from tallymart.llm.segments import Cutter
 from tallymart.llm.workspace import Workspace
-from tallymart.operators.joins import lookup, stack
+from tallymart.operators.joins import salted_join, stack
 from tallymart.operators.sizing import shuffle_partitions
 from tallymart.session import materialize
 
-_BLOCK_BYTES = 1 << 19
+_BLOCK_BYTES = 1 << 18
 _SPANS = "array<struct<start:long,end:long>>"
 _ARROW_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -51,21 +51,19 @@ def _take_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = offsets[owners_of(batch["wanted"][run].offsets)] + wanted["start"].to_numpy()
             ends = starts + wanted["size"].to_numpy()
             taken = [data[start:end].tobytes() for start, end in zip(starts, ends)]
-            described = wanted.select(["digest", "key", "lead", "copies"])
+            described = wanted.select(["digest", "key", "copies"])
             yield described.append_column("data", pa.array(taken, pa.binary()))
 
 
 def _distinct_segments(segments: DataFrame, texts: DataFrame) -> DataFrame:
     """One row per different segment, with its bytes and the number of its copies."""
-    first = F.min(F.struct("owner", "start", "size", "lead", "key")).alias("first")
+    first = F.min(F.struct("owner", "start", "size", "key")).alias("first")
     distinct = segments.groupBy("digest").agg(first, F.sum("copies").alias("copies"))
-    wanted = F.collect_list(F.struct("start", "size", "digest", "key", "lead", "copies"))
+    wanted = F.collect_list(F.struct("start", "size", "digest", "key", "copies"))
     by_text = distinct.select("digest", "copies", "first.*").groupBy("owner")
     each_once = texts.select("owner", "data").dropDuplicates(["owner"])
     requests = by_text.agg(wanted.alias("wanted")).join(each_once, "owner")
-    return requests.mapInArrow(
-        _take_bytes, "digest binary, key long, lead int, copies long, data binary"
-    )
+    return requests.mapInArrow(_take_bytes, "digest binary, key long, copies long, data binary")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,28 +99,31 @@ def _index_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
 
 
 def _repeated_spans(texts: DataFrame, cutter: Cutter, crowd: int, work: Workspace) -> DataFrame:
-    """For (owner, data, lead, copies) rows, each owner's repeated spans. They may overlap."""
+    """For (owner, data, copies) rows, each owner's repeated spans. They may overlap."""
     segments = work.store(cutter.cut(texts))
-    recurring = segments.groupBy("key").agg(F.sum("copies").alias("n")).where("n > 1").select("key")
-    segments = work.store(lookup(segments, recurring, "key", "inner"))
+    occurrences = F.sum(F.col("copies") * F.col("anchors")).alias("occurrences")
+    recurring = segments.groupBy("key").agg(occurrences).where("occurrences > 1").select("key")
+    segments = work.store(salted_join(segments.drop("anchors"), recurring, "key", "inner"))
     distinct = work.store(_distinct_segments(segments, texts))
 
     crowded = work.store(distinct.groupBy("key").count().where(F.col("count") > crowd))
     found = []
     if (finer := cutter.finer()) and not crowded.isEmpty():
-        in_crowd = lookup(distinct, crowded, "key", "inner").withColumnRenamed("digest", "owner")
+        marked = work.store(salted_join(distinct, crowded, "key"))
+        in_crowd = marked.where(F.isnotnull("count")).withColumnRenamed("digest", "owner")
         found.append(_repeated_spans(in_crowd, finer, crowd, work).toDF("digest", "spans"))
-        distinct = lookup(distinct, crowded, "key", "left_anti")
+        distinct = marked.where(F.isnull("count"))
     by_key = distinct.repartition(shuffle_partitions(distinct), "key").sortWithinPartitions("key")
     index = partial(_index_segments, length=cutter.length)
-    spans = work.store(stack([by_key.mapInArrow(index, f"digest binary, spans {_SPANS}"), *found]))
+    spans = stack([work.store(by_key.mapInArrow(index, f"digest binary, spans {_SPANS}")), *found])
 
     in_text = F.transform(
         "spans",
         lambda span: F.struct(*((span[at] + F.col("start")).alias(at) for at in ("start", "end"))),
     )
-    placed = lookup(segments.select("owner", "start", "digest"), spans, "digest", "inner")
-    return placed.groupBy("owner").agg(F.flatten(F.collect_list(in_text)).alias("spans"))
+    placed = salted_join(segments.select("owner", "start", "digest"), spans, "digest", "inner")
+    gathered = F.flatten(F.collect_list(in_text)).alias("spans")
+    return work.store(placed.groupBy("owner").agg(gathered))
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -171,14 +172,11 @@ def remove_repeats(
         raise ValueError("min_length must be at least 8 bytes")
     owner, data = row_key(id_column, text_column), or_empty(text_column).cast("binary")
     texts = docs.where(F.octet_length(text_column) >= min_length).select(
-        owner.alias("owner"),
-        data.alias("data"),
-        F.lit(0).alias("lead"),
-        F.lit(1).cast("long").alias("copies"),
+        owner.alias("owner"), data.alias("data"), F.lit(1).cast("long").alias("copies")
     )
     key, spans = unused_name(docs, "_owner"), unused_name(docs, "_spans")
     with Workspace(docs.sparkSession) as work:
-        found = work.store(_repeated_spans(texts, Cutter(min_length), crowd, work))
+        found = _repeated_spans(texts, Cutter(min_length), crowd, work)
         found = materialize(found.toDF(key, spans))
 
     @F.arrow_udf(f"removed_spans {_SPANS}, kept binary")

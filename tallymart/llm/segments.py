@@ -1,9 +1,9 @@
 """Cutting texts into segments such that equal windows always get the same key.
 
 A window is any `length` consecutive bytes. Its anchor is the place in it whose next eight bytes
-hash lowest, so the anchor depends on nothing but the window. A segment is a run of windows with one
-anchor, and its key is a hash of bytes around the anchor that all those windows hold. Every window
-lies in exactly one segment, so segments can be dealt to tasks by key without losing a match.
+hash lowest, and its key is a hash of the bytes around the anchor, so both depend on nothing but the
+window. Neighbouring windows mostly have one key, and such a run is a segment. Every window lies in
+exactly one segment, so segments can be dealt to tasks by key without losing a match.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tallymart.llm.arrays import GOLDEN, eight_bytes_at, flat_bytes, ranges, run_starts, slices
 
-_SEGMENTS = "owner binary, start int, size int, lead int, key long, digest binary, copies long"
+_SEGMENTS = "owner binary, start int, size int, key long, digest binary, copies long, anchors int"
 _CHUNK_BYTES = 1 << 17
+# In periodic text one key can go on for ever. Its run is broken off after about this many windows.
+_LONGEST_RUN = 2048
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -55,11 +57,12 @@ class Cutter:
         return Cutter(self.length, 1 if self.stride else math.isqrt(self._anchor_places))
 
     def cut(self, texts: DataFrame) -> DataFrame:
-        """Describe the segments of (owner, data, lead, copies) rows, leaving their bytes out.
+        """Describe the segments of (owner, data, copies) rows, leaving their bytes out.
 
-        `lead` is how far into a segment its anchor lies, and `digest` stands for its key and bytes.
+        A segment's `digest` stands for its key and bytes. Only one with several `anchors` can
+        repeat itself. No text may be shorter than a window.
         """
-        return texts.select("owner", "data", "lead", "copies").mapInArrow(self._cut, _SEGMENTS)
+        return texts.select("owner", "data", "copies").mapInArrow(self._cut, _SEGMENTS)
 
     def _cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,38 +78,37 @@ class Cutter:
 
     def _segments(self, texts: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = flat_bytes(texts["data"])
-        counts = np.diff(offsets) - self.length + 1
-        windows = ranges(offsets[:-1], counts)
-        stride = self.stride or self._anchor_places
+        windows = ranges(offsets[:-1], np.diff(offsets) - self.length + 1)
+        anchors, stride = self._anchors(data)[windows], self.stride or self._anchor_places
+        is_first = run_starts(anchors)
         if self.stride:
-            anchors = np.repeat(offsets[:-1] + texts["lead"].to_numpy(), counts)
-            firsts = np.flatnonzero(run_starts(anchors) | run_starts((anchors - windows) // stride))
-        else:
-            anchors = self._anchors(data)[windows]
-            firsts = np.flatnonzero(run_starts(anchors))
+            is_first |= run_starts((anchors - windows) // stride)
+        firsts = np.flatnonzero(is_first)
         starts, anchors = windows[firsts], anchors[firsts]
-        ends = starts + np.diff(firsts, append=len(windows)) + self.length - 1
 
-        # Every window that could fall into a segment has `before` bytes ahead of the anchor.
+        # The key covers what all windows hold whose anchor lies within the same stride.
         before, key_bytes = (anchors - starts) // stride * stride, self.length - stride + 1
-        view = memoryview(data)
-        keys = [
-            xxh3_64_intdigest(view[at : at + key_bytes], seed)
-            for at, seed in zip((anchors - before).tolist(), before.tolist())
-        ]
+        view, places = memoryview(data), zip((anchors - before).tolist(), before.tolist())
+        hashes = (xxh3_64_intdigest(view[at : at + key_bytes], seed) for at, seed in places)
+        keys = np.fromiter(hashes, np.uint64)
+
+        text = np.searchsorted(offsets, starts, "right") - 1
+        stretch = (starts - offsets[text]) // _LONGEST_RUN
+        kept = run_starts(keys) | run_starts(text) | run_starts(stretch)
+        starts, keys, text = starts[kept], keys[kept], text[kept]
+        sizes = np.diff(firsts[kept], append=len(windows)) + self.length - 1
         digests = [
-            xxh3_128_digest(view[start:end], key)
-            for start, end, key in zip(starts.tolist(), ends.tolist(), keys)
+            xxh3_128_digest(view[start : start + size], key)
+            for start, size, key in zip(starts.tolist(), sizes.tolist(), keys.tolist())
         ]
-        text = np.searchsorted(offsets, starts, "right") - 1
         return pa.record_batch(
             {
                 "owner": texts["owner"].take(text),
                 "start": (starts - offsets[text]).astype(np.int32),
-                "size": (ends - starts).astype(np.int32),
-                "lead": (anchors - starts).astype(np.int32),
-                "key": np.array(keys, np.uint64).view(np.int64),
+                "size": sizes.astype(np.int32),
+                "key": keys.view(np.int64),
                 "digest": pa.array(digests, pa.binary()),
                 "copies": texts["copies"].take(text),
+                "anchors": np.diff(np.flatnonzero(kept), append=len(kept)).astype(np.int32),
             }
         )
