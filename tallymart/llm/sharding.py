@@ -3,8 +3,8 @@
 Records are ordered by a hash, which also shuffles them for training. Keys are sampled in proportion
 to their records' sizes, and quantiles of the sample cut the order into many small ranges. Ranges
 that prove overfull are sampled and cut again. A shard is a run of neighbouring ranges, and slots
-are numbered range by range, so no task ever sorts a whole shard. What reaches the Spark driver is a
-few keys and one total per range, however many records there are.
+are numbered range by range, so no task ever sorts a whole shard. All that is collected is a few
+keys and one total per range, however many records there are.
 """
 
 from __future__ import annotations
