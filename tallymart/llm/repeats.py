@@ -100,7 +100,8 @@ def _index_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
 
 def _repeated_spans(texts: DataFrame, cutter: Cutter, crowd: int, work: Workspace) -> DataFrame:
     """For (owner, data, copies) rows, each owner's repeated spans. They may overlap."""
-    segments = work.store(cutter.cut(texts))
+    cut = work.store(cutter.cut(texts))
+    segments = cut.where("NOT is_surplus").drop("is_surplus")
     occurrences = F.sum(F.col("copies") * F.col("anchors")).alias("occurrences")
     recurring = segments.groupBy("key").agg(occurrences).where("occurrences > 1").select("key")
     segments = work.store(salted_join(segments.drop("anchors"), recurring, "key", "inner"))
@@ -122,8 +123,10 @@ def _repeated_spans(texts: DataFrame, cutter: Cutter, crowd: int, work: Workspac
         lambda span: F.struct(*((span[at] + F.col("start")).alias(at) for at in ("start", "end"))),
     )
     placed = salted_join(segments.select("owner", "start", "digest"), spans, "digest", "inner")
+    whole = F.array(F.struct(F.lit(0), "size")).cast(_SPANS).alias("spans")
+    surplus = cut.where("is_surplus").select("owner", "start", whole)
     gathered = F.flatten(F.collect_list(in_text)).alias("spans")
-    return work.store(placed.groupBy("owner").agg(gathered))
+    return work.store(stack([placed, surplus]).groupBy("owner").agg(gathered))
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -9,6 +9,7 @@ exactly one segment, so segments can be dealt to tasks by key without losing a m
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,10 +20,14 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tallymart.llm.arrays import GOLDEN, eight_bytes_at, flat_bytes, ranges, run_starts, slices
 
-_SEGMENTS = "owner binary, start int, size int, key long, digest binary, copies long, anchors int"
+_SEGMENTS = """
+    owner binary, start int, size int, key long, digest binary, copies long, anchors int,
+    is_surplus boolean
+"""
 _CHUNK_BYTES = 1 << 17
 # In periodic text one key can go on for ever. Its run is broken off after about this many windows.
 _LONGEST_RUN = 2048
+_MOST_REMEMBERED = 500_000
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -33,6 +38,22 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _combined(segments: pa.RecordBatch, seen: Counter[bytes]) -> pa.RecordBatch:
+    """Mark the segments that have been `seen` twice before, and join the neighbours among them."""
+    if len(seen) > _MOST_REMEMBERED:
+        seen.clear()
+    is_surplus = np.zeros(len(segments), bool)
+    for row, digest in enumerate(segments["digest"].to_pylist()):
+        seen[digest] += 1
+        is_surplus[row] = seen[digest] > 2
+    starts = segments["start"].to_numpy()
+    is_first = (starts == 0) | ~is_surplus | run_starts(is_surplus)
+    ends = (starts + segments["size"].to_numpy())[np.roll(is_first, -1)]
+    columns = dict(zip(segments.column_names, segments.filter(is_first).columns))
+    changed = {"size": ends - starts[is_first], "is_surplus": is_surplus[is_first]}
+    return pa.record_batch(columns | changed)
+
+
 @dataclass(frozen=True)
 class Cutter:
     """Cuts for windows of `length` bytes.
@@ -61,13 +82,19 @@ class Cutter:
 
         A segment's `digest` stands for its key and bytes. Only one with several `anchors` can
         repeat itself. No text may be shorter than a window.
+
+        Cutting the edges of a common passage finer gives the same segments over and over. A task
+        passes on two of each. The others, whose windows are repeats whatever else is found, are
+        joined into one row per run that `is_surplus`.
         """
         return texts.select("owner", "data", "copies").mapInArrow(self._cut, _SEGMENTS)
 
     def _cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[bytes] = Counter()
         for batch in batches:
             for run in slices(flat_bytes(batch["data"])[1], _CHUNK_BYTES):
-                yield self._segments(batch[run])
+                segments = self._segments(batch[run])
+                yield _combined(segments, seen) if self.stride else segments
 
     def _anchors(self, data: np.ndarray) -> np.ndarray:
         """The anchor of the window that begins at each place. Ties go to the left."""
@@ -110,5 +137,6 @@ class Cutter:
                 "digest": pa.array(digests, pa.binary()),
                 "copies": texts["copies"].take(text),
                 "anchors": np.diff(np.flatnonzero(kept), append=len(kept)).astype(np.int32),
+                "is_surplus": np.zeros(len(text), bool),
             }
         )

@@ -84,7 +84,8 @@ def test_a_passage_in_most_documents_is_cut_finer_with_the_same_result(large):
     texts = [
         f"{prose(n, 15, 3)} {passage if n % 3 else line} {prose(-n, 15, 3)}" for n in range(120)
     ]
-    assert_as_brute_force(documents(large, texts + [passage] * 60), 64, crowd=4)
+    texts += [passage] * 60 + [f"{n} " + "ha " * n for n in range(15, 45)]
+    assert_as_brute_force(documents(large, texts), 64, crowd=4)
 
 
 def test_an_empty_table_stays_empty(spark):
