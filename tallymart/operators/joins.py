@@ -35,22 +35,26 @@ def salted_join(
     how: str = "left",
     *,
     like: DataFrame | None = None,
+    dealt_by: str = "*",
 ) -> DataFrame:
     """Join `rows` to `parents`, which has one row per `key`, however unevenly the keys occur.
 
     Null and every key that would fill half a task are salted: their rows are dealt out over many
     tasks, and each of those gets a copy of the parent. Finding them takes a pass over the key, so
-    if `rows` is costly to compute, give its source table as `like`.
+    if `rows` is costly to compute, give its source table as `like`. Rows are dealt by a hash of all
+    their columns, or of the column `dealt_by` where others, such as maps, cannot be hashed.
     """
-    salts = _salts(rows if like is None else like, key)
+    salts, name = _salts(rows if like is None else like, key), "_salt"
+    while name in map(str.lower, rows.columns + parents.columns):
+        name += "_"
     # A task that is run again deals its rows alike, and its number parts copies of one row.
-    dealt = F.hash(F.spark_partition_id(), "*")
+    dealt = F.hash(F.spark_partition_id(), dealt_by)
     salt = F.when(F.isnull(key), dealt).otherwise(F.pmod(dealt, salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
-        rows.withColumn("_salt", salt)
-        .join(parents.withColumn("_salt", every_salt), [key, "_salt"], how)
-        .drop("_salt")
+        rows.withColumn(name, salt)
+        .join(parents.withColumn(name, every_salt), [key, name], how)
+        .drop(name)
     )
 
 

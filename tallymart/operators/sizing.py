@@ -42,11 +42,14 @@ def is_small(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= _limit(rows, SMALL_INPUT_BYTES)
 
 
+def are_few(rows: DataFrame) -> bool:
+    """Whether their files or a count prove `rows` few enough to broadcast."""
+    return is_small(rows) or rows.count() <= _limit(rows, BROADCAST_ROWS)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark `rows` for broadcast if a check proves them few. Otherwise the join shuffles them."""
-    if is_small(rows) or rows.count() <= _limit(rows, BROADCAST_ROWS):
-        return F.broadcast(rows)
-    return rows
+    return F.broadcast(rows) if are_few(rows) else rows
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.operators.history import OPEN_END
-from tallymart.operators.joins import join_versions, lookup
+from tallymart.operators.joins import join_versions, lookup, salted_join
 from tallymart.operators.latest import latest_per_key
 from tests.support import at, frame, largest_task_share, rows_of
 
@@ -51,6 +51,16 @@ def test_events_meet_the_versions_valid_at_their_time(any_size, whole_day):
     ]
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_salting_leaves_maps_and_columns_named_like_its_own_alone(large, how):
+    keys = ["hot"] * 50 + [None, "a", "orphan"]
+    rows = frame(large, "key string, _SALT int", [(key, 7) for key in keys])
+    rows = rows.withColumn("tags", F.create_map(F.lit("k"), F.lit("v")))
+    parents = frame(large, "key string, _salt_ int", [("hot", 1), ("a", 2)])
+    joined = salted_join(rows, parents, "key", how, dealt_by="key")
+    assert rows_of(joined) == rows_of(rows.join(parents, "key", how))
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_lookup_gives_what_a_plain_join_gives(any_size, how):
     keys = ["hot"] * 50 + [None] * 20 + ["", "a", "A", "orphan", "orphan"]
