@@ -125,7 +125,8 @@ def _repeated_spans(texts: DataFrame, cutter: Cutter, crowd: int, work: Workspac
     placed = salted_join(segments.select("owner", "start", "digest"), spans, "digest", "inner")
     whole = F.array(F.struct(F.lit(0), "size")).cast(_SPANS).alias("spans")
     surplus = cut.where("is_surplus").select("owner", "start", whole)
-    gathered = F.flatten(F.collect_list(in_text)).alias("spans")
+    # Repeats of one row have one owner and the same spans, which must not pile up.
+    gathered = F.flatten(F.collect_set(in_text)).alias("spans")
     return work.store(stack([placed, surplus]).groupBy("owner").agg(gathered))
 
 
@@ -188,5 +189,5 @@ def remove_repeats(
             for run in slices(flat_bytes(texts)[1]):
                 yield _cut_out(texts[run], removed[run])
 
-    joined = docs.withColumn(key, owner).join(found, key, "left")
+    joined = salted_join(docs.withColumn(key, owner), found, key, dealt_by=key)
     return with_fields(joined, cut_out(data, spans)).drop(key, spans)

@@ -28,6 +28,17 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return frame(spark, DOCS, enumerate(texts))
 
 
+def one_row_in_most(spark: SparkSession, count: int) -> DataFrame:
+    """Documents of 128 bytes, nine in ten of them one repeated row, with awkward other columns."""
+    number = F.when(F.col("id") % 10 == 1, F.col("id")).otherwise(0)
+    return spark.range(count, numPartitions=12).select(
+        number.alias("doc_id"),
+        F.sha2(number.cast("string"), 512).alias("text"),
+        F.create_map(F.lit("origin"), F.lit("web")).alias("tags"),
+        F.lit("own").alias("_salt"),
+    )
+
+
 def with_clashes(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The rows with further columns, each of which holds its own name."""
     return rows.withColumns({name: F.lit(name) for name in names})

@@ -12,11 +12,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallymart.llm import repeats
 from tallymart.llm.bwt import bounded_common_prefixes, burrows_wheeler, suffix_array
 from tallymart.llm.queries import repeated_passages
 from tallymart.llm.repeats import remove_repeats
-from tests.llm.support import DOCS, documents, prose, sample_table, with_clashes
-from tests.support import frame, rows_of
+from tests.llm.support import DOCS, documents, one_row_in_most, prose, sample_table, with_clashes
+from tests.support import frame, largest_task_share, rows_of
 
 
 def brute_force(texts, length):
@@ -88,6 +89,19 @@ def test_a_passage_in_most_documents_is_cut_finer_with_the_same_result(large):
     assert_as_brute_force(documents(large, texts), 64, crowd=4)
 
 
+def test_a_much_repeated_row_is_spread_over_tasks_with_its_spans_listed_once(large, monkeypatch):
+    listed, store = [], repeats.materialize
+
+    def noting(found):
+        listed.extend(len(spans) for _, spans in found.collect())
+        return store(found)
+
+    monkeypatch.setattr(repeats, "materialize", noting)
+    cut = remove_repeats(one_row_in_most(large, 600), min_length=64)
+    assert Counter(len(row.kept) for row in cut.collect()) == {0: 540, 128: 60}
+    assert max(listed) < 20 and largest_task_share(cut) < 0.6
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
