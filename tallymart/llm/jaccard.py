@@ -32,7 +32,7 @@ from tallymart.llm.expressions import row_key, unused_name
 from tallymart.llm.shingles import ordered_sets, prefix_lengths
 from tallymart.llm.workspace import Workspace
 from tallymart.operators.joins import lookup, salted_join
-from tallymart.operators.sizing import broadcast_if_small
+from tallymart.operators.sizing import are_few
 from tallymart.session import materialize
 
 _POSTINGS = "shingle long, node long, size long, rest long, parity_0 long, parity_1 long"
@@ -257,6 +257,14 @@ def near_duplicate_groups(
         return materialize(result.toDF(id_column, "n_shingles", "component_id", "component_size"))
 
 
+def _by_key(rows: DataFrame, keys: DataFrame, how: str, like: DataFrame) -> DataFrame:
+    """Join on the one column of `keys`. `like` holds the rows' keys, without their texts."""
+    [key] = keys.columns
+    if are_few(keys):
+        return rows.join(F.broadcast(keys), key, how)
+    return salted_join(rows, keys, key, how, like=like, dealt_by=key)
+
+
 def drop_near_duplicates(
     docs: DataFrame,
     *,
@@ -280,9 +288,9 @@ def drop_near_duplicates(
         surplus = marked.where("key != first OR count > 1").selectExpr("key", "key != first")
         surplus = materialize(work.store(surplus.toDF(key, goes)))
 
-    keyed = docs.withColumn(key, row_key(id_column, text_column))
-    kept = keyed.join(broadcast_if_small(surplus), key, "left_anti")
-    if not (repeated := surplus.where(~F.col(goes))).isEmpty():
-        once = keyed.join(broadcast_if_small(repeated), key, "left_semi").dropDuplicates([key])
-        kept = kept.union(once)
+        keyed = docs.withColumn(key, row_key(id_column, text_column))
+        all_keys = join.sets.select("key").toDF(key)
+        kept = _by_key(keyed, surplus.select(key), "left_anti", all_keys)
+        if not (repeated := surplus.where(~F.col(goes)).select(key)).isEmpty():
+            kept = kept.union(_by_key(keyed, repeated, "left_semi", all_keys).dropDuplicates([key]))
     return kept.drop(key)

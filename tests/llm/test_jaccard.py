@@ -13,8 +13,8 @@ from tallymart.llm.components import connected_components
 from tallymart.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similarity_join
 from tallymart.llm.queries import near_duplicates
 from tallymart.llm.workspace import Workspace
-from tests.llm.support import DOCS, documents, prose, stated, with_clashes
-from tests.support import assert_same, frame, rows_of
+from tests.llm.support import DOCS, documents, one_row_in_most, prose, stated, with_clashes
+from tests.support import assert_same, frame, largest_task_share, rows_of
 
 
 def shingle_set(text, width):
@@ -121,6 +121,20 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     )
 
 
+def test_a_much_repeated_row_is_spread_over_tasks_and_stays_once(large, monkeypatch):
+    shares, match = [], jaccard._by_key
+
+    def noting(rows, keys, how, like):
+        matched = match(rows, keys, how, like)
+        shares.append(largest_task_share(matched))
+        return matched
+
+    monkeypatch.setattr(jaccard, "_by_key", noting)
+    kept = drop_near_duplicates(one_row_in_most(large, 600)).collect()
+    assert sorted(row.doc_id for row in kept) == [0, *range(1, 600, 10)]
+    assert all(row[2:] == ({"origin": "web"}, "own") for row in kept) and max(shares) < 0.6
+
+
 def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch):
     verified, verify = [], jaccard._Join._verified
 
