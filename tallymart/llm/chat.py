@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm.expressions import let, or_empty, running_sums
+from tallymart.operators.ordered import Ordered
 
 ROLE_START, ROLE_END, TURN_END = "[INST]", "[/INST]", "</s>"
 MEDIA = ("image", "audio", "document")
@@ -159,6 +160,24 @@ def _assemble(pieces: Column) -> Column:
     )
 
 
+def _gather(turns: DataFrame, most: int) -> DataFrame:
+    """(conv_id, segment, continuation, turns), with at most `most` turns in a row, in order."""
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    placed = turns.select(
+        "conv_id",
+        F.call_function("div", number, F.lit(most)).alias("segment"),
+        F.struct(number.alias("number"), "role", "parts").alias("turn"),
+        # Only the partitions that they came from can part the repeats of one row.
+        F.spark_partition_id().alias("origin"),
+    )
+    ordered = Ordered.of_any_size(placed, ["conv_id", "segment"], ["turn", "origin"])
+    counted = ordered.with_earlier(earlier=(F.sum, F.lit(1))).result()
+    continuation = F.call_function("div", F.zeroifnull("earlier"), F.lit(most))
+    return counted.groupBy("conv_id", "segment", continuation.alias("continuation")).agg(
+        F.sort_array(F.collect_list("turn")).alias("turns")
+    )
+
+
 def format_conversations(
     turns: DataFrame,
     *,
@@ -168,23 +187,24 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of (conv_id, turn, role, parts), where `parts` is an array of `content_part`.
 
-    Gives conv_id, segment, `text`, `loss_spans` as (start, end) in code points, `attachments` as
-    (number, type, ref, start, tokens) and `attachment_tokens`. A conversation is one row unless its
-    turn numbers pass a multiple of `turns_per_segment`; it then goes on in further rows, whose
-    texts follow each other by `segment`. A huge conversation is so spread over tasks, and is whole.
+    Gives conv_id, segment, continuation, `text`, `loss_spans` as (start, end) in code points,
+    `attachments` as (number, type, ref, start, tokens) and `attachment_tokens`.
+
+    No row holds more than `turns_per_segment` turns. A conversation starts a new `segment` where
+    its turn numbers pass a multiple of that, and a segment that null or tied numbers overfill goes
+    on in a further `continuation`. The texts follow each other in the order of those two columns.
+    A huge conversation is so spread over tasks, and is whole.
 
     Null roles, texts and part lists are empty. Null is a conversation id like any other. Null turns
     come last; ties go by role and then content, and repeated rows are repeated turns. Texts of any
     length are kept. Other columns are ignored, and an empty table gives no rows.
     """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    segment = F.call_function("div", number, F.lit(turns_per_segment)).alias("segment")
-    gathered = turns.groupBy("conv_id", segment).agg(
-        F.sort_array(F.collect_list(F.struct(number, "role", "parts"))).alias("turns")
-    )
+    if turns_per_segment < 1:
+        raise ValueError("a segment must hold at least one turn")
+    gathered = _gather(turns, turns_per_segment)
     pieces = F.flatten(F.transform("turns", lambda turn: _flatten_turn(turn, visitor, loss_roles)))
     rendered = let(let(let(pieces, _number_placeholders), _place), _assemble)
-    return gathered.select("conv_id", "segment", F.inline(F.array(rendered)))
+    return gathered.select("conv_id", "segment", "continuation", F.inline(F.array(rendered)))
 
 
 def read_turns(text: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallymart.llm.chat import PART_FIELDS, format_conversations, loss_text, read_turns
@@ -20,7 +21,7 @@ def say(text):
 
 def read_back(turns):
     text = F.col("text")
-    rendered = format_conversations(turns).orderBy("conv_id", "segment")
+    rendered = format_conversations(turns).orderBy("conv_id", "segment", "continuation")
     return rendered.select(read_turns(text), loss_text(text, F.col("loss_spans"))).collect()
 
 
@@ -96,5 +97,21 @@ def test_a_huge_conversation_is_spread_over_tasks_and_stays_whole(large):
     assert largest_task_share(format_conversations(turns)) < 0.4
 
 
+@pytest.mark.parametrize("number", [None, 7])
+def test_very_many_turns_with_one_number_go_on_in_further_rows(any_size, number):
+    texts = [f"{n % 1000}," if n % 3 else "again," for n in range(6000)]
+    turns = frame(any_size, TURNS, [(1, number, "assistant", say(text)) for text in texts])
+    found = read_back(turns)
+    assert [len(row[0]) for row in found] == [256] * 23 + [112]
+    assert "".join(row[1] for row in found) == "".join(sorted(texts))
+
+
+def test_unnumbered_turns_are_spread_over_tasks_and_others_are_shuffled_once(large):
+    unnumbered = frame(large, TURNS, [(1, None, "user", say(f"{n}")) for n in range(10_000)])
+    assert largest_task_share(format_conversations(unnumbered)) < 0.4
+    usual = frame(large, TURNS, [(n // 4, n % 4, "user", say("hi")) for n in range(10_000)])
+    assert plan_of(format_conversations(usual)).count("Exchange") == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert read_back(frame(spark, TURNS, [])) == []
