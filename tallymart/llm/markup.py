@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import re
 from collections import Counter
+from collections.abc import Collection
 from html import unescape
 from typing import NamedTuple
 
@@ -100,7 +101,7 @@ def _is_furniture(tag: str, attributes: dict[str, str], words: set[str]) -> bool
     )
 
 
-def _child(parent: _Element, tag: str, source: str, number: int) -> _Element:
+def _child(parent: _Element, tag: str, source: str, number: int, is_spared: bool) -> _Element:
     spaced = _CAMEL_HUMP.sub("-", source).lower()
     attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(spaced)}
     words, area = _naming_words(tag, attributes), parent.area
@@ -119,7 +120,7 @@ def _child(parent: _Element, tag: str, source: str, number: int) -> _Element:
     )
     return _Element(
         tag,
-        is_furniture,
+        is_furniture and not is_spared,
         area,
         number if tag == "article" else parent.article_number,
         parent.boxes + (tag in _BOX_TAGS),
@@ -128,11 +129,18 @@ def _child(parent: _Element, tag: str, source: str, number: int) -> _Element:
 
 
 class _Stripper:
-    """Takes a page's tags and texts in order, and gathers its lines."""
+    """Takes a page's tags and texts in order, and gathers its lines.
 
-    def __init__(self, gap: int):
+    Elements are numbered as they open. `buried` gathers the articles with a top-level heading that
+    were taken for furniture, and those that are `spared` are never taken for it.
+    """
+
+    def __init__(self, gap: int, spared: Collection[int] = ()):
         self.lines: list[Line] = []
+        self.buried: set[int] = set()
+        self.has_article = False
         self._gap = gap
+        self._spared = spared
         self._open = [_Element()]
         self._numbers = itertools.count(1)
         self._open_tags: Counter[str] = Counter()
@@ -142,6 +150,20 @@ class _Stripper:
         self._holder = self._last_holder = self._open[0]
         self._fewest_boxes = 0
 
+    def read(self, html: str) -> _Stripper:
+        for token in _TOKEN.finditer(html.removeprefix("\ufeff")):
+            if token["text"]:
+                self.text(token["text"])
+            elif token["end"]:
+                self.end(token["tag"].lower())
+            elif token["tag"]:
+                self.start(token["tag"].lower(), token["attributes"])
+        self.end_line()
+        return self
+
+    def characters(self) -> int:
+        return sum(len(line.text) for line in self.lines)
+
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS or (tag == "br" and self._pieces[-1:] == ["\n"]):
             self.end_line()
@@ -152,8 +174,11 @@ class _Stripper:
         if tag in _SIBLING_TAGS and self._open[-1].tag == tag:
             self.end(tag)
         if tag not in _VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
-            self._open.append(_child(self._open[-1], tag, attributes, next(self._numbers)))
+            parent, number = self._open[-1], next(self._numbers)
+            self._open.append(_child(parent, tag, attributes, number, number in self._spared))
             self._open_tags[tag] += 1
+            if tag == "h1" and parent.is_furniture and parent.article_number:
+                self.buried.add(parent.article_number)
 
     def end(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -186,6 +211,7 @@ class _Stripper:
             text = " ".join("".join(self._pieces).split())
             self.lines += [Line("", 0)] * self._blank_lines() + [Line(text, self._length(text))]
             self._last_holder, self._fewest_boxes = self._holder, self._holder.boxes_around_line
+            self.has_article |= self._holder.area == "article"
         self._pieces, self._linked, self._has_plain_text = [], 0, False
 
     def _length(self, text: str) -> float:
@@ -206,14 +232,12 @@ def strip_markup(html: str, gap: int) -> list[Line]:
     """A line for each block of visible text, with up to `gap` blank lines between layout boxes.
 
     Scripts, styles, comments, menus and elements that say they are furniture leave nothing.
+    Furniture can swallow the article, as a menu left open or a wrapper named after its sidebar
+    does. So a page that shows no article is read again with its headlined ones spared, and that
+    reading stands if it more than doubles the text.
     """
-    stripper = _Stripper(gap)
-    for token in _TOKEN.finditer(html.removeprefix("\ufeff")):
-        if token["text"]:
-            stripper.text(token["text"])
-        elif token["end"]:
-            stripper.end(token["tag"].lower())
-        elif token["tag"]:
-            stripper.start(token["tag"].lower(), token["attributes"])
-    stripper.end_line()
-    return stripper.lines
+    first = _Stripper(gap).read(html)
+    if first.has_article or not first.buried:
+        return first.lines
+    second = _Stripper(gap, spared=first.buried).read(html)
+    return second.lines if second.characters() > 2 * first.characters() else first.lines

@@ -49,6 +49,24 @@ CASES = {
         + f"<section id=comments><article>{prose(5, 900)}</article></section></article>",
         ARTICLE,
     ),
+    "article in a wrapper that is named after the sidebar": (
+        f"<div class=content-sidebar-wrap><article>{BODY}</article><div>{ASIDE}</div></div>",
+        ARTICLE,
+    ),
+    "article whose class mentions comments": (
+        f"<p>Skip<article class='post comments-open'>{BODY}<div class=comments>{ASIDE}</div>",
+        ARTICLE,
+    ),
+    "menu left open": (f"<nav>{LINKS}<article>{BODY}</article><footer>{ASIDE}", ARTICLE),
+    "headlined teaser in a sidebar": (
+        f"<aside><article><h1>Also read</h1><p>{ASIDE}</article></aside><div>{BODY}</div>",
+        ARTICLE,
+    ),
+    "headlined comment that outgrows the article": (
+        f"<article>{BODY}</article><div id=comments><article><h1>Re</h1><p>{prose(4, 900)}",
+        ARTICLE,
+    ),
+    "nothing but comments": (f"<div id=comments><article><p>{ASIDE}</article></div>", ""),
     "page inside a form": (f"<form><div class='has-sidebar'>{BODY}</div></form>", ARTICLE),
     "one word": (f"<div class=ad>{ASIDE}</div><article><p>Yes.</article>", "Yes."),
     "scripts and comments": (
