@@ -4,6 +4,10 @@ An item that may differ by k words is split into k + 1 pieces. No k edits can to
 match holds one piece exactly. Documents are scanned for the pieces, and the words around each hit
 are compared with the item by the bit-parallel edit distance of Myers, "A Fast Bit-Vector Algorithm
 for Approximate String Matching Based on Dynamic Programming" (1999). The corpus is never shuffled.
+
+Any k + 1 pieces will do, so they are cut to share out the words that are the item's own. A piece
+made only of a phrase that many items have, such as their instruction, would send every document
+with that phrase to be compared with all of them.
 """
 
 from __future__ import annotations
@@ -23,8 +27,12 @@ from tallymart.llm.expressions import or_empty
 from tallymart.llm.words import Words, fold, plain_words
 from tallymart.session import materialize
 
-# A longer piece is looked up by its first words, which any exact copy of it has too.
+# A longer piece is looked up by a run of its words, which any exact copy of it has too.
 _SEED_WORDS = 8
+# Uneven cuts leave no piece shorter than this, since shorter ones are met by chance.
+_SHORTEST_PIECE = 3
+# A stock phrase is a run of this many words that the benchmark has more than this many times.
+_PHRASE_WORDS, _STOCK_COUNT = 4, 16
 _FILTER_SHIFT = np.uint64(40)
 
 
@@ -47,19 +55,46 @@ def least_edits(pattern: Sequence[int], text: Iterable[int]) -> int:
     return best
 
 
+def _is_stock(words: Words) -> np.ndarray:
+    """Whether each word lies in a stock phrase."""
+    phrases = words.grams(range(_PHRASE_WORDS))
+    _, places, counts = np.unique(phrases, return_inverse=True, return_counts=True)
+    begins = (counts[places] > _STOCK_COUNT) & (words.remaining() >= _PHRASE_WORDS)
+    return np.any([np.roll(begins, step) for step in range(_PHRASE_WORDS)], axis=0)
+
+
+def _seed_places(words: Words, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut item i into `counts[i]` pieces. Gives the start in `words` and the width of each seed."""
+    item, number = owners_of(offsets_of(counts)), ranges(0, counts)
+    first, last, pieces = words.offsets[item], words.offsets[item + 1], counts[item]
+    is_stock = _is_stock(words)
+    # Stock words weigh next to nothing, and decide the cuts only where an item has no others.
+    weighed = offsets_of(np.where(is_stock, 1, 1024))
+    share = weighed[first] + (weighed[last] - weighed[first]) * number // pieces
+    wanted = np.searchsorted(weighed, share, "right") - 1
+
+    shortest = np.minimum((last - first) // pieces, _SHORTEST_PIECE)
+    spare = (wanted - number * shortest).clip(first, last - pieces * shortest)
+    starts = np.maximum.accumulate(spare) + number * shortest
+    ends = np.where(number + 1 == pieces, last, np.roll(starts, -1))
+
+    widths = np.minimum(ends - starts, _SEED_WORDS)
+    own = np.append(np.flatnonzero(~is_stock), len(is_stock))
+    return np.minimum(own[np.searchsorted(own, starts)], ends - widths), widths
+
+
 def _index(items: pa.Table, error_rate: float) -> dict:
     """The items' words and error budgets, and their pieces in the order of their hashes."""
     words = plain_words(fold(items["text"].combine_chunks()))
     sizes = np.diff(words.offsets)
     budgets = np.floor(sizes * error_rate + 1e-9).astype(np.int64)
     counts = np.minimum(budgets + 1, sizes)
-    item, number = owners_of(offsets_of(counts)), ranges(0, counts)
-    starts, ends = ((number + edge) * sizes[item] // counts[item] for edge in (0, 1))
-    widths = np.minimum(ends - starts, _SEED_WORDS)
+    item = owners_of(offsets_of(counts))
+    starts, widths = _seed_places(words, counts)
     seeds = np.zeros(len(item), np.uint64)
     for width in np.unique(widths):
         chosen = widths == width
-        seeds[chosen] = words.grams(range(width))[(words.offsets[item] + starts)[chosen]]
+        seeds[chosen] = words.grams(range(width))[starts[chosen]]
     may_be_seed = np.zeros(1 << 64 - int(_FILTER_SHIFT), bool)
     may_be_seed[seeds >> _FILTER_SHIFT] = True
     order = np.argsort(seeds)
@@ -72,7 +107,7 @@ def _index(items: pa.Table, error_rate: float) -> dict:
         "may_be_seed": may_be_seed,
         "seeds": seeds[order],
         "seed_items": item[order],
-        "seed_starts": starts[order],
+        "seed_starts": (starts - words.offsets[item])[order],
     }
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallymart.llm import decontamination
 from tallymart.llm.decontamination import drop_contaminated, find_contamination, least_edits
 from tallymart.llm.queries import benchmark_leaks
 from tests.llm.support import by_id, documents, plan_of, prose, sample_table, with_clashes
@@ -58,6 +60,51 @@ def test_no_match_within_the_budget_is_missed(spark, rate, block_bytes):
     assert leaks_in(docs, listed, error_rate=rate, block_bytes=block_bytes) == expected
 
 
+def matches(texts, items, rate):
+    listed = pa.table({"item_id": range(len(items)), "text": items})
+    found = decontamination._matches(pa.array(texts), decontamination._index(listed, rate))
+    return [[tuple(leak.values()) for leak in leaks] for leaks in found.to_pylist()]
+
+
+@settings(deadline=None, max_examples=20)
+@given(st.integers(), st.sampled_from([0.0, 0.1, 0.2, 0.5]))
+def test_uneven_pieces_around_stock_phrases_miss_no_match(seed, rate):
+    choose, stock = random.Random(seed), prose(seed, 12).split()
+    items, texts = [], []
+    for n in range(24):
+        own = prose(n, choose.randrange(16), vocabulary=30).split()
+        at = choose.choice([0, len(own) // 2, len(own)])
+        items.append(own[:at] + stock + own[at:])
+        texts.append(list(items[-1]))
+        for _ in range(round(len(items[-1]) * rate)):
+            at = choose.randrange(len(texts[-1]))
+            texts[-1][at : at + 1] = choose.choice([[], ["x"], ["x", texts[-1][at]]])
+    assert matches(list(map(" ".join, texts)), list(map(" ".join, items)), rate) == [
+        [
+            (id_, edits)
+            for id_, item in enumerate(items)
+            if (edits := textbook_edits(item, text)) <= len(item) * rate
+        ]
+        for text in texts
+    ]
+
+
+@pytest.mark.parametrize("layout", ["{stock} {a} {b}", "{a} {stock} {b}", "{a} {b} {stock}"])
+def test_a_shared_instruction_does_not_pair_every_text_with_every_item(monkeypatch, layout):
+    compared = []
+
+    def noting(pattern, text):
+        compared.append(pattern)
+        return least_edits(pattern, text)
+
+    monkeypatch.setattr(decontamination, "least_edits", noting)
+    stock = prose("instruction", 14)
+    items = [layout.format(stock=stock, a=prose(n, 12), b=prose(~n, 12)) for n in range(300)]
+    texts = [f"{prose(f'a{n}', 30)} {stock} {prose(f'b{n}', 30)}" for n in range(300)]
+    assert matches([*texts, items[5]], items, 0.2) == [[]] * 300 + [[(5, 0)]]
+    assert len(compared) < len(texts)
+
+
 def test_odd_texts_and_items(spark):
     # The questions are made up for the test.
     question = "Wie groß ist die Straße, wenn es regnet?"
