@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.amounts import token_cost
-from tallymart.functions.times import date_key
+from tallymart.functions.times import date_key, month_of
 from tallymart.functions.usage import is_consistent
-from tallymart.operators.joins import join_versions, lookup
+from tallymart.operators.joins import clustered_lookup, join_versions, lookup, stack
 from tallymart.operators.latest import latest_per_key
+from tallymart.operators.sifting import sift
 from tallymart.operators.sizing import narrowed
-from tallymart.plans.months import clustered_by_month
 from tallymart.sources.schemas import MART_TABLES
 
 FACT_COLUMNS = tuple(MART_TABLES["fact_messages"].names)
@@ -39,7 +42,11 @@ def conversations_of(messages: DataFrame, conversations: DataFrame) -> DataFrame
 
 
 def with_owner(
-    messages: DataFrame, conversations: DataFrame, *columns: str, like: DataFrame | None = None
+    messages: DataFrame,
+    conversations: DataFrame,
+    *columns: str,
+    like: DataFrame | None = None,
+    join: Callable[..., DataFrame] = lookup,
 ) -> DataFrame:
     """Add `user_id`, or other `columns`, from each message's conversation.
 
@@ -52,7 +59,7 @@ def with_owner(
     )
     belongs = F.col("_opened_at") <= F.col("created_at")
     return (
-        lookup(messages, owners, "conversation_id", like=like)
+        join(messages, owners, "conversation_id", like=like)
         .withColumns({name: F.when(belongs, F.col(name)) for name in columns})
         .drop("_opened_at")
     )
@@ -64,14 +71,18 @@ def owned_messages(messages: DataFrame, conversations: DataFrame, *columns: str)
 
 
 def with_user(
-    messages: DataFrame, conversations: DataFrame, dim_users: DataFrame, like: DataFrame
+    messages: DataFrame,
+    conversations: DataFrame,
+    dim_users: DataFrame,
+    like: DataFrame,
+    join: Callable[..., DataFrame] = lookup,
 ) -> DataFrame:
     """Add the columns of each message's row in `dim_users`, or nulls.
 
     They are looked up per conversation, which saves a shuffle of the messages.
     """
     keyed = lookup(conversations, dim_users, "user_id", "inner")
-    return with_owner(messages, keyed, *dim_users.columns, like=like)
+    return with_owner(messages, keyed, *dim_users.columns, like=like, join=join)
 
 
 def with_latest_review(messages: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -113,8 +124,13 @@ def build_facts(
     dim_users: DataFrame,
     dim_models: DataFrame,
 ) -> DataFrame:
-    """The facts, clustered by month. Pricing comes last, so the wide costs are never shuffled."""
-    reviewed = with_latest_review(messages.where(is_consistent()), reviews)
+    """The facts, clustered by month. A message that no review names is shuffled once.
+
+    Pricing comes last, so the wide costs are never shuffled.
+    """
+    named, others = sift(messages.where(is_consistent()), "id", reviews.select("message_id"))
+    reviewed = stack([with_latest_review(named, reviews).drop("is_reviewed"), others])
     user_keys = dim_users.select("user_id", "user_sk")
-    attributed = with_user(reviewed, conversations, user_keys, like=messages)
-    return as_facts(clustered_by_month(attributed), dim_models).select(*FACT_COLUMNS)
+    by_month = partial(clustered_lookup, by=month_of("created_at"))
+    attributed = with_user(reviewed, conversations, user_keys, like=messages, join=by_month)
+    return as_facts(attributed, dim_models).select(*FACT_COLUMNS)

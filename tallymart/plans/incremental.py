@@ -15,7 +15,8 @@ from tallymart.functions.usage import is_consistent
 from tallymart.operators.history import END, SNAPSHOT, START
 from tallymart.operators.joins import join_versions, lookup, stack
 from tallymart.operators.keys import next_key, number_rows
-from tallymart.operators.sizing import broadcast_if_small, narrowed
+from tallymart.operators.sifting import sift, with_keys
+from tallymart.operators.sizing import broadcast_if_small
 from tallymart.periods import CLOSING_MONTH, CLOSING_YEAR
 from tallymart.plans.dimensions import PRICES, USER_TABLES, latest_subscriptions, user_profiles
 from tallymart.plans.facts import FACT_COLUMNS
@@ -23,10 +24,12 @@ from tallymart.plans.ingest import Upstream
 from tallymart.plans.loads import FACT_SOURCES, load_table, refresh_fact_messages, store_in_mart
 from tallymart.plans.months import (
     changes_since,
+    differing_months,
     differing_rows,
     month_partition,
     months_of,
     restage_changed_months,
+    rewritten_since,
 )
 from tallymart.plans.nightly import MART_STEPS, NightlyRun
 from tallymart.plans.staging import STAGED_TABLES, clean, staging_rows
@@ -125,7 +128,7 @@ def _with_another_user(messages: DataFrame, warehouse: Warehouse, seen: dict) ->
 
     states = map(owners, _then_and_now(threads, seen["chat_conversations"]), keys)
     changed = _paired(*states, ["id"]).withColumnRenamed("id", "conversation_id")
-    affected = narrowed(messages, changed.select("conversation_id"))
+    affected, _ = sift(messages, "conversation_id", changed.select("conversation_id"))
     was, now = (
         F.when(F.col(f"{state}.created_at") <= F.col("created_at"), F.col(f"{state}.user_sk"))
         for state in ("was", "now")
@@ -163,19 +166,19 @@ def touched_months(warehouse: Warehouse) -> list[str] | None:
     if "source_versions" not in marks:
         return None
     seen = marks["source_versions"] | marks["dimension_versions"]
+    staged = warehouse.table(STAGING, "chat_messages")
+    states = rewritten_since(staged, seen["chat_messages"])
+    restaged = differing_months(*(rows.where(is_consistent()) for rows in states))
 
-    def changes(name: str) -> DataFrame:
-        return changes_since(warehouse.table(STAGING, name), seen[name])
-
-    messages = warehouse.table(STAGING, "chat_messages").read().where(is_consistent())
-    named = materialize(changes("message_reviews").selectExpr("message_id AS id").distinct())
+    messages = staged.read().where(is_consistent())
+    reviews = changes_since(warehouse.table(STAGING, "message_reviews"), seen["message_reviews"])
+    named = materialize(reviews.selectExpr("message_id AS id").distinct())
     causes = [
-        changes("chat_messages").where(is_consistent()),
-        messages.join(broadcast_if_small(named), "id", "semi"),
+        with_keys(messages, named, "id"),
         _with_another_user(messages, warehouse, seen),
         _with_other_prices(messages, warehouse, seen),
     ]
-    return months_of(stack(rows.select("created_at") for rows in causes))
+    return sorted({*restaged, *months_of(stack(rows.select("created_at") for rows in causes))})
 
 
 def refresh_touched_months(warehouse: Warehouse) -> int:

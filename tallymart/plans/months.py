@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.times import month_key
 from tallymart.operators.joins import stack
+from tallymart.operators.sifting import distinct_rows
 from tallymart.sources.tables import UNDATED, Table, partition_of
 
 
@@ -52,17 +53,44 @@ def months_of(rows: DataFrame) -> list[str]:
     return sorted(month for (month,) in months.collect())
 
 
+def _row_hash(columns: Collection[str]) -> Column:
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
+def _compared(before: DataFrame, after: DataFrame) -> DataFrame:
+    sides = stack([before.withColumn("_side", F.lit(1)), after.withColumn("_side", F.lit(2))])
+    return sides.groupBy(before.columns).agg((F.bit_or("_side") != 3).alias("_differs"))
+
+
 def differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows that only one of two frames has, however often."""
-    sides = stack([before.withColumn("_side", F.lit(1)), after.withColumn("_side", F.lit(2))])
-    seen = sides.groupBy(before.columns).agg(F.bit_or("_side").alias("_sides"))
-    return seen.where("_sides != 3").drop("_sides")
+    return _compared(before, after).where("_differs").drop("_differs")
+
+
+def differing_months(before: DataFrame, after: DataFrame) -> list[str]:
+    """The partitions of the `differing_rows`.
+
+    A hash that only one side has settles its month, so whole rows are shuffled for the others only.
+    """
+    hashed = month_partition("created_at").alias("month"), _row_hash(before.columns).alias("hash")
+    compared = _compared(before.select(*hashed), after.select(*hashed))
+    differs = dict(compared.groupBy("month").agg(F.bool_or("_differs")).collect())
+    months = [month for month in differs if differs[month]]
+    if doubtful := differs.keys() - months:
+        chosen = in_partitions("created_at", doubtful)
+        months += months_of(differing_rows(before.where(chosen), after.where(chosen)))
+    return sorted(months)
+
+
+def rewritten_since(table: Table, number: int) -> tuple[DataFrame, DataFrame]:
+    """A table's rows at a version and now, without the folders that both states share."""
+    before, after = table.version(number).folders.keys(), table.version().folders.keys()
+    return table.read(before - after), table.read(after - before)
 
 
 def changes_since(table: Table, number: int) -> DataFrame:
     """The rows that a table has gained or lost since a version. Shared folders are not read."""
-    before, after = table.version(number).folders.keys(), table.version().folders.keys()
-    return differing_rows(table.read(before - after), table.read(after - before))
+    return differing_rows(*rewritten_since(table, number))
 
 
 def restage_changed_months(table: Table, rows: DataFrame) -> list[str]:
@@ -71,20 +99,19 @@ def restage_changed_months(table: Table, rows: DataFrame) -> list[str]:
     One pass without a shuffle of rows takes a checksum per month. Only months whose checksum has
     moved are compared row by row, since a mere redelivery moves it too.
     """
-    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    checksum = F.sum(hashed.cast("decimal(38)")).cast("string")
+    checksum = F.sum(_row_hash(rows.columns).cast("decimal(38)")).cast("string")
     checksums = dict(rows.groupBy(month_partition("created_at")).agg(checksum).collect())
     if table.exists() and all(map(partition_of, table.version().folders)):
         known = (table.version().folders and table.mark("checksums")) or {}
         moved = {month for month, _ in checksums.items() ^ known.items()}
         stored = table.read(table.partition_folders(moved))
-        changed = months_of(differing_rows(stored, rows.where(in_partitions("created_at", moved))))
+        changed = differing_months(stored, rows.where(in_partitions("created_at", moved)))
         rows = rows.where(in_partitions("created_at", changed))
         outgoing = table.partition_folders(changed)
     else:
         changed, outgoing = sorted(checksums), None
     table.replace(
-        clustered_by_month(rows.distinct()),
+        clustered_by_month(distinct_rows(rows, "id")),
         folders=outgoing,
         partition_by=month_partition("created_at"),
         marks={"checksums": checksums},

@@ -26,6 +26,9 @@ from tallymart.sources.files import Folder, Journal
 _DATA = "data-"
 _PARTITION = "partition"
 
+# Most of a table's bytes are ids in hexadecimal, which Snappy, Spark's default, cannot shorten.
+_CODEC = "zstd"
+
 # The partition of the rows that have no time.
 UNDATED = "undated"
 
@@ -166,11 +169,12 @@ class Table:
         target = f"{self.path}/{name}"
         written, count = Observation(), F.count(F.lit(1)).alias("rows")
         if partition_by is None:
-            rows.observe(written, count).write.parquet(target)
+            rows.observe(written, count).write.parquet(target, compression=_CODEC)
             folders = [name]
         else:
             rows = rows.withColumn(_PARTITION, partition_by)
-            rows.observe(written, count).write.partitionBy(_PARTITION).parquet(target)
+            writer = rows.observe(written, count).write.partitionBy(_PARTITION)
+            writer.parquet(target, compression=_CODEC)
             partitions = Folder(self.spark, target).names(f"{_PARTITION}=")
             folders = [f"{name}/{partition}" for partition in partitions]
         total = written.get["rows"]

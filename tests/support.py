@@ -136,6 +136,22 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object], folder: Pa
     return sum(map(int, re.findall(r'"Shuffle Bytes Written":(\d+)', events)))
 
 
+# A row for each table that `many_messages` are joined to. Spark skips a join to an empty one.
+JOINED_TABLES = {
+    "chat_conversations": [{"id": "c", "user_id": "u", "created_at": at("2025-01-01")}],
+    "message_reviews": [{"id": "r", "message_id": "unknown"}],
+    "user_subscriptions": [{"id": "s", "user_id": "u"}],
+}
+
+
+def many_messages(count: int, month: str) -> list[dict]:
+    """Consistent messages of one month, such as "2026-05", with ids that look random."""
+    answer = {"model_id": "m", "prompt_tokens": 9, "completion_tokens": 9}
+    sent = {"conversation_id": "c", "created_at": at(f"{month}-05")}
+    ids = (uuid.uuid5(uuid.NAMESPACE_OID, f"{month} {number}") for number in range(count))
+    return [answer | sent | {"id": str(id_)} for id_ in ids]
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """The rows as tuples in ascending order, nulls first."""
     if isinstance(result, DataFrame):

@@ -6,14 +6,26 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallymart.plans import months as by_month
 from tallymart.plans.incremental import IncrementalRun, incremental_fact_refresh
 from tallymart.plans.loads import publish_mart
-from tallymart.plans.months import in_partitions
+from tallymart.plans.months import differing_months, in_partitions
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.tables import partition_of
 from tallymart.sources.warehouse import MART, STAGING, Warehouse
-from tests.support import assert_same, at, defined, deliver, frame, rows_of
+from tests.support import (
+    JOINED_TABLES,
+    assert_same,
+    at,
+    defined,
+    deliver,
+    frame,
+    many_messages,
+    rows_of,
+    shuffled_bytes,
+)
 
 
 def message(name, sent, **values):
@@ -32,6 +44,29 @@ def test_thousands_of_months_can_be_chosen(spark):
     assert rows_of(frame(spark, "time timestamp_ntz", times).where(chosen)) == times[:2]
 
 
+@pytest.mark.parametrize("hashes_clash", [False, True])
+def test_months_differ_by_their_rows_and_not_by_copies(spark, monkeypatch, hashes_clash):
+    if hashes_clash:
+        monkeypatch.setattr(by_month, "_row_hash", lambda _: F.lit(0))
+    kept, edited = ("a", at("2026-01-05")), at("2026-02-05")
+    before, after = (
+        frame(spark, "id string, created_at timestamp_ntz", rows)
+        for rows in ([kept, ("b", edited), ("c", None)], [kept, kept, ("B", edited)])
+    )
+    assert differing_months(before, after) == ["202602", "undated"]
+
+
+def test_a_first_night_shuffles_the_messages_less_than_three_times(large, tmp_path):
+    messages = many_messages(20_000, "2026-05")
+    folder = deliver(tmp_path / "extracts", chat_messages=messages, **JOINED_TABLES)
+    warehouse = Warehouse(large, str(tmp_path / "w"))
+    nightly = IncrementalRun(Extracts(large, folder), warehouse)
+    night = shuffled_bytes(large, nightly.run, tmp_path / "night")
+    dealt = warehouse.table(STAGING, "chat_messages").read().repartition("id")
+    assert night < 3 * shuffled_bytes(large, dealt.toArrow, tmp_path / "once")
+    assert_same(warehouse.table(MART, "fact_messages").read(), defined(folder, "fact_messages"))
+
+
 def test_a_refresh_rewrites_the_touched_months_only(spark, warehouse, tmp_path):
     sent = {"a": "2026-01-05", "b": "2026-02-05", "c": "2026-06-01", "d": None}
     review = {"id": "r", "message_id": "b", "rating": "5", "created_at": at(sent["c"])}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.operators.history import OPEN_END
-from tallymart.operators.joins import join_versions, lookup, salted_join
+from tallymart.operators.joins import clustered_lookup, join_versions, lookup, salted_join
 from tallymart.operators.latest import latest_per_key
 from tests.support import at, frame, largest_task_share, rows_of
 
@@ -102,3 +102,22 @@ def test_a_hundred_hot_keys_are_all_spread(large):
     placed = joined.select("key", F.spark_partition_id().alias("task")).toArrow()
     tasks = placed.group_by("key").aggregate([("task", "count_distinct")])["task_count_distinct"]
     assert len(placed) == 20_000 and min(tasks.to_pylist()) >= 8
+
+
+def test_a_clustered_lookup_gives_the_rows_of_a_left_join(any_size):
+    keys, groups = ["hot"] * 7 + ["twice", "bare", "unknown", None], [1, 2, None]
+    listed = [(keys[n % 11], groups[n % 3], n // 66) for n in range(330)]
+    rows = frame(any_size, "key string, part int, n int", listed)
+    named = [("hot", 1), ("twice", 2), ("twice", 3), ("bare", None), ("unused", 4), (None, 5)]
+    parents = frame(any_size, "key string, value int", named)
+    found = clustered_lookup(rows, parents, "key", by=F.col("part"), like=rows)
+    assert rows_of(found) == rows_of(rows.join(parents, "key", "left"))
+
+
+@pytest.mark.parametrize("key", ["hot", None])
+def test_a_clustered_lookup_spreads_one_key_and_keeps_clusters_together(large, key):
+    rows = large.range(20_000).withColumn("key", F.lit(key).cast("string"))
+    parents, part = frame(large, "key string, value int", [("hot", 1)]), F.col("id") % 10 == 0
+    found = clustered_lookup(rows, parents, "key", by=part, like=rows)
+    assert largest_task_share(found) < 0.35
+    assert len(set(rows_of(found.select(part, F.spark_partition_id())))) <= 6
