@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.functions.usage import was_logged
 from tallymart.operators.profile import count_values
+from tallymart.operators.sifting import distinct_rows
 from tallymart.plans.dimensions import build_dim_date
 from tallymart.session import concurrently
 from tallymart.sources.extracts import Extracts
@@ -62,7 +63,9 @@ def staging_rows(table: str, read_raw: Callable[[str], DataFrame]) -> DataFrame:
     require_columns(source, raw.schema, SCHEMAS[source])
     if table == CALENDAR:
         return build_dim_date(raw)
-    rows = without_copies(table, clean(table, raw))
+    rows = clean(table, raw)
+    if table in RETRIED_EXTRACTS:
+        rows = distinct_rows(rows, "id")
     # In time order the files are smaller, and a read of one period skips most of their pages.
     return rows.sortWithinPartitions("created_at") if table == "chat_messages" else rows
 

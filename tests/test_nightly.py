@@ -32,7 +32,16 @@ from tallymart.sources.schemas import DATABASE_TABLES, SchemaMismatch
 from tallymart.sources.tables import Table, TableNotFound
 from tallymart.sources.warehouse import AUDIT, MART, RAW, REPORTS, STAGING, Warehouse
 from tests.awkward import awkward_tables
-from tests.support import assert_same, defined, deliver, rows_of, run_sql
+from tests.support import (
+    JOINED_TABLES,
+    assert_same,
+    defined,
+    deliver,
+    many_messages,
+    rows_of,
+    run_sql,
+    shuffled_bytes,
+)
 
 
 def logged(warehouse, *names):
@@ -56,6 +65,18 @@ def test_a_run_stores_the_mart_and_logs_each_load_in_order(loaded_warehouse, awk
     assert_same(report, defined(awkward_dir, "executive_monthly"))
 
 
+def test_a_full_night_shuffles_the_messages_less_than_twice(large, tmp_path):
+    messages = many_messages(20_000, "2026-05")
+    messages += messages[::100]
+    folder = deliver(tmp_path / "extracts", chat_messages=messages, **JOINED_TABLES)
+    warehouse = Warehouse(large, str(tmp_path / "w"))
+    nightly = NightlyRun(Extracts(large, folder), warehouse)
+    night = shuffled_bytes(large, nightly.run, tmp_path / "night")
+    dealt = warehouse.table(STAGING, "chat_messages").read().repartition("id")
+    assert night < 2 * shuffled_bytes(large, dealt.toArrow, tmp_path / "once")
+    assert_same(warehouse.table(MART, "fact_messages").read(), defined(folder, "fact_messages"))
+
+
 def test_a_failed_load_is_logged_reported_raised_and_harmless(spark, awkward_dir):
     warehouse, notified = staged_warehouse(spark, awkward_dir, None), []
     nightly = NightlyRun(Extracts(spark, awkward_dir), warehouse, lambda *n: notified.append(n))
