Stage a later incremental night from two passes over the source

Symptom: incremental_nightly_run evaluated its whole source again to compare, count and write a few changed months, and opened the messages a second time for the calendar.
Evidence: On 1 million messages the three nights read 99.7 million rows, with 22 scans of the message extract and 27 of the arrivals behind it.
Fix: The months whose checksum moved are checkpointed once and then compared and written from there. The calendar is built from the first and last staged month.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1992 -> 1955 s, shuffle 5.05 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 30.34 -> 18.94 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7238 -> 6757 s, shuffle 41.51 -> 40.74 GB, spill 0.00 -> 0.00 GB, read 208.64 -> 128.49 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 2184 -> 1905 s, shuffle 4.94 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 30.23 -> 18.88 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -18,7 +18,13 @@ from tallymart.operators.keys import next_key, number_rows
 from tallymart.operators.sifting import sift, with_keys
 from tallymart.operators.sizing import broadcast_if_small
 from tallymart.periods import CLOSING_MONTH, CLOSING_YEAR
-from tallymart.plans.dimensions import PRICES, USER_TABLES, latest_subscriptions, user_profiles
+from tallymart.plans.dimensions import (
+    PRICES,
+    USER_TABLES,
+    build_dim_date,
+    latest_subscriptions,
+    user_profiles,
+)
 from tallymart.plans.facts import FACT_COLUMNS
 from tallymart.plans.ingest import Upstream
 from tallymart.plans.loads import FACT_SOURCES, load_table, refresh_fact_messages, store_in_mart
@@ -26,16 +32,17 @@ from tallymart.plans.months import (
     changes_since,
     differing_months,
     differing_rows,
+    first_and_last_month,
     month_partition,
     months_of,
     restage_changed_months,
     rewritten_since,
 )
 from tallymart.plans.nightly import MART_STEPS, NightlyRun
-from tallymart.plans.staging import STAGED_TABLES, clean, staging_rows
+from tallymart.plans.staging import CALENDAR, CLEANED_TABLES, clean, staging_rows
 from tallymart.session import concurrently, materialize
 from tallymart.sources.extracts import Extracts
-from tallymart.sources.schemas import BIGINT, INT, STRING, columns
+from tallymart.sources.schemas import BIGINT, INT, SCHEMAS, STRING, columns, require_columns
 from tallymart.sources.tables import Table
 from tallymart.sources.warehouse import MART, STAGING, Warehouse
 
@@ -84,10 +91,15 @@ def stage_changes(upstream: Upstream, warehouse: Warehouse) -> None:
     def stage(name: str) -> object:
         table = warehouse.table(STAGING, name)
         if name in FACT_SOURCES:
-            return restage_changed_months(table, clean(name, upstream.read_checked(name)))
+            raw = upstream.read_checked(name)
+            require_columns(name, raw.schema, SCHEMAS[name])
+            return restage_changed_months(table, clean(name, raw))
         return table.replace(staging_rows(name, upstream.read_checked))
 
-    concurrently(warehouse.spark, stage, STAGED_TABLES)
+    concurrently(warehouse.spark, stage, CLEANED_TABLES)
+    # The calendar depends on the earliest and the latest message alone, and both are staged by now.
+    outermost = first_and_last_month(warehouse.table(STAGING, "chat_messages"))
+    warehouse.table(STAGING, CALENDAR).replace(build_dim_date(outermost))
 
 
 def refresh_stable_users(warehouse: Warehouse) -> int:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.times import month_key
 from tallymart.operators.joins import stack
 from tallymart.operators.sifting import distinct_rows
+from tallymart.session import materialize
 from tallymart.sources.tables import UNDATED, Table, partition_of
 
 
@@ -53,6 +54,12 @@ def months_of(rows: DataFrame) -> list[str]:
     return sorted(month for (month,) in months.collect())
 
 
+def first_and_last_month(table: Table) -> DataFrame:
+    """The rows of the earliest and the latest dated month of a table that is stored by month."""
+    dated = sorted(set(map(partition_of, table.version().folders)) - {UNDATED})
+    return table.read(table.partition_folders(dated[:1] + dated[-1:]))
+
+
 def _row_hash(columns: Collection[str]) -> Column:
     return F.xxhash64(*columns, *map(F.isnull, columns))
 
@@ -97,7 +104,8 @@ def restage_changed_months(table: Table, rows: DataFrame) -> list[str]:
     """Make `table` hold each of `rows` once, rewriting only the months that differ. Names those.
 
     One pass without a shuffle of rows takes a checksum per month. Only months whose checksum has
-    moved are compared row by row, since a mere redelivery moves it too.
+    moved are compared row by row, since a mere redelivery moves it too. A second pass sets those
+    months aside, so that comparing and writing them does not read all of `rows` again and again.
     """
     checksum = F.sum(_row_hash(rows.columns).cast("decimal(38)")).cast("string")
     checksums = dict(rows.groupBy(month_partition("created_at")).agg(checksum).collect())
@@ -105,7 +113,8 @@ def restage_changed_months(table: Table, rows: DataFrame) -> list[str]:
         known = (table.version().folders and table.mark("checksums")) or {}
         moved = {month for month, _ in checksums.items() ^ known.items()}
         stored = table.read(table.partition_folders(moved))
-        changed = differing_months(stored, rows.where(in_partitions("created_at", moved)))
+        rows = materialize(rows.where(in_partitions("created_at", moved)))
+        changed = differing_months(stored, rows)
         rows = rows.where(in_partitions("created_at", changed))
         outgoing = table.partition_folders(changed)
     else:

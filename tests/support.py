@@ -117,6 +117,15 @@ def largest_task_share(rows: DataFrame) -> float:
 
 def shuffled_bytes(spark: SparkSession, action: Callable[[], object], folder: Path) -> int:
     """How much `action` shuffles, by an event log that is written to a new `folder` meanwhile."""
+    return _task_total("Shuffle Bytes Written", spark, action, folder)
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object], folder: Path) -> int:
+    """How many rows `action` reads from tables and checkpoints, measured like `shuffled_bytes`."""
+    return _task_total("Records Read", spark, action, folder)
+
+
+def _task_total(name: str, spark: SparkSession, action: Callable[[], object], folder: Path) -> int:
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false")
     folder.mkdir()
@@ -133,7 +142,7 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object], folder: Pa
         context.removeSparkListener(log)
         log.stop()
     events = "".join(path.read_text() for path in folder.rglob("events_*"))
-    return sum(map(int, re.findall(r'"Shuffle Bytes Written":(\d+)', events)))
+    return sum(map(int, re.findall(rf'"{name}":(\d+)', events)))
 
 
 # A row for each table that `many_messages` are joined to. Spark skips a join to an empty one.

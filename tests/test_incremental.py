@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.plans import months as by_month
-from tallymart.plans.incremental import IncrementalRun, incremental_fact_refresh
+from tallymart.plans.incremental import IncrementalRun, incremental_fact_refresh, stage_changes
 from tallymart.plans.loads import publish_mart
 from tallymart.plans.months import differing_months, in_partitions
+from tallymart.plans.staging import CALENDAR, staging_rows
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.tables import partition_of
 from tallymart.sources.warehouse import MART, STAGING, Warehouse
@@ -24,6 +25,7 @@ from tests.support import (
     frame,
     many_messages,
     rows_of,
+    rows_read,
     shuffled_bytes,
 )
 
@@ -67,6 +69,29 @@ def test_a_first_night_shuffles_the_messages_less_than_three_times(large, tmp_pa
     assert_same(warehouse.table(MART, "fact_messages").read(), defined(folder, "fact_messages"))
 
 
+def test_a_later_night_stages_its_changes_in_two_passes_over_the_source(large, tmp_path):
+    inbox, warehouse = tmp_path / "extracts", Warehouse(large, str(tmp_path / "w"))
+    history = many_messages(10, "2026-01") + many_messages(5_000, "2026-02")
+    extracts = Extracts(large, deliver(inbox, chat_messages=history))
+    stage_changes(extracts, warehouse)
+    deliver(inbox, chat_messages=many_messages(10, "2026-03"))
+    opening = rows_read(large, lambda: extracts.read_checked("chat_messages"), tmp_path / "open")
+    night = rows_read(large, lambda: stage_changes(extracts, warehouse), tmp_path / "night")
+    assert night - opening < 2.5 * len(history)
+
+
+def test_staged_changes_and_their_calendar_equal_a_full_staging(any_size, tmp_path):
+    warehouse = Warehouse(any_size, str(tmp_path / "w"))
+    undated, dated = message("a", None), message("b", "2026-03-05")
+    odd = [dated, message("b", "2024-12-31 23:59:59"), message(None, "2027-01-01"), {"id": "c"}]
+    for delivery in ([], [undated, undated], [dated], odd):
+        extracts = Extracts(any_size, deliver(tmp_path / "extracts", chat_messages=delivery))
+        stage_changes(extracts, warehouse)
+        for name in ("chat_messages", CALENDAR):
+            staged = warehouse.table(STAGING, name).read()
+            assert rows_of(staged) == rows_of(staging_rows(name, extracts.read))
+
+
 def test_a_refresh_rewrites_the_touched_months_only(spark, warehouse, tmp_path):
     sent = {"a": "2026-01-05", "b": "2026-02-05", "c": "2026-06-01", "d": None}
     review = {"id": "r", "message_id": "b", "rating": "5", "created_at": at(sent["c"])}
