Read only the staged months that a fact refresh needs

Symptom: incremental_fact_refresh scanned the whole message history on every pass, however few months it rewrote.
Evidence: The month filter on created_at skipped no file. On 1 million messages each pass of the refresh read all of them, though the touched months hold 270,000.
Fix: Staged messages and reviews are read by month folder. The search for touched months leaves out those already found, and those before a changed price or user can apply.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1310 -> 1074 s, shuffle 3.16 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 10.59 -> 6.80 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 487 -> 520 MB; at 6 GB of input CPU 4166 -> 3449 s, shuffle 20.85 -> 20.79 GB, spill 0.00 -> 0.00 GB, read 63.46 -> 40.38 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 1355 -> 1266 s, shuffle 3.09 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 10.53 -> 6.76 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +34,9 @@ from tallymart.plans.months import (
     differing_rows,
     first_and_last_month,
     month_partition,
+    months_from,
     months_of,
+    read_months,
     restage_changed_months,
     rewritten_since,
 )
@@ -124,7 +126,25 @@ def _paired(then: DataFrame, now: DataFrame, keys: list[str]) -> DataFrame:
     return materialize(both.where("NOT was <=> now"))
 
 
-def _with_another_user(messages: DataFrame, warehouse: Warehouse, seen: dict) -> DataFrame:
+def _messages_to_search(
+    warehouse: Warehouse,
+    touched: Collection[str],
+    is_in_reach: Callable[[str], bool] = lambda _: True,
+) -> DataFrame:
+    """At least the consistent messages of the months in a change's reach and not yet `touched`."""
+    staged = warehouse.table(STAGING, "chat_messages")
+    messages = read_months(staged, lambda month: month not in touched and is_in_reach(month))
+    return messages.where(is_consistent())
+
+
+def _with_other_reviews(warehouse: Warehouse, seen: dict, touched: Collection[str]) -> DataFrame:
+    """The messages that a new, edited or withdrawn review names, whatever its date."""
+    reviews = changes_since(warehouse.table(STAGING, "message_reviews"), seen["message_reviews"])
+    named = materialize(reviews.selectExpr("message_id AS id").distinct())
+    return with_keys(_messages_to_search(warehouse, touched), named, "id")
+
+
+def _with_another_user(warehouse: Warehouse, seen: dict, touched: Collection[str]) -> DataFrame:
     """The messages whose `user_sk` has changed, through their conversation or through its user."""
     threads = warehouse.table(STAGING, "chat_conversations")
     users = _then_and_now(warehouse.table(MART, "dim_users"), seen["dim_users"])
@@ -140,6 +160,9 @@ def _with_another_user(messages: DataFrame, warehouse: Warehouse, seen: dict) ->
 
     states = map(owners, _then_and_now(threads, seen["chat_conversations"]), keys)
     changed = _paired(*states, ["id"]).withColumnRenamed("id", "conversation_id")
+    # A message from before its conversation began has no user in either state.
+    opened = changed.select(F.least("was.created_at", "now.created_at").alias("created_at"))
+    messages = _messages_to_search(warehouse, touched, months_from(months_of(opened)))
     affected, _ = sift(messages, "conversation_id", changed.select("conversation_id"))
     was, now = (
         F.when(F.col(f"{state}.created_at") <= F.col("created_at"), F.col(f"{state}.user_sk"))
@@ -148,7 +171,7 @@ def _with_another_user(messages: DataFrame, warehouse: Warehouse, seen: dict) ->
     return lookup(affected, changed, "conversation_id", "inner").where(~was.eqNullSafe(now))
 
 
-def _with_other_prices(messages: DataFrame, warehouse: Warehouse, seen: dict) -> DataFrame:
+def _with_other_prices(warehouse: Warehouse, seen: dict, touched: Collection[str]) -> DataFrame:
     """The messages that have gained or lost a price version."""
     models = _then_and_now(warehouse.table(MART, "dim_models"), seen["dim_models"])
     keys = ["model_id", "model_sk"]
@@ -157,6 +180,11 @@ def _with_other_prices(messages: DataFrame, warehouse: Warehouse, seen: dict) ->
         START: F.least(f"was.{START}", f"now.{START}"),
         END: F.greatest(f"was.{END}", f"now.{END}"),
     }
+    # A version of which only the end has moved is as it was up to the earlier of its two ends.
+    starts_alike = F.col("was").dropFields(END) == F.col("now").dropFields(END)
+    first_day = F.when(starts_alike, F.least(f"was.{END}", f"now.{END}")).otherwise(reach[START])
+    first_months = months_of(changed.select(first_day.alias("created_at")))
+    messages = _messages_to_search(warehouse, touched, months_from(first_months))
 
     def prices(version: Column) -> Column:
         is_valid = F.col("created_at").between(midnight(version[START]), midnight(version[END]))
@@ -172,7 +200,8 @@ def touched_months(warehouse: Warehouse) -> list[str] | None:
     """The fact months that no longer agree with staging and the dimensions; None without facts.
 
     Changes are taken from the states that the facts were built from, so those staged by a night
-    that then failed are not forgotten.
+    that then failed are not forgotten. One message settles a month, so each cause is looked for
+    only in the months that no earlier one has touched.
     """
     marks = warehouse.table(MART, "fact_messages").version().marks
     if "source_versions" not in marks:
@@ -180,17 +209,10 @@ def touched_months(warehouse: Warehouse) -> list[str] | None:
     seen = marks["source_versions"] | marks["dimension_versions"]
     staged = warehouse.table(STAGING, "chat_messages")
     states = rewritten_since(staged, seen["chat_messages"])
-    restaged = differing_months(*(rows.where(is_consistent()) for rows in states))
-
-    messages = staged.read().where(is_consistent())
-    reviews = changes_since(warehouse.table(STAGING, "message_reviews"), seen["message_reviews"])
-    named = materialize(reviews.selectExpr("message_id AS id").distinct())
-    causes = [
-        with_keys(messages, named, "id"),
-        _with_another_user(messages, warehouse, seen),
-        _with_other_prices(messages, warehouse, seen),
-    ]
-    return sorted({*restaged, *months_of(stack(rows.select("created_at") for rows in causes))})
+    touched = set(differing_months(*(rows.where(is_consistent()) for rows in states)))
+    for affected_messages in (_with_other_prices, _with_other_reviews, _with_another_user):
+        touched.update(months_of(affected_messages(warehouse, seen, touched)))
+    return sorted(touched)
 
 
 def refresh_touched_months(warehouse: Warehouse) -> int:

@@ -22,7 +22,13 @@ from tallymart.plans.dimensions import (
     merge_dim_models,
 )
 from tallymart.plans.facts import build_facts, conversations_of
-from tallymart.plans.months import from_partitions_on, in_partitions, month_partition
+from tallymart.plans.months import (
+    from_partitions_on,
+    in_partitions,
+    month_partition,
+    months_from,
+    read_months,
+)
 from tallymart.plans.staging import CALENDAR, CLEANED_TABLES, staged_warehouse
 from tallymart.session import concurrently
 from tallymart.sources.catalog import publish
@@ -98,10 +104,12 @@ def staged_facts(warehouse: Warehouse, months: Collection[str] | None = None) ->
     messages, conversations, reviews = (warehouse.table(STAGING, n).read() for n in FACT_SOURCES)
     users, models = (warehouse.table(MART, name).read() for name in KEYED_DIMENSIONS)
     if months is not None:
+        messages = read_months(warehouse.table(STAGING, "chat_messages"), lambda m: m in months)
         messages = messages.where(in_partitions("created_at", months))
         conversations = conversations_of(messages, conversations)
         users = narrowed(users, conversations.select("user_id"))
         # A review that is dated before its message does not count.
+        reviews = read_months(warehouse.table(STAGING, "message_reviews"), months_from(months))
         reviews = reviews.where(from_partitions_on("created_at", months))
         reviews = narrowed(reviews, messages.selectExpr("id AS message_id"))
     return build_facts(messages, conversations, reviews, users, models)

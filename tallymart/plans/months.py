@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ def month_partition(time: str) -> Column:
 
 
 def in_partitions(time: str, partitions: Iterable[str]) -> Column:
-    """Whether a time falls into one of some partitions, in a form that Parquet can skip by."""
+    """Whether a time falls into one of some partitions. To skip files too, use `read_months`."""
 
     def falls_into(partition: str) -> str:
         if partition == UNDATED:
@@ -54,6 +54,21 @@ def months_of(rows: DataFrame) -> list[str]:
     return sorted(month for (month,) in months.collect())
 
 
+def months_from(partitions: Iterable[str]) -> Callable[[str], bool]:
+    """A test of whether a partition is dated, and not before the earliest dated one of these."""
+    first = min(set(partitions) - {UNDATED}, default=None)
+    return lambda month: first is not None and month != UNDATED and month >= first
+
+
+def read_months(table: Table, is_wanted: Callable[[str], bool]) -> DataFrame:
+    """At least a table's rows of the wanted partitions. The other months' folders are not read.
+
+    A table that is not stored by month is read whole.
+    """
+    months = {folder: partition_of(folder) for folder in table.version().folders}
+    return table.read([folder for folder, month in months.items() if not month or is_wanted(month)])
+
+
 def first_and_last_month(table: Table) -> DataFrame:
     """The rows of the earliest and the latest dated month of a table that is stored by month."""
     dated = sorted(set(map(partition_of, table.version().folders)) - {UNDATED})

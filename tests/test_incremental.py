@@ -9,10 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.plans import months as by_month
-from tallymart.plans.incremental import IncrementalRun, incremental_fact_refresh, stage_changes
+from tallymart.plans.incremental import (
+    IncrementalRun,
+    incremental_fact_refresh,
+    refresh_touched_months,
+    stage_changes,
+)
 from tallymart.plans.loads import publish_mart
 from tallymart.plans.months import differing_months, in_partitions
-from tallymart.plans.staging import CALENDAR, staging_rows
+from tallymart.plans.staging import CALENDAR, stage, staging_rows
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.tables import partition_of
 from tallymart.sources.warehouse import MART, STAGING, Warehouse
@@ -114,6 +119,53 @@ def test_a_refresh_rewrites_the_touched_months_only(spark, warehouse, tmp_path):
     assert_same(facts.read(), defined(folder, "fact_messages"))
 
 
+def test_a_refresh_does_not_read_the_months_that_no_change_reaches(spark, warehouse, tmp_path):
+    inbox, history = tmp_path / "extracts", many_messages(5_000, "2026-02")
+    reviews = [{"id": row["id"], "created_at": row["created_at"]} for row in history]
+    folder = deliver(
+        inbox,
+        chat_messages=history,
+        message_reviews=reviews,
+        model_snapshots=[snapshot("2026-05-01", "2026-01-01", 1)],
+    )
+    nightly = IncrementalRun(Extracts(spark, folder), warehouse)
+    nightly.run()
+    deliver(
+        inbox,
+        chat_messages=[message("new", "2026-05-02", conversation_id="c", model_id="m")],
+        chat_conversations=[{"id": "c", "user_id": "u", "created_at": at("2026-04-01")}],
+        user_subscriptions=[{"id": "s", "user_id": "u"}],
+        model_snapshots=[snapshot("2026-05-02", "2026-04-01", 5)],
+    )
+    nightly.run(["stage_changes", "load_dim_models", "load_dim_users"])
+    read = rows_read(spark, lambda: refresh_touched_months(warehouse), tmp_path / "refresh")
+    assert read < len(history)
+    assert_same(warehouse.table(MART, "fact_messages").read(), defined(folder, "fact_messages"))
+
+
+def test_a_refresh_finds_odd_rows_however_staging_is_stored(spark, warehouse, tmp_path):
+    inbox, twice = tmp_path / "extracts", message("a", "2026-01-31 12:00", model_id="m")
+    folder = deliver(
+        inbox,
+        chat_messages=[twice, twice, message("b", None), message("c", "2025-12-05"), {"id": "d"}],
+        model_snapshots=[snapshot("2026-05-01", "2025-01-01", 1)],
+    )
+    extracts = Extracts(spark, folder)
+    IncrementalRun(extracts, warehouse).run()
+    facts = warehouse.table(MART, "fact_messages")
+
+    # The old price now ends at 00:00 on 31 January, the month before the new one begins.
+    deliver(inbox, model_snapshots=[snapshot("2026-05-02", "2026-02-01", 5)])
+    IncrementalRun(extracts, warehouse).run()
+    assert facts.mark("rewritten_in") == {"202601": 2}
+
+    deliver(inbox, message_reviews=[{"id": "r", "message_id": "b"}, {"id": "s"}])
+    stage(extracts.read, warehouse, ["chat_messages", "message_reviews"])
+    refresh_touched_months(warehouse)
+    assert facts.mark("rewritten_in") == {"202601": 2, "undated": 3}
+    assert_same(facts.read(), defined(folder, "fact_messages"))
+
+
 def test_a_new_subscriber_a_backdated_price_and_a_late_review(large, tmp_path):
     inbox, warehouse = tmp_path / "extracts", Warehouse(large, str(tmp_path / "w"), "nightly_mart")
     tables = warehouse.table(STAGING, "chat_messages"), warehouse.table(MART, "fact_messages")
