@@ -41,12 +41,15 @@ def _split(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame,
     return probed.where(may_match).select(kept), probed.where(~may_match).select(kept)
 
 
-def sift(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sift(
+    rows: DataFrame, key: str, wanted: DataFrame, at_most: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose `key` may be in the one column of `wanted`, and those whose surely is not.
 
     Each part reads `rows`, which should be cheap to compute. Few rows all go to the first part.
+    They are counted first, unless their number is known to be `at_most`.
     """
-    return (rows, rows.limit(0)) if are_few(rows) else _split(rows, F.col(key), wanted)
+    return (rows, rows.limit(0)) if are_few(rows, at_most) else _split(rows, F.col(key), wanted)
 
 
 def with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -68,12 +71,13 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     return marked.where(F.isnull("_unwanted")).drop("_unwanted").unionByName(others)
 
 
-def distinct_rows(rows: DataFrame, key: str) -> DataFrame:
+def distinct_rows(rows: DataFrame, key: str, at_most: int | None = None) -> DataFrame:
     """Each row once. Where its `key` does not repeat, only a hash of that is shuffled.
 
-    `rows` is read three times, so it should be cheap to compute.
+    `rows` is read three times, so it should be cheap to compute. Counting them takes one more
+    pass, unless their number is known to be `at_most`.
     """
-    if are_few(rows):
+    if are_few(rows, at_most):
         return rows.distinct()
     hashed = F.xxhash64(key)
     repeated = rows.groupBy(hashed).count().where("count > 1").drop("count")

@@ -123,12 +123,14 @@ def build_facts(
     reviews: DataFrame,
     dim_users: DataFrame,
     dim_models: DataFrame,
+    message_count: int | None = None,
 ) -> DataFrame:
     """The facts, clustered by month. A message that no review names is shuffled once.
 
-    Pricing comes last, so the wide costs are never shuffled.
+    Pricing comes last, so the wide costs are never shuffled. A known `message_count` saves a pass.
     """
-    named, others = sift(messages.where(is_consistent()), "id", reviews.select("message_id"))
+    consistent = messages.where(is_consistent())
+    named, others = sift(consistent, "id", reviews.select("message_id"), at_most=message_count)
     reviewed = stack([with_latest_review(named, reviews).drop("is_reviewed"), others])
     user_keys = dim_users.select("user_id", "user_sk")
     by_month = partial(clustered_lookup, by=month_of("created_at"))

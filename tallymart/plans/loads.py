@@ -101,18 +101,21 @@ def staged_facts(warehouse: Warehouse, months: Collection[str] | None = None) ->
 
     Raises `TableNotFound` unless both dimensions have been loaded.
     """
-    messages, conversations, reviews = (warehouse.table(STAGING, n).read() for n in FACT_SOURCES)
+    sent, threads, reviewed = (warehouse.table(STAGING, name) for name in FACT_SOURCES)
+    conversations = threads.read()
     users, models = (warehouse.table(MART, name).read() for name in KEYED_DIMENSIONS)
-    if months is not None:
-        messages = read_months(warehouse.table(STAGING, "chat_messages"), lambda m: m in months)
+    if months is None:
+        messages, reviews, count = sent.read(), reviewed.read(), sent.rows_written()
+    else:
+        messages, count = read_months(sent, lambda month: month in months), None
         messages = messages.where(in_partitions("created_at", months))
         conversations = conversations_of(messages, conversations)
         users = narrowed(users, conversations.select("user_id"))
         # A review that is dated before its message does not count.
-        reviews = read_months(warehouse.table(STAGING, "message_reviews"), months_from(months))
+        reviews = read_months(reviewed, months_from(months))
         reviews = reviews.where(from_partitions_on("created_at", months))
         reviews = narrowed(reviews, messages.selectExpr("id AS message_id"))
-    return build_facts(messages, conversations, reviews, users, models)
+    return build_facts(messages, conversations, reviews, users, models, count)
 
 
 def refresh_fact_messages(warehouse: Warehouse, months: Collection[str] | None = None) -> int:

@@ -18,7 +18,7 @@ from tallymart.plans.loads import MART_LOADS, load_table
 from tallymart.plans.staging import CALENDAR, CLEANED_TABLES, FREE_TEXT, stage
 from tallymart.sources.extracts import Extracts
 from tallymart.sources.files import Journal
-from tallymart.sources.schemas import DATABASE_TABLES
+from tallymart.sources.schemas import DATABASE_TABLES, RETRIED_EXTRACTS
 from tallymart.sources.warehouse import AUDIT, MART, RAW, STAGING, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -28,7 +28,8 @@ Step = Callable[[Upstream, Warehouse], object]
 
 def _staging(*tables: str) -> Step:
     def step(_: Upstream, warehouse: Warehouse) -> object:
-        return stage(lambda name: warehouse.table(RAW, name).read(), warehouse, tables)
+        counts = {name: warehouse.table(RAW, name).rows_written() for name in RETRIED_EXTRACTS}
+        return stage(lambda name: warehouse.table(RAW, name).read(), warehouse, tables, counts)
 
     return step
 

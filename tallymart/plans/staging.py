@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,7 +56,9 @@ def without_copies(table: str, rows: DataFrame) -> DataFrame:
     return rows.distinct() if table in RETRIED_EXTRACTS else rows
 
 
-def staging_rows(table: str, read_raw: Callable[[str], DataFrame]) -> DataFrame:
+def staging_rows(
+    table: str, read_raw: Callable[[str], DataFrame], raw_count: int | None = None
+) -> DataFrame:
     """What a staging table is to hold. A missing or mistyped raw column raises."""
     source = "chat_messages" if table == CALENDAR else table
     raw = read_raw(source)
@@ -65,7 +67,7 @@ def staging_rows(table: str, read_raw: Callable[[str], DataFrame]) -> DataFrame:
         return build_dim_date(raw)
     rows = clean(table, raw)
     if table in RETRIED_EXTRACTS:
-        rows = distinct_rows(rows, "id")
+        rows = distinct_rows(rows, "id", at_most=raw_count)
     # In time order the files are smaller, and a read of one period skips most of their pages.
     return rows.sortWithinPartitions("created_at") if table == "chat_messages" else rows
 
@@ -74,11 +76,16 @@ def stage(
     read_raw: Callable[[str], DataFrame],
     warehouse: Warehouse,
     tables: Iterable[str] = STAGED_TABLES,
+    raw_counts: Mapping[str, int] | None = None,
 ) -> dict[str, int]:
-    """Replace staging tables, all at once, and return their row counts."""
+    """Replace staging tables, all at once, and return their row counts.
+
+    Raw tables whose sizes are given in `raw_counts` are not counted again to choose a plan.
+    """
 
     def stage_one(table: str) -> int:
-        return warehouse.table(STAGING, table).replace(staging_rows(table, read_raw))
+        rows = staging_rows(table, read_raw, (raw_counts or {}).get(table))
+        return warehouse.table(STAGING, table).replace(rows)
 
     return concurrently(warehouse.spark, stage_one, tables)
 

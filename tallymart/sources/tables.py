@@ -80,6 +80,14 @@ class Table:
         """A progress note stored with the current rows, or None."""
         return self.version().marks.get(name)
 
+    def rows_written(self) -> int:
+        """How many rows the writes behind the current folders stored. Runs no job.
+
+        Partitions that have been replaced since are still counted, and rows added by `log` are not.
+        """
+        writes = {name.split("/")[0]: count for name, count in self.version().folders.items()}
+        return sum(writes.values())
+
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those in the given folders."""
         current = self.version()

@@ -39,6 +39,7 @@ from tests.support import (
     deliver,
     many_messages,
     rows_of,
+    rows_read,
     run_sql,
     shuffled_bytes,
 )
@@ -77,6 +78,23 @@ def test_a_full_night_shuffles_the_messages_less_than_twice(large, tmp_path):
     assert_same(warehouse.table(MART, "fact_messages").read(), defined(folder, "fact_messages"))
 
 
+def test_a_full_night_does_not_count_the_messages_that_it_stored(large, tmp_path):
+    messages = many_messages(5_000, "2026-05")
+    unplaced = messages[0] | {"id": "a", "conversation_id": None, "created_at": None}
+    messages += [messages[0], unplaced, unplaced, {"id": "b"}]
+    folder = deliver(tmp_path / "extracts", chat_messages=messages, **JOINED_TABLES)
+    warehouse = Warehouse(large, str(tmp_path / "w"))
+    nightly = NightlyRun(Extracts(large, folder), warehouse)
+
+    def passes(step):
+        return rows_read(large, lambda: nightly.run([step]), tmp_path / step) / len(messages)
+
+    nightly.run(["ingest_raw_snapshot", "stage_source_tables", "load_dim_models", "load_dim_users"])
+    staging, loading = passes("stage_messages"), passes("load_fact_messages")
+    assert staging < 3.5 and loading < 6.5
+    assert_same(warehouse.table(MART, "fact_messages").read(), defined(folder, "fact_messages"))
+
+
 def test_a_failed_load_is_logged_reported_raised_and_harmless(spark, awkward_dir):
     warehouse, notified = staged_warehouse(spark, awkward_dir, None), []
     nightly = NightlyRun(Extracts(spark, awkward_dir), warehouse, lambda *n: notified.append(n))

@@ -96,3 +96,10 @@ def test_replacing_part_of_a_keyed_table_removes_what_is_not_renewed(spark, tabl
     keyed.upsert(frame(spark, "key int, value string", [(1, "old"), (2, "old"), (3, "old")]))
     keyed.replace_where(F.col("key") >= 2, frame(spark, "key int, value string", [(3, "new")]))
     assert rows_of(keyed.read()) == [(1, "old"), (3, "new")]
+
+
+def test_a_write_is_counted_once_however_many_partitions_it_has(spark, table):
+    assert table.rows_written() == 0
+    table.replace(spark.range(6), partition_by=F.col("id") % 3)
+    table.append(spark.range(2))
+    assert table.rows_written() == 8
